@@ -1,0 +1,44 @@
+"""Loading the email, VPN, data-loss, USB and badge logs in the same way as the proxy logs."""
+
+from collections.abc import Sequence
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gatelog.plans.landing import land
+from gatelog.plans.load import LoadSettings, lake_for, load_lines
+from gatelog.session import run_together
+from gatelog.sources.raw_zone import read_raw_lines
+from gatelog.sources.registry import ADDED_COLUMNS, OTHER_SOURCE_FIELDS, LogSource, log_source
+from gatelog.sources.sites import Site, is_pending
+
+OTHER_SOURCES = tuple(map(log_source, OTHER_SOURCE_FIELDS))
+
+_SHARED_COLUMNS = tuple("source site run_date file_path line_id datetime cs_username vid".split())
+
+
+def load_sources(
+    lines: DataFrame,
+    sites: Sequence[Site],
+    users: DataFrame,
+    lake_root: str,
+    sources: Sequence[LogSource] = OTHER_SOURCES,
+    settings: LoadSettings = LoadSettings(write_log=False),
+) -> DataFrame:
+    """Land and load the pending files among delivered lines, each by its `log_source`.
+
+    Returns the records of all sources as one activity trail: who did something, where and when,
+    with the source's own fields as JSON in `details`.
+    """
+    spark = lines.sparkSession
+
+    def load(source: LogSource) -> DataFrame:
+        lake = lake_for(spark, lake_root, source)
+        runs = land(lines.where((F.col("log_source") == source.name) & is_pending(sites)), lake.raw)
+        records = load_lines(read_raw_lines(lake.raw, runs), source, users, lake, settings)
+        own = [name for name in source.columns if name not in _SHARED_COLUMNS + ADDED_COLUMNS]
+        return records.select(*_SHARED_COLUMNS, F.to_json(F.struct(*own)).alias("details"))
+
+    trails = run_together(spark, *(partial(load, source) for source in sources))
+    return reduce(DataFrame.unionByName, trails)
