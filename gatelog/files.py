@@ -75,15 +75,25 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.root}/")
 
 
-def task_file_opener(unpack: bool = False) -> Callable[[str], io.BufferedReader]:
-    """A function with which a task can stream a file, given its full path.
+# Tasks cannot reach the JVM's file system, so they use Arrow's. The functions below are handed
+# out as closures, which travel with the task; executors need not have this package installed.
+
+
+def task_file_system() -> Callable[[str], tuple[FileSystem, str]]:
+    """A function that turns a full path into Arrow's file system and the path within it."""
+
+    def locate(path: str) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
-    It is a closure so that it travels with the task; executors need not have this package.
-    """
+    return locate
+
+
+def task_file_opener(unpack: bool = False) -> Callable[[str], io.BufferedReader]:
+    """A function that streams the file at a full path, and may `unpack` it by its extension."""
+    locate = task_file_system()
 
     def open_file(path: str) -> io.BufferedReader:
-        uri = quote(path, safe="/:@").replace("s3a://", "s3://", 1)
-        file_system, location = FileSystem.from_uri(uri)
+        file_system, location = locate(path)
         compression = "detect" if unpack else None
         return io.BufferedReader(file_system.open_input_stream(location, compression))
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 PROCESSED_MARK = ".processed"
 
+_SCHEME_AND_HOST = r"\A\w+:(?://[^/]*)?"
+
 # Spark hides names that start with a dot or an underscore, and an empty name is no name at all.
 # They get a prefix that escaping never produces.
 _HIDDEN_START = r"\A(?![^._])"
@@ -19,6 +21,17 @@ def file_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def input_path() -> Column:
+    """The path of the file that a row was read from, unescaped and without scheme or host."""
+    escaped = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def without_scheme(path: str) -> str:
+    """A path in the form that `input_path` gives."""
+    return re.sub(_SCHEME_AND_HOST, "", path)
+
+
 def to_folder_name(text: Column | str) -> Column:
     """Escape text into one visible ASCII path segment; ordinary names stay as they are.
 

@@ -26,9 +26,14 @@ def _parse(text: Column | str, shape: str, pattern: str) -> Column:
     return F.try_to_timestamp(if_shaped(text, shape), F.lit(pattern))
 
 
+def _parse_iso(text: Column | str, shape: str) -> Column:
+    # A cast is much faster than a pattern, provided that it has no zone to look up.
+    return F.substring_index(if_shaped(text, shape), "Z", 1).try_cast("timestamp")
+
+
 def date_and_time(date: Column | str, time: Column | str) -> Column:
     """Read the two UTC fields `2025-01-05` and `08:47:21`."""
-    return _parse(F.concat(date, F.lit(" "), time), f"{_DATE} {_CLOCK}", "yyyy-MM-dd HH:mm:ss")
+    return if_shaped(F.concat(date, F.lit(" "), time), f"{_DATE} {_CLOCK}").try_cast("timestamp")
 
 
 def bracketed_time(text: Column | str) -> Column:
@@ -45,12 +50,12 @@ def epoch_time(text: Column | str) -> Column:
 
 def tsv_time(text: Column | str) -> Column:
     """Read a time like `2024-12-26T00:34:00Z`."""
-    return _parse(text, f"{_DATE}T{_CLOCK}Z", TSV_TIME_FORMAT)
+    return _parse_iso(text, f"{_DATE}T{_CLOCK}Z")
 
 
 def catalog_time(text: Column | str) -> Column:
     """Read a time like `2024-12-18T00:00:00.000Z`."""
-    return _parse(text, rf"{_DATE}T{_CLOCK}\.[0-9]{{3}}Z", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return _parse_iso(text, rf"{_DATE}T{_CLOCK}\.[0-9]{{3}}Z")
 
 
 def folder_date(text: Column | str) -> Column:

@@ -34,8 +34,8 @@ def denial_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     first_scored = log.agg(F.date_sub(F.max("run_date"), SCORED_DAYS - 1)).collect()[0][0]
     is_recent = F.col("run_date") >= first_scored
     denied = (F.col("sc_filter_result") == DENIED).alias("denied")
-    requests = log.where(present("cs_username")).select("uuid", "run_date", denied, *FEATURE_COLUMNS)
-    requests = requests.distinct()
+    named = log.where(present("cs_username"))
+    requests = named.select("uuid", "run_date", denied, *FEATURE_COLUMNS).distinct()
 
     model_path = work_folder(spark, "denial-model")
     train_denial_model(requests.where(~is_recent)).save(model_path)
@@ -61,7 +61,11 @@ def train_denial_model(requests: DataFrame) -> PipelineModel:
     examples, facts = materialize_measured(examples.unionByName(prior), weight=F.sum("weight"))
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_SLOTS)
     regression = LogisticRegression(
-        weightCol="weight", regParam=1 / facts["weight"], standardization=False, maxIter=30, tol=1e-4
+        weightCol="weight",
+        regParam=1 / facts["weight"],
+        standardization=False,
+        maxIter=30,
+        tol=1e-4,
     )
     return Pipeline(stages=[hashing, regression]).fit(examples)
 

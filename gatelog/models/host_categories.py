@@ -45,7 +45,8 @@ def host_category_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_hosts(log: DataFrame) -> DataFrame:
     """Each host's commonest category, and its role. A checksum of the name fixes the split."""
-    counts = log.groupBy("cs_host", main_category("cs_categories").alias("category")).agg(row_count())
+    category = main_category("cs_categories").alias("category")
+    counts = log.groupBy("cs_host", category).agg(row_count())
     hosts = counts.groupBy("cs_host").agg(commonest("category", "cnt").alias("known_category"))
     role = (
         F.when(F.isnull("known_category"), "unlabelled")

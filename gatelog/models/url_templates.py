@@ -1,23 +1,23 @@
 """URL templates: paths and queries with their ids and tokens replaced by placeholders.
 
-A URL is cut into slots: its path segments and its query parameters. Two things make a slot
+A path is cut into segments and a query into parameters; each fills a slot. Two things make a slot
 variable. Its text may look like an id, such as a number, a UUID or a long token. Or the host's
-traffic may show it: among URLs of the same outline, the slot takes many values that hardly ever
-repeat. Values that are common in such a slot, like `me` in `/users/me`, stay as they are.
+traffic may show it: the slot takes many values that hardly ever repeat. Values that are common in
+such a slot, like `me` in `/users/me`, stay as they are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.functions.measures import row_count, summed
+from gatelog.functions.measures import present, row_count, summed
 from gatelog.operators.lookup import join_lookup
 from gatelog.session import materialize
 from gatelog.sources.tables import read_log
 
-URL_COLUMNS = ("cs_host", "cs_uri_path", "cs_uri_query")
+PATH, QUERY = "cs_uri_path", "cs_uri_query"
 
 # A slot is variable if at least this many, and this share, of its values are rare.
-MIN_RARE_VALUES = 20
+MIN_RARE_VALUES = 10
 MIN_RARE_SHARE = 0.8
 MAX_REQUESTS_OF_RARE_VALUE = 3
 COMMON_VALUE_SHARE = 0.2
@@ -25,8 +25,8 @@ COMMON_VALUE_SHARE = 0.2
 # What ids look like, most specific first.
 ID_SHAPES = {
     "{uuid}": r"\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}",
-    "{n}": r"[0-9]+",
-    "{hex}": r"(?=\p{Alpha}*+[0-9])\p{XDigit}{8,}+",
+    "{n}": r"[0-9]++",
+    "{hex}": r"(?=\p{Alpha}*+[0-9])\p{XDigit}{5,}+",
     "{token}": r"(?=\p{Alpha}*+[0-9])\p{Alnum}{16,}+|\p{Alnum}{40,}+",
 }
 VARIABLE = "{var}"
@@ -35,38 +35,32 @@ _SLOT = ["cs_host", "slot"]
 
 
 def url_template_mining(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn each host's URL templates, with the requests and distinct URLs that each stands for."""
-    urls = url_templates(read_log(spark, tables_dir, "cs_host"))
-    return urls.groupBy("cs_host", "path_template", "query_template").agg(
-        *summed("cnt"), row_count("url_count"), F.min("cs_uri_path").alias("example_path")
+    """Learn each host's path and query templates, and how many values each one stands for."""
+    templates = url_templates(read_log(spark, tables_dir, "cs_host"))
+    return templates.groupBy("cs_host", "dimension", "template").agg(
+        *summed("cnt"), row_count("value_count"), F.min("text").alias("example")
     )
 
 
 def url_templates(log: DataFrame) -> DataFrame:
-    """Every distinct URL with its `cnt`, `path_template` and `query_template`."""
-    urls = log.groupBy(*URL_COLUMNS).agg(row_count())
-    urls = materialize(urls.withColumn("url_id", F.md5(F.to_json(F.struct(*URL_COLUMNS)))))
-    pieces = urls.withColumns(
-        {
-            "segments": F.split(_mask_ids("cs_uri_path"), "/"),
-            "parameters": F.split(F.regexp_replace(_mask_ids("cs_uri_query"), r"\A\?", ""), "&"),
-        }
-    )
-    both = F.flatten(F.array_compact(F.array(_path_slots(), _query_slots())))
-    slots = materialize(pieces.select("url_id", "cs_host", "cnt", F.inline(both)))
+    """The `template` and `cnt` of every distinct `text` of a host's two URL dimensions."""
+    key = ("cs_host", "dimension", "text")
+    texts = log.unpivot("cs_host", [PATH, QUERY], "dimension", "text").where(present("text"))
+    texts = texts.groupBy(*key).agg(row_count(), F.md5(F.to_json(F.struct(*key))).alias("text_id"))
+    texts = materialize(texts)
+
+    cut = F.when(F.col("dimension") == PATH, _path_slots("masked"))
+    cut = cut.otherwise(_query_slots("masked"))
+    masked = texts.withColumn("masked", _mask_ids(F.col("text")))
+    slots = materialize(masked.select("text_id", "cs_host", "cnt", F.inline(cut)))
 
     judged = join_lookup(slots, materialize(_variable_slots(slots)), _SLOT)
     stays = F.isnull("common_values") | F.array_contains("common_values", F.col("value"))
-    value = F.when(stays, F.col("value")).otherwise(VARIABLE)
-    text = F.concat("prefix", value, "suffix").alias("text")
-    in_path = F.isnotnull("position")
-    segments = F.sort_array(F.collect_list(F.when(in_path, F.struct("position", text))))["text"]
-    parameters = F.sort_array(F.collect_set(F.when(~in_path, text)))
-    templates = judged.groupBy("url_id").agg(
-        _joined(segments, "/").alias("path_template"),
-        _joined(parameters, "&").alias("query_template"),
-    )
-    return urls.join(templates, "url_id", "left").drop("url_id")
+    piece = F.concat("prefix", F.when(stays, F.col("value")).otherwise(VARIABLE), "suffix")
+    in_order = F.sort_array(F.collect_set(F.struct("position", piece.alias("piece"))))["piece"]
+    pieces = judged.groupBy("text_id").agg(in_order.alias("pieces"))
+    template = f"array_join(pieces, if(dimension = '{PATH}', '/', '&')) AS template"
+    return texts.join(pieces, "text_id").selectExpr(*key, "cnt", template)
 
 
 def _variable_slots(slots: DataFrame) -> DataFrame:
@@ -78,40 +72,40 @@ def _variable_slots(slots: DataFrame) -> DataFrame:
     )
     enough = F.greatest(F.lit(MIN_RARE_VALUES), MIN_RARE_SHARE * F.col("values"))
     variable = variety.where(F.col("rare") >= enough)
-    is_common = F.col("cnt") >= COMMON_VALUE_SHARE * F.col("requests")
+    is_common = ~is_rare & (F.col("cnt") >= COMMON_VALUE_SHARE * F.col("requests"))
     common_values = F.collect_list(F.when(is_common, F.col("value"))).alias("common_values")
     return join_lookup(values, variable, _SLOT, "inner").groupBy(_SLOT).agg(common_values)
 
 
-def _mask_ids(column: str) -> Column:
-    text = F.col(column)
+def _mask_ids(text: Column) -> Column:
     for placeholder, shape in ID_SHAPES.items():
-        text = F.regexp_replace(text, rf"(?<![\p{{L}}0-9%])(?:{shape})(?![\p{{L}}0-9])", placeholder)
+        whole_word = rf"(?<![\p{{L}}0-9%])(?:{shape})(?![\p{{L}}0-9])"
+        text = F.regexp_replace(text, whole_word, placeholder)
     return text
 
 
-def _path_slots() -> Column:
-    """A segment's slot is its position, in paths of that length below the same first folder."""
+def _path_slots(path: str) -> Column:
+    """A segment's slot is its position, in paths of that depth below the same first folder."""
 
     def slot(segment: Column, position: Column) -> Column:
-        section = F.when(position > 1, F.get("segments", 1))
-        name = F.concat_ws("/", F.array_size("segments"), position, section)
+        section = F.when(position > 1, F.substring_index(path, "/", 2))
+        name = F.concat_ws(" ", F.regexp_count(path, F.lit("/")), position, section)
         extension = F.regexp_extract(segment, r"\.\p{Alnum}{1,5}\z", 0)
         stem = F.left(segment, F.length(segment) - F.length(extension))
         return _slot(name, position, F.lit(""), stem, extension)
 
-    return F.transform("segments", slot)
+    return F.transform(F.split(path, "/"), slot)
 
 
-def _query_slots() -> Column:
-    """A parameter's slot is its name, wherever it stands."""
+def _query_slots(query: str) -> Column:
+    """A parameter's slot is its name. All have one position, so their order does not matter."""
 
     def slot(parameter: Column) -> Column:
         prefix = F.left(parameter, F.instr(parameter, "="))
         value = F.substr(parameter, F.length(prefix) + 1)
-        return _slot(F.concat(F.lit("?"), prefix), F.lit(None).cast("int"), prefix, value, F.lit(""))
+        return _slot(F.concat(F.lit("?"), prefix), F.lit(0), prefix, value, F.lit(""))
 
-    return F.transform("parameters", slot)
+    return F.transform(F.split(F.regexp_replace(query, r"\A\?", ""), "&"), slot)
 
 
 def _slot(name: Column, position: Column, prefix: Column, value: Column, suffix: Column) -> Column:
@@ -122,7 +116,3 @@ def _slot(name: Column, position: Column, prefix: Column, value: Column, suffix:
         value.alias("value"),
         suffix.alias("suffix"),
     )
-
-
-def _joined(pieces: Column, separator: str) -> Column:
-    return F.when(F.array_size(pieces) > 0, F.array_join(pieces, separator))

@@ -1,13 +1,14 @@
-"""Control over where a costly expression is evaluated."""
+"""Control over where in a plan an expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly value that later filters depend on.
+    """Like `withColumn`, but filters on the new column stay after this step.
 
     The optimizer pushes a filter below a projection by copying the projected expression into it,
-    once for every mention. It cannot push one below a generator.
+    once for every mention, which multiplies the cost of a parse. It cannot push one below a
+    generator.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

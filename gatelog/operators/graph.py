@@ -25,10 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.select("src", "dst").distinct())
     for seed in count():
-        ends = F.array("src", "dst")
-        favourite = F.least(*(F.struct(F.xxhash64(F.lit(seed), ends[n]), ends[n]) for n in (0, 1)))
-        votes = edges.select(F.explode(ends).alias("node"), favourite.alias("vote"))
-        leaders = materialize(votes.groupBy("node").agg(F.min("vote")["col2"].alias("component")))
+        src, dst = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in edges.columns)
+        votes = edges.selectExpr("explode(array(src, dst)) AS node", f"least({src}, {dst}) AS vote")
+        leaders = materialize(votes.groupBy("node").agg(F.min("vote")["id"].alias("component")))
         merges.append(leaders)
 
         merged = _relabel(_relabel(edges, "src", leaders), "dst", leaders).where("src != dst")
@@ -45,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their components, where `labels` has one."""
-    joined = rows.join(labels.selectExpr(f"node AS {column}", "component AS _label"), column, "left")
+    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+    joined = rows.join(lookup, column, "left")
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 

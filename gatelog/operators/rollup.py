@@ -8,9 +8,7 @@ from gatelog.functions.measures import present, summed, traffic_totals
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
 
 
-def group_values(
-    rows: DataFrame, *kept: str, dimensions: Sequence[str] = DIMENSIONS
-) -> DataFrame:
+def group_values(rows: DataFrame, *kept: str, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Select the `kept` expressions and the dimensions, in which empty text counts as null."""
     values = (f"CASE WHEN {name} != '' THEN {name} END AS {name}" for name in dimensions)
     return rows.selectExpr(*kept, *values)

@@ -1,8 +1,8 @@
 """Ordered operations per key that never put a whole key into one task.
 
 A window partitioned by login or address sends a service account's entire history to a single
-task. Here a key's rows are cut into slices, windows run inside the slices, and only one summary
-row per slice passes through a window over the whole key.
+task. Here a key's rows are cut into slices, windows run inside the slices, and at most two rows
+per slice pass through a window over the whole key.
 """
 
 from collections.abc import Sequence
@@ -35,35 +35,36 @@ class Timeline:
 
     def with_previous(self, rows: DataFrame) -> DataFrame:
         """Add `previous`, a struct of the order columns of the row before; null for the first."""
-        sliced = rows.withColumn("_slice", self.slice_no)
         place = F.struct(*self.order)
-        last_rows = sliced.groupBy(self._slice_key).agg(F.max(place).alias("_last"))
-        carried = last_rows.select(*self._slice_key, F.lag("_last").over(self._slices).alias("_carry"))
-        previous = F.coalesce(F.lag(place).over(self._within_slice), F.col("_carry"))
-        joined = sliced.join(carried, self._slice_key)
-        return joined.select(*rows.columns, previous.alias("previous"))
+        local = rows.withColumn("_slice", self.slice_no).select(
+            *rows.columns,
+            F.lag(place).over(self._within_slice).alias("previous"),
+            F.lead("_slice").over(self._within_slice).isNull().alias("_is_last"),
+        )
+        whole_key = Window.partitionBy(*self.key).orderBy(*self.order)
+        firsts = (
+            local.where("previous IS NULL OR _is_last")
+            .withColumn("_carry", F.lag(place).over(whole_key))
+            .where("previous IS NULL")
+            .select(*rows.columns, F.col("_carry").alias("previous"))
+        )
+        return local.where("previous IS NOT NULL").drop("_is_last").unionByName(firsts)
 
     def with_running_total(self, rows: DataFrame, name: str, amount: Column) -> DataFrame:
         """Add the sum of a non-null `amount` over the key's rows up to and including each row."""
+        slice_key = [*self.key, "_slice"]
         sliced = rows.withColumns({"_slice": self.slice_no, "_amount": amount})
-        sums = sliced.groupBy(self._slice_key).agg(F.sum("_amount").alias("_sum"))
-        before = F.sum("_sum").over(self._slices) - F.col("_sum")
-        joined = sliced.join(sums.select(*self._slice_key, before.alias("_carry")), self._slice_key)
+        sums = sliced.groupBy(slice_key).agg(F.sum("_amount").alias("_sum"))
+        before = F.sum("_sum").over(Window.partitionBy(*self.key).orderBy("_slice")) - F.col("_sum")
+        # The window below needs the rows shuffled by slice anyway, so a broadcast saves nothing.
+        carried = sums.select(*slice_key, before.alias("_carry")).hint("merge")
         so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         running = F.col("_carry") + F.sum("_amount").over(so_far)
-        return joined.select(*rows.columns, running.alias(name))
-
-    @property
-    def _slice_key(self) -> list[str]:
-        return [*self.key, "_slice"]
-
-    @property
-    def _slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.key).orderBy("_slice")
+        return sliced.join(carried, slice_key).select(*rows.columns, running.alias(name))
 
     @property
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._slice_key).orderBy(*self.order)
+        return Window.partitionBy(*self.key, "_slice").orderBy(*self.order)
 
 
 def latest_within(

@@ -98,7 +98,9 @@ def cleanup_actions(listing: DataFrame, sites: Sequence[Site], source: str = "pr
 
 def listing_after(listing: DataFrame, actions: DataFrame, source: str = "proxy") -> DataFrame:
     """The listing as it stands once the actions have been carried out."""
-    planned = actions.select(*_ACTION_KEY, F.lit(source).alias("log_source"), F.lit(True).alias("due"))
+    planned = actions.select(
+        *_ACTION_KEY, F.lit(source).alias("log_source"), F.lit(True).alias("due")
+    )
     joined = _with_action(listing).join(planned, ["log_source", *_ACTION_KEY], "left")
     suffix = F.when(F.col("due"), PROCESSED_MARK).otherwise("")
     remaining = joined.where(F.isnull("due") | (F.col("action_kind") == RENAME))

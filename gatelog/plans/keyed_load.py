@@ -22,7 +22,7 @@ from gatelog.sources.positional import is_record
 from gatelog.sources.registry import LogSource, proxy_source
 from gatelog.sources.sites import read_sites
 from gatelog.sources.spool import restore_as_files
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_table, read_texts
 from gatelog.sources.tsv import key_fault, parse_tsv
 
 REQUEST_KEY = ("site", "uuid")
@@ -37,7 +37,7 @@ DIRECT_CASE_RULES = {
 def proxy_direct_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load raw proxy logs straight into a keyed table and a topic, and return the table."""
     lake = Lake(spark, work_folder(spark, "direct-load"))
-    lines = restore_as_files(read_table(spark, tables_dir, "proxy_lines"), f"{lake.root}/spool")
+    lines = restore_as_files(read_texts(spark, tables_dir, "proxy_lines"), f"{lake.root}/spool")
     source = proxy_source(read_sites(spark, tables_dir))
     users = read_table(spark, tables_dir, "proxy_users")
     table = direct_table(lake)
@@ -49,10 +49,10 @@ def keyed_bulk_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bulk-load enriched TSV into a keyed table, where a key's last line wins; return the table."""
     lake = Lake(spark, work_folder(spark, "bulk-load"))
     table = bulk_table(lake)
-    bulk_load(read_table(spark, tables_dir, "enriched_lines"), table, f"{lake.root}/quarantine")
+    bulk_load(read_texts(spark, tables_dir, "enriched_lines"), table, f"{lake.root}/quarantine")
     return table.read().select(
         *REQUEST_KEY,
-        *"line_id datetime cs_username cs_host sc_bytes cs_bytes".split(),
+        *"datetime cs_username cs_host sc_bytes cs_bytes".split(),
         F.array_size("categories").alias("category_count"),
         F.get("categories", 0).alias("first_category"),
     )
@@ -66,7 +66,7 @@ def direct_table(lake: Lake) -> Table:
 
 def bulk_table(lake: Lake) -> Table:
     """The table of the bulk load, which also holds the category list as an array."""
-    schema = schema_of(("line_id", "event_date", *ENRICHED_COLUMNS))
+    schema = schema_of(("event_date", *ENRICHED_COLUMNS))
     schema.add("categories", ArrayType(StringType()))
     return Table(lake.spark, lake.table_path("keyed"), schema, ["event_date"])
 
@@ -99,12 +99,12 @@ def bulk_load(lines: DataFrame, table: Table, quarantine_path: str) -> None:
     """Upsert TSV lines. They replace stored rows; among themselves the greatest `line_id` wins."""
     parsed = parse_tsv(lines)
     keyed = parsed.where(present(*REQUEST_KEY)).select("line_id", *ENRICHED_COLUMNS)
-    latest = first_per_key(keyed, REQUEST_KEY, F.desc("line_id")).withColumns(
-        {
-            "event_date": F.to_date("datetime"),
-            "categories": F.split("cs_categories", LIST_SEPARATOR),
-        }
+    latest = first_per_key(keyed, REQUEST_KEY, F.desc("line_id")).select(
+        F.to_date("datetime").alias("event_date"),
+        *ENRICHED_COLUMNS,
+        F.split("cs_categories", LIST_SEPARATOR).alias("categories"),
     )
     with cached(latest):
         upsert(table, latest, REQUEST_KEY, keys_move=True)
-    quarantine_tsv_lines(parsed.select(*lines.columns, key_fault().alias("reason")), quarantine_path)
+    judged = parsed.select(*lines.columns, key_fault().alias("reason"))
+    quarantine_tsv_lines(judged, quarantine_path)

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from gatelog.sources.raw_zone import read_raw_lines
 from gatelog.sources.registry import LogSource, log_source
 from gatelog.sources.sites import read_sites
 from gatelog.sources.spool import restore_as_files
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_table, read_texts
 
 # What the proxy loads return: all that is the same whenever a line is loaded.
 LOADED_COLUMNS = ("line_id", "run_date", *(c for c in FILLED_COLUMNS if c != "insert_datetime"))
@@ -55,7 +56,7 @@ def proxy_enrich_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all sites' raw proxy logs into the enriched TSV log, and return the records."""
     source = log_source("proxy", read_sites(spark, tables_dir))
     lake = lake_for(spark, work_folder(spark, "proxy-load"), source)
-    lines = restore_as_files(read_table(spark, tables_dir, "proxy_lines"), f"{lake.root}/spool")
+    lines = restore_as_files(read_texts(spark, tables_dir, "proxy_lines"), f"{lake.root}/spool")
     users = read_table(spark, tables_dir, "proxy_users")
     settings = LoadSettings(write_log=False, write_keyed_copy=True, write_addresses=True)
     return load_lines(lines, source, users, lake, settings).select(*LOADED_COLUMNS)
@@ -65,8 +66,8 @@ def access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load web-server access logs into TSV date folders, and return the requests."""
     source = log_source("access")
     lake = lake_for(spark, work_folder(spark, "access-load"), source)
-    lines = restore_as_files(read_table(spark, tables_dir, "access_lines"), f"{lake.root}/spool")
-    lines = lines.withColumnRenamed("web_server", "site").withColumn("rel_path", F.lit("access.log"))
+    lines = restore_as_files(read_texts(spark, tables_dir, "access_lines"), f"{lake.root}/spool")
+    lines = lines.withColumns({"site": F.col("web_server"), "rel_path": F.lit("access.log")})
     users = read_table(spark, tables_dir, "proxy_users")
     return load_lines(lines, source, users, lake, LoadSettings(write_log=False)).select(
         "line_id",
@@ -111,16 +112,16 @@ def load_lines(
     with cached(enrich_lines(lines, source, users, settings.case_rules)) as rows:
         runs = [Run(*run) for run in rows.select(*RUN_KEY).distinct().collect()]
         records = rows.where(is_record()).select("line_id", *lake.log.schema.names)
-        files = settings.output_files
+        export = partial(
+            write_tsv, records, columns=lake.columns, output_files=settings.output_files, scope=runs
+        )
         writes = [lambda: lake.quarantine.replace(quarantined_lines(rows), scope=runs)]
         if settings.write_log:
             writes.append(lambda: lake.log.replace(records, scope=runs))
         if settings.write_tsv:
-            writes.append(lambda: write_tsv(records, lake.enriched, lake.columns, files, runs))
+            writes.append(lambda: export(lake.enriched))
         if settings.write_keyed_copy:
-            writes.append(
-                lambda: write_tsv(records, lake.keyed_copy, lake.columns, files, runs, by_date=False)
-            )
+            writes.append(lambda: export(lake.keyed_copy, by_date=False))
         if settings.write_addresses:
             writes.append(lambda: lake.addresses.replace(address_sightings(records), scope=runs))
         run_together(lake.spark, *writes)

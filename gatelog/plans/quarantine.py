@@ -7,12 +7,12 @@ from gatelog.plans.lake import QUARANTINE_COLUMNS, Lake
 from gatelog.session import work_folder
 from gatelog.sources.positional import classify_lines, is_record, is_skipped, name_fields
 from gatelog.sources.sites import read_sites, site_layout
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_texts
 
 
 def raw_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Set aside every raw proxy line that cannot be loaded or dated, with the reason."""
-    lines = read_table(spark, tables_dir, "proxy_lines")
+    lines = read_texts(spark, tables_dir, "proxy_lines")
     parsed = name_fields(classify_lines(lines, site_layout(read_sites(spark, tables_dir))), [])
     quarantine = Lake(spark, work_folder(spark, "quarantine")).quarantine
     quarantine.replace(quarantined_lines(parsed.withColumn("reason", quarantine_reason())))

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gatelog.functions.measures import total
+from gatelog.functions.measures import present, total
 from gatelog.functions.text import has_shape, number
 from gatelog.functions.times import tsv_time
+from gatelog.operators.columns import with_column_once
 from gatelog.session import work_folder
 from gatelog.sinks.table import Table
 from gatelog.sources.specs import RollupSpec, usable_specs
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_table, read_texts
 from gatelog.sources.tsv import split_tsv
 
 SPEC_ROLLUP_SCHEMA = """
@@ -28,7 +29,7 @@ def spec_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     specs = usable_specs(read_table(spark, tables_dir, "index_specs"))
     store = spec_store(spark, work_folder(spark, "spec-rollups"))
     if specs:
-        store.replace(roll_up_by_specs(read_table(spark, tables_dir, "enriched_lines"), specs))
+        store.replace(roll_up_by_specs(read_texts(spark, tables_dir, "enriched_lines"), specs))
     return store.read().select(
         "spec_name",
         "bucket_start",
@@ -48,6 +49,8 @@ def roll_up_by_specs(lines: DataFrame, specs: Sequence[RollupSpec]) -> DataFrame
     entries = F.array(*(_entry(spec) for spec in specs))
     matches = split_tsv(lines).select(F.posexplode(entries).alias("spec_no", "entry"))
     matches = matches.where(F.isnotnull("entry")).select("spec_no", "entry.*")
+    bucket_start = F.call_function("date_trunc", F.col("granularity"), tsv_time("time"))
+    matches = with_column_once(matches, "bucket_start", bucket_start).where(present("bucket_start"))
 
     metric_count = max(len(spec.metrics) for spec in specs)
     sums = F.array(*(total(F.get("amounts", n)) for n in range(metric_count))).cast("array<bigint>")
@@ -74,9 +77,9 @@ def _entry(spec: RollupSpec) -> Column:
     def field(name: str) -> Column:
         return F.get("fields", spec.columns.index(name))
 
-    time = tsv_time(field(spec.time_column))
-    day = F.to_date(time)
-    in_intervals = [(day >= start) & (day < end) for start, end in spec.intervals]
+    # Times of the TSV form sort as text, so they are parsed only once a line has been taken.
+    time = field(spec.time_column)
+    in_intervals = [(time >= str(start)) & (time < str(end)) for start, end in spec.intervals]
     is_taken = (
         (F.col("fields_found") == len(spec.columns))
         & has_shape("tsv_path", spec.path_pattern)
@@ -84,7 +87,8 @@ def _entry(spec: RollupSpec) -> Column:
     )
     amounts = [F.lit(1) if m.field is None else number(field(m.field)) for m in spec.metrics]
     entry = F.struct(
-        F.date_trunc(spec.granularity, time).alias("bucket_start"),
+        time.alias("time"),
+        F.lit(spec.granularity).alias("granularity"),
         F.array(*map(field, spec.dimensions)).cast("array<string>").alias("dimension_values"),
         F.array(*amounts).cast("array<bigint>").alias("amounts"),
     )

@@ -31,7 +31,7 @@ usable AS (
 taken AS (
     SELECT spec_name, grain, intervals, metric,
         string_split(raw_line, chr(9)) AS fields,
-        regexp_extract(fields[list_position(names, time_name)], '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$$')
+        regexp_extract(fields[list_position(names, time_name)], '^\d{4}-\d\d-\d\dT[\d:]{8}Z$$')
             AS stamp,
         coalesce(array_to_string([fields[list_position(names, d)] FOR d IN dims], chr(9)), '')
             AS dim_values,

@@ -8,14 +8,14 @@ from gatelog.plans.rollup import quarantine_tsv_lines
 from gatelog.schema import ENRICHED_COLUMNS, OLDER_ENRICHED_COLUMNS
 from gatelog.session import run_together, work_folder
 from gatelog.sinks.table import Table
-from gatelog.sources.tables import read_log, read_table
+from gatelog.sources.tables import read_log, read_table, read_texts
 from gatelog.sources.tsv import split_tsv, width_fault, without_line_breaks
 
 
 def enriched_width_upgrade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Widen the older load's 54-column TSV lines to 68 columns, so that they can be indexed."""
     folder = work_folder(spark, "width-upgrade")
-    lines = read_table(spark, tables_dir, "enriched_lines")
+    lines = read_texts(spark, tables_dir, "enriched_lines")
     return upgrade_tsv(lines, f"{folder}/lines", f"{folder}/quarantine")
 
 

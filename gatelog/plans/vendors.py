@@ -15,7 +15,7 @@ from gatelog.sources.layouts import SECOND_VENDOR_LAYOUT
 from gatelog.sources.positional import classify_lines, is_record, layout_property, name_fields
 from gatelog.sources.sites import Site, device_layout, read_sites, site_layout
 from gatelog.sources.spool import restore_as_files
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_texts
 
 # The second vendor's fields and their canonical names.
 CANONICAL_NAMES = {
@@ -42,7 +42,7 @@ def vendor_canonical_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = [site for site in read_sites(spark, tables_dir) if site.layout]
     sites = [site for site in known if site.layout.name == SECOND_VENDOR_LAYOUT.name]
     lake = Lake(spark, work_folder(spark, "vendor-load"))
-    lines = read_table(spark, tables_dir, "proxy_lines")
+    lines = read_texts(spark, tables_dir, "proxy_lines")
     lines = lines.where(F.col("site").isin([site.name for site in sites]))
     return load_second_vendor(restore_as_files(lines, f"{lake.root}/spool"), sites, lake.quarantine)
 
@@ -51,7 +51,7 @@ def device_layout_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse each file in its device's layout; `recovered` marks lines the site's layout rejects."""
     sites = read_sites(spark, tables_dir)
     fields = ("c_ip", "cs_username", "cs_host", "sc_status", "sc_bytes", "cs_bytes")
-    classified = classify_lines(read_table(spark, tables_dir, "proxy_lines"), device_layout(sites))
+    classified = classify_lines(read_texts(spark, tables_dir, "proxy_lines"), device_layout(sites))
     records = name_fields(classified.where(is_record()), fields)
     site_width = layout_property(lambda layout: len(layout.fields), layout_no=site_layout(sites))
     return apply_case_rules(records, STANDARD_CASE_RULES).select(

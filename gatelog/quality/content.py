@@ -13,7 +13,8 @@ from gatelog.sources.tables import read_log, read_table
 
 def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compare the store group by group with a fresh rollup of the log, per day and site."""
-    return compare_with_log(read_table(spark, tables_dir, "rollup_store"), read_log(spark, tables_dir))
+    store = read_table(spark, tables_dir, "rollup_store")
+    return compare_with_log(store, read_log(spark, tables_dir))
 
 
 def compare_with_log(store: DataFrame, log: DataFrame) -> DataFrame:
@@ -48,9 +49,10 @@ def compare_with_log(store: DataFrame, log: DataFrame) -> DataFrame:
 
 def duplicate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find requests that were loaded more than once, and the bytes that they add to the rollup."""
-    log = read_log(spark, tables_dir).withColumnRenamed("x_bluecoat_transaction_uuid", "transaction_id")
     loads = (
-        log.where("transaction_id != ''")
+        read_log(spark, tables_dir)
+        .withColumnRenamed("x_bluecoat_transaction_uuid", "transaction_id")
+        .where("transaction_id != ''")
         .fillna({"sc_bytes": 0})
         .groupBy("site", "transaction_id", "run_date", "uuid", "sc_bytes")
         .agg(row_count("row_count"))

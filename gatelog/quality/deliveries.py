@@ -22,7 +22,10 @@ from gatelog.sources.sites import read_sites
 from gatelog.sources.tables import read_table
 
 _LINE_ID_SLICE_BITS = 20
-_HEX_DIGITS_PER_WORD = 15
+
+# A digest is kept as words of as many hex digits as fit into a bigint.
+_WORDS = 4
+_WORD_DIGITS = 15
 
 
 def stage_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,15 +91,7 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     shared = files.groupBy("site", "digest").count().where("count > 1").drop("count")
     suspects = join_lookup(files, shared, shared.columns, "left_semi").select(*FILE_KEY)
 
-    hashed = lines.select(*FILE_KEY, "line_id", F.unhex(F.sha2("raw_line", 256)).alias("hash"))
-    hashed = join_lookup(hashed, suspects, FILE_KEY, "left_semi")
-    timeline = Timeline(FILE_KEY, ["line_id"], F.shiftright("line_id", _LINE_ID_SLICE_BITS))
-    numbered = timeline.with_running_total(hashed, "position", F.lit(1))
-    placed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "position", F.hex("hash")), 256))
-    words = (F.substring("hash", 1 + n * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD) for n in range(4))
-    digest = F.array(*(F.bit_xor(F.conv(word, 16, 10).cast("bigint")) for word in words))
-    files = materialize(placed.groupBy(*FILE_KEY).agg(row_count("line_count"), digest.alias("digest")))
-
+    files = materialize(_ordered_digests(join_lookup(lines, suspects, FILE_KEY, "left_semi")))
     first = F.min(F.struct("run_date", "rel_path"))
     originals = files.groupBy("site", "digest").agg(
         first["run_date"].alias("original_run_date"), first["rel_path"].alias("original_rel_path")
@@ -106,3 +101,14 @@ def repeated_files(lines: DataFrame) -> DataFrame:
         .where("run_date != original_run_date OR rel_path != original_rel_path")
         .select(*FILE_KEY, "line_count", "original_run_date", "original_rel_path")
     )
+
+
+def _ordered_digests(lines: DataFrame) -> DataFrame:
+    """`line_count` and `digest` per file: the XOR of the SHA-256 of each line with its number."""
+    hashed = lines.select(*FILE_KEY, "line_id", F.sha2("raw_line", 256).alias("hash"))
+    timeline = Timeline(FILE_KEY, ["line_id"], F.shiftright("line_id", _LINE_ID_SLICE_BITS))
+    numbered = timeline.with_running_total(hashed, "position", F.lit(1))
+    placed = numbered.withColumn("hash", F.sha2(F.concat_ws(":", "position", "hash"), 256))
+    words = (F.substring("hash", 1 + n * _WORD_DIGITS, _WORD_DIGITS) for n in range(_WORDS))
+    digest = F.array(*(F.bit_xor(F.conv(word, 16, 10).cast("bigint")) for word in words))
+    return placed.groupBy(*FILE_KEY).agg(row_count("line_count"), digest.alias("digest"))

@@ -4,8 +4,8 @@ SELECT site, x_bluecoat_transaction_uuid AS transaction_id,
     min(run_date) AS first_run,
     max(run_date) AS last_run,
     first(uuid ORDER BY run_date, uuid) AS kept_uuid,
-    CAST(sum(coalesce(sc_bytes, 0)) - first(coalesce(sc_bytes, 0) ORDER BY run_date, uuid) AS BIGINT)
-        AS extra_sc_bytes
+    CAST(sum(coalesce(sc_bytes, 0)) AS BIGINT)
+        - first(coalesce(sc_bytes, 0) ORDER BY run_date, uuid) AS extra_sc_bytes
 FROM proxy_log
 WHERE x_bluecoat_transaction_uuid != ''
 GROUP BY ALL

@@ -1,6 +1,7 @@
 """Checks on the lines of raw and enriched files."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,10 @@ from gatelog.functions.measures import commonest, row_count, summed, total
 from gatelog.functions.times import folder_date, run_folder_date
 from gatelog.operators.columns import with_column_once
 from gatelog.operators.enrich import with_staff_ids
+from gatelog.operators.lookup import join_lookup
 from gatelog.schema import FILE_KEY
+from gatelog.session import materialize
+from gatelog.sources.layouts import PROXY_LAYOUTS
 from gatelog.sources.positional import (
     classify_lines,
     is_record,
@@ -18,19 +22,50 @@ from gatelog.sources.positional import (
     layout_property,
     name_fields,
 )
-from gatelog.sources.sites import read_sites, site_layout
-from gatelog.sources.tables import read_table
+from gatelog.sources.sites import Site, read_sites, site_layout
+from gatelog.sources.tables import read_table, read_texts
 from gatelog.sources.tsv import parse_tsv
 
 
 def layout_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the usual width of every raw file with its site's layout, to catch drifted devices."""
-    layout_no = site_layout(read_sites(spark, tables_dir))
-    lines = read_table(spark, tables_dir, "proxy_lines").where(layout_no.isNotNull())
+    """Compare the usual width of each raw file with its site's layout, to catch drifted devices."""
+    return file_widths(read_texts(spark, tables_dir, "proxy_lines"), read_sites(spark, tables_dir))
+
+
+def drifted_file_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read each drifted file in the layout that has its usual width, and count what that saves."""
+    lines = read_texts(spark, tables_dir, "proxy_lines")
+    return (
+        name_fields(reread_drifted_files(lines, read_sites(spark, tables_dir)), [])
+        .groupBy(
+            *FILE_KEY,
+            layout_property(lambda layout: layout.name).alias("layout"),
+            layout_property(lambda layout: layout.has_extra_field).alias("extra_field"),
+        )
+        .agg(
+            F.count_if(is_record()).alias("record_lines"),
+            F.count("datetime").alias("dated_lines"),
+            F.count_if(~is_record() & ~is_skipped()).alias("rejected_lines"),
+        )
+    )
+
+
+def reread_drifted_files(lines: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """The lines of drifted files, classified anew. No two layouts have the same width."""
+    widths = F.lit([len(layout.fields) for layout in PROXY_LAYOUTS])
+    fitting = (F.array_position(widths, F.col("usual_fields")) - 1).cast("int").alias("fitting")
+    drifted = file_widths(lines, sites).where("drifted").select(*FILE_KEY, fitting)
+    chosen = join_lookup(lines, materialize(drifted.where("fitting >= 0")), FILE_KEY, "inner")
+    return classify_lines(chosen, F.col("fitting")).drop("fitting")
+
+
+def file_widths(lines: DataFrame, sites: Sequence[Site]) -> DataFrame:
+    """Per file of a known site: the expected and the usual number of fields, and line counts."""
+    layout_no = site_layout(sites)
     file = (*FILE_KEY, "layout", "fields_expected")
     usual = commonest("width", "data_lines")
     return (
-        classify_lines(lines, layout_no)
+        classify_lines(lines.where(layout_no.isNotNull()), layout_no)
         .withColumn("layout", layout_property(lambda layout: layout.name))
         .groupBy(*file, F.when(~is_skipped(), F.col("fields_found")).alias("width"))
         .agg(
@@ -48,7 +83,7 @@ def layout_conformance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every raw line of each run: skipped, rejected, or loaded in an arrival class."""
-    lines = read_table(spark, tables_dir, "proxy_lines")
+    lines = read_texts(spark, tables_dir, "proxy_lines")
     classified = classify_lines(lines, site_layout(read_sites(spark, tables_dir)))
     fate = F.when(is_skipped(), "skipped").when(is_record(), arrival_class()).otherwise("rejected")
     fates = name_fields(classified, ["cs_username"]).select(
@@ -77,7 +112,7 @@ def enriched_folder_scan(
     spark: SparkSession, tables_dir: str, source_root: str = "/lake/proxy"
 ) -> DataFrame:
     """Count files, lines, and damaged or misfiled lines in every enriched date folder."""
-    return scan_enriched_folders(read_table(spark, tables_dir, "enriched_lines"), source_root)
+    return scan_enriched_folders(read_texts(spark, tables_dir, "enriched_lines"), source_root)
 
 
 def scan_enriched_folders(lines: DataFrame, source_root: str) -> DataFrame:
@@ -91,17 +126,17 @@ def scan_enriched_folders(lines: DataFrame, source_root: str) -> DataFrame:
         .groupBy("tsv_path", "valid", "own_site", "own_date")
         .agg(row_count("lines"))
     )
-    folder = {
-        "site": site,
-        "run_date": run_folder_date(run_folder),
-        "folder_date": folder_date(date_text),
-    }
+    folder = F.struct(
+        site.alias("site"),
+        run_folder_date(run_folder).alias("run_date"),
+        folder_date(date_text).alias("folder_date"),
+    )
     misfiled = F.expr("valid AND NOT (own_site <=> site AND own_date <=> folder_date)")
-    located = with_column_once(contents, "folder", F.struct(*(v.alias(k) for k, v in folder.items())))
     return (
-        located.select("*", "folder.*")
+        with_column_once(contents, "folder", folder)
+        .select("*", "folder.*")
         .where(F.isnotnull("run_date"))
-        .groupBy(*folder)
+        .groupBy("site", "run_date", "folder_date")
         .agg(
             F.count_distinct("tsv_path").alias("file_count"),
             F.sum("lines").alias("line_count"),

@@ -22,7 +22,7 @@ def arrival_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def day_completeness(spark: SparkSession, tables_dir: str, max_wait_days: int = 8) -> DataFrame:
-    """Show how much of each site's day had come after each day of waiting, to judge the lookback."""
+    """Show how complete each site's day was after each day of waiting, to judge the lookback."""
     arrived = F.array(*(F.count_if(F.col("lag") <= wait) for wait in range(max_wait_days + 1)))
     days = (
         read_log(spark, tables_dir, "datetime")

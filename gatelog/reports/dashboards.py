@@ -52,7 +52,7 @@ def traffic_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count each site's logins of the day, of the last seven days, and those seen for the first time.
+    """Count each site's logins of the day, of the last seven days, and those new to it.
 
     A login's day of activity stands in for it until its next one, for a week at most. A login
     then counts once per day, and the weekly figure needs no distinct count.

@@ -21,7 +21,7 @@ from gatelog.schema import BYTE_COLUMNS
 from gatelog.session import work_folder
 from gatelog.sinks.table import write_table
 from gatelog.sources.access import parse_access_lines
-from gatelog.sources.tables import read_log, read_table
+from gatelog.sources.tables import read_log, read_texts
 
 
 def site_hourly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def category_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def access_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roll raw web-server access logs up by day, server, page and status, and write them by day."""
-    requests = parse_access_lines(read_table(spark, tables_dir, "access_lines"))
+    requests = parse_access_lines(read_texts(spark, tables_dir, "access_lines"))
     page = F.lower(F.substring_index("cs_uri", "?", 1)).alias("uri_path")
     rollup = (
         requests.where(present("datetime"))

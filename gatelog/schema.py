@@ -14,27 +14,19 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The enriched columns in file order: what describes the request, then what the load knows about
-# it, then spare columns that are reserved for later use.
-REQUEST_COLUMNS = tuple(
+# The enriched columns in file order. Spare ones, reserved for later use, follow the filled ones.
+FILLED_COLUMNS = tuple(
     """
     cs_username vid time_taken c_ip x_cs_auth_domain x_auth_credential_type s_supplier_name
     s_supplier_ip s_supplier_country s_supplier_failures x_exception_id sc_filter_result
     cs_referer sc_status s_action cs_method rs_content_type cs_uri_scheme cs_host cs_uri_port
     cs_uri_path cs_uri_query cs_uri_extension cs_user_agent s_ip sc_bytes cs_bytes x_virus_id
     x_bluecoat_application_name x_bluecoat_application_operation cs_threat_risk
-    x_bluecoat_transaction_uuid x_icap_reqmod_header x_icap_respmod_header r_ip
-    """.split()
-)
-CONTEXT_COLUMNS = tuple(
-    """
-    file_path insert_datetime source cs_categories cs_auth_group event_datetime site datetime
-    vzeid uuid
+    x_bluecoat_transaction_uuid x_icap_reqmod_header x_icap_respmod_header r_ip file_path
+    insert_datetime source cs_categories cs_auth_group event_datetime site datetime vzeid uuid
     """.split()
 )
 SPARE_COLUMNS = (*(f"c{n}" for n in range(17)), *(f"m{n}" for n in range(1, 7)))
-
-FILLED_COLUMNS = REQUEST_COLUMNS + CONTEXT_COLUMNS
 ENRICHED_COLUMNS = FILLED_COLUMNS + SPARE_COLUMNS
 
 # The older load reserved only nine spare columns.
@@ -43,7 +35,8 @@ OLDER_ENRICHED_COLUMNS = FILLED_COLUMNS + OLDER_SPARE_COLUMNS
 
 BYTE_COLUMNS = ("sc_bytes", "cs_bytes")
 MEASURES = ("cnt", *BYTE_COLUMNS)
-DIMENSIONS = (*(c for c in REQUEST_COLUMNS if c not in ("cs_method", *BYTE_COLUMNS)), "site")
+_REQUEST_COLUMNS = FILLED_COLUMNS[: FILLED_COLUMNS.index("r_ip") + 1]
+DIMENSIONS = (*(c for c in _REQUEST_COLUMNS if c not in ("cs_method", *BYTE_COLUMNS)), "site")
 ROLLUP_KEY = ("event_date", *DIMENSIONS)
 ROLLUP_COLUMNS = ROLLUP_KEY + MEASURES
 

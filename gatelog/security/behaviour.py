@@ -33,7 +33,8 @@ def browsing_sessions(spark: SparkSession, tables_dir: str, idle_seconds: int =
     slot = ["cs_username", "slot"]
     requests = read_log(spark, tables_dir, "cs_username", "datetime")
     requests = requests.withColumn("slot", time_slot("datetime", idle_seconds))
-    slots = with_session_start(requests.groupBy(slot).agg(*seen_range()), ["cs_username"], idle_seconds)
+    slots = requests.groupBy(slot).agg(*seen_range())
+    slots = with_session_start(slots, ["cs_username"], idle_seconds)
     visits = requests.groupBy(*slot, "cs_host").agg(
         *traffic_totals(), F.count_if(is_denied()).alias("denied")
     )

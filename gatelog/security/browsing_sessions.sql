@@ -5,7 +5,8 @@ WITH marked AS (
     WHERE cs_username IS NOT NULL AND datetime IS NOT NULL
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY cs_username ORDER BY datetime) AS session_no
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY cs_username ORDER BY datetime)
+        AS session_no
     FROM marked
 )
 SELECT cs_username, min(datetime) AS session_start, max(datetime) AS session_end,

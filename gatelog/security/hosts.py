@@ -114,10 +114,9 @@ def frequent_host_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select(F.array("hosts").alias("sequence"))
     )
     baskets, facts = materialize_measured(baskets, size=F.count("*"))
-    # PrefixSpan rounds its share of the baskets up, so half a basket less is exactly min_count.
-    miner = PrefixSpan(
-        minSupport=min((min_count - 0.5) / max(facts["size"], 1), 1.0), maxPatternLength=MAX_SET_SIZE
-    )
+    # PrefixSpan takes the ceiling of its share, so half a basket less gives exactly min_count.
+    share = min((min_count - 0.5) / max(facts["size"], 1), 1.0)
+    miner = PrefixSpan(minSupport=share, maxPatternLength=MAX_SET_SIZE)
     sets = miner.findFrequentSequentialPatterns(baskets).where(F.col("freq") >= min_count)
     sets = sets.withColumn("hosts", F.sort_array(F.flatten("sequence")))
     return sets.where(F.array_size("hosts") > 1).select(

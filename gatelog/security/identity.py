@@ -36,10 +36,9 @@ def ip_lease_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     sighting = ("c_ip", "datetime", "cs_username")
     timeline = Timeline.by_time(["c_ip"], "datetime", "cs_username")
     sightings = read_log(spark, tables_dir, *sighting).select(*sighting).distinct()
-    changes = timeline.with_previous(sightings).selectExpr(
-        *sighting, "NOT (previous.cs_username <=> cs_username) AS takes_over"
-    )
-    numbered = timeline.with_running_total(changes, "interval_no", F.col("takes_over").cast("int"))
+    takes_over = "int(NOT (previous.cs_username <=> cs_username)) AS takes_over"
+    changes = materialize(timeline.with_previous(sightings).selectExpr(*sighting, takes_over))
+    numbered = timeline.with_running_total(changes, "interval_no", F.col("takes_over"))
     intervals = numbered.groupBy("c_ip", "interval_no", "cs_username").agg(
         F.min("datetime").alias("valid_from"),
         F.max("datetime").alias("last_seen"),
@@ -77,7 +76,8 @@ def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(F.lit(_ADDRESS), "c_ip").alias("dst"),
     )
     login = F.when(F.col("node").startswith(_LOGIN), F.substr("node", F.lit(len(_LOGIN) + 1)))
-    members = materialize(connected_components(links).select("component", login.alias("cs_username")))
+    nodes = connected_components(links)
+    members = materialize(nodes.select("component", login.alias("cs_username")))
     clusters = members.groupBy("component").agg(
         F.min("cs_username").alias("cluster_id"),
         F.count("cs_username").alias("cluster_users"),

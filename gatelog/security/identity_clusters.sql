@@ -2,7 +2,9 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT cs_username, c_ip FROM proxy_log
     WHERE cs_username IS NOT NULL AND c_ip IS NOT NULL
 ),
-spokes AS (SELECT DISTINCT cs_username AS a, min(cs_username) OVER (PARTITION BY c_ip) AS b FROM links),
+spokes AS (
+    SELECT DISTINCT cs_username AS a, min(cs_username) OVER (PARTITION BY c_ip) AS b FROM links
+),
 neighbours AS (SELECT a, b FROM spokes UNION SELECT b, a FROM spokes),
 reached AS (
     SELECT a AS cs_username, a AS origin FROM neighbours GROUP BY a HAVING a <= min(b)

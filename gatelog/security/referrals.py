@@ -11,7 +11,7 @@ from gatelog.sources.tables import read_log
 
 
 def referer_url_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count every distinct referer and split it into scheme, host, port, path, query and extension."""
+    """Count each referer and split it into scheme, host, port, path, query and extension."""
     referers = read_log(spark, tables_dir, "cs_referer").groupBy("cs_referer").agg(row_count())
     pieces = url_pieces("cs_referer")
     return referers.withColumns({"is_url": pieces["url_host"].isNotNull(), **pieces})

@@ -12,16 +12,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Settings that the jobs rely on, whoever built the session. Event dates are UTC dates. The JVM
-# never compiles methods over 8,000 bytes, which fused stages over wide log rows easily exceed.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Event dates are UTC dates.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
+# Applied to any session that leaves them unset.
+DEFAULT_SETTINGS = {
+    # The JVM never compiles a method over 8,000 bytes, which fused stages over wide rows exceed.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Split a hot key's join partition even where that costs a later shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few rows can be much work, such as hundreds of folders to write; keep all cores at it.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
 }
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+_STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -34,16 +38,22 @@ def build_session(
     builder = SparkSession.builder.appName("gatelog")
     if master:
         builder = builder.master(master)
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
-    return builder.config(map=merged).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    prepare_session(spark)
+    return spark
 
 
 def prepare_session(spark: SparkSession) -> None:
-    """Apply the required settings to a session that was built elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Give a session the settings that the jobs count on. Every reader and table calls this."""
+    for name, value in {**unset_among(spark, DEFAULT_SETTINGS), **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
 
 
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of `settings` for which the session has no value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""

@@ -38,7 +38,7 @@ def upsert(
     """
     touched = rows.select(*table.partition_by)
     if keys_move:
-        updated = table.read().join(rows.select(*key), list(key), "left_semi")
+        updated = table.read().join(rows.select(*key).distinct(), list(key), "left_semi")
         touched = updated.select(*table.partition_by).unionByName(touched)
     partitions = touched.distinct().collect()
     if not partitions:

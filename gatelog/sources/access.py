@@ -20,14 +20,18 @@ _LINE = (
 )
 _GROUPS = ("client", "user", "time", "request", "status", "bytes", "referer", "agent")
 
+# Spark extracts one group per match. To match only once, the line is rewritten as its groups
+# joined by a space and a quote. That pair can occur only in the time, which therefore goes last.
+_SEPARATOR = ' "'
+_PIECES = (*(name for name in _GROUPS if name != "time"), "time")
+
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """Add `kind` (record or malformed), `datetime` and the ACCESS_FIELDS as written."""
-    groups = [
-        F.regexp_extract("raw_line", _LINE, position).alias(name)
-        for position, name in enumerate(_GROUPS, start=1)
-    ]
-    match = F.col("match")
+    template = _SEPARATOR.join(f"${_GROUPS.index(name) + 1}" for name in _PIECES)
+    rewritten = F.regexp_replace("raw_line", rf"{_LINE}|\A.+", template)
+    pieces = F.split(rewritten, _SEPARATOR, len(_PIECES))
+    match = {name: F.get("pieces", position) for position, name in enumerate(_PIECES)}
     request = F.split(if_shaped(match["request"], "[^ ]++ [^ ]++ [^ ]++"), " ")
     columns = {
         "kind": F.when(match["status"] != "", RECORD).otherwise("malformed"),
@@ -44,4 +48,4 @@ def parse_access_lines(lines: DataFrame) -> DataFrame:
         "cs_referer": dash_to_null(match["referer"]),
         "cs_user_agent": dash_to_null(match["agent"]),
     }
-    return with_column_once(lines, "match", F.struct(*groups)).withColumns(columns).drop("match")
+    return with_column_once(lines, "pieces", pieces).withColumns(columns).drop("pieces")

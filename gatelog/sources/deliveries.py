@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.files import Folder, task_file_opener
+from gatelog.functions.paths import input_path, without_scheme
 from gatelog.functions.times import run_folder_date
 from gatelog.schema import LINE_COLUMNS, schema_of
 from gatelog.session import prepare_session
@@ -52,7 +53,8 @@ def read_deliveries(
         _read_hidden: [file for file in files if _is_hidden(file)],
     }
     texts = [read(spark, group) for read, group in groups.items() if group]
-    segments = F.split(F.substr("path", F.length(F.lit(folder.root)) + 2), "/", 6)
+    below_root = F.substr("path", F.lit(len(without_scheme(folder.root)) + 2))
+    segments = F.split(below_root, "/", 6)
     return reduce(DataFrame.unionByName, texts).select(
         F.struct("block", "position").alias("line_id"),
         segments[0].alias("site"),
@@ -69,9 +71,8 @@ def _is_hidden(path: str) -> bool:
 
 def _read_visible(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
     return spark.read.text(literal_paths, recursiveFileLookup=True).select(
-        F.regexp_replace(F.url_decode(uri), r"\A(\w+):///", "$1:/").alias("path"),
+        input_path().alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_line"),
@@ -81,16 +82,17 @@ def _read_visible(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 def _read_hidden(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Spark's readers skip hidden files even when named, so tasks open these themselves."""
     open_file = task_file_opener(unpack=True)
+    paths = [without_scheme(file) for file in files]
 
     def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path in (files[index] for batch in batches for index in batch["id"].to_pylist()):
-            with open_file(path) as stream:
+        for index in (index for batch in batches for index in batch["id"].to_pylist()):
+            with open_file(files[index]) as stream:
                 chunks = iter(lambda: stream.read(_CHUNK_BYTES) + stream.readline(), b"")
                 for block, chunk in enumerate(chunks):
                     lines = chunk.splitlines()
                     yield pa.record_batch(
                         {
-                            "path": pa.repeat(path, len(lines)),
+                            "path": pa.repeat(paths[index], len(lines)),
                             "block": pa.repeat(block, len(lines)),
                             "position": pa.array(range(len(lines))),
                             "raw_line": pa.array(lines, pa.binary()),

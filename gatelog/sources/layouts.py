@@ -3,27 +3,42 @@
 from dataclasses import dataclass
 
 # The fields of each layout, in the order in which the devices write them.
-_CLOCK = "date time"
-_CLIENT = "time_taken c_ip cs_username"
-_SUPPLIER = "s_supplier_name s_supplier_ip s_supplier_country s_supplier_failures"
-_REQUEST = """
-    x_exception_id sc_filter_result cs_categories cs_referer sc_status s_action cs_method
-    rs_content_type cs_uri_scheme cs_host cs_uri_port cs_uri_path cs_uri_query cs_uri_extension
-    cs_user_agent s_ip sc_bytes cs_bytes x_virus_id
-"""
-_APPLICATION = "x_bluecoat_application_name x_bluecoat_application_operation"
-_TRANSACTION = "x_bluecoat_transaction_uuid x_icap_reqmod_header x_icap_respmod_header"
 _FIELDS = {
-    "B": f"{_CLOCK} {_CLIENT} cs_auth_group {_REQUEST}",
-    "B_V0": f"{_CLOCK} {_CLIENT} cs_auth_group {_REQUEST} {_APPLICATION} r_ip",
-    "B_V1": f"{_CLOCK} {_CLIENT} cs_auth_group {_REQUEST} {_APPLICATION} {_TRANSACTION}",
-    "B_V2": f"""
-        {_CLOCK} {_CLIENT} cs_auth_group {_SUPPLIER} {_REQUEST} {_APPLICATION} cs_threat_risk
-        {_TRANSACTION}
+    "B": """
+        date time time_taken c_ip cs_username cs_auth_group x_exception_id sc_filter_result
+        cs_categories cs_referer sc_status s_action cs_method rs_content_type cs_uri_scheme cs_host
+        cs_uri_port cs_uri_path cs_uri_query cs_uri_extension cs_user_agent s_ip sc_bytes cs_bytes
+        x_virus_id
     """,
-    "B_V3": f"""
-        localtime {_CLIENT} x_cs_auth_domain x_auth_credential_type cs_auth_group {_SUPPLIER}
-        {_REQUEST} {_APPLICATION} cs_threat_risk {_TRANSACTION} r_ip
+    "B_V0": """
+        date time time_taken c_ip cs_username cs_auth_group x_exception_id sc_filter_result
+        cs_categories cs_referer sc_status s_action cs_method rs_content_type cs_uri_scheme cs_host
+        cs_uri_port cs_uri_path cs_uri_query cs_uri_extension cs_user_agent s_ip sc_bytes cs_bytes
+        x_virus_id x_bluecoat_application_name x_bluecoat_application_operation r_ip
+    """,
+    "B_V1": """
+        date time time_taken c_ip cs_username cs_auth_group x_exception_id sc_filter_result
+        cs_categories cs_referer sc_status s_action cs_method rs_content_type cs_uri_scheme cs_host
+        cs_uri_port cs_uri_path cs_uri_query cs_uri_extension cs_user_agent s_ip sc_bytes cs_bytes
+        x_virus_id x_bluecoat_application_name x_bluecoat_application_operation
+        x_bluecoat_transaction_uuid x_icap_reqmod_header x_icap_respmod_header
+    """,
+    "B_V2": """
+        date time time_taken c_ip cs_username cs_auth_group s_supplier_name s_supplier_ip
+        s_supplier_country s_supplier_failures x_exception_id sc_filter_result cs_categories
+        cs_referer sc_status s_action cs_method rs_content_type cs_uri_scheme cs_host cs_uri_port
+        cs_uri_path cs_uri_query cs_uri_extension cs_user_agent s_ip sc_bytes cs_bytes x_virus_id
+        x_bluecoat_application_name x_bluecoat_application_operation cs_threat_risk
+        x_bluecoat_transaction_uuid x_icap_reqmod_header x_icap_respmod_header
+    """,
+    "B_V3": """
+        localtime time_taken c_ip cs_username x_cs_auth_domain x_auth_credential_type cs_auth_group
+        s_supplier_name s_supplier_ip s_supplier_country s_supplier_failures x_exception_id
+        sc_filter_result cs_categories cs_referer sc_status s_action cs_method rs_content_type
+        cs_uri_scheme cs_host cs_uri_port cs_uri_path cs_uri_query cs_uri_extension cs_user_agent
+        s_ip sc_bytes cs_bytes x_virus_id x_bluecoat_application_name
+        x_bluecoat_application_operation cs_threat_risk x_bluecoat_transaction_uuid
+        x_icap_reqmod_header x_icap_respmod_header r_ip
     """,
     "V": """
         timestamp s_action sc_status sc_bytes cs_method s_hierarchy cs_username c_ip c_port cs_host

@@ -6,7 +6,7 @@ single task has to write or parse a file, however large it is.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,38 +20,48 @@ from gatelog.sources.tables import no_rows
 
 LINES_PER_PART = 50_000
 
+_PART_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _PART_PATH = r"([^/]+)/rawdata/(\d{4}/\d\d/\d\d)/file=([^/]+)/part-(\d+)-[^/]*c(\d+)\.txt\z"
 
 
 def read_parts(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
-    """One row per part: its file, its `place` in that file, its `path` and its `content`."""
+    """One row per part: its file, its `place` in that file, and Spark's binary-file columns."""
     paths = zone.paths(runs)
     if paths:
         parts = zone.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
     else:
-        parts = no_rows(zone.spark, StructType.fromDDL("path string, content binary"))
+        parts = no_rows(zone.spark, StructType.fromDDL(_PART_SCHEMA))
     site, day, name, task, sequel = (F.regexp_extract("path", _PART_PATH, n) for n in range(1, 6))
     return parts.select(
         from_folder_name(site).alias("site"),
         run_folder_date(day).alias("run_date"),
         from_folder_name(name).alias("rel_path"),
         F.array(task.cast("int"), sequel.cast("int")).alias("place"),
-        "path",
-        "content",
+        "*",
     )
 
 
+def part_line_count() -> Column:
+    """The number of lines in a part's `content`."""
+    return F.regexp_count(F.col("content").cast("string"), F.lit("\n"))
+
+
 def read_raw_lines(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
-    """The landed lines of some runs; `line_id` is the line's number in its file, from 1."""
-    pieces = F.split(F.col("content").cast("string"), "\n")
-    parts = read_parts(zone, runs).withColumn("pieces", pieces)
-    line_count = F.array_size("pieces") - 1
-
-    earlier = Window.partitionBy(*FILE_KEY).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    counted = parts.select(*FILE_KEY, "place", "path", line_count.alias("line_count"))
-    first_line = F.coalesce(F.sum("line_count").over(earlier), F.lit(0)) + 1
-    offsets = counted.select("path", first_line.alias("first_line"))
-
-    exploded = F.posexplode(F.slice("pieces", 1, line_count)).alias("position", "raw_line")
-    lines = join_lookup(parts.select(*FILE_KEY, "path", exploded), materialize(offsets), ["path"])
-    return lines.withColumn("line_id", F.col("first_line") + F.col("position")).select(*LINE_COLUMNS)
+    """The landed lines of some runs; `line_id` is the line's number in its file, from 1.
+
+    The numbers come from counting the lines of earlier parts, so they depend neither on how the
+    file was cut when it was landed nor on how Spark splits this read.
+    """
+    parts = read_parts(zone, runs)
+    counted = parts.select(*FILE_KEY, "place", "path", part_line_count().alias("lines"))
+    last_line = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("place"))
+    offsets = materialize(counted.select("path", (last_line - F.col("lines")).alias("offset")))
+
+    text = F.col("content").cast("string")
+    lines = F.split(F.left(text, F.length(text) - 1), "\n")
+    return (
+        join_lookup(parts, offsets, ["path"])
+        .select(*FILE_KEY, "offset", F.posexplode(lines).alias("position", "raw_line"))
+        .withColumn("line_id", F.col("offset") + F.col("position") + 1)
+        .select(*LINE_COLUMNS)
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatelog.functions.text import number
 from gatelog.functions.times import catalog_time
 from gatelog.operators.columns import with_column_once
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_texts
 
 logger = logging.getLogger(__name__)
 
@@ -18,7 +18,7 @@ _END_OF_BODY = "end of body"
 
 def segments_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flatten the catalog's nested JSON answers into one row per dump and segment."""
-    dumps = read_table(spark, tables_dir, "segment_dumps")
+    dumps = read_texts(spark, tables_dir, "segment_dumps")
     faults = faulty_dumps(dumps).groupBy("fault").agg(F.count("*"), F.max("dump_id"))
     for fault, count, latest in faults.collect():
         logger.warning("%d %s catalog dumps, the latest being %d", count, fault, latest)
@@ -51,7 +51,7 @@ def flatten_dumps(dumps: DataFrame) -> DataFrame:
 
 def read_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The segments of the saved catalog dumps."""
-    return flatten_dumps(read_table(spark, tables_dir, "segment_dumps"))
+    return flatten_dumps(read_texts(spark, tables_dir, "segment_dumps"))
 
 
 def with_covering_segment(days: DataFrame, segments: DataFrame) -> DataFrame:
@@ -101,4 +101,5 @@ def _parse_bodies(dumps: DataFrame) -> DataFrame:
 
 
 def _metadata(member: str) -> Column:
-    return F.try_variant_get(F.try_element_at("segment", F.lit("metadata")), f"$.{member}", "string")
+    metadata = F.try_element_at("segment", F.lit("metadata"))
+    return F.try_variant_get(metadata, f"$.{member}", "string")

@@ -30,7 +30,7 @@ class Site:
     """
 
     name: str
-    base_layout: str
+    base_layout: str | None = None
     new_schema: Sequence[str | None] | None = None
     magic_space: Sequence[str | None] | None = None
     location: str = LOCAL

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from gatelog.functions.paths import without_scheme
 from gatelog.sources.tables import collect_settings
 
 logger = logging.getLogger(__name__)
@@ -89,7 +90,8 @@ class RollupSpec:
     @property
     def path_pattern(self) -> str:
         """The paths as one regular expression; a star stands for any text without a slash."""
-        return "|".join("[^/]*".join(map(re.escape, path.split("*"))) for path in self.paths)
+        literals = (without_scheme(path).split("*") for path in self.paths)
+        return "|".join("[^/]*".join(map(re.escape, pieces)) for pieces in literals)
 
 
 def usable_specs(specs: DataFrame) -> list[RollupSpec]:

@@ -41,6 +41,18 @@ def read_log(spark: SparkSession, tables_dir: str, *required: str) -> DataFrame:
     return log.where(present(*required)) if required else log
 
 
+def read_texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a table of text that is about to be parsed, on all cores.
+
+    Parsing costs far more than reading, so a table with too few splits to occupy the cluster is
+    first dealt out by its id. A large one is never shuffled.
+    """
+    table = read_table(spark, tables_dir, name)
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = table.rdd.getNumPartitions() <= cores // 2
+    return table.repartition(cores, TABLE_COLUMNS[name][0]) if is_narrow else table
+
+
 def collect_settings(settings: DataFrame) -> list[Row]:
     """The rows of a hand-kept settings table, refusing one that is too large to be that."""
     rows = settings.take(MAX_SETTINGS_ROWS + 1)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+from gatelog.functions.paths import input_path
 from gatelog.functions.text import number
 from gatelog.functions.times import TSV_TIME_FORMAT, tsv_time
 from gatelog.operators.columns import with_column_once
@@ -40,13 +41,18 @@ def without_line_breaks(text: Column) -> Column:
 def read_tsv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """`tsv_path` and `raw_line` of all files below some folders or patterns, as one input.
 
-    Partition discovery is off, because it refuses date folders that lie below several roots.
+    `line_id` is a value that sorts lines by path and then by their place in the file. Partition
+    discovery is off, because it refuses date folders that lie below several roots.
     """
     prepare_session(spark)
     if not paths:
-        return no_rows(spark, schema_of(["tsv_path", "raw_line"]))
-    text = spark.read.text(list(paths), recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS tsv_path", "value AS raw_line")
+        return no_rows(spark, schema_of(["line_id", "tsv_path", "raw_line"]))
+    place = "_metadata.file_block_start AS block, monotonically_increasing_id() AS position"
+    return spark.read.text(list(paths), recursiveFileLookup=True).select(
+        F.expr(f"struct(_metadata.file_path AS path, {place})").alias("line_id"),
+        input_path().alias("tsv_path"),
+        F.col("value").alias("raw_line"),
+    )
 
 
 def split_tsv(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.measures import is_denied, is_virus_hit, present, row_count, seen_range
 from gatelog.functions.times import seconds, time_slot
+from gatelog.operators.columns import with_column_once
 from gatelog.schema import schema_of
 from gatelog.session import work_folder
 from gatelog.sinks.table import Table
@@ -71,24 +72,26 @@ def stream_virus_followups(
 def match_virus_followups(rows: DataFrame, matches: Table) -> list[DataStreamWriter]:
     """Join the stream's hits with its allowed requests, whichever of the two arrives first.
 
-    Copies are dropped before the join, so each pair is found once. The join key includes a half-hour
-    slot, with each hit listed in its own and the next; a busy address thus spreads over all state
-    partitions, and a hit meets one hour of its requests and not a week's.
+    Copies are dropped before the join, so each pair is found once. The join key includes a
+    half-hour slot, with each hit listed in its own and the next. A busy address thus spreads over
+    all state partitions, and a hit meets one hour of its requests and not a week's.
     """
+    # The sides are told apart above the watermark. If each had only its own rows to go by, a
+    # stretch without viruses would stop the watermark, and all requests would pile up in the state.
+    requests = with_column_once(timely_rows(rows.where(present("c_ip"))), "is_hit", is_virus_hit())
 
     def distinct_requests(condition: Column) -> DataFrame:
-        chosen = timely_rows(rows.where(present("c_ip") & condition))
-        return chosen.dropDuplicates(["uuid", "datetime"])
+        return requests.where(condition).dropDuplicates(["uuid", "datetime"])
 
     slot = time_slot("datetime", FOLLOWUP_SECONDS)
-    hits = distinct_requests(is_virus_hit()).select(
+    hits = distinct_requests(F.col("is_hit")).select(
         "c_ip",
         F.explode(F.array(slot, slot + 1)).alias("slot"),
         F.col("uuid").alias("hit_uuid"),
         F.col("datetime").alias("hit_time"),
         "x_virus_id",
     )
-    allowed = distinct_requests(~is_virus_hit() & ~is_denied()).select(
+    allowed = distinct_requests(~F.col("is_hit") & ~is_denied()).select(
         "c_ip",
         slot.alias("slot"),
         F.col("uuid").alias("followup_uuid"),

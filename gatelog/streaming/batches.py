@@ -12,7 +12,9 @@ from gatelog.sinks.keyed import Merge, upsert
 from gatelog.sinks.table import Table
 
 
-def batch_table(spark: SparkSession, path: str, columns: Sequence[str], *partition_by: str) -> Table:
+def batch_table(
+    spark: SparkSession, path: str, columns: Sequence[str], *partition_by: str
+) -> Table:
     """A table in whose partitions every micro-batch has a folder of its own."""
     return Table(spark, path, schema_of((*columns, "batch")), (*partition_by, "batch"))
 

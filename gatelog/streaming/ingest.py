@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.arrival import FUTURE, IN_WINDOW, LATE, UNDATED, arrival_class
@@ -18,7 +17,7 @@ from gatelog.sinks.topic import Topic, decode_messages, encode_messages
 from gatelog.sources.positional import is_record
 from gatelog.sources.registry import proxy_source
 from gatelog.sources.sites import Site, is_pending, read_sites
-from gatelog.sources.tables import read_log, read_table
+from gatelog.sources.tables import read_log, read_table, read_texts
 from gatelog.streaming.batches import append_batch, batch_table
 from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
 
@@ -39,7 +38,7 @@ def stream_file_ingest(
         log=log,
         quarantine=batch_table(spark, f"{folder}/quarantine", QUARANTINE_COLUMNS),
     )
-    replay_lines(read_table(spark, tables_dir, "proxy_lines"), job, folder, deliveries)
+    replay_lines(read_texts(spark, tables_dir, "proxy_lines"), job, folder, deliveries)
     request = "datetime c_ip cs_username vid cs_host cs_method sc_status sc_bytes cs_bytes"
     return log.read().select("line_id", *FILE_KEY, *request.split())
 

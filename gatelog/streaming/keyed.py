@@ -11,10 +11,10 @@ from gatelog.functions.measures import present, row_count, seen_range, summed
 from gatelog.functions.text import empty_to_null
 from gatelog.plans.keyed_load import REQUEST_KEY
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
-from gatelog.session import cached, work_folder
+from gatelog.session import work_folder
 from gatelog.sinks.keyed import first_per_key, upsert
 from gatelog.sinks.table import Table
-from gatelog.sources.tables import read_log, read_table
+from gatelog.sources.tables import read_log, read_texts
 from gatelog.sources.tsv import key_fault, parse_tsv
 from gatelog.streaming.batches import append_batch, batch_table, upsert_updates
 from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
@@ -28,7 +28,7 @@ def stream_keyed_upsert(
 ) -> DataFrame:
     """Keep the keyed table current from enriched lines that arrive out of order, and return it."""
     folder = work_folder(spark, "stream-upsert")
-    lines = read_table(spark, tables_dir, "enriched_lines")
+    lines = read_texts(spark, tables_dir, "enriched_lines")
     table = Table(spark, f"{folder}/table", schema_of(VERSIONED_COLUMNS), ["event_date"])
     quarantine = batch_table(spark, f"{folder}/quarantine", (*lines.columns, "reason"))
     job = partial(upsert_lines, table=table, quarantine=quarantine)
@@ -66,7 +66,9 @@ def _newest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return newest.join(counts, list(REQUEST_KEY))
 
 
-def stream_ip_owner(spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
+def stream_ip_owner(
+    spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES
+) -> DataFrame:
     """Keep a live table of the login last seen at each client address, and return it."""
     folder = work_folder(spark, "stream-owners")
     owners = Table(spark, f"{folder}/owners", schema_of(ADDRESS_OWNER_COLUMNS), ["site"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.files import Folder
-from gatelog.session import session_settings
+from gatelog.session import session_settings, unset_among
 from gatelog.sources.spool import parse_spool, spool_text
 
 # Takes a stream and returns the writers that make up the job.
@@ -22,7 +22,9 @@ DELIVERIES = 2
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str) -> None:
+def run_available(
+    spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str
+) -> None:
     """Let a job take in everything that has arrived since its last run, and then stop.
 
     Unless the session says otherwise, state is kept in RocksDB, where it may outgrow memory, and
@@ -35,7 +37,7 @@ def run_available(spark: SparkSession, writers: Sequence[DataStreamWriter], chec
     }
     queries = []
     try:
-        with session_settings(spark, {k: spark.conf.get(k, v) for k, v in defaults.items()}):
+        with session_settings(spark, unset_among(spark, defaults)):
             for number, writer in enumerate(writers):
                 writer = writer.option("checkpointLocation", f"{checkpoints}/{number}")
                 queries.append(writer.trigger(availableNow=True).start())

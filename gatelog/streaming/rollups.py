@@ -13,7 +13,7 @@ from gatelog.plans.lake import import_store, rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, MEASURES, ROLLUP_KEY
 from gatelog.session import work_folder
 from gatelog.sinks.table import Table
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_table, read_texts
 from gatelog.sources.tsv import index_fault, parse_tsv
 from gatelog.streaming.batches import append_batch, batch_table, upsert_updates
 from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
@@ -57,11 +57,12 @@ def _newest_totals(stored: DataFrame, updated: DataFrame) -> DataFrame:
 def stream_reindex_restart(
     spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Rebuild the store's days as enriched lines arrive, and describe the store per day and site."""
+    """Rebuild the store's days as enriched lines arrive, and total it per day and site."""
     folder = work_folder(spark, "stream-reindex")
-    lines = read_table(spark, tables_dir, "enriched_lines")
+    lines = read_texts(spark, tables_dir, "enriched_lines")
     store = import_store(rollup_table(spark, f"{folder}/store"), tables_dir)
-    received = batch_table(spark, f"{folder}/received", (*lines.columns, "event_date"), "event_date")
+    dated_columns = (*lines.columns, "event_date")
+    received = batch_table(spark, f"{folder}/received", dated_columns, "event_date")
     quarantine = batch_table(spark, f"{folder}/quarantine", (*lines.columns, "reason"))
     job = partial(rebuild_touched_days, received=received, store=store, quarantine=quarantine)
     replay_lines(lines, job, folder, deliveries)
