@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import summed, total
+from gatelog.operators.lookup import join_lookup
 from gatelog.session import materialize, materialize_measured
 
 
@@ -66,14 +67,14 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     size = max(facts["size"], 1)
 
     base = 1 / size
+    totals, flow = summed("in_degree", "out_degree", "inflow"), total("inflow")
     for _ in range(iterations):
-        share = F.try_divide(base + damping * F.col("inflow"), F.col("out_degree"))
-        sent = edges.join(nodes.select(F.col("node").alias("src"), share.alias("inflow")), "src")
-        received = sent.selectExpr("dst AS node", "inflow").unionByName(
-            nodes.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True
-        )
-        updated = received.groupBy("node").agg(*summed("in_degree", "out_degree", "inflow"))
-        nodes, facts = materialize_measured(updated, flow=total("inflow"))
+        share = F.try_divide(base + damping * F.col("inflow"), "out_degree").alias("inflow")
+        sent = edges.join(nodes.select("node", share), F.expr("src = node"))
+        received = sent.selectExpr("dst AS node", "0L AS in_degree", "0L AS out_degree", "inflow")
+        kept = nodes.selectExpr("node", "in_degree", "out_degree", "0D AS inflow")
+        updated = kept.unionByName(received).groupBy("node").agg(*totals)
+        nodes, facts = materialize_measured(updated, flow=flow)
         base = (1 - damping * facts["flow"]) / size
     score = base + damping * F.col("inflow")
     return nodes.select("node", score.alias("score"), "in_degree", "out_degree")
@@ -157,7 +158,7 @@ def _settle_cycles(state: DataFrame, measures: Sequence[str]) -> DataFrame:
     cycles = cycles.agg(F.struct(*summed(*measures)).alias("whole"))
     on_cycle = F.col("is_pointed_at") & F.isnotnull("pointer")
     named = state.withColumn("cycle", F.when(on_cycle, F.col("least_seen")))
-    return named.join(cycles, "cycle", "left").selectExpr(
+    return join_lookup(named, materialize(cycles), ["cycle"]).selectExpr(
         "node",
         *measures,
         "if(pointer IS NULL, root, NULL) AS root",

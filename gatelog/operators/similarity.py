@@ -11,6 +11,7 @@ from gatelog.session import materialize, materialize_measured
 HASHES_PER_BAND = 4
 MISS_RATE = 0.005
 CROWDED_BUCKET = 100
+MEMBERS_PER_CHUNK = 10_000
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -77,10 +78,19 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _band_buckets(members: DataFrame, threshold: float) -> DataFrame:
+    """Each item's `bucket` in every band.
+
+    An item's members are brought together before they are repeated for each band, so that only
+    minima reach the next shuffle.
+    """
     band_misses = max(1 - threshold**HASHES_PER_BAND, MISS_RATE)
     bands = math.ceil(math.log(MISS_RATE, band_misses))
-    minima = (F.min(F.xxhash64("member", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
-    banded = members.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    chunk = F.pmod("hash", F.ceil(F.col("size") / MEMBERS_PER_CHUNK))
+    hashed = members.select("item", "size", F.xxhash64("member").alias("hash"))
+    banded = hashed.repartition("item", chunk).withColumn(
+        "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
+    )
+    minima = (F.min(F.xxhash64("hash", "band", F.lit(n))) for n in range(HASHES_PER_BAND))
     bucket = F.xxhash64(*minima).alias("bucket")
     return banded.groupBy("item", "size", "band").agg(bucket).drop("band")
 

@@ -1,11 +1,15 @@
 """Reports that shuffle summaries of bounded size in place of the values themselves."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import row_count, summed
 from gatelog.functions.text import number
 from gatelog.operators.lookup import join_lookup
+from gatelog.operators.rollup import group_values
+from gatelog.schema import DIMENSIONS, ROLLUP_KEY
 from gatelog.session import materialize, work_folder
 from gatelog.sinks.table import write_table
 from gatelog.sources.tables import read_log
@@ -54,6 +58,34 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
     return spread.groupBy(*period).agg(*summed("cnt"), *estimates)
 
 
+def rollup_size_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimate how far the rollup would shrink as its finest dimensions are given up in turn.
+
+    Dimensions are ranked by their number of values. A group's identity is the XOR of one hash per
+    dimension, so that of each coarser group costs one more XOR, and only sketches are shuffled.
+    """
+    values = group_values(read_log(spark, tables_dir, "datetime"), "event_date")
+    hashed = values.selectExpr(*(f"xxhash64('{name}', {name}) AS {name}" for name in ROLLUP_KEY))
+    variety = dict(_count_values(hashed, DIMENSIONS).collect())
+    finest_first = sorted(DIMENSIONS, key=lambda d: (-variety.get(DIMENSIONS.index(d), 0), d))
+
+    kept = ([*finest_first[dropped:], "event_date"] for dropped in range(len(ROLLUP_KEY)))
+    sizes = _count_values(hashed, [" ^ ".join(columns) for columns in kept])
+    last_dropped = F.get(F.lit(finest_first), F.col("position") - 1)
+    return sizes.select(
+        F.col("position").alias("dimensions_dropped"),
+        last_dropped.alias("last_dropped"),
+        F.col("estimate").alias("approx_rows"),
+    )
+
+
+def _count_values(rows: DataFrame, hashes: Sequence[str]) -> DataFrame:
+    """An `estimate` of the number of values of each expression, by its `position`."""
+    cells = rows.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (position, hash)")
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", HLL_BITS)).alias("estimate")
+    return cells.groupBy("position").agg(estimate)
+
+
 def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate the median and tail response times of every proxy device per day."""
     timed = read_log(spark, tables_dir, "datetime").withColumn("millis", number("time_taken"))

@@ -52,16 +52,16 @@ def read_raw_lines(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
     The numbers come from counting the lines of earlier parts, so they depend neither on how the
     file was cut when it was landed nor on how Spark splits this read.
     """
-    parts = read_parts(zone, runs)
-    counted = parts.select(*FILE_KEY, "place", "path", part_line_count().alias("lines"))
+    parts = read_parts(zone, runs).withColumn("part", F.md5("path"))
+    counted = parts.select(*FILE_KEY, "place", "part", part_line_count().alias("lines"))
     last_line = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("place"))
-    offsets = materialize(counted.select("path", (last_line - F.col("lines")).alias("offset")))
+    offsets = counted.select("part", (last_line - F.col("lines")).alias("lines_before"))
 
     text = F.col("content").cast("string")
     lines = F.split(F.left(text, F.length(text) - 1), "\n")
     return (
-        join_lookup(parts, offsets, ["path"])
-        .select(*FILE_KEY, "offset", F.posexplode(lines).alias("position", "raw_line"))
-        .withColumn("line_id", F.col("offset") + F.col("position") + 1)
+        join_lookup(parts, materialize(offsets.where("lines_before > 0")), ["part"])
+        .select(*FILE_KEY, "lines_before", F.posexplode(lines).alias("position", "raw_line"))
+        .withColumn("line_id", F.expr("coalesce(lines_before, 0) + position + 1"))
         .select(*LINE_COLUMNS)
     )

@@ -15,6 +15,9 @@ from pyspark.sql.types import StringType
 from gatelog.operators.columns import with_column_once
 from gatelog.schema import LINE_COLUMNS, column_type
 
+# Compressed files cannot be split, so they are kept small enough for one task each.
+SPOOL_OPTIONS = {"compression": "lz4", "maxRecordsPerFile": "250000"}
+
 _LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 _ENVELOPE_ESCAPES = (*_LINE_ESCAPES, ("\t", "%09"))
 
@@ -49,7 +52,7 @@ def read_spool(spark: SparkSession, path: str, columns: Sequence[str] = LINE_COL
 
 def restore_as_files(lines: DataFrame, path: str) -> DataFrame:
     """Turn a table of archived lines back into text files at `path`, and read those."""
-    lines.select(spool_text(lines.columns)).write.text(path)
+    lines.select(spool_text(lines.columns)).write.options(**SPOOL_OPTIONS).text(path)
     return read_spool(lines.sparkSession, path, lines.columns)
 
 

@@ -20,8 +20,12 @@ def batch_table(
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[Row]:
-    """Add a batch's rows in place of any that an earlier attempt left; return their partitions."""
-    return table.replace(rows.withColumn("batch", F.lit(batch_id).cast("bigint")))
+    """Add a batch's rows in place of any that an earlier attempt left; return their partitions.
+
+    Only rows that scatter over date folders are worth a shuffle to keep the files few.
+    """
+    numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    return table.replace(numbered, rebalance="event_date" in table.partition_by)
 
 
 def upsert_updates(

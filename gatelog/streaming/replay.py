@@ -4,6 +4,7 @@ This is how a new job is brought up to date with history. The job runs until it
 delivery, stops, and is started again from its checkpoint for the next.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.files import Folder
-from gatelog.session import session_settings, unset_among
-from gatelog.sources.spool import parse_spool, spool_text
+from gatelog.session import is_local, session_settings, unset_among
+from gatelog.sources.spool import SPOOL_OPTIONS, parse_spool, spool_text
 
 # Takes a stream and returns the writers that make up the job.
 StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
+# The least number of deliveries; a large table gets as many more as keep them to this size.
 DELIVERIES = 2
+ROWS_PER_DELIVERY = 1_000_000_000
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -27,14 +30,15 @@ def run_available(
 ) -> None:
     """Let a job take in everything that has arrived since its last run, and then stop.
 
-    Unless the session says otherwise, state is kept in RocksDB, where it may outgrow memory, and
-    in one partition per core. Adaptive execution does not size stateful shuffles.
+    Unless the session says otherwise, state is kept in RocksDB, where it may outgrow memory. The
+    number of state partitions is fixed at the first start, by `spark.sql.shuffle.partitions`.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     queries = []
     try:
         with session_settings(spark, unset_among(spark, defaults)):
@@ -69,7 +73,7 @@ def replay_lines(
     order = F.col("line_id").cast("double") * (-1 if newest_first else 1)
     delivery = _delivery(lines, order, deliveries).alias("delivery")
     text = lines.select(delivery, spool_text(lines.columns).alias("value"))
-    text.write.partitionBy("delivery").text(f"{folder}/waiting")
+    text.write.options(**SPOOL_OPTIONS).partitionBy("delivery").text(f"{folder}/waiting")
 
     def read(inbox: str) -> DataFrame:
         return parse_spool(spark.readStream.text(inbox, recursiveFileLookup=True), lines.columns)
@@ -79,8 +83,9 @@ def replay_lines(
 
 def _delivery(rows: DataFrame, order: Column, deliveries: int) -> Column:
     """Cut the range of `order` into equal parts, numbered from 1."""
-    low, high = (bound or 0 for bound in rows.agg(F.min(order), F.max(order)).collect()[0])
-    return F.floor((order - low) * deliveries / (high - low + 1)) + 1
+    size, low, high = rows.agg(F.count("*"), F.min(order), F.max(order)).fillna(0).collect()[0]
+    parts = max(deliveries, math.ceil(size / ROWS_PER_DELIVERY))
+    return F.floor((order - low) / (high - low + 1) * parts) + 1
 
 
 def _deliver(folder: Folder, read: Callable[[str], DataFrame], job: StreamJob) -> None:

@@ -1,6 +1,12 @@
 import pytest
 
-from gatelog.reports.sketches import QUANTILES, approx_distinct_rollup, approx_latency_quantiles
+from gatelog.reports.sketches import (
+    QUANTILES,
+    approx_distinct_rollup,
+    approx_latency_quantiles,
+    rollup_size_by_dimension,
+)
+from gatelog.schema import DIMENSIONS
 from tests.rows import DAY, at, day, request
 
 
@@ -45,3 +51,24 @@ def test_quantiles_are_values_of_their_group_at_nearly_the_right_rank(spark, tab
         rank, remainder = divmod(found["busy"][name], 3)
         assert remainder == 0 and abs(rank - quantile * size) <= 0.005 * size
         assert found[None][name] == huge
+
+
+def test_rollup_sizes_follow_the_exact_counts_of_coarser_groups(spark, tables):
+    rows = [
+        request(
+            datetime=at(days=n % 2),
+            c_ip=str(n % 1001),
+            cs_host=str(n % 15),
+            vid=["", None, "v1"][n % 3],
+            r_ip=["", None, "v1"][n % 3],
+        )
+        for n in range(20_000)
+    ]
+    found = sorted(rollup_size_by_dimension(spark, tables(proxy_log=rows)).collect())
+    dropped = [row.last_dropped for row in found]
+    assert dropped[:5] == [None, "c_ip", "cs_host", "r_ip", "vid"]
+    assert sorted(dropped[1:]) == sorted(DIMENSIONS)
+    for count, _, estimate in found:
+        kept = ("datetime", *dropped[count + 1 :])
+        groups = {tuple(row.get(name) or None for name in kept) for row in rows}
+        assert estimate == pytest.approx(len(groups), rel=0.03)
