@@ -15,20 +15,22 @@ from gatelog.operators.enrich import parse_case_rules
 from gatelog.plans import compaction, discovery, keyed_load, late, reindex, rollup, spec
 from gatelog.plans.daily_run import DailyJob, yesterday
 from gatelog.plans.inventory import take_inventory
-from gatelog.plans.lake import Lake
+from gatelog.plans.lake import Lake, rollup_table
 from gatelog.plans.landing import land, verify_landing
 from gatelog.plans.load import LoadSettings, lake_for, load_landed
 from gatelog.session import build_session
 from gatelog.sinks.table import ROWS_PER_FILE
 from gatelog.sinks.topic import Topic
 from gatelog.sinks.zone import Run
-from gatelog.sources.deliveries import read_deliveries
+from gatelog.sources.deliveries import read_deliveries, stream_deliveries
 from gatelog.sources.raw_zone import read_raw_lines
 from gatelog.sources.registry import log_source, proxy_source
 from gatelog.sources.sites import Site, read_sites
 from gatelog.sources.specs import RollupSpec
 from gatelog.sources.tables import read_table
 from gatelog.sources.tsv import read_tsv_lines
+from gatelog.streaming.ingest import ingest_lines
+from gatelog.streaming.replay import run_available
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -53,6 +55,8 @@ _OPTIONS = {
     "--progress": {"required": True, "help": "folder that records the finished run dates"},
     "--rows-per-shard": {"type": int, "default": ROWS_PER_FILE, "help": "target size of a file"},
     "--input": {"required": True, "nargs": "+", "help": "folders or patterns of TSV files"},
+    "--store": {"required": True, "help": "folder of the rollup store"},
+    "--quarantine": {"required": True, "help": "folder for this load's rejected lines"},
     "--spec": {"required": True, "type": Path, "help": "JSON file that describes the rollup"},
     "--data-source": {"help": "in place of the spec's"},
     "--interval": {"help": "in place of the spec's, like 2025-01-01/2025-01-07"},
@@ -144,12 +148,11 @@ def _direct_load(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("keyed-load", "--input --lake --date")
+@_command("keyed-load", "--input --lake --quarantine")
 def _keyed_load(spark: SparkSession, args: Namespace) -> None:
     """Upsert enriched TSV files into the keyed table."""
-    lake = Lake(spark, args.lake)
-    quarantine = lake.table_path(f"keyed-quarantine/{args.date}")
-    keyed_load.bulk_load(read_tsv_lines(spark, args.input), keyed_load.bulk_table(lake), quarantine)
+    table = keyed_load.bulk_table(Lake(spark, args.lake))
+    keyed_load.bulk_load(read_tsv_lines(spark, args.input), table, args.quarantine)
 
 
 @_command("reindex", "--lake --date --lookback")
@@ -183,21 +186,28 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     compaction.compact(store.read((day,) for day in _run_dates(args)), store, args.rows_per_shard)
 
 
-@_command("index-tsv", "--input --lake --date")
+@_command("index-tsv", "--input --store --quarantine")
 def _index_tsv(spark: SparkSession, args: Namespace) -> None:
-    """Roll enriched TSV files up into the store."""
-    lake = Lake(spark, args.lake)
-    quarantine = lake.table_path(f"tsv-quarantine/{args.date}")
-    rollup.index_tsv(read_tsv_lines(spark, args.input), lake.store, quarantine)
+    """Roll all lines of enriched TSV files, late ones too, up into a store."""
+    lines = read_tsv_lines(spark, args.input)
+    rollup.index_tsv(lines, rollup_table(spark, args.store), args.quarantine)
 
 
-@_command("index-spec", "--spec --lake --data-source --interval --paths")
+@_command("index-spec", "--spec --store --data-source --interval --paths")
 def _index_spec(spark: SparkSession, args: Namespace) -> None:
     """Run the rollup that a JSON spec describes."""
     stored = RollupSpec.from_json(args.spec.stem, args.spec.read_text(encoding="utf-8"))
     job = stored.overridden(args.data_source, args.interval, args.paths)
-    rows = spec.roll_up_by_specs(read_tsv_lines(spark, job.paths), [job])
-    spec.spec_store(spark, f"{args.lake}/tables/spec-rollups").replace(rows)
+    spec.index_files(job, spec.spec_store(spark, args.store))
+
+
+@_command("stream-ingest", "--deliveries --lake --tables")
+def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Parse and enrich the proxy files that have arrived since the last call."""
+    lake = Lake(spark, args.lake)
+    sites, users = read_sites(spark, args.tables), read_table(spark, args.tables, "proxy_users")
+    writers = ingest_lines(stream_deliveries(spark, args.deliveries), sites, users, lake)
+    run_available(spark, writers, f"{args.lake}/checkpoints/stream-ingest")
 
 
 @_command("inventory", "--deliveries --lake --source --output")

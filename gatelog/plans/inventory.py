@@ -34,7 +34,7 @@ def take_inventory(lake: Lake, deliveries_path: str) -> DataFrame:
 
 def list_files(zone: TextZone) -> DataFrame:
     """All files in the zone's run folders, hidden ones too; the folders are walked by tasks."""
-    folders = [(*run, zone.folder.path(zone.subfolder(run))) for run in zone.runs()]
+    folders = [(*run, path) for run, path in zone.runs().items()]
     locate = task_file_system()
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

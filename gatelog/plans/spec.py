@@ -1,6 +1,7 @@
 """Rollups that are described by specs instead of code."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatelog.functions.measures import present, total
+from gatelog.functions.paths import without_scheme
 from gatelog.functions.text import has_shape, number
 from gatelog.functions.times import tsv_time
 from gatelog.operators.columns import with_column_once
@@ -16,7 +18,7 @@ from gatelog.session import work_folder
 from gatelog.sinks.table import Table
 from gatelog.sources.specs import RollupSpec, usable_specs
 from gatelog.sources.tables import read_table, read_texts
-from gatelog.sources.tsv import split_tsv
+from gatelog.sources.tsv import read_tsv_lines, split_tsv
 
 SPEC_ROLLUP_SCHEMA = """
     data_source string, spec_name string, event_date date, bucket_start timestamp,
@@ -38,6 +40,13 @@ def spec_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def index_files(spec: RollupSpec, store: Table) -> None:
+    """Run one spec on the files at its paths, which may name a file system."""
+    lines = read_tsv_lines(store.spark, spec.paths)
+    as_read = replace(spec, paths=tuple(map(without_scheme, spec.paths)))
+    store.replace(roll_up_by_specs(lines, [as_read]))
+
+
 def spec_store(spark: SparkSession, path: str) -> Table:
     """Where spec rollups are kept: under their data source, by day."""
     schema = StructType.fromDDL(SPEC_ROLLUP_SCHEMA)

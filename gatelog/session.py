@@ -25,6 +25,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     # Listing a few hundred folders is quicker than launching a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # A week of streaming state does not fit on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _STARTUP_SETTINGS = {
@@ -47,15 +52,11 @@ def build_session(
 
 def prepare_session(spark: SparkSession) -> None:
     """Give a session the settings that the jobs count on. Every reader and table calls this."""
-    for name, value in {**unset_among(spark, DEFAULT_SETTINGS), **REQUIRED_SETTINGS}.items():
+    unset = {k: v for k, v in DEFAULT_SETTINGS.items() if spark.conf.get(k, None) is None}
+    for name, value in {**unset, **REQUIRED_SETTINGS}.items():
         spark.conf.set(name, value)
 
 
-def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    """Those of `settings` for which the session has no value of its own."""
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for the length of a block."""

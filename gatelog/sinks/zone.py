@@ -1,6 +1,7 @@
 """Plain text files in the lake's `SITE/AREA/yyyy/MM/dd` run folders."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
 
@@ -32,18 +33,21 @@ class TextZone:
         """The path of a run, relative to the source's folder."""
         return f"{escape_name(run.site)}/{self.area}/{run.run_date:%Y/%m/%d}"
 
-    def runs(self) -> list[Run]:
-        """The runs that exist."""
+    def runs(self) -> dict[Run, str]:
+        """The runs that exist, with their folders. A folder that names no real day is no run."""
         finish_pending(self.folder, self._journal)
-        digit = "[0-9]"
-        paths = self.folder.glob(f"[^_]*/{self.area}/{digit * 4}/{digit * 2}/{digit * 2}")
-        parts = (path.split("/") for path in paths)
-        return [Run(date(*map(int, part[-3:])), unescape_name(part[0])) for part in parts]
-
-    def paths(self, runs: Iterable[Run] | None = None) -> list[str]:
-        """The folders of those runs that exist, by default of all."""
+        runs = {}
+        for path in self.folder.glob(f"[^_]*/{self.area}/[0-9]*/*/*"):
+            site, _, day = path.partition(f"/{self.area}/")
+            with suppress(ValueError):
+                run = Run(date.fromisoformat(day.replace("/", "-")), unescape_name(site))
+                runs[run] = self.folder.path(path)
+        return runs
+
+    def paths(self, runs: Iterable[Run]) -> list[str]:
+        """The folders of those among `runs` that exist."""
         finish_pending(self.folder, self._journal)
-        names = map(self.subfolder, self.runs() if runs is None else runs)
+        names = map(self.subfolder, runs)
         return [self.folder.path(name) for name in names if self.folder.exists(name)]
 
     def replace(

@@ -6,10 +6,11 @@ from datetime import date
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.files import Folder, task_file_opener
+from gatelog.functions.measures import present
 from gatelog.functions.paths import input_path, without_scheme
 from gatelog.functions.times import run_folder_date
 from gatelog.schema import LINE_COLUMNS, schema_of
@@ -53,15 +54,32 @@ def read_deliveries(
         _read_hidden: [file for file in files if _is_hidden(file)],
     }
     texts = [read(spark, group) for read, group in groups.items() if group]
+    line_id = F.struct("block", "position").alias("line_id")
+    return reduce(DataFrame.unionByName, texts).select(line_id, *_origin(folder), "raw_line")
+
+
+def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of delivered files as a stream, without a `line_id`.
+
+    Files must appear whole. Hidden ones are not seen, so a site can upload under a name that
+    starts with a dot and then rename the file.
+    """
+    prepare_session(spark)
+    folder = Folder(spark, path)
+    text = spark.readStream.text(folder.path("*/rawdata"), recursiveFileLookup=True)
+    lines = text.select(input_path().alias("path"), F.col("value").alias("raw_line"))
+    return lines.select(*_origin(folder), "raw_line").where(present("run_date", "rel_path"))
+
+
+def _origin(folder: Folder) -> list[Column]:
+    """`site`, `run_date` and `rel_path` of a `path` below the folder."""
     below_root = F.substr("path", F.lit(len(without_scheme(folder.root)) + 2))
     segments = F.split(below_root, "/", 6)
-    return reduce(DataFrame.unionByName, texts).select(
-        F.struct("block", "position").alias("line_id"),
-        segments[0].alias("site"),
+    return [
+        F.get(segments, 0).alias("site"),
         run_folder_date(F.array_join(F.slice(segments, 3, 3), "/")).alias("run_date"),
-        segments[5].alias("rel_path"),
-        "raw_line",
-    )
+        F.get(segments, 5).alias("rel_path"),
+    ]
 
 
 def _is_hidden(path: str) -> bool:

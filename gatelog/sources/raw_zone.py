@@ -4,7 +4,7 @@ A file is stored as a folder, `file=NAME`, of parts that give its text when join
 single task has to write or parse a file, however large it is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ _PART_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _PART_PATH = r"([^/]+)/rawdata/(\d{4}/\d\d/\d\d)/file=([^/]+)/part-(\d+)-[^/]*c(\d+)\.txt\z"
 
 
-def read_parts(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
+def read_parts(zone: TextZone, runs: Iterable[Run]) -> DataFrame:
     """One row per part: its file, its `place` in that file, and Spark's binary-file columns."""
     paths = zone.paths(runs)
     if paths:
@@ -46,7 +46,7 @@ def part_line_count() -> Column:
     return F.regexp_count(F.col("content").cast("string"), F.lit("\n"))
 
 
-def read_raw_lines(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
+def read_raw_lines(zone: TextZone, runs: Iterable[Run]) -> DataFrame:
     """The landed lines of some runs; `line_id` is the line's number in its file, from 1.
 
     The numbers come from counting the lines of earlier parts, so they depend neither on how the

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.arrival import FUTURE, IN_WINDOW, LATE, UNDATED, arrival_class
-from gatelog.plans.lake import QUARANTINE_COLUMNS
+from gatelog.plans.lake import QUARANTINE_COLUMNS, Lake
 from gatelog.plans.load import enrich_lines
 from gatelog.plans.quarantine import quarantined_lines
 from gatelog.schema import ENRICHED_COLUMNS, FILE_KEY, FILLED_COLUMNS
@@ -28,27 +29,33 @@ def stream_file_ingest(
     spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Parse and enrich raw proxy files exactly once as they arrive, and return the written log."""
-    folder = work_folder(spark, "stream-ingest")
-    columns = ("line_id", "run_date", "rel_path", "event_date", *ENRICHED_COLUMNS)
-    log = batch_table(spark, f"{folder}/log", columns, "event_date")
-    job = partial(
-        ingest_lines,
-        sites=read_sites(spark, tables_dir),
-        users=read_table(spark, tables_dir, "proxy_users"),
-        log=log,
-        quarantine=batch_table(spark, f"{folder}/quarantine", QUARANTINE_COLUMNS),
-    )
-    replay_lines(read_texts(spark, tables_dir, "proxy_lines"), job, folder, deliveries)
+    lake = Lake(spark, work_folder(spark, "stream-ingest"))
+    users = read_table(spark, tables_dir, "proxy_users")
+    job = partial(ingest_lines, sites=read_sites(spark, tables_dir), users=users, lake=lake)
+    replay_lines(read_texts(spark, tables_dir, "proxy_lines"), job, lake.root, deliveries)
     request = "datetime c_ip cs_username vid cs_host cs_method sc_status sc_bytes cs_bytes"
-    return log.read().select("line_id", *FILE_KEY, *request.split())
+    return streamed_log(lake).read().select("line_id", *FILE_KEY, *request.split())
+
+
+def streamed_log(lake: Lake) -> Table:
+    """The enriched log that the streaming load writes, by event date."""
+    columns = ("line_id", "run_date", "rel_path", "event_date", *ENRICHED_COLUMNS)
+    return batch_table(lake.spark, lake.table_path("streamed-log"), columns, "event_date")
 
 
 def ingest_lines(
-    lines: DataFrame, sites: Sequence[Site], users: DataFrame, log: Table, quarantine: Table
+    lines: DataFrame, sites: Sequence[Site], users: DataFrame, lake: Lake
 ) -> list[DataStreamWriter]:
-    """Append the records of pending files to `log`, and their bad lines to `quarantine`."""
+    """Append the records of pending files to the streamed log, and quarantine their bad lines.
+
+    Lines without a `line_id` get one within their batch, which holds all of their file.
+    """
+    log = streamed_log(lake)
+    quarantine = batch_table(lake.spark, lake.table_path("streamed-quarantine"), QUARANTINE_COLUMNS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if "line_id" not in batch.columns:
+            batch = batch.withColumn("line_id", F.monotonically_increasing_id())
         with cached(enrich_lines(batch, proxy_source(sites), users)) as rows:
             append_batch(log, rows.where(is_record()), batch_id)
             append_batch(quarantine, quarantined_lines(rows), batch_id)

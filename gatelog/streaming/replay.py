@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.files import Folder
-from gatelog.session import is_local, session_settings, unset_among
+from gatelog.session import is_local, session_settings
 from gatelog.sources.spool import SPOOL_OPTIONS, parse_spool, spool_text
 
 # Takes a stream and returns the writers that make up the job.
@@ -22,26 +22,20 @@ StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 DELIVERIES = 2
 ROWS_PER_DELIVERY = 1_000_000_000
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def run_available(
     spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str
 ) -> None:
     """Let a job take in everything that has arrived since its last run, and then stop.
 
-    Unless the session says otherwise, state is kept in RocksDB, where it may outgrow memory. The
-    number of state partitions is fixed at the first start, by `spark.sql.shuffle.partitions`.
+    The number of state partitions is fixed at a job's first start, and each costs a commit per
+    batch. A cluster sets it with `spark.sql.shuffle.partitions`; a local run gets one per core.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    cores = str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
     queries = []
     try:
-        with session_settings(spark, unset_among(spark, defaults)):
+        with session_settings(spark, settings):
             for number, writer in enumerate(writers):
                 writer = writer.option("checkpointLocation", f"{checkpoints}/{number}")
                 queries.append(writer.trigger(availableNow=True).start())
