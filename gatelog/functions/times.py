@@ -39,7 +39,9 @@ def date_and_time(date: Column | str, time: Column | str) -> Column:
 def bracketed_time(text: Column | str) -> Column:
     """Read a local time like `[05/Jan/2025:08:47:21 -0800]`."""
     shape = rf"\[{_TWO}/{_MONTH_NAME}/{_YEAR}:{_CLOCK} [+-]{_TWO}{_TWO}\]"
-    return _parse(text, shape, "'['dd/MMM/yyyy:HH:mm:ss xx']'")
+    time = _parse(text, shape, "'['dd/MMM/yyyy:HH:mm:ss xx']'")
+    # The offset can push a placeholder like 31/Dec/9999 into a year that no folder can name.
+    return F.when(F.year(time).between(1, 9999), time)
 
 
 def epoch_time(text: Column | str) -> Column:

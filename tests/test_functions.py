@@ -22,6 +22,7 @@ CASES = {
         "[05/Jan/2025:20:47:21 -0800]": datetime(2025, 1, 6, 4, 47, 21),
         "[05/Jan/2025:08:00:00 +0530]": datetime(2025, 1, 5, 2, 30),
         "[29/Feb/2025:08:00:00 +0000]": None,
+        "[31/Dec/9999:23:59:59 -0800]": None,
         "05/Jan/2025:08:47:21 -0800": None,
     },
     times.epoch_time: {

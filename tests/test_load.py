@@ -1,16 +1,18 @@
 from collections import Counter
+from datetime import date
 
 import pytest
 
 from gatelog.operators.enrich import parse_case_rules
 from gatelog.plans.export import write_tsv
-from gatelog.plans.keyed_load import direct_table, load_direct
+from gatelog.plans.keyed_load import bulk_load, bulk_table, direct_table, load_direct
 from gatelog.plans.lake import Lake
 from gatelog.plans.load import LoadSettings, load_lines
 from gatelog.plans.other_sources import load_sources
 from gatelog.plans.upgrade import refresh_staff_ids, staff_id_changes, upgrade_tsv
 from gatelog.schema import ENRICHED_COLUMNS, LINE_COLUMNS, OLDER_ENRICHED_COLUMNS, schema_of
 from gatelog.sinks.topic import Topic
+from gatelog.sources.layouts import NEWEST_LAYOUT
 from gatelog.sources.registry import log_source, proxy_source
 from gatelog.sources.sites import Site
 from gatelog.sources.tables import read_log, read_table
@@ -68,6 +70,15 @@ def test_a_rerun_replaces_all_of_that_sites_run_and_nothing_else(spark, lake, us
     assert [row["cs_host"] for row in tsv_rows(tmp_path / "proxy/north")] == ["new"]
 
 
+def test_placeholder_times_do_not_stop_a_load(spark, lake, users):
+    stamps = ["01/Jan/0001:00:00:00 +0000", "01/Jan/0001:00:00:00 +0100"]
+    stamps += ["31/Dec/9999:23:59:59 +0000", "31/Dec/9999:23:59:59 -0800"]
+    lines = file_lines([raw_line(NEWEST_LAYOUT, localtime=f'"[{stamp}]"') for stamp in stamps])
+    load_lines(frame(spark, lines), proxy_source([Site("north", "B_V3")]), users, lake)
+    assert content(lake.log.read(), "event_date") == {(date.min,): 1, (date.max,): 1, (None,): 2}
+    assert len(lake.log.partitions()) == 3
+
+
 def test_case_rules_can_be_overridden(spark, lake, users):
     settings = LoadSettings(parse_case_rules("cs_host:uppper,absent:lower"), write_tsv=False)
     lines = frame(spark, file_lines([raw_line(cs_host="Straße", cs_method="get")]))
@@ -98,6 +109,21 @@ def test_loading_a_file_again_adds_no_rows_to_the_keyed_table(spark, lake, users
     assert (table.read().count(), topic.read(spark).count()) == (4, 2)
 
 
+def test_a_later_bulk_load_replaces_stored_rows_whole(spark, lake, tmp_path):
+    def line(uuid, **values):
+        return tsv_text(site="north", uuid=uuid, **values)
+
+    first = [line("kept", cs_categories="a;;b"), line("fixed", cs_categories="x")]
+    second = [line("fixed", datetime="2025-03-10T12:00:00Z"), line("")]
+    table, quarantine = bulk_table(lake), str(tmp_path / "bad")
+    for texts in (first, second):
+        lines = spark.createDataFrame(enumerate(texts), ["line_id", "raw_line"])
+        bulk_load(lines, table, quarantine)
+    stored = sorted(table.read().select("uuid", "datetime", "categories").collect())
+    assert stored == [("fixed", NOON, None), ("kept", None, ["a", "", "b"])]
+    assert content(spark.read.parquet(quarantine), "reason") == {("no_key",): 1}
+
+
 def test_other_sources_are_loaded_in_their_own_layouts(spark, users, tmp_path):
     texts = {
         "badge": ['2025-03-10 12:00:00 Ann granted "Main door"', "cut"],
