@@ -5,9 +5,10 @@ rebuilding old days from the log.
 """
 
 import logging
-from collections import defaultdict
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from gatelog.operators.rollup import as_rollup_rows, merge_rollup
 from gatelog.plans.lake import import_store, rollup_table
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
 from gatelog.session import run_together, work_folder
-from gatelog.sinks.table import Table
+from gatelog.sinks.table import Partition, Table
 from gatelog.sources.segments import indexed_days, read_segments, with_covering_segment
 from gatelog.sources.sites import per_site
 from gatelog.sources.tables import read_log
@@ -29,10 +30,21 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """The days that late rows were added to, and the number left waiting on each other day."""
+    """The days that late rows were added to, and the number left waiting on each other day.
+
+    On `changed_days`, a merged delta has since been reloaded with another number of rows.
+    """
 
     merged_days: list[date]
     waiting_rows: dict[date, int]
+    changed_days: list[date]
+
+
+class _DeltaFolder(NamedTuple):
+    day: date
+    name: str
+    partition: Partition
+    rows: int
 
 
 def late_delta_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,29 +128,30 @@ def merge_deltas(delta: Table, store: Table, segments: DataFrame | None = None)
     store holds it. Each stored day carries a note of the delta folders that it includes. Rows and
     note change in the same rename, so a repeated or restarted merge knows what is left to do.
     """
-    folders = defaultdict(dict)
-    for partition in delta.partitions():
-        folders[partition.event_date][delta.subfolder(partition)] = partition
-    included = {day: set(store.note((day,)) or ()) for day in folders}
-    new = [p for day in folders for name, p in folders[day].items() if name not in included[day]]
-
-    late_rows = delta.read(new)
-    if segments is None:
-        indexed = {day.event_date for day in store.partitions()}
-    else:
-        indexed = {day.event_date for day in indexed_days(late_rows, segments).collect()}
-    days = sorted({partition.event_date for partition in new} & indexed)
-    is_merged = F.col("event_date").isin(days)
+    folders = [
+        _DeltaFolder(row.event_date, delta.subfolder(row), row[:-1], row["count"])
+        for row in delta.read().groupBy(*delta.partition_by).count().collect()
+    ]
+    notes = {day: store.note((day,)) or {} for day in {folder.day for folder in folders}}
+    new = [folder for folder in folders if folder.name not in notes[folder.day]]
+    changed = sorted({f.day for f in folders if notes[f.day].get(f.name, f.rows) != f.rows})
+
+    late_rows = delta.read(folder.partition for folder in new)
+    known = store.partitions() if segments is None else indexed_days(late_rows, segments).collect()
+    days = sorted({folder.day for folder in new} & {day.event_date for day in known})
+    waiting = Counter()
+    for folder in new:
+        if folder.day in days:
+            notes[folder.day][folder.name] = folder.rows
+        else:
+            waiting[folder.day] += folder.rows
 
     if days:
-        stored = store.read((day,) for day in days)
-        merged = merge_rollup(stored.unionByName(as_rollup_rows(late_rows.where(is_merged))))
-        store.replace(merged, notes={(d,): sorted({*included[d], *folders[d]}) for d in days})
-    waiting = dict(late_rows.where(~is_merged).groupBy("event_date").count().collect())
-    if waiting:
-        logger.warning(
-            "%d late rows wait for days that are not indexed: %s",
-            sum(waiting.values()),
-            ", ".join(map(str, sorted(waiting))),
-        )
-    return MergeReport(days, waiting)
+        added = as_rollup_rows(late_rows.where(F.col("event_date").isin(days)))
+        merged = merge_rollup(store.read((day,) for day in days).unionByName(added))
+        store.replace(merged, notes={(day,): notes[day] for day in days})
+    for day, rows in sorted(waiting.items()):
+        logger.warning("%d late rows wait for %s, which is not indexed", rows, day)
+    for day in changed:
+        logger.warning("late rows of %s changed after they were merged; backfill that day", day)
+    return MergeReport(days, dict(waiting), changed)

@@ -107,6 +107,21 @@ def test_each_delta_is_merged_once_however_often_the_merge_runs(spark, lake, tab
     assert counts_by_day(store) == {day(-6): 12, day(-7): 21}
 
 
+def test_a_delta_that_changes_after_its_merge_is_reported_until_rebuilt(spark, lake, tables):
+    folder = tables(proxy_log=[arrival(-6, 0)], rollup_store=[stored(-6, 10)])
+    log, store = read_log(spark, folder), import_store(lake.store, folder)
+    lake.delta.replace(log)
+    merge_deltas(lake.delta, store)
+
+    lake.delta.replace(log.union(log))
+    assert merge_deltas(lake.delta, store).changed_days == [day(-6)]
+    assert counts_by_day(store) == {day(-6): 11}
+
+    import_store(store, folder)
+    assert merge_deltas(lake.delta, store).changed_days == []
+    assert counts_by_day(store) == {day(-6): 12}
+
+
 def test_replacing_one_sites_delta_area_leaves_the_others(spark, tables, tmp_path):
     areas = site_delta_areas(spark, str(tmp_path))
     first = [arrival(-9, 0), arrival(-9, 0, site="south")]
