@@ -1 +1,8 @@
 """Web-proxy log processing on Spark: landing, loading, daily rollups and analysis."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs in tasks travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,7 @@ from gatelog.schema import DIMENSIONS, ENRICHED_COLUMNS, FILLED_COLUMNS
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE_DIR = Path(__file__).parent
+_QUERY_PACKAGES = ("sources", "plans", "streaming", "quality", "reports", "security", "models")
 _COLUMN_LISTS = {
     "dimensions": DIMENSIONS,
     "filled_columns": FILLED_COLUMNS,
@@ -27,11 +28,12 @@ _COLUMN_LISTS = {
 
 
 def all_queries() -> dict[str, Query]:
-    """Every query in the package."""
+    """Every query over the logs."""
     queries = {}
-    for module in pkgutil.walk_packages([str(_PACKAGE_DIR)], f"{__package__}."):
-        members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-        queries |= {name: function for name, function in members if _is_query(function)}
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([_PACKAGE_DIR / package], f"{__package__}.{package}."):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            queries |= {name: function for name, function in members if _is_query(function)}
     return dict(sorted(queries.items()))
 
 

@@ -1,16 +1,22 @@
 """Folder operations on whatever file system Spark is set up for.
 
-Only names and small notes pass through here; the data itself is read and written by Spark.
+Only names and small notes pass through `Folder`; the data itself is read and written in tasks.
 """
 
 import io
-from collections.abc import Callable, Iterator
+import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+_BUFFER_BYTES = 256 * 1024
+
 
 class Folder:
     """A folder, with operations on paths relative to it. Nothing here deletes anything."""
@@ -75,26 +81,31 @@ class Folder:
         return status.getPath().toString().removeprefix(f"{self.root}/")
 
 
-# Tasks cannot reach the JVM's file system, so they use Arrow's. The functions below are handed
-# out as closures, which travel with the task; executors need not have this package installed.
-
+# Tasks cannot reach the JVM's file system, so the functions below use Arrow's.
 
-def task_file_system() -> Callable[[str], tuple[FileSystem, str]]:
-    """A function that turns a full path into Arrow's file system and the path within it."""
 
-    def locate(path: str) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+def locate(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system for a full path, and the path within it."""
+    return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
-    return locate
 
+def open_file(path: str, unpack: bool = False) -> io.BufferedReader:
+    """Stream the file at a full path, and perhaps `unpack` it by its extension."""
+    file_system, location = locate(path)
+    stream = file_system.open_input_stream(location, "detect" if unpack else None)
+    return io.BufferedReader(stream, _BUFFER_BYTES)
 
-def task_file_opener(unpack: bool = False) -> Callable[[str], io.BufferedReader]:
-    """A function that streams the file at a full path, and may `unpack` it by its extension."""
-    locate = task_file_system()
 
-    def open_file(path: str) -> io.BufferedReader:
-        file_system, location = locate(path)
-        compression = "detect" if unpack else None
-        return io.BufferedReader(file_system.open_input_stream(location, compression))
+@contextmanager
+def replacing_file(path: str) -> Iterator[NativeFile]:
+    """Write a file under a hidden name, and give it its full path once it is complete.
 
-    return open_file
+    A task that is lost or runs twice therefore never leaves half a file in view.
+    """
+    file_system, location = locate(path)
+    folder = posixpath.dirname(location)
+    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+    file_system.create_dir(folder)
+    with file_system.open_output_stream(attempt, None, _BUFFER_BYTES) as stream:
+        yield stream
+    file_system.move(attempt, location)

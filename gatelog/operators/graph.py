@@ -5,9 +5,10 @@ at most. Joins are always between written tables, which lets adaptive execution
 partitions of a hub, and whatever flows into a hub is combined before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Iterator, Sequence
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,17 +17,20 @@ from gatelog.operators.lookup import join_lookup
 from gatelog.session import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
     """Give every `node` of an undirected graph its `component`, which is one of the nodes in it.
 
     In each pass a node merges into the member of its neighbourhood with the least hash. With a new
     hash each time, the graph shrinks by a constant factor whatever its shape, so even a long chain
-    takes only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020).
+    takes only logarithmically many passes (Bögeholz, Brand and Todor, ICDE 2020). The first pass
+    goes by the nodes themselves, which at once collapses a star around its least node. When no more
+    than `task_edges` are left, one task saves the remaining passes.
     """
     merges = []
     edges = materialize(edges.select("src", "dst").distinct())
     for seed in count():
-        src, dst = (f"struct(xxhash64({seed}, {end}) AS lot, {end} AS id)" for end in edges.columns)
+        lots = [f"xxhash64({seed}, {end})" if seed else "0" for end in edges.columns]
+        src, dst = (f"struct({lot} AS lot, {end} AS id)" for lot, end in zip(lots, edges.columns))
         votes = edges.selectExpr("explode(array(src, dst)) AS node", f"least({src}, {dst}) AS vote")
         leaders = materialize(votes.groupBy("node").agg(F.min("vote")["id"].alias("component")))
         merges.append(leaders)
@@ -34,15 +38,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = _relabel(_relabel(edges, "src", leaders), "dst", leaders).where("src != dst")
         merged = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges, facts = materialize_measured(merged.distinct(), remaining=F.count("*"))
-        if not facts["remaining"]:
+        if facts["remaining"] <= task_edges:
             break
 
-    components = merges.pop()
+    components = materialize(_union_find(edges)) if facts["remaining"] else merges.pop()
     for leaders in reversed(merges):
         components = _relabel(leaders, "component", components)
     return components
 
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
+
+        def root(node: Hashable) -> Hashable:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for batch in batches:
+            for src, dst in zip(batch["src"], batch["dst"]):
+                lesser, greater = sorted((root(src), root(dst)))
+                parents[greater] = lesser
+        yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
+
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.coalesce(1).mapInPandas(label, f"node {kind}, component {kind}")
+
+
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their components, where `labels` has one."""
     lookup = labels.selectExpr(f"node AS {column}", "component AS _label")

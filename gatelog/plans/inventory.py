@@ -8,7 +8,7 @@ from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.files import task_file_system
+from gatelog.files import locate
 from gatelog.plans.lake import Lake
 from gatelog.schema import FILE_KEY, schema_of
 from gatelog.sinks.zone import TextZone
@@ -35,7 +35,6 @@ def take_inventory(lake: Lake, deliveries_path: str) -> DataFrame:
 def list_files(zone: TextZone) -> DataFrame:
     """All files in the zone's run folders, hidden ones too; the folders are walked by tasks."""
     folders = [(*run, path) for run, path in zone.runs().items()]
-    locate = task_file_system()
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for run_date, site, run_dir in (folders[n] for batch in batches for n in batch["id"]):

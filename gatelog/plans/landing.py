@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.files import task_file_opener
+from gatelog.files import open_file
 from gatelog.functions.measures import row_count
 from gatelog.functions.paths import to_folder_name
 from gatelog.plans.lake import Lake
@@ -73,8 +73,6 @@ def _landed_text() -> Column:
 
 
 def _file_facts() -> Callable[[str], Column]:
-    open_file = task_file_opener()
-
     def facts_of(paths: Sequence[str]) -> tuple[int, int, str]:
         lines, size, digest = 0, 0, hashlib.sha256()
         for path in paths:

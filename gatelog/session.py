@@ -21,10 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot key's join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A few rows can be much work, such as hundreds of folders to write; keep all cores at it.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    # Listing a few hundred folders is quicker than launching a task for each.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+    # Python workers live outside the executor's heap, so they get their text in small batches.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # A week of streaming state does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +30,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Frees the disk of a step's shuffles when it ends, and not at some later garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -102,7 +103,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     sizes, whereas size estimates multiply with every pass of an iterative job.
     """
     path = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.files import Folder, task_file_opener
+from gatelog.files import Folder, open_file
 from gatelog.functions.measures import present
 from gatelog.functions.paths import input_path, without_scheme
 from gatelog.functions.times import run_folder_date
@@ -99,12 +99,11 @@ def _read_visible(spark: SparkSession, files: Sequence[str]) -> DataFrame:
 
 def _read_hidden(spark: SparkSession, files: Sequence[str]) -> DataFrame:
     """Spark's readers skip hidden files even when named, so tasks open these themselves."""
-    open_file = task_file_opener(unpack=True)
     paths = [without_scheme(file) for file in files]
 
     def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            with open_file(files[index]) as stream:
+            with open_file(files[index], unpack=True) as stream:
                 chunks = iter(lambda: stream.read(_CHUNK_BYTES) + stream.readline(), b"")
                 for block, chunk in enumerate(chunks):
                     lines = chunk.splitlines()

@@ -16,6 +16,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # On small tables: keep all cores at writing folders, and list them without launching tasks.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("FATAL")

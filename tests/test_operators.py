@@ -39,10 +39,11 @@ def test_a_timeline_carries_values_across_empty_and_full_slices(spark):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
+@pytest.mark.parametrize("task_edges", [0, 50, 100_000])
+def test_components_of_a_long_chain_a_hub_and_a_loop(spark, task_edges):
     groups = [range(300), range(1000, 1400), range(2000, 2001)]
     edges = [*pairwise(groups[0]), *((n, 1200) for n in groups[1]), (2000, 2000), (1, 0)]
-    result = connected_components(spark.createDataFrame(edges, "src int, dst int"))
+    result = connected_components(spark.createDataFrame(edges, "src int, dst int"), task_edges)
     found = result.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(nodes for _, nodes in found) == [list(group) for group in groups]
 
