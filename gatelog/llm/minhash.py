@@ -1,5 +1,10 @@
 """Word shingles and their circulant MinHash signatures (Li and Li, ICML 2022)."""
 
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,11 +15,36 @@ from gatelog.llm.words import (
     Sequences,
     bounds_of,
     mix,
+    ranges,
     split_words,
     window_hashes,
 )
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Which documents are linked, and the chance that a pair at the threshold shares no bucket."""
+
+    shingle_words: int = 5
+    threshold: float = 0.75
+    band_rows: int = 4
+    miss_chance: float = 1e-6
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold < 1 and 0 < self.miss_chance < 1):
+            raise ValueError("threshold and miss_chance must lie between 0 and 1")
+
+    @property
+    def bands(self) -> int:
+        """The number of bands that keeps to `miss_chance`."""
+        return math.ceil(math.log(self.miss_chance, 1 - self.threshold**self.band_rows))
+
+    def is_reached[T](self, shared: T, size: T, other_size: T | int) -> T:
+        """For arrays or columns: whether sets of these sizes and this overlap are linked."""
+        ratio = Fraction(str(self.threshold))
+        return ratio.denominator * shared >= ratio.numerator * (size + other_size - shared)
+
+
 def exact_shingles(text: bytes, shingle_words: int) -> set[tuple[bytes, ...]]:
     """The runs of words with A to Z lowered; a text with fewer words is one, if it has any."""
     words = text.lower().split()
@@ -60,3 +90,29 @@ def band_keys(sets: Sequences, bands: int, band_rows: int) -> Sequences:
     for row in range(band_rows):
         keys = mix(keys * GOLDEN + signatures[row::band_rows])
     return Sequences(keys.T.ravel(), bounds_of(bands * (sets.counts > 0)))
+
+
+class PivotBlock:
+    """An inverted index of some texts' exact shingles, to compare a text with all at once."""
+
+    def __init__(self, texts: Mapping[int, bytes], similarity: Similarity):
+        self._similarity, self._numbers = similarity, {}
+        sets = [exact_shingles(text, similarity.shingle_words) for text in texts.values()]
+        entries = [self._numbers.setdefault(one, len(self._numbers)) for own in sets for one in own]
+        self._sizes = np.array([len(own) for own in sets])
+        self._holders = np.repeat(np.arange(len(sets)), self._sizes)[np.argsort(entries)]
+        self._counts = np.bincount(entries)
+        self._starts = bounds_of(self._counts)
+        self._leaders = np.array(list(texts))
+
+    def link(self, text: bytes) -> set[int]:
+        """One id for each class of pivots that a text is similar to; those classes become one."""
+        own = exact_shingles(text, self._similarity.shingle_words)
+        known = np.array([n for n in map(self._numbers.get, own) if n is not None], np.int64)
+        holders = self._holders[ranges(self._starts[known], self._counts[known])]
+        shared = np.bincount(holders, minlength=len(self._sizes))
+        is_similar = self._similarity.is_reached(shared, self._sizes, len(own))
+        classes = set(self._leaders[is_similar].tolist())
+        if len(classes) > 1:
+            self._leaders[np.isin(self._leaders, list(classes))] = min(classes)
+        return classes

@@ -3,19 +3,17 @@
 The pairs within a bucket are never listed. Its members are compared with its first document, which
 settles a bucket of copies however large. A bucket whose other members still lie in several classes
 stays open: members that provably reach nobody leave it, and those outside its largest class take
-turns as pivots until none is left. So every pair in a bucket is verified, ruled out by a bound, or
-known to be connected already.
+turns as pivots, a block at a time, until none is left. So every pair in a bucket is verified, ruled
+out by a bound, or known to be connected already.
 """
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import lru_cache, partial
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.llm.corpus import (
@@ -26,36 +24,15 @@ from gatelog.llm.corpus import (
     text_digest,
     texts_of,
 )
-from gatelog.llm.minhash import band_keys, exact_shingles, hashed_shingles
+from gatelog.llm.minhash import PivotBlock, Similarity, band_keys, hashed_shingles
 from gatelog.operators.graph import connected_components
 from gatelog.session import materialize, materialize_measured
 
 # The number of pivots per open bucket grows by this factor from pass to pass.
-_PIVOT_GROWTH = 8
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Which documents are linked, and the chance that a pair at the threshold shares no bucket."""
-
-    shingle_words: int = 5
-    threshold: float = 0.75
-    band_rows: int = 4
-    miss_chance: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_chance < 1):
-            raise ValueError("threshold and miss_chance must lie between 0 and 1")
-
-    @property
-    def bands(self) -> int:
-        """The number of bands that keeps to `miss_chance`."""
-        return math.ceil(math.log(self.miss_chance, 1 - self.threshold**self.band_rows))
-
-    def is_reached[T: (int, Column)](self, shared: T, size: T, other_size: T) -> bool | Column:
-        """Whether sets of these sizes with so many `shared` members are linked."""
-        ratio = Fraction(str(self.threshold))
-        return ratio.denominator * shared >= ratio.numerator * (size + other_size - shared)
+_PIVOT_GROWTH = 32
+# About so many shingles of pivots are held in memory at once, and so many of others meet them.
+_BLOCK_SHINGLES = _TILE_SHINGLES = 100_000
+_LINKS_PER_BATCH = 10_000
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,21 +101,26 @@ def _link(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     candidates = members.select("doc_id").distinct()
     texts = materialize(one_per_id(texts, text_digest()).join(candidates, "doc_id", "left_semi"))
     members = members.where("doc_id != first")
-    labels = _components(_verify(members.selectExpr("first AS pivot", "doc_id"), texts, similarity))
+    probes = members.selectExpr("first AS block", "doc_id", "size")
+    firsts = members.selectExpr("first AS block", "first AS doc_id")
+    labels = _components(_verify(firsts, probes, texts, similarity))
 
-    members, remaining = _still_open(members.drop("first"), labels)
+    members, remaining = _still_open(members, labels)
     if remaining:
         members, remaining = _still_open(_within_reach(members, texts, similarity), labels)
     for turn in count(1):
         if not remaining:
             return labels
-        # A document draws one lot for all its buckets, so that their pairs coincide.
+        # A document draws one lot for all its buckets, so that it serves them in the same pass.
         lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
         is_pivot = F.col("is_outsider") & (lot * F.col("outsiders") <= _PIVOT_GROWTH**turn)
-        pairs = _pivot_pairs(members.withColumn("is_pivot", is_pivot), similarity)
-        found, facts = materialize_measured(_verify(pairs, texts, similarity), links=F.count("*"))
-        if facts["links"]:
-            labels = _components(found.union(labels.select("component", "doc_id")))
+        pivots = materialize(_in_blocks(members.where(is_pivot)))
+        probes = members.join(pivots.select("bucket", "block").distinct(), "bucket")
+        links, facts = materialize_measured(
+            _verify(pivots, probes, texts, similarity), n=F.count("*")
+        )
+        if facts["n"]:
+            labels = _components(links.union(labels.select("component", "doc_id")))
         members, remaining = _still_open(members.where(~is_pivot), labels)
 
 
@@ -189,29 +171,46 @@ def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity)
     return members.join(smallest, "bucket").where(is_hopeful).drop("smallest")
 
 
-def _pivot_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each pivot with the members of other classes in its buckets that it may reach."""
-    pivots = members.where("is_pivot").select("bucket", F.struct(*members.columns).alias("p"))
-    at_most = F.least("common", "p.common")
-    return (
-        members.join(pivots, "bucket")
-        .where("component != p.component AND (NOT is_pivot OR doc_id > p.doc_id)")
-        .where(similarity.is_reached(at_most, F.col("size"), F.col("p.size")))
-        .selectExpr("p.doc_id AS pivot", "doc_id")
-    )
+def _in_blocks(pivots: DataFrame) -> DataFrame:
+    """Give each pivot a `block`, which it shares with pivots that have much the same buckets."""
+    homes = pivots.groupBy("doc_id", "size").agg(F.min("first").alias("home"))
+    parts = homes.groupBy("home").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).alias("parts"))
+    block = F.xxhash64("home", F.pmod(F.hash("doc_id"), "parts")).alias("block")
+    return pivots.join(homes.join(parts, "home").select("doc_id", block), "doc_id")
 
 
-def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Those pairs of `pivot` and `doc_id` whose full sets are similar, as `src` and `dst`."""
+def _verify(
+    pivots: DataFrame, probes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Compare the full sets of each `block`'s probes with those of all its pivots.
 
-    def confirm(batch: pa.RecordBatch) -> Columns:
-        shingles = partial(exact_shingles, shingle_words=similarity.shingle_words)
-        pivot_shingles = lru_cache(maxsize=1)(shingles)
-        both = (batch[name].cast(pa.large_binary()).to_pylist() for name in ("pivot_text", "text"))
-        sets = ((pivot_shingles(pivot), shingles(text)) for pivot, text in zip(*both))
-        links = batch.filter([similarity.is_reached(len(a & b), len(a), len(b)) for a, b in sets])
-        return {"src": links["pivot"], "dst": links["doc_id"]}
+    The probes are dealt into tiles, each with a copy of the pivots. The result has just enough
+    links, as `src` and `dst`, to connect all that is similar within a tile.
+    """
 
-    pivot_texts = texts.selectExpr("doc_id AS pivot", "text AS pivot_text")
-    with_texts = pairs.distinct().join(texts, "doc_id").join(pivot_texts, "pivot")
-    return map_batches(with_texts, confirm, "src long, dst long")
+    def links_in(rows: Iterator[dict]) -> Iterator[dict]:
+        for (_, _, is_probe), group in groupby(rows, itemgetter(*order)):
+            documents = ((row["doc_id"], row["text"]) for row in group)
+            if not is_probe:
+                block = PivotBlock(dict(documents), similarity)
+                continue
+            for doc_id, text in documents:
+                yield from ({"src": pivot, "dst": doc_id} for pivot in block.link(text) - {doc_id})
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = links_in(row for batch in batches for row in batch.to_pylist())
+        return map(pa.RecordBatch.from_pylist, batched(links, _LINKS_PER_BATCH))
+
+    probes = probes.select("block", "doc_id", "size").distinct()
+    tiles = probes.groupBy("block").agg(F.ceil(F.sum("size") / _TILE_SHINGLES).alias("tiles"))
+    tiles, order = materialize(tiles), ("block", "tile", "is_probe")
+    dealt = probes.join(tiles, "block").selectExpr(
+        "block", "pmod(hash(doc_id), tiles) AS tile", "true AS is_probe", "doc_id"
+    )
+    copies = pivots.select("block", "doc_id").distinct().join(tiles, "block")
+    copies = copies.selectExpr("block", "explode(sequence(0, tiles - 1))", "false", "doc_id")
+    rows = dealt.union(copies).join(texts, "doc_id").withColumn(
+        "text", F.col("text").cast("binary")
+    )
+    rows = rows.repartition("block", "tile").sortWithinPartitions(*order, "doc_id")
+    return rows.mapInArrow(confirm, "src long, dst long")

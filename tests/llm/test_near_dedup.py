@@ -5,8 +5,8 @@ import numpy as np
 import pytest
 
 from gatelog.llm import near_dedup
-from gatelog.llm.minhash import band_keys, circulant_signatures
-from gatelog.llm.near_dedup import Similarity, drop_near_duplicates, find_near_duplicates
+from gatelog.llm.minhash import Similarity, band_keys, circulant_signatures
+from gatelog.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from gatelog.llm.words import MULTIPLIERS, Sequences, mix
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, with_clashing_columns
 
@@ -62,7 +62,10 @@ def test_the_threshold_is_inclusive_and_links_form_chains(spark):
     assert [found[n][1] for n in range(len(texts))] == [0, 0, 2, 3] + [4] * 31
 
 
-def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
+@pytest.mark.parametrize("shingles_at_once", [1000, 100_000])
+def test_crowded_buckets_around_the_threshold_lose_no_link(spark, monkeypatch, shingles_at_once):
+    for name in ("_BLOCK_SHINGLES", "_TILE_SHINGLES"):
+        monkeypatch.setattr(near_dedup, name, shingles_at_once)
     chooser, base, boilerplate = random.Random(0), prose("base", 100), prose("boilerplate", 80)
     texts = [edited(base, chooser.sample(range(100), chooser.randint(2, 4)), n) for n in range(150)]
     texts += [f"{boilerplate} {prose(n, chooser.randint(10, 40))}" for n in range(150)]
@@ -75,9 +78,10 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark):
 def test_large_groups_cost_a_few_comparisons_per_document(spark, monkeypatch):
     compared, verify = [], near_dedup._verify
 
-    def counting(pairs, *rest):
-        compared.append(pairs.distinct().count())
-        return verify(pairs, *rest)
+    def counting(pivots, probes, *rest):
+        pairs = pivots.selectExpr("block", "doc_id AS pivot").distinct().join(probes, "block")
+        compared.append(pairs.select("pivot", "doc_id").distinct().count())
+        return verify(pivots, probes, *rest)
 
     monkeypatch.setattr(near_dedup, "_verify", counting)
     texts = [edited(prose("base", 200), [n % 200], n) for n in range(1000)]
