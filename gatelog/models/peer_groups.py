@@ -1,21 +1,22 @@
 """Peer groups of logins that browse a similar mix of categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import present, row_count, summed
 from gatelog.functions.text import main_category
 from gatelog.operators.lookup import join_lookup
-from gatelog.session import materialize, work_folder
+from gatelog.operators.timeline import Timeline
+from gatelog.schema import schema_of
+from gatelog.session import materialize, materialize_measured, work_folder
 from gatelog.sinks.table import write_table
 from gatelog.sources.tables import read_log
 
 MIN_REQUESTS = 10
 
-# The commonest categories get an axis each; any beyond them share the axes by hash.
-MAX_AXES = 256
+_CATEGORY_SLICES = 1024
 
 
 def user_behaviour_clusters(spark: SparkSession, tables_dir: str, groups: int = 5) -> DataFrame:
@@ -48,25 +49,9 @@ def category_profiles(log: DataFrame) -> DataFrame:
 
 def assign_peer_groups(profiles: DataFrame, groups: int) -> DataFrame:
     """`cs_username` and `peer_group`, by k-means on the profiles."""
-    ranking = profiles.groupBy("category").count().orderBy(F.desc("count"), "category")
-    axes = [row.category for row in ranking.take(MAX_AXES)]
-    if not axes:
+    if profiles.isEmpty():
         return profiles.select("cs_username", F.lit(0).alias("peer_group"))
-
-    own_axis = F.nullif(F.array_position(F.lit(axes), F.col("category")), F.lit(0))
-    axis = F.coalesce(own_axis, F.pmod(F.xxhash64("category"), F.lit(len(axes))) + 1).cast("int")
-    shares = F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares")
-    coordinates = F.transform(
-        F.sequence(F.lit(1), F.lit(len(axes))),
-        lambda n: F.coalesce(F.try_element_at("shares", n), F.lit(0.0)),
-    )
-    points = materialize(
-        profiles.groupBy("cs_username", axis.alias("axis"))
-        .agg(*summed("share"))
-        .groupBy("cs_username")
-        .agg(shares)
-        .select("cs_username", array_to_vector(coordinates).alias("features"))
-    )
+    points = _as_vectors(profiles)
     kmeans = KMeans(k=groups, predictionCol="peer_group", maxIter=100, tol=1e-4, seed=7)
     return kmeans.fit(points).transform(points).select("cs_username", "peer_group")
 
@@ -79,3 +64,24 @@ def mean_profiles(profiles: DataFrame, members: DataFrame) -> DataFrame:
     return sums.join(F.broadcast(sizes), "peer_group").selectExpr(
         "peer_group", "category", "share / logins AS mean_share"
     )
+
+
+def _as_vectors(profiles: DataFrame) -> DataFrame:
+    """Each login's `features`: a sparse vector with an axis for every category, however many."""
+    lot = F.pmod(F.xxhash64("category"), F.lit(_CATEGORY_SLICES))
+    categories = profiles.select("category").distinct().withColumn("lot", lot)
+    numbering = Timeline([], ["lot", "category"], F.col("lot"))
+    axes, facts = materialize_measured(
+        numbering.with_running_total(categories, "number", F.lit(1)), size=F.count("*")
+    )
+    entry = F.struct((F.col("number") - 1).cast("int").alias("axis"), "share")
+    logins = join_lookup(profiles, axes.drop("lot"), ["category"]).groupBy("cs_username")
+    logins = logins.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+    # No function builds a sparse vector, but this struct is how Parquet holds one.
+    arrays = "entries.axis AS indices, entries.share AS values"
+    fields = f"0Y AS type, {facts['size']} AS size, {arrays}"
+    path = work_folder(profiles.sparkSession, "profiles")
+    logins.selectExpr("cs_username", f"struct({fields}) AS features").write.parquet(path)
+    schema = schema_of(["cs_username"]).add("features", VectorUDT())
+    return profiles.sparkSession.read.schema(schema).parquet(path)

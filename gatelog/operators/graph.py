@@ -5,16 +5,18 @@ at most. Joins are always between written tables, which lets adaptive execution
 partitions of a hub, and whatever flows into a hub is combined before the shuffle.
 """
 
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
 from itertools import count
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import summed, total
 from gatelog.operators.lookup import join_lookup
-from gatelog.session import materialize, materialize_measured
+from gatelog.session import materialize, materialize_measured, work_folder
+
+HOPS_PER_PRUNING = 4
 
 
 def connected_components(edges: DataFrame, task_edges: int = 100_000) -> DataFrame:
@@ -106,19 +108,32 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
     """`node`, `hops` and `target` for every node with a path to one of the `node`s in `targets`.
 
-    The search runs backwards from all targets at once; the least target wins a tie.
+    The search runs backwards from all targets at once; the least target wins a tie. A hop writes
+    only the nodes that it reaches first. Every few hops, edges out of reached nodes are dropped.
     """
-    edges = materialize(edges.select("src", "dst").distinct())
-    reached = materialize(targets.selectExpr("node", "0 AS hops", "node AS target").distinct())
-    for hops in count(1):
-        frontier = reached.where(F.col("hops") == hops - 1).withColumnRenamed("node", "dst")
-        steps = edges.join(frontier, "dst").selectExpr("src AS node", "hops + 1 AS hops", "target")
-        best = F.min(F.struct("hops", "target")).alias("best")
-        merged = reached.unionByName(steps).groupBy("node").agg(best).select("node", "best.*")
-        reached, facts = materialize_measured(merged, furthest=F.max("hops"))
-        if facts["furthest"] != hops:
-            break
-    return reached
+    edges = edges.select("src", "dst").distinct()
+    frontier = targets.selectExpr("node", "0 AS hops", "node AS target").distinct()
+    folder = work_folder(edges.sparkSession, "reached")
+
+    def reached_in(hops: Iterable[int]) -> DataFrame:
+        reader = edges.sparkSession.read.schema(frontier.schema)
+        return reader.parquet(*(f"{folder}/{number}" for number in hops))
+
+    def unreached(links: DataFrame, hops: Sequence[int]) -> DataFrame:
+        return links.join(reached_in(hops), F.expr("src = node"), "left_anti") if hops else links
+
+    recent = []
+    for hop in count():
+        found = Observation()
+        frontier.observe(found, F.count("*").alias("nodes")).write.parquet(f"{folder}/{hop}")
+        if not found.get["nodes"]:
+            return reached_in(range(hop + 1))
+        recent.append(hop)
+        if hop % HOPS_PER_PRUNING == 0:
+            edges, recent = materialize(unreached(edges, recent)), []
+        steps = edges.join(reached_in([hop]).selectExpr("node AS dst", "target"), "dst")
+        nearest = unreached(steps.groupBy("src").agg(F.min("target").alias("target")), recent)
+        frontier = nearest.selectExpr("src AS node", f"{hop + 1} AS hops", "target")
 
 
 def roll_up_hierarchy(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -2,16 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import row_count
+from gatelog.operators.timeline import Timeline
 from gatelog.session import materialize, materialize_measured
 
 HASHES_PER_BAND = 4
 MISS_RATE = 0.005
 CROWDED_BUCKET = 100
 MEMBERS_PER_CHUNK = 10_000
+WORDS_PER_BITMAP = 64
+
+_SLICES_PER_FREQUENCY = 256
 
 
 def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
@@ -26,12 +30,17 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     leaders = twins.where("item = leader").select("item", "size")
     members = members.join(leaders, "item")
 
-    candidates = _candidates(members, threshold)
+    bitmaps = materialize(_bitmaps(members))
+    in_both = F.transform_values(
+        "few", lambda word, bits: F.bit_count(bits.bitwiseAND(F.col("many")[word]))
+    )
+    shared = F.aggregate(F.array_compact(F.map_values(in_both)), F.lit(0), lambda a, b: a + b)
     overlaps = (
-        candidates.join(members.selectExpr("item AS small", "member"), "small")
-        .join(members.selectExpr("item AS large", "member"), ["large", "member"])
+        _candidates(members, threshold)
+        .join(bitmaps.selectExpr("item AS small", "chunk", "bitmap AS few"), "small")
+        .join(bitmaps.selectExpr("item AS large", "chunk", "bitmap AS many"), ["large", "chunk"])
         .groupBy("small", "large", "sizes")
-        .agg(row_count("shared"))
+        .agg(F.sum(shared).alias("shared"))
         .selectExpr("small", "large", "shared", "shared / (sizes - shared) AS jaccard")
         .where(F.col("jaccard") >= threshold)
     )
@@ -47,6 +56,17 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
     )
 
 
+def _bitmaps(members: DataFrame) -> DataFrame:
+    """Each item's members as a `bitmap` per `chunk` of all members: a map of its non-zero words."""
+    numbered = members.select("member").distinct().withColumn("n", F.monotonically_increasing_id())
+    words = members.join(materialize(numbered), "member").groupBy(
+        "item", F.expr("n div 64 AS word")
+    )
+    words = words.agg(F.expr("bit_or(shiftleft(1L, int(n % 64))) AS bits"))
+    chunks = words.groupBy("item", F.expr(f"word div {WORDS_PER_BITMAP} AS chunk"))
+    return chunks.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
+
+
 def _with_leaders(members: DataFrame, min_size: int) -> DataFrame:
     """Each large enough `item` with its `size` and its `leader`, the least with the same set."""
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
@@ -104,9 +124,12 @@ def _split_by_rare_members(buckets: DataFrame, members: DataFrame, threshold: fl
     """
     involved = members.join(buckets.select("item"), "item", "semi")
     frequencies = materialize(involved.groupBy("member").agg(row_count("frequency")))
-    rarest_first = Window.partitionBy("item").orderBy("frequency", "member")
-    share_left = (F.col("size") - F.row_number().over(rarest_first) + 1) / F.col("size")
-    ranked = involved.join(frequencies, "member").withColumn("share_left", share_left + 1e-9)
+    slices = F.lit(_SLICES_PER_FREQUENCY)
+    rarity = F.col("frequency") * slices + F.pmod(F.xxhash64("member"), slices)
+    rarest_first = Timeline(["item"], ["rarity", "member"], F.col("rarity"))
+    rated = involved.join(frequencies, "member").withColumn("rarity", rarity)
+    ranked = rarest_first.with_running_total(rated, "rank", F.lit(1))
+    ranked = ranked.withColumn("share_left", F.expr("(size - rank + 1) / size + 1e-9"))
     prefixes = ranked.where(F.col("share_left") >= threshold).drop("size")
     return buckets.join(prefixes, "item").select(
         "item",

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +14,10 @@ from gatelog.functions.measures import (
     total,
 )
 from gatelog.functions.times import seconds, time_slot
+from gatelog.operators.itemsets import frequent_sets
 from gatelog.operators.lookup import join_lookup
 from gatelog.operators.similarity import similar_sets
-from gatelog.session import materialize, materialize_measured
+from gatelog.session import materialize
 from gatelog.sources.tables import read_log, read_table
 
 MAX_SET_SIZE = 4
@@ -94,34 +94,18 @@ def similar_hosts(
 def frequent_host_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the sets of two to four hosts that logins often use on the same day.
 
-    A basket is one login's hosts of one day. Rare hosts are removed before baskets are gathered,
-    which leaves at most ONE_BASKET_IN times the mean basket size. PrefixSpan does the mining
-    because, unlike FP-growth, it can stop at four hosts; a service account that calls the same
-    thirty every day would otherwise yield a billion sets.
+    A basket is one login's hosts of one day.
     """
-    basket = ["cs_username", "event_date"]
     visits = read_log(spark, tables_dir, "cs_username", "datetime", "cs_host")
-    visits = materialize(visits.select(*basket, "cs_host").distinct())
-    basket_total = max(visits.select(basket).distinct().count(), 1)
+    visits = visits.selectExpr("concat(event_date, cs_username) AS basket", "cs_host AS item")
+    visits = materialize(visits.distinct())
+    basket_total = max(visits.select("basket").distinct().count(), 1)
     min_count = max(MIN_BASKETS, math.ceil(basket_total / ONE_BASKET_IN))
 
-    common = visits.groupBy("cs_host").count().where(F.col("count") >= min_count).drop("count")
-    baskets = (
-        join_lookup(visits, common, ["cs_host"], "left_semi")
-        .groupBy(basket)
-        .agg(F.collect_list("cs_host").alias("hosts"))
-        .where(F.array_size("hosts") > 1)
-        .select(F.array("hosts").alias("sequence"))
-    )
-    baskets, facts = materialize_measured(baskets, size=F.count("*"))
-    # PrefixSpan takes the ceiling of its share, so half a basket less gives exactly min_count.
-    share = min((min_count - 0.5) / max(facts["size"], 1), 1.0)
-    miner = PrefixSpan(minSupport=share, maxPatternLength=MAX_SET_SIZE)
-    sets = miner.findFrequentSequentialPatterns(baskets).where(F.col("freq") >= min_count)
-    sets = sets.withColumn("hosts", F.sort_array(F.flatten("sequence")))
-    return sets.where(F.array_size("hosts") > 1).select(
-        *(F.get("hosts", n).alias(f"host_{n + 1}") for n in range(MAX_SET_SIZE)),
-        F.array_size("hosts").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        (F.col("freq") / basket_total).alias("support"),
+    sets = frequent_sets(visits, min_count, MAX_SET_SIZE)
+    return sets.where(F.array_size("items") > 1).select(
+        *(F.get("items", n).alias(f"host_{n + 1}") for n in range(MAX_SET_SIZE)),
+        F.array_size("items").alias("set_size"),
+        F.col("baskets").alias("basket_count"),
+        (F.col("baskets") / basket_total).alias("support"),
     )

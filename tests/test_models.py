@@ -5,7 +5,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gatelog.models import peer_groups
 from gatelog.models.anomalies import NormalDay, user_day_anomaly_score
 from gatelog.models.denials import denial_classifier
 from gatelog.models.forecast import site_volume_forecast
@@ -102,12 +101,16 @@ def test_peer_groups_of_the_sample_logins(spark, sample_tables):
     assert_sound_peer_groups(spark, sample_tables)
 
 
-def test_peer_groups_with_more_categories_than_axes(spark, tables, monkeypatch):
-    monkeypatch.setattr(peer_groups, "MAX_AXES", 8)
+def test_peer_groups_among_thousands_of_categories(spark, tables):
+    # Hundreds of categories have more logins than those that tell the groups apart.
+    def categories(login):
+        common = [f"common{n}" for n in range(login % 2, 600, 2)]
+        return [f" Main{login % 5};x"] * 40 + common + [f"rare{login}.{n}" for n in range(30)]
+
     rows = [
-        request(cs_username=f"user{n}", cs_categories=category)
-        for n in range(60)
-        for category in [f" Main{n % 5};x"] * (8 + n % 7) + [f"rare{n}", None]
+        request(cs_username=f"user{login}", cs_categories=category)
+        for login in range(60)
+        for category in [*categories(login), None]
     ]
     assert_sound_peer_groups(spark, tables(proxy_log=rows))
 

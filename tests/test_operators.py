@@ -1,13 +1,17 @@
 """The operators for hot keys, against plain Python."""
 
 import random
+from collections import Counter
+from functools import reduce
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatelog.operators import similarity
 from gatelog.operators.graph import connected_components, nearest_target, roll_up_hierarchy
+from gatelog.operators.itemsets import frequent_sets
 from gatelog.operators.lookup import BROADCAST_LIMIT_SETTING, join_lookup
 from gatelog.operators.timeline import Timeline
 from gatelog.session import session_settings
@@ -55,6 +59,33 @@ def test_the_nearest_target_follows_direction_and_breaks_ties(spark):
     assert sorted(nearest_target(edges, targets).collect()) == expected
 
 
+def test_no_node_is_reached_twice_on_a_long_two_way_chain(spark):
+    links = [*pairwise(range(10)), *pairwise(range(9, -1, -1)), (1, 8)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    found = nearest_target(edges, spark.range(1).toDF("node"))
+    assert sorted(found.collect()) == [(node, node, 0) for node in range(10)]
+
+
+def test_frequent_sets_against_all_subsets(spark):
+    generator = random.Random(6)
+    baskets = [sorted(generator.sample("abcdefghij", generator.randint(1, 7))) for _ in range(60)]
+    counts = Counter(s for own in baskets for size in (1, 2, 3) for s in combinations(own, size))
+    contents = [(number, item) for number, own in enumerate(baskets) for item in own]
+    found = frequent_sets(spark.createDataFrame(contents, ["basket", "item"]), 6, max_size=3)
+    expected = sorted((list(items), count) for items, count in counts.items() if count >= 6)
+    assert sorted(found.collect()) == expected
+
+
+def test_sets_that_span_several_bitmaps_are_compared_exactly(spark):
+    ranges = {"a": (0, 12_000), "b": (1000, 13_000), "c": (12_500, 20_000)}
+    sets = (
+        spark.range(*ends).selectExpr(f"'{name}' item", "id member")
+        for name, ends in ranges.items()
+    )
+    found = similarity.similar_sets(reduce(DataFrame.union, sets), threshold=0.5)
+    assert found.collect() == [("a", "b", 11_000, 11 / 13)]
+
+
 def test_hierarchy_totals_with_deep_chains_and_cycles(spark):
     generator = random.Random(2)
     parents = {0: None, **{n: n - 1 for n in range(1, 70)}}
