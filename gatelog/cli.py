@@ -16,15 +16,16 @@ from gatelog.plans import compaction, discovery, keyed_load, late, reindex, roll
 from gatelog.plans.daily_run import DailyJob, yesterday
 from gatelog.plans.inventory import take_inventory
 from gatelog.plans.lake import Lake, rollup_table
-from gatelog.plans.landing import land, verify_landing
+from gatelog.plans.landing import land, land_new_files, verify_landing
 from gatelog.plans.load import LoadSettings, lake_for, load_landed
 from gatelog.session import build_session
 from gatelog.sinks.table import ROWS_PER_FILE
 from gatelog.sinks.topic import Topic
-from gatelog.sinks.zone import Run
-from gatelog.sources.deliveries import read_deliveries, stream_deliveries
-from gatelog.sources.raw_zone import read_raw_lines
-from gatelog.sources.registry import log_source, proxy_source
+from gatelog.sinks.zone import Run, TextZone
+from gatelog.sources.deliveries import find_pending_files, mark_processed
+from gatelog.sources.other_logs import read_source_settings
+from gatelog.sources.raw_zone import landed_parts, read_raw_lines, stream_raw_lines
+from gatelog.sources.registry import ACCESS_SOURCE, LogSource, log_source
 from gatelog.sources.sites import Site, read_sites
 from gatelog.sources.specs import RollupSpec
 from gatelog.sources.tables import read_table
@@ -32,6 +33,8 @@ from gatelog.sources.tsv import read_tsv_lines
 from gatelog.streaming.ingest import ingest_lines
 from gatelog.streaming.replay import run_available
 
+logger = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, Namespace], int | None]
 
 _OPTIONS = {
@@ -44,6 +47,10 @@ _OPTIONS = {
     "--date": {"type": date.fromisoformat, "help": "run date (default: yesterday)"},
     "--through": {"type": date.fromisoformat, "help": "also the later run dates up to this one"},
     "--lookback": {"type": int, "default": LOOKBACK_DAYS, "help": "days that a row may be late"},
+    "--by-device": {"action": "store_true", "help": "choose each file's layout by its name"},
+    "--mark": {"action": "store_true", "help": "rename delivered files once they are loaded"},
+    "--replace-day": {"action": "store_true", "help": "drop the day's files that came before"},
+    "--index-spec": {"type": Path, "help": "JSON spec that gives the rows per rollup file"},
     "--case-rules": {"type": parse_case_rules, "help": "like cs_host:lower,cs_method:upper"},
     "--output-files": {"type": int, "help": "number of tasks that write TSV"},
     "--keyed-copy": {"action": "store_true", "help": "write a second copy for the keyed load"},
@@ -65,7 +72,9 @@ _OPTIONS = {
     "--copied": {"required": True, "help": "Parquet listing of the files in the lake"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
 }
-_LOAD_OPTIONS = "--source --site --date --case-rules --output-files --keyed-copy --addresses"
+_RUN_OPTIONS = "--lake --tables --source --site --date"
+_LOAD_OPTIONS = f"{_RUN_OPTIONS} --by-device --case-rules --output-files --keyed-copy --addresses"
+_DEFAULTS = {"source": "proxy", "through": None, "by_device": False}
 _COMMANDS: dict[str, tuple[Command, list[str]]] = {}
 
 
@@ -75,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        subparser.set_defaults(command=command, source="proxy", date=yesterday(), through=None)
+        subparser.set_defaults(command=command, date=yesterday(), **_DEFAULTS)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
@@ -92,37 +101,47 @@ def _command(name: str, options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("daily-run", f"--deliveries --lake --tables --through --lookback {_LOAD_OPTIONS}")
+@_command("daily-run", f"--deliveries {_LOAD_OPTIONS} --through --lookback --mark --index-spec")
 def _daily_run(spark: SparkSession, args: Namespace) -> int:
     """Land and load a day's files, and index them if they are proxy logs."""
-    sites = _chosen_sites(spark, args)
-    source = log_source(args.source, sites)
+    source, sites = _chosen(spark, args)
     job = DailyJob(
-        partial(read_deliveries, spark, args.deliveries),
+        partial(find_pending_files, spark, args.deliveries),
         sites,
         source,
         read_table(spark, args.tables, "proxy_users"),
         lake_for(spark, args.lake, source),
         _load_settings(args),
         args.lookback,
+        args.mark,
+        _read_spec(args.index_spec).rows_per_file if args.index_spec else ROWS_PER_FILE,
     )
     run = job.catch_up if source.name == "proxy" else job.land_and_load
     return 1 if run(_run_dates(args)).failed else 0
 
 
-@_command("land", "--deliveries --lake --tables --source --site --date --through --output")
+@_command("land", f"--deliveries {_RUN_OPTIONS} --through --replace-day --output")
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Copy pending files into the raw zone and verify the copies."""
-    lines = read_deliveries(spark, args.deliveries, _chosen_sites(spark, args), _run_dates(args))
+    _, sites = _chosen(spark, args)
+    files = find_pending_files(spark, args.deliveries, sites, _run_dates(args))
     zone = Lake(spark, args.lake, args.source).raw
-    _present(verify_landing(lines, zone, land(lines, zone)), args.output)
+    _present(verify_landing(zone, land(files, zone, args.replace_day)), args.output)
+
+
+@_command("mark-processed", f"{_RUN_OPTIONS} --through")
+def _mark_processed(spark: SparkSession, args: Namespace) -> None:
+    """Rename the delivered files that were landed, in runs that have enriched output."""
+    _, sites = _chosen(spark, args)
+    lake = Lake(spark, args.lake, args.source)
+    loaded = lake.enriched.runs(Run(day, site.name) for day in _run_dates(args) for site in sites)
+    logger.info("%d files were marked", mark_processed(landed_parts(lake.raw, loaded)))
 
 
-@_command("load", f"--lake --tables --into {_LOAD_OPTIONS}")
+@_command("load", f"{_LOAD_OPTIONS} --into")
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich files that are already in the raw zone."""
-    sites = _chosen_sites(spark, args)
-    source = log_source(args.source, sites)
+    source, sites = _chosen(spark, args)
     load_landed(
         lake_for(spark, args.lake, source),
         source,
@@ -137,10 +156,11 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 @_command("direct-load", "--lake --tables --site --date --no-table --topic --servers")
 def _direct_load(spark: SparkSession, args: Namespace) -> None:
     """Load landed proxy logs straight into the keyed table and a topic."""
-    lake, sites = Lake(spark, args.lake), _chosen_sites(spark, args)
+    source, sites = _chosen(spark, args)
+    lake = Lake(spark, args.lake)
     keyed_load.load_direct(
         read_raw_lines(lake.raw, [Run(args.date, site.name) for site in sites]),
-        proxy_source(sites),
+        source,
         read_table(spark, args.tables, "proxy_users"),
         lake.quarantine,
         table=None if args.no_table else keyed_load.direct_table(lake),
@@ -155,12 +175,18 @@ def _keyed_load(spark: SparkSession, args: Namespace) -> None:
     keyed_load.bulk_load(read_tsv_lines(spark, args.input), table, args.quarantine)
 
 
-@_command("reindex", "--lake --date --lookback")
+@_command("compact-keyed", "--lake")
+def _compact_keyed(spark: SparkSession, args: Namespace) -> None:
+    """Fold the loads of the keyed table into one, so that reading it needs no shuffle."""
+    keyed_load.bulk_table(Lake(spark, args.lake)).compact()
+
+
+@_command("reindex", "--lake --tables --date --lookback")
 def _reindex(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the recent days of the rollup store."""
-    lake = Lake(spark, args.lake)
+    """Rebuild the recent days of the rollup store, and report the sites that sent nothing."""
+    lake, sites = Lake(spark, args.lake), read_sites(spark, args.tables)
     log = reindex.read_index_input(lake.log, [args.date], args.lookback)
-    reindex.reindex(log, lake.store, args.date, args.lookback)
+    reindex.reindex(log, lake.store, args.date, args.lookback, [site.name for site in sites])
 
 
 @_command("backfill", "--lake --progress --date --through --lookback")
@@ -172,11 +198,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("merge-late", "--lake --lookback")
-def _merge_late(spark: SparkSession, args: Namespace) -> None:
+def _merge_late(spark: SparkSession, args: Namespace) -> int:
     """Move late rows to the delta area and add them to the days that the store holds."""
     lake = Lake(spark, args.lake)
     late.move_late_folders(lake.log, lake.delta, args.lookback)
-    late.merge_deltas(lake.delta, lake.store)
+    return 1 if late.merge_deltas(lake.delta, lake.store).changed_days else 0
 
 
 @_command("compact", "--lake --date --through --rows-per-shard")
@@ -196,8 +222,7 @@ def _index_tsv(spark: SparkSession, args: Namespace) -> None:
 @_command("index-spec", "--spec --store --data-source --interval --paths")
 def _index_spec(spark: SparkSession, args: Namespace) -> None:
     """Run the rollup that a JSON spec describes."""
-    stored = RollupSpec.from_json(args.spec.stem, args.spec.read_text(encoding="utf-8"))
-    job = stored.overridden(args.data_source, args.interval, args.paths)
+    job = _read_spec(args.spec).overridden(args.data_source, args.interval, args.paths)
     spec.index_files(job, spec.spec_store(spark, args.store))
 
 
@@ -206,7 +231,9 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich the proxy files that have arrived since the last call."""
     lake = Lake(spark, args.lake)
     sites, users = read_sites(spark, args.tables), read_table(spark, args.tables, "proxy_users")
-    writers = ingest_lines(stream_deliveries(spark, args.deliveries), sites, users, lake)
+    days = sorted({run.run_date for run in TextZone(spark, args.deliveries, "rawdata").runs()})
+    land_new_files(find_pending_files(spark, args.deliveries, sites, days), lake.streamed_raw)
+    writers = ingest_lines(stream_raw_lines(lake.streamed_raw), sites, users, lake)
     run_available(spark, writers, f"{args.lake}/checkpoints/stream-ingest")
 
 
@@ -232,14 +259,22 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _present(queries[args.name](spark, args.tables), args.output)
 
 
-def _chosen_sites(spark: SparkSession, args: Namespace) -> list[Site]:
-    """Only proxy logs need a site's layout; other sources may name any site, or a web server."""
-    sites = {site.name: site for site in read_sites(spark, args.tables)}
-    chosen = sorted(set(args.site or sites))
-    unknown = [name for name in chosen if name not in sites]
-    if unknown and args.source == "proxy":
+def _chosen(spark: SparkSession, args: Namespace) -> tuple[LogSource, list[Site]]:
+    """The source and the sites to work on. Access logs may name any web server as their site."""
+    is_built_in = args.source in ("proxy", ACCESS_SOURCE.name)
+    others = [] if is_built_in else read_source_settings(spark, args.tables)
+    own = [site for other in others if other.name == args.source for site in other.sites]
+    known = {site.name: site for site in (read_sites(spark, args.tables) if is_built_in else own)}
+    names = sorted(set(args.site or known))
+    unknown = [name for name in names if name not in known]
+    if unknown and args.source != ACCESS_SOURCE.name:
         raise SystemExit(f"no settings for site {', '.join(unknown)}")
-    return [sites.get(name, Site(name)) for name in chosen]
+    sites = [known.get(name, Site(name)) for name in names]
+    return log_source(args.source, sites, others, args.by_device), sites
+
+
+def _read_spec(path: Path) -> RollupSpec:
+    return RollupSpec.from_json(path.stem, path.read_text(encoding="utf-8"))
 
 
 def _run_dates(args: Namespace) -> list[date]:

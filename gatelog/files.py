@@ -41,14 +41,6 @@ class Folder:
         matches = self._file_system.globStatus(self._hadoop_path(pattern)) or ()
         return sorted(self._relative(status) for status in matches)
 
-    def walk(self, relative: str = "") -> Iterator[str]:
-        """The relative paths of all files below a folder, hidden ones included."""
-        for status in self._file_system.listStatus(self._hadoop_path(relative)):
-            if status.isDirectory():
-                yield from self.walk(self._relative(status))
-            else:
-                yield self._relative(status)
-
     def move(self, source: str, target: str, into: "Folder | None" = None) -> None:
         """Rename `source` to a free path, below `into` if that is given."""
         origin, destination = self._hadoop_path(source), (into or self)._hadoop_path(target)
@@ -89,10 +81,20 @@ def locate(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
 
-def open_file(path: str, unpack: bool = False) -> io.BufferedReader:
-    """Stream the file at a full path, and perhaps `unpack` it by its extension."""
+def file_size(path: str) -> int | None:
+    """The size of the file at a full path, or None if there is none."""
+    file_system, location = locate(path)
+    return file_system.get_file_info(location).size
+
+
+def open_file(path: str, unpack: bool = False, offset: int = 0) -> io.BufferedReader:
+    """Stream the file at a full path from an `offset`, or else `unpack` it by its extension."""
     file_system, location = locate(path)
-    stream = file_system.open_input_stream(location, "detect" if unpack else None)
+    if offset:
+        stream = file_system.open_input_file(location)
+        stream.seek(offset)
+    else:
+        stream = file_system.open_input_stream(location, "detect" if unpack else None)
     return io.BufferedReader(stream, _BUFFER_BYTES)
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelog.functions.measures import present
@@ -81,14 +81,19 @@ def with_directory(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return found.withColumn("in_directory", F.isnotnull("in_directory"))
 
 
+def raw_file_path(source: str) -> Column:
+    """The name under which enriched rows refer to a line's file."""
+    run_folder = F.date_format("run_date", RUN_FOLDER_FORMAT)
+    return F.concat_ws("/", F.lit(source), "site", F.lit("rawdata"), run_folder, "rel_path")
+
+
 def with_lineage(rows: DataFrame, source: str, loaded_at: datetime) -> DataFrame:
     """Add `source`, `file_path`, `insert_datetime` and `uuid`.
 
     The uuid is a digest of the line's place in its file. A retried task or a repeated load
     therefore gives a line the same uuid, while repeated lines get different ones.
     """
-    run_folder = F.date_format("run_date", RUN_FOLDER_FORMAT)
-    path = F.concat_ws("/", F.lit(source), "site", F.lit("rawdata"), run_folder, "rel_path")
+    path = raw_file_path(source)
     return rows.withColumns(
         {
             "source": F.lit(source),

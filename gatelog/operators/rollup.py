@@ -1,12 +1,17 @@
 """The daily rollup: requests and bytes per event date and combination of dimensions."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from gatelog.functions.measures import present, summed, traffic_totals
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
 
+ROWS_PER_BUCKET = 500_000
+
 
 def group_values(rows: DataFrame, *kept: str, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Select the `kept` expressions and the dimensions, in which empty text counts as null."""
@@ -14,19 +19,21 @@ def group_values(rows: DataFrame, *kept: str, dimensions: Sequence[str] = DIMENS
     return rows.selectExpr(*kept, *values)
 
 
+def rows_per_day(rows: DataFrame) -> dict[date | None, int]:
+    """The number of rows of each event date; of a columnar table this reads one column at most."""
+    return dict(rows.groupBy("event_date").count().collect())
+
+
 def roll_up(
-    requests: DataFrame,
-    periods: Sequence[str] = ("event_date",),
-    dimensions: Sequence[str] = DIMENSIONS,
+    requests: DataFrame, kept: Sequence[str] = (), sizes: Mapping[date | None, int] | None = None
 ) -> DataFrame:
-    """Count requests and add up their bytes, leaving out those without a period.
+    """Count dated requests and add up their bytes, arranged for writing by day.
 
-    The shuffle key is the whole group, so a busy login, host or day spreads over all tasks, and
-    copies of one request are combined before the shuffle.
+    `kept` names further columns to group by. `sizes` are the `rows_per_day`, if those are known.
     """
-    dated = requests.where(present(*periods))
-    values = group_values(dated, *periods, *BYTE_COLUMNS, dimensions=dimensions)
-    return values.groupBy(*periods, *dimensions).agg(*traffic_totals())
+    dated = requests.where(present("event_date"))
+    values = group_values(dated, "event_date", *kept, *BYTE_COLUMNS)
+    return _groups_by_day(values, kept, sizes).agg(*traffic_totals()).drop("bucket")
 
 
 def as_rollup_rows(requests: DataFrame) -> DataFrame:
@@ -35,7 +42,26 @@ def as_rollup_rows(requests: DataFrame) -> DataFrame:
     return requests.where(present("event_date")).selectExpr("event_date", *DIMENSIONS, *measures)
 
 
-def merge_rollup(rollup: DataFrame) -> DataFrame:
-    """Combine rollup rows of the same group; their counts are added, not counted again."""
+def merge_rollup(rollup: DataFrame, by_day: bool = False) -> DataFrame:
+    """Add up the rollup rows of each group, and perhaps arrange them for writing `by_day`."""
     values = group_values(rollup, "event_date", "cnt", *BYTE_COLUMNS)
-    return values.groupBy("event_date", *DIMENSIONS).agg(*summed())
+    groups = _groups_by_day(values) if by_day else values.groupBy("event_date", *DIMENSIONS)
+    return groups.agg(*summed()).drop("bucket")
+
+
+def _groups_by_day(
+    values: DataFrame, kept: Sequence[str] = (), sizes: Mapping[date | None, int] | None = None
+) -> GroupedData:
+    """Group by day and dimensions with one shuffle that also suits a write by day.
+
+    Groups are nearly unique, so combining before the shuffle would save little, and a second
+    shuffle for the write would move everything again. A large day is cut into buckets by a hash of
+    the dimensions, so a busy day, login or host still spreads over many tasks.
+    """
+    sizes = rows_per_day(values) if sizes is None else sizes
+    large = {day: rows for day, rows in sizes.items() if day and rows > ROWS_PER_BUCKET}
+    counts = F.lit([1, *(math.ceil(rows / ROWS_PER_BUCKET) for rows in large.values())])
+    place = F.array_position(F.lit(list(large)).cast("array<date>"), F.col("event_date"))
+    bucketed = values.withColumn("bucket", F.pmod(F.xxhash64(*DIMENSIONS), counts[place]))
+    key = ("event_date", "bucket")
+    return bucketed.repartition(*key).groupBy(*key, *kept, *DIMENSIONS)

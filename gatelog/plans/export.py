@@ -1,19 +1,22 @@
 """Handing the enriched log to other systems, as TSV files or as JSON messages."""
 
+import shutil
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.functions.paths import from_folder_name
-from gatelog.functions.times import folder_date_text
+from gatelog.files import open_file, replacing_file
+from gatelog.functions.times import RUN_FOLDER_FORMAT, folder_date_text
+from gatelog.operators.tasks import flat_map, spread
 from gatelog.plans.lake import Lake
 from gatelog.schema import ENRICHED_COLUMNS, RUN_KEY
 from gatelog.session import work_folder
 from gatelog.sinks.topic import Topic, encode_messages
-from gatelog.sinks.zone import Run, TextZone
+from gatelog.sinks.zone import Run, TextZone, run_subfolder
 from gatelog.sources.tables import read_log
-from gatelog.sources.tsv import read_tsv_lines, tsv_line
+from gatelog.sources.text_files import list_files, read_blocks
+from gatelog.sources.tsv import tsv_line
 
 
 def enriched_tsv_export(
@@ -22,15 +25,14 @@ def enriched_tsv_export(
     """Write the enriched log as TSV in date folders, and return the lines as they read back."""
     zone = Lake(spark, work_folder(spark, "export")).enriched
     runs = write_tsv(read_log(spark, tables_dir), zone, output_files=output_files)
-    # SITE/enriched/yyyy/MM/dd/date=MM-dd-yyyy/FILE
-    folder = F.substring_index(F.substring_index("tsv_path", "/", -7), "/", 6)
-    site = from_folder_name(F.substring_index(folder, "/", 1))
-    up_to_uuid = F.substring_index("raw_line", "\t", ENRICHED_COLUMNS.index("uuid") + 1)
-    return read_tsv_lines(spark, zone.paths(runs)).select(
-        F.substring_index(up_to_uuid, "\t", -1).alias("uuid"),
-        F.concat_ws("/", site, F.substring_index(folder, "/", -5)).alias("folder"),
-        F.col("raw_line").alias("tsv_line"),
-    )
+    run_folder = F.date_format("run_date", RUN_FOLDER_FORMAT)
+    date_folder = F.substring_index("rel_path", "/", 1)
+    folder = F.concat_ws("/", "site", F.lit(zone.area), run_folder, date_folder)
+    files = list_files(spark, zone.runs(runs)).withColumn("folder", folder)
+    whole = files.selectExpr("folder", "path", "0 offset", "size_bytes length", "0 lines_before")
+    uuid = F.split_part("raw_line", F.lit("\t"), F.lit(ENRICHED_COLUMNS.index("uuid") + 1))
+    lines = read_blocks(whole).select(uuid.alias("uuid"), "folder", "raw_line")
+    return lines.withColumnRenamed("raw_line", "tsv_line")
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
@@ -51,7 +53,6 @@ def write_tsv(
     columns: Sequence[str] = ENRICHED_COLUMNS,
     output_files: int | None = None,
     scope: Iterable[Run] = (),
-    by_date: bool = True,
 ) -> list[Run]:
     """Replace the runs of `rows` in a zone by TSV files, and return those runs.
 
@@ -59,12 +60,28 @@ def write_tsv(
     that many files plus one wherever a stretch crosses into another folder. Without it, Spark
     splits large folders and combines small ones by their size.
     """
-    subfolders = ["date"] if by_date else []
     lines = rows.select(
         *RUN_KEY, folder_date_text("datetime").alias("date"), tsv_line(columns).alias("value")
     )
     if output_files:
-        lines = lines.repartitionByRange(output_files, *RUN_KEY, *subfolders, F.hash("value"))
+        lines = lines.repartitionByRange(output_files, *RUN_KEY, "date", F.hash("value"))
     else:
-        lines = lines.hint("rebalance", *RUN_KEY, *subfolders)
-    return zone.replace(lines, subfolders, scope=scope)
+        lines = lines.hint("rebalance", *RUN_KEY, "date")
+    return zone.replace(lines, ["date"], scope=scope)
+
+
+def copy_runs(zone: TextZone, target: TextZone, runs: Sequence[Run]) -> None:
+    """Replace some runs of `target` by copies of their files in `zone`, without date folders."""
+    swap, area = target.swap(), target.area
+    staging = swap.staging.root
+
+    def copy(file: dict) -> list[dict]:
+        folder = run_subfolder(area, Run(file["run_date"], file["site"]))
+        path = f"{staging}/{folder}/{file['rel_path'].removeprefix('date=').replace('/', '-')}"
+        with open_file(file["path"]) as source, replacing_file(path) as output:
+            shutil.copyfileobj(source, output)
+        return [{"folder": folder}]
+
+    copied = flat_map(spread(list_files(zone.spark, zone.runs(runs))), copy, "folder string")
+    filled = {row.folder: row.folder for row in copied.distinct().collect()}
+    swap.publish(dict.fromkeys(map(target.subfolder, runs)) | filled)

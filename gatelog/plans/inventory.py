@@ -1,61 +1,30 @@
 """Taking the file listing, on which the discovery and monitoring queries run, from real folders."""
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.files import locate
+from gatelog.functions.measures import summed
 from gatelog.plans.lake import Lake
-from gatelog.schema import FILE_KEY, schema_of
+from gatelog.schema import FILE_KEY
 from gatelog.sinks.zone import TextZone
 from gatelog.sources.listing import DELIVERED, ENRICHED, RAW
-from gatelog.sources.raw_zone import part_line_count, read_parts
+from gatelog.sources.raw_zone import landed_parts
 from gatelog.sources.tables import TABLE_COLUMNS
-
-_FILE_COLUMNS = ["run_date", "site", "run_dir", "rel_path", "size_bytes", "modified_at"]
+from gatelog.sources.text_files import list_files
 
 
 def take_inventory(lake: Lake, deliveries_path: str) -> DataFrame:
     """List a source's files at all three stages. Lines are counted in the raw zone only."""
+    landed = landed_parts(lake.raw).groupBy(*FILE_KEY, "run_dir")
+    modified_at = F.max("modified_at").alias("modified_at")
     stages = {
-        DELIVERED: list_files(TextZone(lake.spark, deliveries_path, "rawdata")),
-        RAW: list_landed_files(lake.raw),
-        ENRICHED: list_files(lake.enriched),
+        DELIVERED: list_files(lake.spark, TextZone(lake.spark, deliveries_path, "rawdata").runs()),
+        RAW: landed.agg(*summed("size_bytes", "line_count"), modified_at),
+        ENRICHED: list_files(lake.spark, lake.enriched.runs()),
     }
     listings = (files.withColumn("stage", F.lit(stage)) for stage, files in stages.items())
     listing = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), listings)
     listing = listing.withColumn("log_source", F.lit(lake.source))
     return listing.select(*TABLE_COLUMNS["file_listing"])
-
-
-def list_files(zone: TextZone) -> DataFrame:
-    """All files in the zone's run folders, hidden ones too; the folders are walked by tasks."""
-    folders = [(*run, path) for run, path in zone.runs().items()]
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for run_date, site, run_dir in (folders[n] for batch in batches for n in batch["id"]):
-            file_system, root = locate(run_dir)
-            files = [
-                (run_date, site, run_dir, info.path.removeprefix(f"{root}/"), info.size, info.mtime)
-                for info in file_system.get_file_info(FileSelector(root, recursive=True))
-                if info.is_file and info.extension != "crc"
-            ]
-            if files:
-                yield pd.DataFrame(files, columns=_FILE_COLUMNS)
-
-    return zone.spark.range(len(folders)).mapInPandas(walk, schema_of(_FILE_COLUMNS))
-
-
-def list_landed_files(zone: TextZone) -> DataFrame:
-    """The files in the raw zone, each with the totals of its parts."""
-    run_dir = F.regexp_replace("path", r"/[^/]+/[^/]+\z", "").alias("run_dir")
-    files = read_parts(zone, zone.runs()).groupBy(*FILE_KEY, run_dir)
-    return files.agg(
-        F.sum("length").alias("size_bytes"),
-        F.sum(part_line_count()).alias("line_count"),
-        F.max("modificationTime").alias("modified_at"),
-    )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from gatelog.functions.measures import present
 from gatelog.functions.text import LIST_SEPARATOR
 from gatelog.operators.enrich import STANDARD_CASE_RULES
 from gatelog.plans.lake import Lake
@@ -18,12 +17,13 @@ from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.keyed import first_per_key, upsert
 from gatelog.sinks.table import Table
 from gatelog.sinks.topic import Topic, encode_messages
+from gatelog.sinks.versioned import VersionedTable
 from gatelog.sources.positional import is_record
 from gatelog.sources.registry import LogSource, proxy_source
 from gatelog.sources.sites import read_sites
 from gatelog.sources.spool import restore_as_files
 from gatelog.sources.tables import read_table, read_texts
-from gatelog.sources.tsv import key_fault, parse_tsv
+from gatelog.sources.tsv import judge_tsv, key_fault
 
 REQUEST_KEY = ("site", "uuid")
 
@@ -64,11 +64,10 @@ def direct_table(lake: Lake) -> Table:
     return Table(lake.spark, lake.table_path("direct"), schema, RUN_KEY)
 
 
-def bulk_table(lake: Lake) -> Table:
+def bulk_table(lake: Lake) -> VersionedTable:
     """The table of the bulk load, which also holds the category list as an array."""
-    schema = schema_of(("event_date", *ENRICHED_COLUMNS))
-    schema.add("categories", ArrayType(StringType()))
-    return Table(lake.spark, lake.table_path("keyed"), schema, ["event_date"])
+    schema = schema_of(ENRICHED_COLUMNS).add("categories", ArrayType(StringType()))
+    return VersionedTable(lake.spark, lake.table_path("keyed"), schema, _last_loaded)
 
 
 def load_direct(
@@ -95,16 +94,18 @@ def load_direct(
         run_together(quarantine.spark, *writes)
 
 
-def bulk_load(lines: DataFrame, table: Table, quarantine_path: str) -> None:
+def bulk_load(lines: DataFrame, table: VersionedTable, quarantine_path: str) -> None:
     """Upsert TSV lines. They replace stored rows; among themselves the greatest `line_id` wins."""
-    parsed = parse_tsv(lines)
-    keyed = parsed.where(present(*REQUEST_KEY)).select("line_id", *ENRICHED_COLUMNS)
-    latest = first_per_key(keyed, REQUEST_KEY, F.desc("line_id")).select(
-        F.to_date("datetime").alias("event_date"),
-        *ENRICHED_COLUMNS,
-        F.split("cs_categories", LIST_SEPARATOR).alias("categories"),
-    )
-    with cached(latest):
-        upsert(table, latest, REQUEST_KEY, keys_move=True)
-    judged = parsed.select(*lines.columns, key_fault().alias("reason"))
-    quarantine_tsv_lines(judged, quarantine_path)
+    with cached(judge_tsv(lines, key_fault())) as judged:
+        keyed = judged.where(F.isnull("reason")).select("line_id", *ENRICHED_COLUMNS)
+        latest = first_per_key(keyed, REQUEST_KEY, F.desc("line_id"))
+        latest = latest.withColumn("categories", F.split("cs_categories", LIST_SEPARATOR))
+        run_together(
+            lines.sparkSession,
+            lambda: table.append(latest),
+            lambda: quarantine_tsv_lines(judged.select(*lines.columns, "reason"), quarantine_path),
+        )
+
+
+def _last_loaded(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, REQUEST_KEY, F.desc("batch"))

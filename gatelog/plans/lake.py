@@ -1,6 +1,6 @@
 """Where the pipeline keeps its data.
 
-    SOURCE/SITE/rawdata/yyyy/MM/dd/file=NAME/          copies of the delivered files
+    SOURCE/SITE/rawdata/yyyy/MM/dd/landing-N/          copies of the delivered files
     SOURCE/SITE/enriched/yyyy/MM/dd/date=MM-dd-yyyy/   enriched TSV, for other systems
     SOURCE/SITE/enriched/keyed/yyyy/MM/dd/             the same lines, for the keyed load
     tables/SOURCE/log/                                 the enriched log as Parquet
@@ -25,18 +25,27 @@ ADDRESS_KEY = ("site", "run_date", "event_date", "c_ip", "cs_username")
 
 @dataclass(frozen=True)
 class Lake:
-    """The zones and tables of one log source, whose enriched rows have `columns`."""
+    """The zones and tables of one log source, whose enriched rows have `columns`.
+
+    A `numbered` log also holds each record's `line_id`.
+    """
 
     spark: SparkSession
     root: str
     source: str = "proxy"
     columns: Sequence[str] = ENRICHED_COLUMNS
+    numbered: bool = False
 
     @property
     def raw(self) -> TextZone:
         """Copies of the delivered files."""
         return self._zone("rawdata")
 
+    @property
+    def streamed_raw(self) -> TextZone:
+        """The streaming load's own copies, in which each file is landed only once."""
+        return self._zone("streamed")
+
     @property
     def enriched(self) -> TextZone:
         """Enriched TSV in date folders."""
@@ -78,7 +87,7 @@ class Lake:
 
     @property
     def _log_columns(self) -> tuple[str, ...]:
-        return ("run_date", "event_date", *self.columns)
+        return ("run_date", "event_date", *self.columns, *(["line_id"] if self.numbered else []))
 
     def _zone(self, area: str) -> TextZone:
         return TextZone(self.spark, f"{self.root}/{self.source}", area)

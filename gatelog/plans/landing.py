@@ -1,25 +1,28 @@
-"""Landing: copy delivered files into the raw zone and prove that the copies are complete."""
+"""Landing: copy delivered files into the raw zone, byte for byte, and prove the copies true."""
 
+import codecs
 import hashlib
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Iterable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.files import open_file
-from gatelog.functions.measures import row_count
-from gatelog.functions.paths import to_folder_name
+from gatelog.files import open_file, replacing_file
+from gatelog.functions.paths import escape_name
+from gatelog.operators.tasks import flat_map, spread
 from gatelog.plans.lake import Lake
-from gatelog.schema import FILE_KEY
-from gatelog.session import materialize, work_folder
-from gatelog.sinks.zone import Run, TextZone
-from gatelog.sources.raw_zone import LINES_PER_PART, read_parts
+from gatelog.schema import FILE_KEY, RUN_KEY, schema_of
+from gatelog.session import work_folder
+from gatelog.sinks.zone import Run, TextZone, run_subfolder
+from gatelog.sources.deliveries import DELIVERED_COLUMNS, restore_files
+from gatelog.sources.raw_zone import LANDING_PREFIX, NOTE_SUFFIX, landed_parts
 from gatelog.sources.sites import is_pending, read_sites
 from gatelog.sources.tables import read_table
+from gatelog.sources.text_files import CHUNK_BYTES, line_chunks
 from gatelog.sources.tsv import without_line_breaks
 
-_CHUNK_BYTES = 1024 * 1024
+_NAME_CHARACTERS = 100
 
 
 class LandingError(RuntimeError):
@@ -30,61 +33,104 @@ def raw_landing_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every pending proxy file, and return the lines, size and SHA-256 of each copy."""
     lines = read_table(spark, tables_dir, "proxy_lines")
     pending = lines.where(is_pending(read_sites(spark, tables_dir)))
-    zone = Lake(spark, work_folder(spark, "landing")).raw
-    return verify_landing(pending, zone, land(pending, zone))
+    pending = pending.withColumn("raw_line", without_line_breaks(F.col("raw_line")))
+    lake = Lake(spark, work_folder(spark, "landing"))
+    files = restore_files(pending, f"{lake.root}/delivered")
+    return verify_landing(lake.raw, land(files, lake.raw, replace_runs=True))
 
 
-def land(lines: DataFrame, zone: TextZone) -> list[Run]:
-    """Write lines into the raw zone file by file, replacing only the runs that they belong to.
+def land(
+    files: DataFrame, zone: TextZone, replace_runs: bool = False, block_bytes: int = CHUNK_BYTES
+) -> list[Run]:
+    """Copy delivered files into the raw zone, and return the runs that they belong to.
 
-    Range partitioning spreads a huge file over many tasks and keeps its parts in order.
+    A file supersedes its own earlier copy or, with `replace_runs`, all earlier files of its run.
+    Tasks stream the files, unpacking compressed ones, and compare the SHA-256 of each copy with
+    that of its source. Nothing becomes visible unless all of them succeed.
     """
-    named = lines.withColumn("file", to_folder_name("rel_path"))
-    spread = named.repartitionByRange("run_date", "site", "file", "line_id")
-    text = spread.select("run_date", "site", "file", "line_id", _landed_text().alias("value"))
-    return zone.replace(text, ["file"], order_by=["line_id"], lines_per_file=LINES_PER_PART)
-
-
-def verify_landing(lines: DataFrame, zone: TextZone, runs: Sequence[Run]) -> DataFrame:
-    """Describe the landed files as they read back; fail unless they match the delivered lines."""
-    landed = materialize(describe_landed_files(zone, runs))
-    size = F.sum(F.octet_length(_landed_text()) + 1).alias("size_bytes")
-    delivered = lines.groupBy(*FILE_KEY).agg(row_count("line_count"), size)
-    for file in delivered.join(landed, delivered.columns, "left_anti").take(1):
-        raise LandingError(f"bad copy of {file.rel_path} from {file.site} on {file.run_date}")
-    return landed
-
-
-def describe_landed_files(zone: TextZone, runs: Sequence[Run]) -> DataFrame:
-    """`line_count`, `size_bytes` and `sha256` of every landed file.
-
-    SHA-256 cannot be computed in pieces, so one task streams a file's parts from storage in
-    constant memory. Only the names of the parts are shuffled.
+    zone.finish_swap()
+    swap, area = zone.swap(), zone.area
+    staging = swap.staging.root
+
+    def copy(file: dict) -> list[dict]:
+        folder = run_subfolder(area, Run(file["run_date"], file["site"]))
+        _copy_with_note(file, f"{staging}/{folder}/{LANDING_PREFIX}1", block_bytes)
+        return [file]
+
+    copied = flat_map(spread(files.select(*DELIVERED_COLUMNS)), copy, schema_of(RUN_KEY))
+    runs = sorted(Run(*row) for row in copied.distinct().collect())
+    targets = {}
+    for folder in map(zone.subfolder, runs):
+        landings = f"{folder}/{LANDING_PREFIX}"
+        earlier = [] if replace_runs else zone.folder.glob(f"{landings}*")
+        if earlier:
+            number = 1 + max(int(path.removeprefix(landings)) for path in earlier)
+            targets[f"{landings}{number}"] = f"{landings}1"
+        else:
+            targets[folder] = folder
+    swap.publish(targets)
+    return runs
+
+
+def land_new_files(files: DataFrame, zone: TextZone) -> list[Run]:
+    """Land only those files that the zone does not hold yet."""
+    return land(files.join(landed_parts(zone), list(FILE_KEY), "left_anti"), zone)
+
+
+def verify_landing(zone: TextZone, runs: Iterable[Run]) -> DataFrame:
+    """`line_count`, `size_bytes` and `sha256` of each file as it reads back; damage fails the job.
+
+    SHA-256 cannot be computed in pieces, so one task streams a file's parts in constant memory.
     """
-    tasks = zone.spark.sparkContext.defaultParallelism
-    parts = read_parts(zone, runs).drop("content").repartition(tasks, *FILE_KEY)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "path")))["path"]
-    files = parts.groupBy(*FILE_KEY).agg(in_order.alias("paths"))
-    return files.withColumn("facts", _file_facts()("paths")).select(*FILE_KEY, "facts.*")
-
-
-def _landed_text() -> Column:
-    return without_line_breaks(F.coalesce("raw_line", F.lit("")))
-
-
-def _file_facts() -> Callable[[str], Column]:
-    def facts_of(paths: Sequence[str]) -> tuple[int, int, str]:
-        lines, size, digest = 0, 0, hashlib.sha256()
-        for path in paths:
-            with open_file(path) as stream:
-                while chunk := stream.read(_CHUNK_BYTES):
-                    lines += chunk.count(b"\n")
-                    size += len(chunk)
-                    digest.update(chunk)
-        return lines, size, digest.hexdigest()
-
-    @F.pandas_udf("line_count bigint, size_bytes bigint, sha256 string")
-    def file_facts(files: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(facts_of, files), columns=["line_count", "size_bytes", "sha256"])
 
-    return file_facts
+    def describe(file: dict) -> list[dict]:
+        lines, size, whole = 0, 0, hashlib.sha256()
+        for part in file["parts"]:
+            own = hashlib.sha256()
+            with open_file(part["path"]) as stream:
+                for chunk in line_chunks(stream):
+                    lines, size = lines + _lines_in(chunk), size + len(chunk)
+                    own.update(chunk)
+                    whole.update(chunk)
+            if own.hexdigest() != part["sha256"]:
+                raise _bad_copy(file)
+        return [file | {"line_count": lines, "size_bytes": size, "sha256": whole.hexdigest()}]
+
+    in_order = F.sort_array(F.collect_list(F.struct("part", "path", "sha256")))
+    files = landed_parts(zone, runs).groupBy(*FILE_KEY).agg(in_order.alias("parts"))
+    columns = (*FILE_KEY, "line_count", "size_bytes", "sha256")
+    return flat_map(spread(files), describe, schema_of(columns))
+
+
+def _copy_with_note(file: dict, folder: str, block_bytes: int) -> None:
+    name = escape_name(file["rel_path"].rpartition("/")[2])[:_NAME_CHARACTERS]
+    unique = hashlib.sha256(f"{file['part']} {file['rel_path']}".encode()).hexdigest()[:32]
+    target = f"{folder}/{name}-{unique}"
+
+    lines, size, blocks, digest = 0, 0, [], hashlib.sha256()
+    with open_file(file["source"], unpack=True) as source, replacing_file(target) as output:
+        for chunk in line_chunks(source, block_bytes):
+            # A device may start its file with a byte order mark; in archived lines that is text.
+            is_marked = not size and file["part"] is None and chunk.startswith(codecs.BOM_UTF8)
+            offset = len(codecs.BOM_UTF8) if is_marked else size
+            size += output.write(chunk)
+            blocks.append({"offset": offset, "length": size - offset, "lines_before": lines})
+            lines += _lines_in(chunk)
+            digest.update(chunk)
+    with open_file(target) as written:
+        if hashlib.file_digest(written, "sha256").digest() != digest.digest():
+            raise _bad_copy(file)
+
+    facts = {
+        "line_count": lines, "size_bytes": size, "sha256": digest.hexdigest(), "blocks": blocks
+    }
+    with replacing_file(target + NOTE_SUFFIX) as note:
+        note.write(json.dumps(file | facts, default=str).encode())
+
+
+def _lines_in(chunk: bytes) -> int:
+    return chunk.count(b"\n") + (not chunk.endswith(b"\n"))
+
+
+def _bad_copy(file: dict) -> LandingError:
+    return LandingError("bad copy of {rel_path} from {site} on {run_date}".format_map(file))

@@ -18,7 +18,7 @@ from gatelog.functions.measures import row_count, traffic_totals
 from gatelog.functions.times import date_folder, folder_date_text
 from gatelog.operators.rollup import as_rollup_rows, merge_rollup
 from gatelog.plans.lake import import_store, rollup_table
-from gatelog.schema import ENRICHED_COLUMNS, schema_of
+from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, ENRICHED_COLUMNS, schema_of
 from gatelog.session import run_together, work_folder
 from gatelog.sinks.table import Partition, Table
 from gatelog.sources.segments import indexed_days, read_segments, with_covering_segment
@@ -32,7 +32,7 @@ logger = logging.getLogger(__name__)
 class MergeReport:
     """The days that late rows were added to, and the number left waiting on each other day.
 
-    On `changed_days`, a merged delta has since been reloaded with another number of rows.
+    On `changed_days`, a merged delta has since been reloaded with other content.
     """
 
     merged_days: list[date]
@@ -45,6 +45,7 @@ class _DeltaFolder(NamedTuple):
     name: str
     partition: Partition
     rows: int
+    checksum: str
 
 
 def late_delta_append(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,13 +129,11 @@ def merge_deltas(delta: Table, store: Table, segments: DataFrame | None = None)
     store holds it. Each stored day carries a note of the delta folders that it includes. Rows and
     note change in the same rename, so a repeated or restarted merge knows what is left to do.
     """
-    folders = [
-        _DeltaFolder(row.event_date, delta.subfolder(row), row[:-1], row["count"])
-        for row in delta.read().groupBy(*delta.partition_by).count().collect()
-    ]
+    store.finish_swap()
+    folders = _delta_folders(delta)
     notes = {day: store.note((day,)) or {} for day in {folder.day for folder in folders}}
     new = [folder for folder in folders if folder.name not in notes[folder.day]]
-    changed = sorted({f.day for f in folders if notes[f.day].get(f.name, f.rows) != f.rows})
+    changed = sorted({f.day for f in folders if notes[f.day].get(f.name, f.checksum) != f.checksum})
 
     late_rows = delta.read(folder.partition for folder in new)
     known = store.partitions() if segments is None else indexed_days(late_rows, segments).collect()
@@ -142,16 +141,27 @@ def merge_deltas(delta: Table, store: Table, segments: DataFrame | None = None)
     waiting = Counter()
     for folder in new:
         if folder.day in days:
-            notes[folder.day][folder.name] = folder.rows
+            notes[folder.day][folder.name] = folder.checksum
         else:
             waiting[folder.day] += folder.rows
 
     if days:
         added = as_rollup_rows(late_rows.where(F.col("event_date").isin(days)))
-        merged = merge_rollup(store.read((day,) for day in days).unionByName(added))
-        store.replace(merged, notes={(day,): notes[day] for day in days})
+        merged = merge_rollup(store.read((day,) for day in days).unionByName(added), by_day=True)
+        store.replace(merged, notes={(day,): notes[day] for day in days}, rebalance=False)
     for day, rows in sorted(waiting.items()):
         logger.warning("%d late rows wait for %s, which is not indexed", rows, day)
     for day in changed:
         logger.warning("late rows of %s changed after they were merged; backfill that day", day)
     return MergeReport(days, dict(waiting), changed)
+
+
+def _delta_folders(delta: Table) -> list[_DeltaFolder]:
+    """The folders of the delta area, each with a checksum of all that it adds to a rollup."""
+    content = F.xxhash64(F.to_json(F.struct(*DIMENSIONS, *BYTE_COLUMNS))).cast("decimal(20)")
+    sums = delta.read().groupBy(*delta.partition_by)
+    sums = sums.agg(row_count(), F.sum(content).cast("string").alias("checksum"))
+    return [
+        _DeltaFolder(row.event_date, delta.subfolder(row), row[:-2], row.cnt, row.checksum)
+        for row in sums.collect()
+    ]

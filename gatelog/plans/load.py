@@ -1,9 +1,8 @@
 """The load: parse raw lines, enrich the records, and write them to the lake run by run."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from gatelog.operators.enrich import (
     with_staff_ids,
 )
 from gatelog.plans.addresses import address_sightings
-from gatelog.plans.export import write_tsv
+from gatelog.plans.export import copy_runs, write_tsv
 from gatelog.plans.lake import QUARANTINE_COLUMNS, Lake
 from gatelog.plans.quarantine import quarantine_reason, quarantined_lines
 from gatelog.schema import FILLED_COLUMNS, RUN_KEY
@@ -35,7 +34,7 @@ LOADED_COLUMNS = ("line_id", "run_date", *(c for c in FILLED_COLUMNS if c != "in
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """What a load writes.
+    """What a load writes besides the Parquet log and the quarantine.
 
     `case_rules` replace those of the source. `output_files` is the number of tasks that write
     TSV; without it, files are sized by the amount of data.
@@ -43,33 +42,37 @@ class LoadSettings:
 
     case_rules: Mapping[str, str] | None = None
     output_files: int | None = None
-    write_log: bool = True
     write_tsv: bool = True
     write_keyed_copy: bool = False
     write_addresses: bool = False
 
     def __post_init__(self) -> None:
         check_case_rules(self.case_rules or {})
+        if self.write_keyed_copy and not self.write_tsv:
+            raise ValueError("the keyed copy is made from the TSV files")
 
 
 def proxy_enrich_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all sites' raw proxy logs into the enriched TSV log, and return the records."""
     source = log_source("proxy", read_sites(spark, tables_dir))
-    lake = lake_for(spark, work_folder(spark, "proxy-load"), source)
+    lake = Lake(spark, work_folder(spark, "proxy-load"), numbered=True)
     lines = restore_as_files(read_texts(spark, tables_dir, "proxy_lines"), f"{lake.root}/spool")
     users = read_table(spark, tables_dir, "proxy_users")
-    settings = LoadSettings(write_log=False, write_keyed_copy=True, write_addresses=True)
-    return load_lines(lines, source, users, lake, settings).select(*LOADED_COLUMNS)
+    load_lines(
+        lines, source, users, lake, LoadSettings(write_keyed_copy=True, write_addresses=True)
+    )
+    return lake.log.read().select(*LOADED_COLUMNS)
 
 
 def access_log_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load web-server access logs into TSV date folders, and return the requests."""
     source = log_source("access")
-    lake = lake_for(spark, work_folder(spark, "access-load"), source)
+    lake = replace(lake_for(spark, work_folder(spark, "access-load"), source), numbered=True)
     lines = restore_as_files(read_texts(spark, tables_dir, "access_lines"), f"{lake.root}/spool")
     lines = lines.withColumns({"site": F.col("web_server"), "rel_path": F.lit("access.log")})
     users = read_table(spark, tables_dir, "proxy_users")
-    return load_lines(lines, source, users, lake, LoadSettings(write_log=False)).select(
+    load_lines(lines, source, users, lake)
+    return lake.log.read().select(
         "line_id",
         F.col("site").alias("web_server"),
         *"run_date datetime c_ip cs_username vid cs_method cs_uri protocol".split(),
@@ -90,7 +93,7 @@ def load_landed(
     run_date: date,
     settings: LoadSettings = LoadSettings(),
     output: Lake | None = None,
-) -> DataFrame:
+) -> list[Run]:
     """Load what some sites landed on one day, into the same lake unless `output` is another."""
     lines = read_raw_lines(lake.raw, [Run(run_date, site) for site in sites])
     return load_lines(lines, source, users, output or lake, settings)
@@ -102,8 +105,8 @@ def load_lines(
     users: DataFrame,
     lake: Lake,
     settings: LoadSettings = LoadSettings(),
-) -> DataFrame:
-    """Load whole runs of raw lines, and return the enriched records.
+) -> list[Run]:
+    """Load whole runs of raw lines, and return those runs.
 
     In every output, the runs that occur in `lines` are replaced and no others. Undated records
     are written to a `date=null` folder, which no index job reads, and their lines join the
@@ -111,21 +114,23 @@ def load_lines(
     """
     with cached(enrich_lines(lines, source, users, settings.case_rules)) as rows:
         runs = [Run(*run) for run in rows.select(*RUN_KEY).distinct().collect()]
-        records = rows.where(is_record()).select("line_id", *lake.log.schema.names)
-        export = partial(
-            write_tsv, records, columns=lake.columns, output_files=settings.output_files, scope=runs
-        )
-        writes = [lambda: lake.quarantine.replace(quarantined_lines(rows), scope=runs)]
-        if settings.write_log:
-            writes.append(lambda: lake.log.replace(records, scope=runs))
+        records = rows.where(is_record())
+
+        def export() -> None:
+            write_tsv(records, lake.enriched, lake.columns, settings.output_files, scope=runs)
+            if settings.write_keyed_copy:
+                copy_runs(lake.enriched, lake.keyed_copy, runs)
+
+        writes = [
+            lambda: lake.log.replace(records, scope=runs),
+            lambda: lake.quarantine.replace(quarantined_lines(rows), scope=runs),
+        ]
         if settings.write_tsv:
-            writes.append(lambda: export(lake.enriched))
-        if settings.write_keyed_copy:
-            writes.append(lambda: export(lake.keyed_copy, by_date=False))
+            writes.append(export)
         if settings.write_addresses:
             writes.append(lambda: lake.addresses.replace(address_sightings(records), scope=runs))
         run_together(lake.spark, *writes)
-    return records
+    return runs
 
 
 def enrich_lines(

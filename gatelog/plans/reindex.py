@@ -18,7 +18,7 @@ from gatelog.functions.arrival import EARLY_DAYS, LOOKBACK_DAYS
 from gatelog.operators.rollup import roll_up
 from gatelog.plans.lake import import_store, rollup_table
 from gatelog.session import work_folder
-from gatelog.sinks.table import Table
+from gatelog.sinks.table import ROWS_PER_FILE, Table
 from gatelog.sources.tables import read_log
 
 logger = logging.getLogger(__name__)
@@ -38,9 +38,9 @@ def rolling_reindex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the index job for the log's latest run date, and return the whole store afterwards."""
     log = read_log(spark, tables_dir)
     store = import_store(rollup_table(spark, work_folder(spark, "store")), tables_dir)
-    _, last = run_date_range(log)
-    if last:
-        reindex(log, store, last)
+    latest = latest_runs(log)
+    if latest:
+        reindex(log, store, max(latest.values()), expected_sites=list(latest))
     return store.read()
 
 
@@ -70,8 +70,8 @@ def reindex(
     job. Its rows are indexed by a later one if they still come within the lookback.
     """
     recent = log.where(F.col("run_date").between(_oldest_run(run_date, lookback), run_date))
-    latest_runs = dict(recent.groupBy("site").agg(F.max("run_date")).collect())
-    silent = sorted(s for s in {*latest_runs, *expected_sites} if latest_runs.get(s) != run_date)
+    latest = latest_runs(recent)
+    silent = sorted(site for site in {*latest, *expected_sites} if latest.get(site) != run_date)
     if silent:
         logger.warning("no rows in run %s from: %s", run_date, ", ".join(silent))
     return IndexReport(rebuild_days(log, store, [run_date], lookback), silent)
@@ -104,13 +104,18 @@ def backfill(
 
 
 def rebuild_days(
-    log: DataFrame, store: Table, run_dates: Sequence[date], lookback: int = LOOKBACK_DAYS
+    log: DataFrame,
+    store: Table,
+    run_dates: Sequence[date],
+    lookback: int = LOOKBACK_DAYS,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> list[date]:
     """Leave the store as the index jobs of `run_dates` would, and return the replaced days."""
     if not run_dates:
         return []
-    rollup = roll_up(rows_to_index(log, run_dates, lookback), ["event_date", "built_by"])
-    return [day.event_date for day in store.replace(rollup)]
+    rollup = roll_up(rows_to_index(log, run_dates, lookback), ["built_by"])
+    replaced = store.replace(rollup, rebalance=False, rows_per_file=rows_per_file)
+    return [day.event_date for day in replaced]
 
 
 def rows_to_index(log: DataFrame, run_dates: Sequence[date], lookback: int) -> DataFrame:
@@ -147,6 +152,11 @@ def read_index_input(log: Table, run_dates: Sequence[date], lookback: int) -> Da
     return log.read((day,) for window in windows for day in window)
 
 
+def latest_runs(log: DataFrame) -> dict[str, date]:
+    """The last run date of each site."""
+    return dict(log.groupBy("site").agg(F.max("run_date")).collect())
+
+
 def run_date_range(log: DataFrame) -> tuple[date | None, date | None]:
     """The first and last run date, both None for an empty log."""
     return tuple(log.agg(F.min("run_date"), F.max("run_date")).collect()[0])

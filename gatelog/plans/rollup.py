@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.operators.rollup import roll_up
+from gatelog.operators.rollup import roll_up, rows_per_day
 from gatelog.plans.lake import rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
-from gatelog.session import run_together, work_folder
+from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.table import Table
 from gatelog.sources.spool import restore_as_files
 from gatelog.sources.tables import read_log, read_texts
-from gatelog.sources.tsv import TSV_FAULTS, index_fault, parse_tsv
+from gatelog.sources.tsv import TSV_FAULTS, index_fault, judge_tsv
 
 logger = logging.getLogger(__name__)
 
@@ -35,22 +35,24 @@ def tsv_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def index_log(log: DataFrame, store: Table) -> int:
     """Replace every day that occurs in `log` by its rollup; return the number of undated rows."""
-    store.replace(roll_up(log))
-    undated = log.where(F.isnull("datetime")).count()
+    sizes = rows_per_day(log)
+    store.replace(roll_up(log, sizes=sizes), rebalance=False)
+    undated = sizes.get(None, 0)
     logger.info("%d undated rows are not in the rollup", undated)
     return undated
 
 
 def index_tsv(lines: DataFrame, store: Table, quarantine_path: str) -> None:
     """Replace every day that occurs in TSV lines by its rollup, and set the other lines aside."""
-    parsed = parse_tsv(lines, (*DIMENSIONS, *BYTE_COLUMNS, "datetime"))
-    rollup = roll_up(parsed.withColumn("event_date", F.to_date("datetime")))
-    judged = parsed.select(*lines.columns, index_fault().alias("reason"))
-    run_together(
-        store.spark,
-        lambda: store.replace(rollup),
-        lambda: quarantine_tsv_lines(judged, quarantine_path),
-    )
+    with cached(
+        judge_tsv(lines, index_fault(), (*DIMENSIONS, *BYTE_COLUMNS, "datetime"))
+    ) as judged:
+        rollup = roll_up(judged.withColumn("event_date", F.to_date("datetime")))
+        run_together(
+            store.spark,
+            lambda: store.replace(rollup, rebalance=False),
+            lambda: quarantine_tsv_lines(judged.select(*lines.columns, "reason"), quarantine_path),
+        )
 
 
 def quarantine_tsv_lines(judged: DataFrame, path: str) -> None:

@@ -30,8 +30,7 @@ def spec_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run every usable rollup spec over the enriched lines; one row per group and metric."""
     specs = usable_specs(read_table(spark, tables_dir, "index_specs"))
     store = spec_store(spark, work_folder(spark, "spec-rollups"))
-    if specs:
-        store.replace(roll_up_by_specs(read_texts(spark, tables_dir, "enriched_lines"), specs))
+    index_lines(read_texts(spark, tables_dir, "enriched_lines"), specs, store)
     return store.read().select(
         "spec_name",
         "bucket_start",
@@ -44,7 +43,14 @@ def index_files(spec: RollupSpec, store: Table) -> None:
     """Run one spec on the files at its paths, which may name a file system."""
     lines = read_tsv_lines(store.spark, spec.paths)
     as_read = replace(spec, paths=tuple(map(without_scheme, spec.paths)))
-    store.replace(roll_up_by_specs(lines, [as_read]))
+    index_lines(lines, [as_read], store)
+
+
+def index_lines(lines: DataFrame, specs: Sequence[RollupSpec], store: Table) -> None:
+    """Write the rollups of some specs. Those that ask for the same file size share one pass."""
+    for size in sorted({spec.rows_per_file for spec in specs}):
+        alike = [spec for spec in specs if spec.rows_per_file == size]
+        store.replace(roll_up_by_specs(lines, alike), rows_per_file=size)
 
 
 def spec_store(spark: SparkSession, path: str) -> Table:

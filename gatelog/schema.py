@@ -53,9 +53,10 @@ _COLUMNS_BY_TYPE = {
     """,
     LongType(): """
         line_id dump_id batch cnt denied version_count line_count sc_bytes cs_bytes size_bytes
+        sent_bytes part source_bytes
     """,
     IntegerType(): "http_status fields_found fields_expected",
-    ArrayType(StringType()): "new_schema magic_space",
+    ArrayType(StringType()): "new_schema magic_space sites field_names",
 }
 _TYPES = {name: kind for kind, names in _COLUMNS_BY_TYPE.items() for name in names.split()}
 

@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Python workers live outside the executor's heap, so they get their text in small batches.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # JSON may repeat a member's name; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # A week of streaming state does not fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

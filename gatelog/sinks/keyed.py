@@ -1,15 +1,12 @@
 """Upserts into a table that holds one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.sinks.table import Table
 
-# Combines the stored rows of the touched partitions with the incoming rows.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
     """The row of every key that comes first in `order`.
@@ -20,32 +17,14 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
-def upsert(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    *,
-    merge: Merge | None = None,
-    keys_move: bool = False,
-    name: str | None = None,
-) -> None:
+def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
     """Write `rows` over the stored rows of the same keys, creating the table if it is missing.
 
-    Only the partitions concerned are rewritten. Without a `merge`, `rows` must hold each key once
-    and keys must not be null; a merge that is not idempotent needs a `name` to be retried safely.
-    Set `keys_move` if a key's new row can belong to another partition than its old one, which
-    costs a scan of the key columns. `rows` are read more than once, so cache costly ones.
+    The partitions concerned are rewritten, so this suits batches that fill much of them; otherwise
+    use a `VersionedTable`. `rows` must hold each key once, and a key must not be null or change its
+    partition. `rows` are read more than once, so cache costly ones.
     """
-    touched = rows.select(*table.partition_by)
-    if keys_move:
-        updated = table.read().join(rows.select(*key).distinct(), list(key), "left_semi")
-        touched = updated.select(*table.partition_by).unionByName(touched)
-    partitions = touched.distinct().collect()
-    if not partitions:
-        return
-    stored = table.read(partitions)
-    if merge:
-        merged = merge(stored, rows)
-    else:
-        merged = stored.join(rows.select(*key), list(key), "left_anti").unionByName(rows)
-    table.replace(merged, scope=partitions, name=name)
+    partitions = rows.select(*table.partition_by).distinct().collect()
+    if partitions:
+        others = table.read(partitions).join(rows.select(*key), list(key), "left_anti")
+        table.replace(others.unionByName(rows), scope=partitions)

@@ -2,10 +2,11 @@
 
 Spark's dynamic partition overwrite deletes a partition before it moves the new one in, so a stop
 between the two loses data that an additive merge cannot compute again. Here the new folders are
-written in full first, and the list of renames is saved before any is made. Whoever opens the
-output next finishes a list that was cut short. Superseded folders are kept under `_swaps`.
+written in full first, and the list of renames is saved before any is made. The next writer
+finishes a list that was cut short. Until then, readers look up in it where each folder lies, and
+rename nothing. Superseded folders are kept under `_swaps`.
 
-One job at a time may use an output, on a file system that renames folders atomically.
+One job at a time may write an output, on a file system that renames folders atomically.
 """
 
 import json
@@ -25,7 +26,6 @@ class Swap:
     """
 
     def __init__(self, folder: Folder, name: str | None = None, journal: str = JOURNAL):
-        finish_pending(folder, journal)
         attempt = uuid.uuid4().hex
         self._folder = folder
         self._journal = journal
@@ -35,30 +35,40 @@ class Swap:
 
     def publish(self, staged_by_target: Mapping[str, str | None]) -> None:
         """Put each staged folder at its target; a target without one is only superseded."""
+        finish_pending(self._folder, self._journal)
         plan = {"name": self._name, "home": self._home, "targets": staged_by_target}
         self._folder.write_text(f"{self._home}/plan.json", json.dumps(plan))
         self._folder.move(f"{self._home}/plan.json", f"{self._journal}/pending.json")
         finish_pending(self._folder, self._journal)
 
 
+def outstanding(folder: Folder, journal: str = JOURNAL) -> dict[str, str | None]:
+    """The targets that a stopped swap has yet to fill, each with the path of its new content."""
+    plan = _pending_plan(folder, journal)
+    targets = plan["targets"] if plan else {}
+    staged = {target: new and f"{plan['home']}/new/{new}" for target, new in targets.items()}
+    return {target: new for target, new in staged.items() if not new or folder.exists(new)}
+
+
 def finish_pending(folder: Folder, journal: str = JOURNAL) -> None:
     """Make the saved renames that are still outstanding. This can be repeated safely."""
-    pending = f"{journal}/pending.json"
-    if not folder.exists(pending):
+    plan = _pending_plan(folder, journal)
+    if not plan:
         return
-    plan = json.loads(folder.read_text(pending))
-    for target, staged in plan["targets"].items():
-        new, old = f"{plan['home']}/new/{staged}", f"{plan['home']}/old/{target}"
-        if staged and not folder.exists(new):
-            continue
+    for target, new in outstanding(folder, journal).items():
         if folder.exists(target):
-            folder.move(target, old)
-        if staged:
+            folder.move(target, f"{plan['home']}/old/{target}")
+        if new:
             folder.move(new, target)
-    folder.move(pending, f"{journal}/done/{plan['name']}.json")
+    folder.move(f"{journal}/pending.json", f"{journal}/done/{plan['name']}.json")
 
 
 def was_published(folder: Folder, name: str) -> bool:
-    """Whether a swap of this name has taken effect."""
-    finish_pending(folder)
-    return folder.exists(f"{JOURNAL}/done/{name}.json")
+    """Whether a swap of this name has taken effect, even if some of its renames are outstanding."""
+    plan = _pending_plan(folder, JOURNAL)
+    return plan.get("name") == name or folder.exists(f"{JOURNAL}/done/{name}.json")
+
+
+def _pending_plan(folder: Folder, journal: str) -> dict:
+    pending = f"{journal}/pending.json"
+    return json.loads(folder.read_text(pending)) if folder.exists(pending) else {}

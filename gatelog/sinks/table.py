@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 from gatelog.files import Folder
 from gatelog.functions.paths import escape_name, from_folder_name, to_folder_name, unescape_name
 from gatelog.session import prepare_session
-from gatelog.sinks.swap import Swap, finish_pending, was_published
+from gatelog.sinks.swap import Swap, finish_pending, outstanding, was_published
 from gatelog.sources.tables import no_rows
 
 ROWS_PER_FILE = 5_000_000
@@ -24,7 +25,11 @@ _NOTE_FILE = "_note.json"
 
 
 class Table:
-    """A folder of `column=value` partitions that any Spark job can read as plain Parquet."""
+    """A folder of `column=value` partitions of Parquet files.
+
+    `read` sees a replacement whole or not at all, wherever it was stopped. A plain Parquet reader
+    can miss a partition between its two renames, or after a stop there until the job runs again.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str]
@@ -38,19 +43,24 @@ class Table:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The whole table, or some partitions without listing the others. Missing means empty."""
-        finish_pending(self.folder)
         wanted = [""] if partitions is None else sorted(set(map(self.subfolder, partitions)))
-        paths = [self.folder.path(name) for name in wanted if self.folder.exists(name)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).option("basePath", self.folder.root)
-        decoded = {name: from_folder_name(name) for name in self._text_columns}
-        return rows.parquet(*paths).withColumns(decoded).select(self.schema.names)
+        if outstanding(self.folder):
+            places = {
+                folder: [name for name in map(self.subfolder, found) if _is_within(name, wanted)]
+                for folder, found in self._partitions_by_folder().items()
+            }
+        else:
+            places = {self.folder: list(filter(self.folder.exists, wanted))}
+        parts = [self._read_below(folder, names) for folder, names in places.items() if names]
+        return reduce(DataFrame.union, parts) if parts else no_rows(self.spark, self.schema)
 
     def partitions(self) -> list[Row]:
         """The partitions that exist."""
+        return [partition for found in self._partitions_by_folder().values() for partition in found]
+
+    def finish_swap(self) -> None:
+        """Complete a replacement that was stopped. Only the table's writer may do this."""
         finish_pending(self.folder)
-        return self._partitions_in(self.folder, self.partition_by)
 
     def replace(
         self,
@@ -71,6 +81,7 @@ class Table:
         already arranged by partition.
         """
         if name and was_published(self.folder, name):
+            self.finish_swap()
             return []
         scope = list(scope)
         swap = Swap(self.folder, name)
@@ -101,15 +112,17 @@ class Table:
             self.subfolder(partition): other.subfolder([partition[c] for c in other.partition_by])
             for partition in partitions
         }
+        self.finish_swap()
         Swap(other.folder).publish(dict.fromkeys(targets.values()))
         for source, target in targets.items():
             self.folder.move(source, target, into=other.folder)
 
     def note(self, partition: Partition) -> Any:
         """The note that was written with a partition, or None."""
-        finish_pending(self.folder)
-        path = f"{self.subfolder(partition)}/{_NOTE_FILE}"
-        return json.loads(self.folder.read_text(path)) if self.folder.exists(path) else None
+        subfolder = self.subfolder(partition)
+        place = outstanding(self.folder).get(subfolder, subfolder)
+        has_note = place and self.folder.exists(f"{place}/{_NOTE_FILE}")
+        return json.loads(self.folder.read_text(f"{place}/{_NOTE_FILE}")) if has_note else None
 
     def subfolder(self, partition: Partition) -> str:
         """The path of a partition, relative to the table."""
@@ -118,6 +131,22 @@ class Table:
             for column, value in zip(self.partition_by, partition)
         )
 
+    def _read_below(self, folder: Folder, names: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.root)
+        decoded = {name: from_folder_name(name) for name in self._text_columns}
+        rows = reader.parquet(*map(folder.path, names))
+        return rows.withColumns(decoded).select(self.schema.names)
+
+    def _partitions_by_folder(self) -> dict[Folder, list[Row]]:
+        """The partitions in the table's folder, and those that a stopped swap left aside."""
+        waiting = outstanding(self.folder)
+        own = self._partitions_in(self.folder, self.partition_by)
+        places = {self.folder: [p for p in own if not _is_within(self.subfolder(p), waiting)]}
+        for root in {new.removesuffix(target) for target, new in waiting.items() if new}:
+            staging = Folder(self.spark, self.folder.path(root))
+            places[staging] = self._partitions_in(staging, self.partition_by)
+        return places
+
     def _partitions_in(self, folder: Folder, columns: Sequence[str]) -> list[Row]:
         paths = folder.glob("/".join(f"{column}=*" for column in columns))
         return [Row(**dict(map(self._read_segment, path.split("/")))) for path in paths]
@@ -137,3 +166,7 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema, partition_by)
     table.replace(rows)
     return table.read()
+
+
+def _is_within(path: str, folders: Iterable[str]) -> bool:
+    return any(not folder or f"{path}/".startswith(f"{folder}/") for folder in folders)

@@ -1,6 +1,6 @@
 """Plain text files in the lake's `SITE/AREA/yyyy/MM/dd` run folders."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
 from datetime import date
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatelog.files import Folder
 from gatelog.functions.paths import escape_name, to_folder_name, unescape_name
 from gatelog.session import prepare_session
-from gatelog.sinks.swap import Swap, finish_pending
+from gatelog.sinks.swap import Swap, finish_pending, outstanding
 
 
 class Run(NamedTuple):
@@ -20,6 +20,11 @@ class Run(NamedTuple):
     site: str
 
 
+def run_subfolder(area: str, run: Run) -> str:
+    """The path of a run in an area, relative to the source's folder."""
+    return f"{escape_name(run.site)}/{area}/{run.run_date.isoformat().replace('-', '/')}"
+
+
 class TextZone:
     """One area, such as `rawdata` or `enriched`, of all sites below a log source's folder."""
 
@@ -31,33 +36,26 @@ class TextZone:
 
     def subfolder(self, run: Run) -> str:
         """The path of a run, relative to the source's folder."""
-        return f"{escape_name(run.site)}/{self.area}/{run.run_date:%Y/%m/%d}"
-
-    def runs(self) -> dict[Run, str]:
-        """The runs that exist, with their folders. A folder that names no real day is no run."""
-        finish_pending(self.folder, self._journal)
-        runs = {}
-        for path in self.folder.glob(f"[^_]*/{self.area}/[0-9]*/*/*"):
-            site, _, day = path.partition(f"/{self.area}/")
-            with suppress(ValueError):
-                run = Run(date.fromisoformat(day.replace("/", "-")), unescape_name(site))
-                runs[run] = self.folder.path(path)
-        return runs
-
-    def paths(self, runs: Iterable[Run]) -> list[str]:
-        """The folders of those among `runs` that exist."""
+        return run_subfolder(self.area, run)
+
+    def runs(self, among: Iterable[Run] | None = None) -> dict[Run, str]:
+        """The runs that exist, or those `among` some, with the folders that now hold them."""
+        waiting = outstanding(self.folder, self._journal)
+        if among is None:
+            among = self._runs_at([*self.folder.glob(f"[^_]*/{self.area}/[0-9]*/*/*"), *waiting])
+        places = {run: waiting.get(self.subfolder(run), self.subfolder(run)) for run in among}
+        return {r: self.folder.path(p) for r, p in places.items() if p and self.folder.exists(p)}
+
+    def swap(self) -> Swap:
+        """Begin to replace or add folders of this area."""
+        return Swap(self.folder, journal=self._journal)
+
+    def finish_swap(self) -> None:
+        """Complete a replacement that was stopped. Only the area's writer may do this."""
         finish_pending(self.folder, self._journal)
-        names = map(self.subfolder, runs)
-        return [self.folder.path(name) for name in names if self.folder.exists(name)]
 
     def replace(
-        self,
-        lines: DataFrame,
-        subfolders: Sequence[str] = (),
-        *,
-        scope: Iterable[Run] = (),
-        order_by: Sequence[str] = (),
-        lines_per_file: int = 0,
+        self, lines: DataFrame, subfolders: Sequence[str] = (), *, scope: Iterable[Run] = ()
     ) -> list[Run]:
         """Replace the runs that `lines` belong to, and return them.
 
@@ -65,11 +63,10 @@ class TextZone:
         `subfolders`. The caller decides how they are spread over tasks. Runs in `scope` are
         emptied if they get no lines.
         """
-        swap = Swap(self.folder, journal=self._journal)
+        swap = self.swap()
         levels = (*Run._fields, *subfolders)
         lines = lines.withColumn("site", to_folder_name("site"))
-        writer = lines.sortWithinPartitions(*levels, *order_by).select(*levels, "value").write
-        writer = writer.option("maxRecordsPerFile", lines_per_file).partitionBy(*levels)
+        writer = lines.select(*levels, "value").write.partitionBy(*levels)
         writer.text(swap.staging.root, compression="none")
 
         staged = {}
@@ -79,6 +76,13 @@ class TextZone:
         swap.publish({self.subfolder(run): staged.get(run) for run in (*scope, *staged)})
         return list(staged)
 
+    def _runs_at(self, paths: Iterable[str]) -> Iterator[Run]:
+        """A folder that names no real day is no run."""
+        for path in paths:
+            site, _, day = path.partition(f"/{self.area}/")
+            with suppress(ValueError):
+                yield Run(date.fromisoformat(day.replace("/", "-")), unescape_name(site))
+
     @property
     def _journal(self) -> str:
         return f"_swaps/{self.area.replace('/', '-')}"

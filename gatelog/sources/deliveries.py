@@ -1,121 +1,104 @@
-"""Log files as the sites deliver them, below `SITE/rawdata/yyyy/MM/dd`."""
+"""Log files as the sites deliver them, below `SITE/rawdata/yyyy/MM/dd`.
 
-import re
+A delivered file is described by its key, its full `source` path and its `source_bytes`. A file that
+was restored from archived lines may have several such rows, which `part` puts in order.
+"""
+
+import uuid
 from collections.abc import Iterator, Sequence
 from datetime import date
-from functools import reduce
+from itertools import chain, groupby, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from gatelog.files import Folder, open_file
-from gatelog.functions.measures import present
-from gatelog.functions.paths import input_path, without_scheme
-from gatelog.functions.times import run_folder_date
-from gatelog.schema import LINE_COLUMNS, schema_of
-from gatelog.session import prepare_session
-from gatelog.sources.sites import Site
-from gatelog.sources.tables import no_rows
-
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-_CHUNK_BYTES = 16 * 1024 * 1024
+from gatelog.files import Folder, file_size, locate, replacing_file
+from gatelog.functions.paths import PROCESSED_MARK
+from gatelog.operators.tasks import flat_map, spread
+from gatelog.schema import FILE_KEY, schema_of
+from gatelog.session import materialize
+from gatelog.sinks.zone import Run
+from gatelog.sources.sites import Site, is_pending
+from gatelog.sources.text_files import join_lines, list_files
 
+DELIVERED_COLUMNS = (*FILE_KEY, "part", "source", "source_bytes")
 
-def find_pending_files(folder: Folder, site: Site, run_date: date) -> list[str]:
-    """The paths, relative to `folder`, of a run's pending files; none if the site sent nothing."""
-    run_folder = f"{site.name}/rawdata/{run_date:%Y/%m/%d}"
-    if not folder.exists(run_folder):
-        return []
-    pending = re.compile(site.pending_pattern)
-    return [p for p in folder.walk(run_folder) if pending.match(p.removeprefix(f"{run_folder}/"))]
 
-
-def read_deliveries(
+def find_pending_files(
     spark: SparkSession, path: str, sites: Sequence[Site], run_dates: Sequence[date]
 ) -> DataFrame:
-    """The lines of all pending files of some sites and days, ready to be landed.
+    """The pending files of some sites and days, ready to be landed."""
+    root = Folder(spark, path).root
+    runs = [Run(run_date, site.name) for run_date in run_dates for site in sites]
+    folders = {run: f"{root}/{run.site}/rawdata/{run.run_date:%Y/%m/%d}" for run in runs}
+    pending = list_files(spark, folders).where(is_pending(sites))
+    return pending.selectExpr(
+        *FILE_KEY, "bigint(NULL) AS part", "path AS source", "size_bytes AS source_bytes"
+    )
 
-    Large files are read by many tasks, so `line_id` is not a number yet, only a value that sorts
-    the lines of a file. Compressed files are unpacked.
-    """
-    prepare_session(spark)
-    folder = Folder(spark, path)
-    files = [
-        folder.path(name)
-        for site in sites
-        for run_date in run_dates
-        for name in find_pending_files(folder, site, run_date)
-    ]
-    if not files:
-        return no_rows(spark, schema_of(LINE_COLUMNS))
-    groups = {
-        _read_visible: [file for file in files if not _is_hidden(file)],
-        _read_hidden: [file for file in files if _is_hidden(file)],
-    }
-    texts = [read(spark, group) for read, group in groups.items() if group]
-    line_id = F.struct("block", "position").alias("line_id")
-    return reduce(DataFrame.unionByName, texts).select(line_id, *_origin(folder), "raw_line")
-
-
-def stream_deliveries(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of delivered files as a stream, without a `line_id`.
-
-    Files must appear whole. Hidden ones are not seen, so a site can upload under a name that
-    starts with a dot and then rename the file.
+
+def restore_files(lines: DataFrame, path: str) -> DataFrame:
+    """Turn archived lines back into delivered files in a folder. A null line becomes an empty one.
+
+    Range partitioning spreads a huge file over many tasks, each of which writes a part of it. Parts
+    are named by a digest, since an archived path need not be a possible or a safe one.
     """
-    prepare_session(spark)
-    folder = Folder(spark, path)
-    text = spark.readStream.text(folder.path("*/rawdata"), recursiveFileLookup=True)
-    lines = text.select(input_path().alias("path"), F.col("value").alias("raw_line"))
-    return lines.select(*_origin(folder), "raw_line").where(present("run_date", "rel_path"))
-
-
-def _origin(folder: Folder) -> list[Column]:
-    """`site`, `run_date` and `rel_path` of a `path` below the folder."""
-    below_root = F.substr("path", F.lit(len(without_scheme(folder.root)) + 2))
-    segments = F.split(below_root, "/", 6)
-    return [
-        F.get(segments, 0).alias("site"),
-        run_folder_date(F.array_join(F.slice(segments, 3, 3), "/")).alias("run_date"),
-        F.get(segments, 5).alias("rel_path"),
-    ]
-
-
-def _is_hidden(path: str) -> bool:
-    name = path.rpartition("/")[2]
-    return name.startswith((".", "_")) or name.endswith("._COPYING_")
-
-
-def _read_visible(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    literal_paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", file) for file in files]
-    return spark.read.text(literal_paths, recursiveFileLookup=True).select(
-        input_path().alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("raw_line"),
+    folder, schema = Folder(lines.sparkSession, path).root, schema_of(DELIVERED_COLUMNS)
+
+    def by_file(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch["file"]).run_ends.to_pylist()
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, pieces = [], chain.from_iterable(map(by_file, batches))
+        for file, own in groupby(pieces, lambda piece: piece["file"][0].as_py()):
+            first = next(own)
+            [part] = first.drop_columns("text")[:1].to_pylist()
+            source = f"{folder}/{file}-{part['part']}.log"
+            with replacing_file(source) as output:
+                for piece in chain([first], own):
+                    output.write(join_lines(piece["text"].to_pylist()))
+                parts.append(part | {"source": source, "source_bytes": output.tell()})
+        yield pa.RecordBatch.from_pylist(parts, to_arrow_schema(schema))
+
+    order = (*FILE_KEY, "line_id")
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    texts = ordered.select(
+        *FILE_KEY,
+        F.md5(F.to_json(F.struct(*FILE_KEY))).alias("file"),
+        F.col("line_id").alias("part"),
+        F.coalesce("raw_line", F.lit("")).cast("binary").alias("text"),
     )
+    return materialize(texts.mapInArrow(write, schema))
 
 
-def _read_hidden(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """Spark's readers skip hidden files even when named, so tasks open these themselves."""
-    paths = [without_scheme(file) for file in files]
-
-    def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for index in (index for batch in batches for index in batch["id"].to_pylist()):
-            with open_file(files[index], unpack=True) as stream:
-                chunks = iter(lambda: stream.read(_CHUNK_BYTES) + stream.readline(), b"")
-                for block, chunk in enumerate(chunks):
-                    lines = chunk.splitlines()
-                    yield pa.record_batch(
-                        {
-                            "path": pa.repeat(paths[index], len(lines)),
-                            "block": pa.repeat(block, len(lines)),
-                            "position": pa.array(range(len(lines))),
-                            "raw_line": pa.array(lines, pa.binary()),
-                        }
-                    )
-
-    schema = "path string, block bigint, position bigint, raw_line binary"
-    lines = spark.range(len(files)).mapInArrow(read_lines, schema)
-    return lines.withColumn("raw_line", F.col("raw_line").cast("string"))
+def existing_files(files: DataFrame, suffix: str = "") -> DataFrame:
+    """Those files that still lie at their `source`, or under that name with a suffix."""
+
+    def keep(file: dict) -> list[dict]:
+        return [] if file_size(file["source"] + suffix) is None else [file]
+
+    return flat_map(files, keep, files.schema)
+
+
+def mark_processed(files: DataFrame) -> int:
+    """Append the mark to the names of delivered files, and return how many were renamed.
+
+    Files that are gone or have changed in size are left alone. One that already bears the marked
+    name gives way, but is kept under a hidden name.
+    """
+
+    def rename(file: dict) -> Iterator[dict]:
+        if file_size(file["source"]) == file["source_bytes"]:
+            file_system, source = locate(file["source"])
+            marked = source + PROCESSED_MARK
+            if file_system.get_file_info(marked).is_file:
+                folder = source.rpartition("/")[0]
+                file_system.move(marked, f"{folder}/.earlier-{uuid.uuid4().hex}{PROCESSED_MARK}")
+            file_system.move(source, marked)
+            yield file
+
+    return flat_map(spread(files.select("source", "source_bytes")), rename, "source string").count()

@@ -1,9 +1,10 @@
-"""Lines of space-separated, optionally quoted fields, in any mix of layouts.
+"""Lines of delimited, optionally quoted fields, in any mix of layouts.
 
 Spark's CSV reader takes one schema per read and silently mends broken quotes. Splitting with one
 expression lets a single scan serve all sites, and tells exactly why a line was rejected.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +22,21 @@ SKIPPED_KINDS = ("blank", "comment")
 
 _TIME_FIELDS = ("date", "time", "localtime", "timestamp")
 
-# Matches a space and the field after it, capturing the value. No value can start with a quote,
+# Matches a delimiter and the field after it, capturing the value. No value can start with a quote,
 # so a field with a bad quote shows itself by capturing the whole rest of the line.
 _FIELD = (
-    r'(?s) "?('
-    r'(?<=")[^"]*+(?="(?![^ ]))'  # quoted, and closed before a space or the end
-    r'|(?<= )(?:".*|[^ ]*+)'  # badly quoted, or bare
+    r'(?s){0}"?('
+    r'(?<=")[^"]*+(?="(?![^{0}]))'  # quoted, and closed before a delimiter or the end
+    r'|(?<={0})(?:".*|[^{0}]*+)'  # badly quoted, or bare
     r')"?'
 )
 
 
 def classify_lines(
-    lines: DataFrame, layout_no: Column, layouts: Sequence[Layout] = PROXY_LAYOUTS
+    lines: DataFrame,
+    layout_no: Column,
+    layouts: Sequence[Layout] = PROXY_LAYOUTS,
+    delimiter: str = " ",
 ) -> DataFrame:
     """Split every `raw_line` and judge it against the layout at position `layout_no`.
 
@@ -40,7 +44,8 @@ def classify_lines(
     that fits of blank, comment, unknown_site, bad_quote, too_few, too_many and record.
     """
     line, found, expected = F.col("raw_line"), F.col("fields_found"), F.col("fields_expected")
-    fields = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(_FIELD))
+    pattern = _FIELD.format(re.escape(delimiter))
+    fields = F.regexp_extract_all(F.concat(F.lit(delimiter), line), F.lit(pattern))
     bad_quote = F.try_element_at("fields", F.lit(-1)).startswith('"')
     kind = (
         F.when(line.isNull() | (F.ltrim(line) == ""), "blank")

@@ -1,67 +1,69 @@
 """The raw zone: unchanged copies of the delivered files.
 
-A file is stored as a folder, `file=NAME`, of parts that give its text when joined in order. No
-single task has to write or parse a file, however large it is.
+Each time that files are landed for a run, they go into a new `landing-N` folder, and a file's
+latest landing counts. Beside every copy lies a note. It names the delivered file, so that any path
+can be landed, and it lists blocks of whole lines, so that many tasks can read and number one file.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gatelog.functions.paths import from_folder_name
-from gatelog.functions.times import run_folder_date
-from gatelog.operators.lookup import join_lookup
+from gatelog.files import open_file
+from gatelog.functions.paths import input_path, without_scheme
+from gatelog.operators.tasks import flat_map
 from gatelog.schema import FILE_KEY, LINE_COLUMNS
-from gatelog.session import materialize
 from gatelog.sinks.zone import Run, TextZone
-from gatelog.sources.tables import no_rows
+from gatelog.sources.text_files import files_below, read_blocks, run_folders
 
-LINES_PER_PART = 50_000
+LANDING_PREFIX = "landing-"
+NOTE_SUFFIX = ".note.json"
+FILES_PER_BATCH = 10_000
 
-_PART_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PART_PATH = r"([^/]+)/rawdata/(\d{4}/\d\d/\d\d)/file=([^/]+)/part-(\d+)-[^/]*c(\d+)\.txt\z"
+_NOTE_SCHEMA = """
+    site string, run_date date, rel_path string, part bigint, source string, source_bytes bigint,
+    line_count bigint, size_bytes bigint, sha256 string,
+    blocks array<struct<offset bigint, length bigint, lines_before bigint>>
+"""
 
 
-def read_parts(zone: TextZone, runs: Iterable[Run]) -> DataFrame:
-    """One row per part: its file, its `place` in that file, and Spark's binary-file columns."""
-    paths = zone.paths(runs)
-    if paths:
-        parts = zone.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    else:
-        parts = no_rows(zone.spark, StructType.fromDDL(_PART_SCHEMA))
-    site, day, name, task, sequel = (F.regexp_extract("path", _PART_PATH, n) for n in range(1, 6))
-    return parts.select(
-        from_folder_name(site).alias("site"),
-        run_folder_date(day).alias("run_date"),
-        from_folder_name(name).alias("rel_path"),
-        F.array(task.cast("int"), sequel.cast("int")).alias("place"),
-        "*",
-    )
+def landed_parts(zone: TextZone, runs: Iterable[Run] | None = None) -> DataFrame:
+    """The notes of the current copies, each with its `path`, `landing` number and `modified_at`."""
 
+    def read_notes(run: dict) -> Iterator[dict]:
+        for name, info in files_below(run["run_dir"]):
+            if name.endswith(NOTE_SUFFIX):
+                with open_file(f"{run['run_dir']}/{name}") as stream:
+                    note = json.load(stream) | run
+                landing = int(name.partition("/")[0].removeprefix(LANDING_PREFIX))
+                path = f"{run['run_dir']}/{name.removesuffix(NOTE_SUFFIX)}"
+                yield note | {"path": path, "landing": landing, "modified_at": info.mtime}
 
-def part_line_count() -> Column:
-    """The number of lines in a part's `content`."""
-    return F.regexp_count(F.col("content").cast("string"), F.lit("\n"))
+    schema = f"{_NOTE_SCHEMA}, run_dir string, path string, landing int, modified_at timestamp"
+    notes = flat_map(run_folders(zone.spark, zone.runs(runs)), read_notes, schema)
+    latest = F.max("landing").over(Window.partitionBy(*FILE_KEY))
+    return notes.withColumn("latest", latest).where("landing = latest").drop("latest")
 
 
 def read_raw_lines(zone: TextZone, runs: Iterable[Run]) -> DataFrame:
-    """The landed lines of some runs; `line_id` is the line's number in its file, from 1.
+    """The landed lines of some runs; `line_id` is the line's number in its file, from 1."""
+    last_line = F.sum("line_count").over(Window.partitionBy(*FILE_KEY).orderBy("part"))
+    parts = landed_parts(zone, runs).withColumn("earlier", last_line - F.col("line_count"))
+    blocks = parts.select(*FILE_KEY, "path", "earlier", F.inline("blocks"))
+    blocks = blocks.withColumn("lines_before", F.expr("lines_before + earlier")).drop("earlier")
+    return read_blocks(blocks).select(*LINE_COLUMNS)
 
-    The numbers come from counting the lines of earlier parts, so they depend neither on how the
-    file was cut when it was landed nor on how Spark splits this read.
-    """
-    parts = read_parts(zone, runs).withColumn("part", F.md5("path"))
-    counted = parts.select(*FILE_KEY, "place", "part", part_line_count().alias("lines"))
-    last_line = F.sum("lines").over(Window.partitionBy(*FILE_KEY).orderBy("place"))
-    offsets = counted.select("part", (last_line - F.col("lines")).alias("lines_before"))
 
-    text = F.col("content").cast("string")
-    lines = F.split(F.left(text, F.length(text) - 1), "\n")
-    return (
-        join_lookup(parts, materialize(offsets.where("lines_before > 0")), ["part"])
-        .select(*FILE_KEY, "lines_before", F.posexplode(lines).alias("position", "raw_line"))
-        .withColumn("line_id", F.expr("coalesce(lines_before, 0) + position + 1"))
-        .select(*LINE_COLUMNS)
+def stream_raw_lines(zone: TextZone, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of whole files as they are landed, numbered as by `read_raw_lines`."""
+    reader = zone.spark.readStream.schema(_NOTE_SCHEMA).option(
+        "maxFilesPerTrigger", files_per_batch
     )
+    areas = zone.folder.path(f"[^_]*/{zone.area}")
+    notes = reader.json(areas, recursiveFileLookup=True, pathGlobFilter=f"*{NOTE_SUFFIX}")
+    file_system = zone.folder.root.removesuffix(without_scheme(zone.folder.root))
+    copy = F.left(input_path(), F.length(input_path()) - len(NOTE_SUFFIX))
+    path = F.concat(F.lit(file_system), copy).alias("path")
+    return read_blocks(notes.select(*FILE_KEY, path, F.inline("blocks"))).select(*LINE_COLUMNS)

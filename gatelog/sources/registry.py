@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from gatelog.operators.enrich import STANDARD_CASE_RULES
 from gatelog.schema import ENRICHED_COLUMNS
 from gatelog.sources.access import ACCESS_FIELDS, parse_access_lines
-from gatelog.sources.layouts import NEWEST_LAYOUT, Layout
+from gatelog.sources.layouts import NEWEST_LAYOUT
+from gatelog.sources.other_logs import SourceSettings
 from gatelog.sources.positional import classify_lines, name_fields
 from gatelog.sources.sites import Site, device_layout, site_layout
 
@@ -19,17 +20,6 @@ PROXY_FIELDS = tuple(name for name in ENRICHED_COLUMNS if name in NEWEST_LAYOUT.
 # What every load writes after a source's own fields, unless the source orders them itself.
 ADDED_COLUMNS = tuple("vid vzeid file_path insert_datetime source site datetime uuid".split())
 
-# Default fields, after date and time, of the other security logs. Appliances differ, so expect to
-# pass your own list to `positional_source`.
-OTHER_SOURCE_FIELDS = {
-    "email": "cs_username c_ip s_action recipient_domain subject cs_bytes",
-    "vpn": "cs_username c_ip s_action gateway sc_bytes cs_bytes",
-    "dlp": "cs_username c_ip s_action policy document cs_bytes",
-    "usb": "cs_username c_ip s_action device document cs_bytes",
-    "badge": "cs_username s_action door",
-}
-_OTHER_CASE_RULES = {"s_action": "upper", "recipient_domain": "lower", "gateway": "lower"}
-
 
 @dataclass(frozen=True)
 class LogSource:
@@ -64,22 +54,20 @@ def proxy_source(sites: Sequence[Site], by_device: bool = False) -> LogSource:
     return LogSource("proxy", parse, ENRICHED_COLUMNS, STANDARD_CASE_RULES)
 
 
-def positional_source(name: str, fields: Sequence[str], case_rules: Mapping[str, str]) -> LogSource:
-    """A log written like the proxy's: a date, a time and then `fields`, separated by spaces."""
-    layouts = [Layout(name, ("date", "time", *fields))]
-
-    def parse(lines: DataFrame) -> DataFrame:
-        return name_fields(classify_lines(lines, F.lit(0), layouts), fields, layouts)
-
-    return LogSource(name, parse, (*fields, *ADDED_COLUMNS), case_rules)
+def positional_source(settings: SourceSettings) -> LogSource:
+    """Any other delimited log, in the layout that its settings give."""
+    columns = (*settings.columns.values(), "cs_username", "sent_bytes", *ADDED_COLUMNS)
+    return LogSource(settings.name, settings.parse, columns, settings.column_rules)
 
 
-def log_source(name: str, sites: Sequence[Site] = ()) -> LogSource:
+def log_source(
+    name: str,
+    sites: Sequence[Site] = (),
+    others: Sequence[SourceSettings] = (),
+    by_device: bool = False,
+) -> LogSource:
     """Choose a parser by the name of its source."""
-    if name == "proxy":
-        return proxy_source(sites)
-    if name == ACCESS_SOURCE.name:
-        return ACCESS_SOURCE
-    if name in OTHER_SOURCE_FIELDS:
-        return positional_source(name, OTHER_SOURCE_FIELDS[name].split(), _OTHER_CASE_RULES)
+    for source in (proxy_source(sites, by_device), ACCESS_SOURCE, *map(positional_source, others)):
+        if source.name == name:
+            return source
     raise ValueError(f"unknown log source {name!r}")

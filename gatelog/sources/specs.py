@@ -3,12 +3,14 @@
 import json
 import logging
 import re
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from gatelog.sinks.table import ROWS_PER_FILE
 from gatelog.sources.tables import collect_settings
 
 logger = logging.getLogger(__name__)
@@ -43,6 +45,7 @@ class RollupSpec:
     time_column: str
     dimensions: tuple[str, ...]
     metrics: tuple[Metric, ...]
+    rows_per_file: int = ROWS_PER_FILE
 
     def __post_init__(self) -> None:
         if self.granularity not in GRANULARITIES:
@@ -73,6 +76,7 @@ class RollupSpec:
             time_column=_member(parsing, "timestampSpec.column"),
             dimensions=_texts(parsing, "dimensionsSpec.dimensions"),
             metrics=tuple(map(_metric, _member(schema, "metricsSpec", list))),
+            rows_per_file=_rows_per_file(document),
         )
 
     def overridden(
@@ -111,6 +115,15 @@ def _member(node: Any, path: str, expected: type = str) -> Any:
     return node
 
 
+def _rows_per_file(document: Any) -> int:
+    """Tuning is optional, so a missing or senseless size gives the default."""
+    with suppress(SpecError):
+        size = _member(document, "spec.tuningConfig.partitionsSpec.targetPartitionSize", int)
+        if size > 0:
+            return size
+    return ROWS_PER_FILE
+
+
 def _texts(node: Any, path: str) -> tuple[str, ...]:
     items = _member(node, path, list)
     if not all(isinstance(item, str) for item in items):

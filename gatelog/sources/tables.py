@@ -24,6 +24,13 @@ TABLE_COLUMNS = {
     "segment_dumps": ("dump_id", "data_source", "fetched_at", "http_status", "body_json"),
     "index_specs": ("spec_name", "spec_json"),
     "access_lines": ("line_id", "web_server", "run_date", "raw_line"),
+    "source_lines": (*LINE_COLUMNS, "log_source"),
+    "source_settings": tuple(
+        """
+        log_source sites site_location field_delimiter field_names time_field time_form login_field
+        bytes_field case_rules
+        """.split()
+    ),
 }
 
 MAX_SETTINGS_ROWS = 10_000

@@ -75,6 +75,14 @@ def parse_tsv(lines: DataFrame, names: Sequence[str] = ENRICHED_COLUMNS) -> Data
     return split.selectExpr("*", *values).withColumns(typed).drop("fields")
 
 
+def judge_tsv(
+    lines: DataFrame, fault: Column, names: Sequence[str] = ENRICHED_COLUMNS
+) -> DataFrame:
+    """Parse lines and add their `fault` as `reason`. Only those that have one keep `raw_line`."""
+    judged = parse_tsv(lines, names).withColumn("reason", fault)
+    return judged.withColumn("raw_line", F.when(F.isnotnull("reason"), F.col("raw_line")))
+
+
 def width_fault() -> Column:
     """Why a split line is not valid, or null if it is."""
     found = F.col("fields_found")

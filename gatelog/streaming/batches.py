@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.schema import schema_of
 from gatelog.session import materialize
-from gatelog.sinks.keyed import Merge, upsert
+from gatelog.sinks.keyed import upsert
 from gatelog.sinks.table import Table
 
 
@@ -28,13 +28,11 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[Row]:
     return table.replace(numbered, rebalance="event_date" in table.partition_by)
 
 
-def upsert_updates(
-    totals: DataFrame, table: Table, key: Sequence[str], merge: Merge | None = None
-) -> DataStreamWriter:
+def upsert_updates(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
     """Mirror a streaming aggregation in a table. Updates are whole totals, never increments."""
 
     def save(batch: DataFrame, _: int) -> None:
         # Every action on the batch itself would run the stateful aggregation again.
-        upsert(table, materialize(batch), key, merge=merge)
+        upsert(table, materialize(batch), key)
 
     return totals.writeStream.outputMode("update").foreachBatch(save)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.arrival import FUTURE, IN_WINDOW, LATE, UNDATED, arrival_class
@@ -12,7 +11,7 @@ from gatelog.plans.lake import QUARANTINE_COLUMNS, Lake
 from gatelog.plans.load import enrich_lines
 from gatelog.plans.quarantine import quarantined_lines
 from gatelog.schema import ENRICHED_COLUMNS, FILE_KEY, FILLED_COLUMNS
-from gatelog.session import cached, work_folder
+from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.table import Table
 from gatelog.sinks.topic import Topic, decode_messages, encode_messages
 from gatelog.sources.positional import is_record
@@ -46,19 +45,17 @@ def streamed_log(lake: Lake) -> Table:
 def ingest_lines(
     lines: DataFrame, sites: Sequence[Site], users: DataFrame, lake: Lake
 ) -> list[DataStreamWriter]:
-    """Append the records of pending files to the streamed log, and quarantine their bad lines.
-
-    Lines without a `line_id` get one within their batch, which holds all of their file.
-    """
+    """Append the records of pending files to the streamed log, and quarantine their bad lines."""
     log = streamed_log(lake)
     quarantine = batch_table(lake.spark, lake.table_path("streamed-quarantine"), QUARANTINE_COLUMNS)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        if "line_id" not in batch.columns:
-            batch = batch.withColumn("line_id", F.monotonically_increasing_id())
         with cached(enrich_lines(batch, proxy_source(sites), users)) as rows:
-            append_batch(log, rows.where(is_record()), batch_id)
-            append_batch(quarantine, quarantined_lines(rows), batch_id)
+            run_together(
+                batch.sparkSession,
+                lambda: append_batch(log, rows.where(is_record()), batch_id),
+                lambda: append_batch(quarantine, quarantined_lines(rows), batch_id),
+            )
 
     return [lines.where(is_pending(sites)).writeStream.foreachBatch(load)]
 

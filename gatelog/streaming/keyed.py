@@ -11,16 +11,17 @@ from gatelog.functions.measures import present, row_count, seen_range, summed
 from gatelog.functions.text import empty_to_null
 from gatelog.plans.keyed_load import REQUEST_KEY
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
-from gatelog.session import work_folder
-from gatelog.sinks.keyed import first_per_key, upsert
+from gatelog.session import cached, work_folder
+from gatelog.sinks.keyed import first_per_key
 from gatelog.sinks.table import Table
+from gatelog.sinks.versioned import VersionedTable
 from gatelog.sources.tables import read_log, read_texts
-from gatelog.sources.tsv import key_fault, parse_tsv
+from gatelog.sources.tsv import judge_tsv, key_fault
 from gatelog.streaming.batches import append_batch, batch_table, upsert_updates
 from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
 
 ADDRESS_OWNER_COLUMNS = ("site", "c_ip", "cs_username", "first_seen", "last_seen", "cnt")
-VERSIONED_COLUMNS = ("line_id", "event_date", *ENRICHED_COLUMNS, "version_count")
+VERSIONED_COLUMNS = ("line_id", *ENRICHED_COLUMNS, "version_count")
 
 
 def stream_keyed_upsert(
@@ -29,7 +30,7 @@ def stream_keyed_upsert(
     """Keep the keyed table current from enriched lines that arrive out of order, and return it."""
     folder = work_folder(spark, "stream-upsert")
     lines = read_texts(spark, tables_dir, "enriched_lines")
-    table = Table(spark, f"{folder}/table", schema_of(VERSIONED_COLUMNS), ["event_date"])
+    table = streamed_keyed_table(spark, f"{folder}/table")
     quarantine = batch_table(spark, f"{folder}/quarantine", (*lines.columns, "reason"))
     job = partial(upsert_lines, table=table, quarantine=quarantine)
     replay_lines(lines, job, folder, deliveries, newest_first=True)
@@ -37,30 +38,26 @@ def stream_keyed_upsert(
     return table.read().select(*REQUEST_KEY, *request.split())
 
 
-def upsert_lines(lines: DataFrame, table: Table, quarantine: Table) -> list[DataStreamWriter]:
-    """Keep each key's TSV line with the greatest `line_id`, and count the key's versions.
+def streamed_keyed_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that `upsert_lines` keeps. Compact it now and then, between runs of the job."""
+    return VersionedTable(spark, path, schema_of(VERSIONED_COLUMNS), _newest_versions)
 
-    Counting is not idempotent, so each batch's write is named and a retry finds it done.
-    """
+
+def upsert_lines(
+    lines: DataFrame, table: VersionedTable, quarantine: Table
+) -> list[DataStreamWriter]:
+    """Keep each key's TSV line with the greatest `line_id`, and count the key's versions."""
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        judged = parse_tsv(batch).withColumns(
-            {
-                "reason": key_fault(),
-                "event_date": F.to_date("datetime"),
-                "version_count": F.lit(1).cast("bigint"),
-            }
-        )
-        append_batch(quarantine, judged.where(F.isnotnull("reason")), batch_id)
-        versions = judged.where(present(*REQUEST_KEY)).select(*VERSIONED_COLUMNS)
-        name = f"batch-{batch_id}"
-        upsert(table, versions, REQUEST_KEY, merge=_newest_versions, keys_move=True, name=name)
+        with cached(judge_tsv(batch, key_fault())) as judged:
+            append_batch(quarantine, judged.where(F.isnotnull("reason")), batch_id)
+            versions = judged.where(F.isnull("reason")).withColumn("version_count", F.lit(1))
+            table.append(_newest_versions(versions.select(*VERSIONED_COLUMNS)), batch_id)
 
     return [lines.writeStream.foreachBatch(save)]
 
 
-def _newest_versions(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    versions = stored.unionByName(arrived)
+def _newest_versions(versions: DataFrame) -> DataFrame:
     counts = versions.groupBy(*REQUEST_KEY).agg(*summed("version_count"))
     newest = first_per_key(versions.drop("version_count"), REQUEST_KEY, F.desc("line_id"))
     return newest.join(counts, list(REQUEST_KEY))

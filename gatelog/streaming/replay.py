@@ -21,6 +21,8 @@ StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 # The least number of deliveries; a large table gets as many more as keep them to this size.
 DELIVERIES = 2
 ROWS_PER_DELIVERY = 1_000_000_000
+# Jobs on lines cache their batch, and do not depend on its order.
+BYTES_PER_BATCH = 64 * 2**30
 
 
 def run_available(
@@ -70,7 +72,8 @@ def replay_lines(
     text.write.options(**SPOOL_OPTIONS).partitionBy("delivery").text(f"{folder}/waiting")
 
     def read(inbox: str) -> DataFrame:
-        return parse_spool(spark.readStream.text(inbox, recursiveFileLookup=True), lines.columns)
+        reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return parse_spool(reader.text(inbox, recursiveFileLookup=True), lines.columns)
 
     _deliver(Folder(spark, folder), read, job)
 

@@ -1,23 +1,24 @@
-"""Two ways to keep the rollup store current: from running totals, or by rebuilding days."""
+"""Two ways to keep the rollup store current: by adding batches, or by rebuilding days."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gatelog.functions.arrival import is_timely
-from gatelog.functions.measures import row_count, summed, traffic_totals
-from gatelog.operators.rollup import group_values, roll_up
+from gatelog.functions.arrival import LOOKBACK_DAYS, is_timely
+from gatelog.functions.measures import row_count, summed
+from gatelog.operators.rollup import merge_rollup, roll_up
 from gatelog.plans.lake import import_store, rollup_table
-from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, MEASURES, ROLLUP_KEY
+from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, ROLLUP_COLUMNS, schema_of
 from gatelog.session import work_folder
 from gatelog.sinks.table import Table
+from gatelog.sinks.versioned import VersionedTable
 from gatelog.sources.tables import read_table, read_texts
 from gatelog.sources.tsv import index_fault, parse_tsv
-from gatelog.streaming.batches import append_batch, batch_table, upsert_updates
+from gatelog.streaming.batches import append_batch, batch_table
 from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
-from gatelog.streaming.watermark import timely_rows
 
 
 def stream_daily_rollup(
@@ -25,35 +26,41 @@ def stream_daily_rollup(
 ) -> DataFrame:
     """Keep the daily rollup current from a stream of enriched rows, and return the store."""
     folder = work_folder(spark, "stream-rollup")
-    store = rollup_table(spark, f"{folder}/store")
+    store = live_rollup(spark, f"{folder}/store")
     job = partial(maintain_rollup, store=store, set_aside_path=f"{folder}/set-aside")
     replay_runs(read_table(spark, tables_dir, "proxy_log"), job, folder, deliveries)
     return store.read()
 
 
-def maintain_rollup(rows: DataFrame, store: Table, set_aside_path: str) -> list[DataStreamWriter]:
-    """Write the running totals of timely rows into `store`, and all other rows to a folder.
+def live_rollup(spark: SparkSession, path: str) -> VersionedTable:
+    """A rollup store to which batches are added; a group's rows add up."""
+    return VersionedTable(spark, path, schema_of(ROLLUP_COLUMNS), merge_rollup, ["event_date"])
 
-    Totals are forgotten once the watermark has passed their day.
+
+def maintain_rollup(
+    rows: DataFrame, store: VersionedTable, set_aside_path: str
+) -> list[DataStreamWriter]:
+    """Add the rollup of each batch's timely rows to `store`, and write all other rows to a folder.
+
+    Groups are nearly unique, so running totals would hold a week of the log. There are none. A day
+    is rewritten only once, when the runs have moved on so far that it cannot change any more.
     """
-    totals = (
-        group_values(timely_rows(rows), "datetime", *BYTE_COLUMNS)
-        .groupBy(F.window("datetime", "1 day"), *DIMENSIONS)
-        .agg(*traffic_totals())
-        .select(F.to_date("window.start").alias("event_date"), *DIMENSIONS, *MEASURES)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        days = batch.groupBy("event_date").agg(F.count("*"), F.max("run_date")).collect()
+        store.append(roll_up(batch, sizes={day: size for day, size, _ in days}), batch_id)
+        if days:
+            oldest_open = max(run_date for *_, run_date in days) - timedelta(LOOKBACK_DAYS)
+            store.compact((day,) for day, _ in store.versions.partitions() if day < oldest_open)
+
+    timely = rows.where(is_timely()).withColumn("event_date", F.to_date("datetime"))
+    needed = timely.select("run_date", "event_date", *DIMENSIONS, *BYTE_COLUMNS)
     return [
-        upsert_updates(totals, store, ROLLUP_KEY, _newest_totals),
+        needed.writeStream.foreachBatch(add),
         rows.where(~is_timely()).writeStream.format("parquet").option("path", set_aside_path),
     ]
 
 
-def _newest_totals(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    """A group's count only grows, so its newest totals are those with the greatest count."""
-    newest = (F.max_by(name, "cnt").alias(name) for name in MEASURES)
-    return stored.unionByName(updated).groupBy(*ROLLUP_KEY).agg(*newest)
-
-
 def stream_reindex_restart(
     spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES
 ) -> DataFrame:
@@ -87,6 +94,6 @@ def rebuild_touched_days(
         append_batch(quarantine, judged.where(F.isnotnull("reason")), batch_id)
         touched = append_batch(received, judged.where(F.isnull("reason")), batch_id)
         so_far = received.read((partition.event_date,) for partition in touched)
-        store.replace(roll_up(parse_tsv(so_far, (*DIMENSIONS, *BYTE_COLUMNS))))
+        store.replace(roll_up(parse_tsv(so_far, (*DIMENSIONS, *BYTE_COLUMNS))), rebalance=False)
 
     return [lines.writeStream.foreachBatch(rebuild)]

@@ -5,11 +5,24 @@ Everything in it is made up for the tests, and many lines are corrupted on purpo
 
 import json
 import random
+from calendar import timegm
+from itertools import product
 
 from gatelog.schema import ENRICHED_COLUMNS, OLDER_ENRICHED_COLUMNS
 from gatelog.sources.layouts import PROXY_LAYOUTS
 from gatelog.sources.sites import Site
-from tests.rows import at, day, file_lines, raw_line, request, site, stored, tsv_text
+from tests.rows import (
+    at,
+    day,
+    file_lines,
+    raw_line,
+    request,
+    site,
+    source,
+    source_file,
+    stored,
+    tsv_text,
+)
 
 SITES = [
     site("north"),
@@ -19,6 +32,13 @@ SITES = [
     site("odd", "no such layout"),
     site("newer", "no such layout", new_schema=[]),
 ]
+SOURCES = [
+    source("dlp", site_location="local"),
+    source("email", field_delimiter="\t", bytes_field="absent", sites=["north", None]),
+    source("usb", field_delimiter="\\", time_form="timestamp", case_rules=""),
+    source("proxy", field_delimiter="]", time_form="localtime", case_rules=None),
+    source("vpn", case_rules="who:title"),
+]
 LOGINS = ["ann", "Ann", "ann ", "bob", "émile", "\U0001f600", "\uffee", "", None]
 HOSTS = ["a.test", "A.test", "b.test", "c.test", "d.test", "", None]
 ADDRESSES = ["10.0.0.1", "10.0.0.2", "ann", "", None]
@@ -75,6 +95,8 @@ def awkward_tables() -> dict[str, list[dict]]:
             for vid in STAFF
             if pick(range(5))
         ],
+        "source_settings": SOURCES,
+        "source_lines": _source_lines(pick),
     }
 
 
@@ -138,6 +160,26 @@ def _damaged(pick, line: str) -> str | None:
     return pick([line] * 16 + damages)
 
 
+def _source_lines(pick) -> list[dict]:
+    def line(settings: dict) -> str | None:
+        when = at(pick(range(-24, 25)) * 1800, pick([-1, 0]))
+        stamps = {
+            "iso": f"{when:%Y-%m-%dT%H:%M:%SZ}",
+            "localtime": f'"[{when:%d/%b/%Y:%H:%M:%S} +0100]"',
+            "timestamp": f"{timegm(when.timetuple())}.000001",
+        }
+        stamp = pick([stamps[settings["time_form"]]] * 8 + [*stamps.values()])
+        values = [stamp, f'"{pick(LOGINS[:-1])}"', pick(["7", "-1", "-", "", "x"])]
+        return _damaged(pick, settings["field_delimiter"].join(values))
+
+    return [
+        row
+        for own, name, site_name in product(SOURCES, FILE_NAMES, ["north", "stranger"])
+        for texts in [[line(own) for _ in range(12)]]
+        for row in source_file(own["log_source"], texts, rel_path=name, site=site_name)
+    ]
+
+
 def _enriched_lines(pick) -> list[dict]:
     paths = ["2025/03/10/date=03-10-2025/a", "2025/03/10/date=null/a"]
     paths += ["2025/03/10/date=3-10-2025/b", "2025/02/30/date=03-10-2025/a"]

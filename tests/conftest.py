@@ -4,7 +4,7 @@ import time
 import pytest
 
 from gatelog.session import build_session
-from tests.rows import write_tables
+from tests.rows import content, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +34,15 @@ def sample_tables():
 def tables(tmp_path_factory):
     """Writes input tables, given as lists of rows by name, and returns their folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def result(spark, tables):
+    """Runs a query on some tables; returns its rows, or some columns, which must not repeat."""
+
+    def run(query, columns="", **rows):
+        found = content(query(spark, tables(**rows)), *columns.split())
+        assert found.total() == len(found)
+        return set(found)
+
+    return run

@@ -74,6 +74,33 @@ def file_lines(texts, site="north", rel_path="a.log", run_date=DAY) -> list[dict
     return [{**file, "line_id": next(_serial), "raw_line": text} for text in texts]
 
 
+def source(name: str, **values) -> dict:
+    """The settings of a log with a time, a login and a byte count between bars."""
+    fields = {"time_field": "when", "login_field": "who", "bytes_field": "site"}
+    layout = {"field_delimiter": "|", "field_names": list(fields.values()), "time_form": "iso"}
+    fixed = {"log_source": name, "sites": ["north"], "case_rules": "who:lower,who:uppper,x:lower"}
+    return {**fixed, **fields, **layout, **values}
+
+
+def source_file(name: str, texts, **file) -> list[dict]:
+    """The rows of one delivered file of another log."""
+    return [{**row, "log_source": name} for row in file_lines(texts, **file)]
+
+
+def listed(stage: str, rel_path: str, **values) -> dict:
+    """A row of the file listing."""
+    run = {"log_source": "proxy", "site": "north", "run_date": DAY, "run_dir": stage}
+    file = {"stage": stage, "rel_path": rel_path, "size_bytes": 1, "modified_at": NOON}
+    return {**run, **file, **values}
+
+
+def dump(dump_id: int, **metadata) -> dict:
+    """An answer of the catalog that lists one segment."""
+    body = json.dumps({"i": {"s": {"metadata": metadata}}})
+    fixed = {"data_source": "proxy", "fetched_at": NOON, "http_status": 200}
+    return {**fixed, "dump_id": dump_id, "body_json": body}
+
+
 def tsv_text(columns=ENRICHED_COLUMNS, **values: str) -> str:
     return "\t".join(values.get(name, "") for name in columns)
 
@@ -103,8 +130,9 @@ def spec_json(**changes) -> str:
         "metricsSpec": values["metrics"],
         "parser": {"parseSpec": parsing},
     }
-    source = {"inputSpec": {"paths": values["paths"]}}
-    return json.dumps({"spec": {"dataSchema": schema, "ioConfig": source}})
+    inputs = {"inputSpec": {"paths": values["paths"]}}
+    tuning = {"partitionsSpec": {"targetPartitionSize": values.get("rows_per_file")}}
+    return json.dumps({"spec": {"dataSchema": schema, "ioConfig": inputs, "tuningConfig": tuning}})
 
 
 def content(rows: DataFrame, *columns: str) -> Counter:

@@ -1,16 +1,12 @@
 from gatelog.plans.discovery import cleanup_actions, listing_after
 from gatelog.sources.listing import read_listing
 from gatelog.sources.sites import Site
-from tests.rows import DAY, NOON, day
+from tests.rows import day, listed
 
 
 def test_a_cleaned_listing_needs_no_more_cleanup(spark, tables):
-    def listed(stage, rel_path, run_date=DAY, log_source="proxy"):
-        run = {"log_source": log_source, "site": "north", "run_date": run_date, "run_dir": stage}
-        return {**run, "stage": stage, "rel_path": rel_path, "size_bytes": 1, "modified_at": NOON}
-
     rows = [listed("local", "a"), listed("raw", "a"), listed("enriched", "part")]
-    rows += [listed("raw", "not loaded", day(1)), listed("raw", "vpn", log_source="vpn")]
+    rows += [listed("raw", "not loaded", run_date=day(1)), listed("raw", "vpn", log_source="vpn")]
     listing, sites = read_listing(spark, tables(file_listing=rows)), [Site("north", "B")]
     after = listing_after(listing, cleanup_actions(listing, sites))
     remaining = sorted(row.rel_path for row in after.collect())

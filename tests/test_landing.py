@@ -1,14 +1,24 @@
+import gzip
 import hashlib
 from collections import Counter
+from contextlib import contextmanager
+from itertools import product
 
 import pytest
+from pyspark.errors import PythonException
 
+from gatelog.files import replacing_file
 from gatelog.plans import landing
+from gatelog.plans.daily_run import proxy_daily_run
 from gatelog.plans.lake import Lake
-from gatelog.plans.landing import LandingError, land, verify_landing
+from gatelog.plans.landing import land, raw_landing_load, verify_landing
 from gatelog.schema import LINE_COLUMNS, schema_of
-from gatelog.sources.raw_zone import read_raw_lines
-from tests.rows import content, day, file_lines
+from gatelog.sources.deliveries import find_pending_files, restore_files
+from gatelog.sources.raw_zone import landed_parts, read_raw_lines
+from gatelog.sources.sites import Site
+from tests.rows import DAY, content, day, file_lines, raw_line, site
+
+LONG_PATHS = ["日" * 80 + ".log", "/".join(["d" * 99] * 6) + "/a.log"]
 
 
 @pytest.fixture
@@ -16,36 +26,110 @@ def zone(spark, tmp_path):
     return Lake(spark, str(tmp_path / "a lake")).raw
 
 
-def frame(spark, rows):
-    return spark.createDataFrame(rows, schema_of(LINE_COLUMNS))
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Writes files, given as bytes by path, for some sites, and returns the pending ones."""
+
+    def write(files, sites=(Site("north", "B"),)):
+        for own, (name, text) in product(sites, files.items()):
+            path = tmp_path / "in" / own.name / "rawdata/2025/03/10" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
+        return find_pending_files(spark, str(tmp_path / "in"), [*sites, Site("silent")], [DAY])
+
+    return write
+
+
+@pytest.fixture
+def restore(spark, tmp_path):
+    schema = schema_of(LINE_COLUMNS)
+    return lambda rows: restore_files(spark.createDataFrame(rows, schema), str(tmp_path / "in"))
+
+
+def test_a_copy_has_the_very_bytes_of_its_source(zone, deliver):
+    text = b"\xef\xbb\xbfone\r\ntw\ro\r\n\nlast"
+    runs = land(deliver(dict.fromkeys(LONG_PATHS, text)), zone)
+    facts = content(verify_landing(zone, runs), "rel_path", "line_count", "size_bytes", "sha256")
+    digest = hashlib.sha256(text).hexdigest()
+    assert facts == Counter((path, 4, len(text), digest) for path in LONG_PATHS)
+    lines = content(read_raw_lines(zone, runs), "line_id", "raw_line")
+    assert lines == {(1, "one"): 2, (2, "tw\ro"): 2, (3, ""): 2, (4, "last"): 2}
 
 
-def test_a_large_file_is_landed_in_parts_and_reads_back_in_order(spark, zone, monkeypatch):
-    monkeypatch.setattr(landing, "LINES_PER_PART", 100)
-    texts = [f"\ufeffé {hash((n,))}" if n % 9 else "" for n in range(3000)]
-    lines = frame(spark, file_lines(texts)[::-1])
-    runs = land(lines, zone)
+def test_deliveries_follow_the_local_and_the_remote_rule(zone, deliver):
+    everywhere = ["a.log", "b [1]+%20*.log", "_c.log", "d.log.gz"]
+    local_only = ["sub/e.log", "x.processed/f", ".g.log.gz"]
+    remote_only = ["h.processed.log"]
+    names = [*everywhere, *local_only, *remote_only, "i.processed"]
+    sites = [Site("l", "B"), Site("r", "B", location="remote")]
+    files = deliver({name: f"{name}\r\n\nlast".encode() for name in names}, sites)
+    assert content(read_raw_lines(zone, land(files, zone))) == Counter(
+        (line_id, site_name, DAY, name, text)
+        for site_name, own in (("l", local_only), ("r", remote_only))
+        for name in everywhere + own
+        for line_id, text in enumerate((name, "", "last"), start=1)
+    )
 
-    read_back = read_raw_lines(zone, runs)
-    writing_tasks = {path.rpartition("part-")[2][:5] for path in read_back.inputFiles()}
-    assert len(writing_tasks) > 1
-    assert content(read_back, "line_id", "raw_line") == Counter(enumerate(texts, start=1))
+
+def test_one_file_is_read_and_numbered_by_many_tasks(zone, deliver):
+    texts = [str(n * 7919 % 1000) for n in range(1000)]
+    runs = land(
+        deliver({"a.log": "\n".join(texts).encode(), "empty.log": b""}), zone, block_bytes=200
+    )
+    lines = read_raw_lines(zone, runs)
+    assert len(content(lines.selectExpr("spark_partition_id()"))) > 5
+    assert content(lines, "line_id", "raw_line") == Counter(enumerate(texts, start=1))
+
+
+def test_a_large_archived_file_is_landed_in_parts_and_reads_back_in_order(zone, restore):
+    texts = [f"\ufeffé {hash((n,))}" if n % 9 != 8 else "" for n in range(3000)]
+    runs = land(restore(file_lines(texts)[::-1]), zone, block_bytes=1000)
+
+    assert landed_parts(zone, runs).count() > 1
+    assert content(read_raw_lines(zone, runs), "line_id", "raw_line") == Counter(
+        enumerate(texts, 1)
+    )
     whole = "".join(f"{text}\n" for text in texts).encode()
-    facts = content(verify_landing(lines, zone, runs), "line_count", "size_bytes", "sha256")
+    facts = content(verify_landing(zone, runs), "line_count", "size_bytes", "sha256")
     assert facts == {(3000, len(whole), hashlib.sha256(whole).hexdigest()): 1}
 
 
-def test_landing_replaces_one_sites_day_and_not_its_month(spark, zone):
-    earlier = file_lines(["replaced"]) + file_lines(["other day"], run_date=day(1))
-    land(frame(spark, earlier + file_lines(["other site"], "south")), zone)
-    land(frame(spark, file_lines(["new"], rel_path=".b.log")), zone)
-    texts = content(read_raw_lines(zone, zone.runs()), "raw_line")
-    assert texts == Counter([("new",), ("other day",), ("other site",)])
+@pytest.mark.parametrize("replace_runs", [False, True])
+def test_landing_replaces_a_file_or_one_sites_day_and_not_its_month(zone, restore, replace_runs):
+    earlier = file_lines(["replaced"]) + file_lines(["other file"], rel_path=".b.log")
+    earlier += file_lines(["other day"], run_date=day(1)) + file_lines(["other site"], "south")
+    land(restore(earlier), zone)
+    land(restore(file_lines(["new"])), zone, replace_runs)
+    kept = ["new", "other day", "other site", *([] if replace_runs else ["other file"])]
+    assert content(read_raw_lines(zone, zone.runs()), "raw_line") == Counter(zip(kept))
+
+
+def test_any_archived_path_and_line_break_reaches_the_store(spark, tables):
+    texts, paths = [raw_line(cs_uri_path="/a\rb", cs_host='"x\ny"')], [
+        *LONG_PATHS, "../" + "e" * 600
+    ]
+    lines = [row for path in paths for row in file_lines(texts, rel_path=path)]
+    folder = tables(proxy_sites=[site("north")], proxy_lines=lines)
+    assert content(raw_landing_load(spark, folder), "rel_path") == Counter(zip(paths))
+    store = proxy_daily_run(spark, folder)
+    assert content(store, "cs_uri_path", "cs_host", "cnt") == {("/a\rb", "x\ny", 3): 1}
+
+
+def test_a_bad_copy_fails_the_job_and_is_never_published(zone, deliver, monkeypatch):
+    @contextmanager
+    def damaging(path):
+        with replacing_file(path) as output:
+            yield output
+            output.write(b"noise")
+
+    monkeypatch.setattr(landing, "replacing_file", damaging)
+    with pytest.raises(PythonException, match="bad copy of a.log"):
+        land(deliver({"a.log": b"one\n"}), zone)
+    assert not zone.runs()
 
 
-def test_a_short_copy_fails_the_job(spark, zone, tmp_path):
-    lines = frame(spark, file_lines(["one", "two"]))
-    runs = land(lines, zone)
-    next(tmp_path.rglob("part-*.txt")).write_text("on")
-    with pytest.raises(LandingError, match="a.log"):
-        verify_landing(lines, zone, runs)
+def test_a_copy_that_is_damaged_later_fails_its_verification(zone, deliver, tmp_path):
+    runs = land(deliver({"a.log": b"one\ntwo\n"}), zone)
+    min((tmp_path / "a lake").rglob("a.log-*")).write_text("on")
+    with pytest.raises(PythonException, match="bad copy of a.log"):
+        verify_landing(zone, runs).collect()

@@ -7,8 +7,7 @@ from gatelog.operators.enrich import parse_case_rules
 from gatelog.plans.export import write_tsv
 from gatelog.plans.keyed_load import bulk_load, bulk_table, direct_table, load_direct
 from gatelog.plans.lake import Lake
-from gatelog.plans.load import LoadSettings, load_lines
-from gatelog.plans.other_sources import load_sources
+from gatelog.plans.load import LoadSettings, lake_for, load_lines
 from gatelog.plans.upgrade import refresh_staff_ids, staff_id_changes, upgrade_tsv
 from gatelog.schema import ENRICHED_COLUMNS, LINE_COLUMNS, OLDER_ENRICHED_COLUMNS, schema_of
 from gatelog.sinks.topic import Topic
@@ -34,13 +33,13 @@ def users(spark, tables):
     return read_table(spark, folder, "proxy_users")
 
 
-def frame(spark, rows, *extra_columns):
-    return spark.createDataFrame(rows, schema_of((*LINE_COLUMNS, *extra_columns)))
+def frame(spark, rows):
+    return spark.createDataFrame(rows, schema_of(LINE_COLUMNS))
 
 
-def tsv_rows(folder):
-    lines = [line for path in folder.rglob("part-*") for line in path.read_text().splitlines()]
-    return [dict(zip(ENRICHED_COLUMNS, line.split("\t"), strict=True)) for line in lines]
+def tsv_rows(folder, columns=ENRICHED_COLUMNS):
+    lines = [line for path in folder.rglob("*.txt") for line in path.read_text().splitlines()]
+    return [dict(zip(columns, line.split("\t"), strict=True)) for line in lines]
 
 
 def test_a_load_writes_every_output(spark, lake, users, tmp_path):
@@ -82,8 +81,8 @@ def test_placeholder_times_do_not_stop_a_load(spark, lake, users):
 def test_case_rules_can_be_overridden(spark, lake, users):
     settings = LoadSettings(parse_case_rules("cs_host:uppper,absent:lower"), write_tsv=False)
     lines = frame(spark, file_lines([raw_line(cs_host="Straße", cs_method="get")]))
-    records = load_lines(lines, SOURCE, users, lake, settings)
-    assert content(records, "cs_host", "cs_method") == {("STRASSE", "get"): 1}
+    load_lines(lines, SOURCE, users, lake, settings)
+    assert content(lake.log.read(), "cs_host", "cs_method") == {("STRASSE", "get"): 1}
     assert not lake.enriched.runs()
     with pytest.raises(ValueError, match="title"):
         parse_case_rules("cs_host:title")
@@ -124,20 +123,17 @@ def test_a_later_bulk_load_replaces_stored_rows_whole(spark, lake, tmp_path):
     assert content(spark.read.parquet(quarantine), "reason") == {("no_key",): 1}
 
 
-def test_other_sources_are_loaded_in_their_own_layouts(spark, users, tmp_path):
-    texts = {
-        "badge": ['2025-03-10 12:00:00 Ann granted "Main door"', "cut"],
-        "vpn": ["2025-03-10 12:00:00 Bob 10.0.0.1 connect GW1 7 many"],
-    }
-    rows = [{**row, "log_source": name} for name in texts for row in file_lines(texts[name])]
-    lines = frame(spark, rows, "log_source")
-    trail = load_sources(lines, SITES, users, str(tmp_path), list(map(log_source, texts)))
-    assert content(trail, "datetime", "vid", "details") == {
-        (NOON, "v1", '{"s_action":"GRANTED","door":"Main door"}'): 1,
-        (NOON, None, '{"c_ip":"10.0.0.1","s_action":"CONNECT","gateway":"gw1","sc_bytes":7}'): 1,
-    }
-    assert (tmp_path / "vpn/north/enriched/2025/03/10/date=03-10-2025").is_dir()
-    assert Lake(spark, str(tmp_path), "badge").quarantine.read().count() == 1
+def test_the_access_logs_tsv_holds_its_requests(spark, users, tmp_path):
+    good = r'10.0.0.1 - Ann [09/Mar/2025:23:30:00 -0800] "get /A HTTP/1.1" 200 - "-" "A\"B"'
+    source, lines = log_source("access"), file_lines([good, good.replace("Mar", "Ma"), "cut"])
+    load_lines(frame(spark, lines), source, users, lake_for(spark, str(tmp_path), source))
+
+    run = tmp_path / "access/north/enriched/2025/03/10"
+    [row] = tsv_rows(run / "date=03-10-2025", source.columns)
+    names = "cs_username vid cs_method cs_uri sc_bytes cs_user_agent datetime".split()
+    expected = ["ann", "v1", "GET", "/A", "", r"a\"b", "2025-03-10T07:30:00Z"]
+    assert [row[name] for name in names] == expected
+    assert len(tsv_rows(run / "date=null", source.columns)) == 1
 
 
 def test_older_lines_are_widened_by_column_name(spark, tmp_path):

@@ -2,15 +2,18 @@ import json
 from collections import Counter
 from contextlib import suppress
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gatelog.plans.export import topic_publish
 from gatelog.schema import schema_of
-from gatelog.sinks.keyed import upsert
+from gatelog.sinks.keyed import first_per_key
 from gatelog.sinks.table import Table
 from gatelog.sinks.topic import Topic
+from gatelog.sinks.versioned import VersionedTable
+from tests.plans import plan_of
 from tests.rows import Stopped, at, content, day, request, stop_at_rename
 
 SCHEMA = schema_of(["site", "event_date", "uuid"])
@@ -48,7 +51,14 @@ def test_a_stop_at_any_rename_leaves_all_old_or_all_new(spark, table, fatal_rena
     new = [("a", day(2), "new")]
     with pytest.raises(Stopped), stop_at_rename(lambda number, _: number == fatal_rename):
         table.replace(spark.createDataFrame(new, SCHEMA), scope=[("a",), ("b",)])
-    assert content(table.read()) == Counter(new + BEFORE[-1:] if fatal_rename else BEFORE)
+    expected = new + BEFORE[-1:] if fatal_rename else BEFORE
+    with stop_at_rename(lambda *_: True):
+        assert content(table.read()) == Counter(expected)
+        assert content(table.read([("a",), ("b",)])) == Counter(expected[:-1])
+        assert set(table.partitions()) == {row[:2] for row in expected}
+    table.replace(table.read().withColumn("uuid", F.upper("uuid")))
+    plain = spark.read.schema(SCHEMA).parquet(table.folder.root)
+    assert content(plain, *SCHEMA.names) == Counter((*row[:2], row[2].upper()) for row in expected)
 
 
 @pytest.mark.parametrize("fatal_rename", [0, 2, None])
@@ -62,10 +72,26 @@ def test_a_named_write_happens_once(table, fatal_rename):
     assert content(table.read(), "uuid") == {("old+",): len(BEFORE)}
 
 
-def test_an_upsert_follows_a_key_into_another_partition(spark, table):
-    moved = [("c", day(5), "old"), ("b", day(0), "new")]
-    upsert(table, spark.createDataFrame(moved, SCHEMA), ["site", "uuid"], keys_move=True)
-    assert content(table.read()) == Counter(BEFORE[:-1] + moved)
+def test_an_update_neither_reads_nor_rewrites_what_is_stored(spark, tmp_path):
+    def newest(versions):
+        return first_per_key(versions, ["uuid"], F.desc("batch"))
+
+    keyed = VersionedTable(spark, str(tmp_path), SCHEMA, newest)
+    history, moved = [("a", day(0), str(n)) for n in range(100)], [("a", day(5), "99")]
+    keyed.append(spark.createDataFrame(history, SCHEMA))
+    files = {path: path.read_bytes() for path in tmp_path.rglob("*.parquet")}
+    for path in files:
+        path.write_bytes(b"unreadable for now")
+    keyed.append(spark.createDataFrame(moved, SCHEMA), batch_id=1)
+    for path, original in files.items():
+        path.write_bytes(original)
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 101
+    assert content(keyed.read()) == Counter(history[:-1] + moved)
+
+    keyed.compact()
+    keyed.append(spark.createDataFrame(moved, SCHEMA), batch_id=1)
+    assert content(keyed.read()) == Counter(history[:-1] + moved)
+    assert "Exchange" not in plan_of(keyed.read())
 
 
 def test_messages_hold_exactly_the_columns_that_are_not_null(spark, tables):

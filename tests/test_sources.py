@@ -1,13 +1,10 @@
-import gzip
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from gatelog.schema import DIMENSIONS, ENRICHED_COLUMNS, LINE_COLUMNS, schema_of
-from gatelog.session import session_settings
 from gatelog.sources.access import parse_access_lines
-from gatelog.sources.deliveries import read_deliveries
 from gatelog.sources.layouts import LAYOUTS, PROXY_LAYOUTS
 from gatelog.sources.positional import classify_lines
 from gatelog.sources.registry import log_source
@@ -81,37 +78,6 @@ def test_spool_files_give_back_the_exact_lines(spark, tmp_path):
     assert content(restore_as_files(lines, str(tmp_path / "spool"))) == content(lines)
 
 
-def test_deliveries_follow_the_local_and_the_remote_rule(spark, tmp_path):
-    everywhere = ["a.log", "b [1]+%20*.log", "_c.log", "d.log.gz"]
-    local_only = ["sub/e.log", "x.processed/f", ".g.log.gz"]
-    remote_only = ["h.processed.log"]
-    for site, name in product("lr", [*everywhere, *local_only, *remote_only, "i.processed"]):
-        path = tmp_path / site / "rawdata/2025/03/10" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        text = f"{name}\r\n\nlast".encode()
-        path.write_bytes(gzip.compress(text) if name.endswith(".gz") else text)
-
-    sites = [Site("l", "B"), Site("r", "B", location="remote"), Site("silent", "B")]
-    lines = read_deliveries(spark, str(tmp_path), sites, [DAY])
-    assert [tuple(row)[1:] for row in lines.orderBy("site", "rel_path", "line_id").collect()] == [
-        (site, DAY, name, text)
-        for site, own in (("l", local_only), ("r", remote_only))
-        for name in sorted(everywhere + own)
-        for text in (name, "", "last")
-    ]
-
-
-def test_a_delivery_read_by_many_tasks_keeps_its_order(spark, tmp_path):
-    folder = tmp_path / "l/rawdata/2025/03/10"
-    folder.mkdir(parents=True)
-    texts = [str(n * 7919 % 1000) for n in range(1000)]
-    (folder / "a.log").write_text("\n".join(texts))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        lines = read_deliveries(spark, str(tmp_path), [Site("l", "B")], [DAY])
-        assert lines.rdd.getNumPartitions() > 5
-        assert [row.raw_line for row in lines.orderBy("line_id").collect()] == texts
-
-
 def test_failed_and_unreadable_dumps_are_told_apart(spark):
     rows = [(1, 200, "{}"), (2, 503, "{}"), (3, 200, "{"), (4, 200, '{"error": 1}'), (5, 200, None)]
     dumps = spark.createDataFrame(rows, "dump_id int, http_status int, body_json string")

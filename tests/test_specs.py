@@ -4,7 +4,7 @@ import pytest
 
 from gatelog.plans.spec import spec_rollup
 from gatelog.sources.specs import RollupSpec, SpecError
-from tests.rows import content, spec_json, tsv_text
+from tests.rows import content, file_lines, spec_json, tsv_text
 
 
 @pytest.mark.parametrize(
@@ -64,3 +64,17 @@ def test_a_line_counts_once_within_the_paths_and_intervals(spark, tables, caplog
     group = ("hourly", datetime(2025, 3, 10), "")
     assert content(spec_rollup(spark, folder)) == {(*group, "lines", 2): 1, (*group, "bytes", 7): 1}
     assert "spec cut is unusable" in caplog.text
+
+
+def test_each_spec_gets_files_of_its_own_size(spark, tables):
+    texts = [tsv_text(datetime="2025-03-10T00:00:00Z", site=str(n)) for n in range(6)]
+    folder = tables(
+        enriched_lines=[{**row, "tsv_path": "/a/b"} for row in file_lines(texts)],
+        index_specs=[
+            {"spec_name": f"by{size}", "spec_json": spec_json(rows_per_file=size)} for size in (
+                2, -1
+            )
+        ],
+    )
+    files = spec_rollup(spark, folder).inputFiles()
+    assert [sum(f"={name}/" in path for path in files) for name in ("by2", "by-1")] == [3, 1]

@@ -1,10 +1,15 @@
 """Building, rebuilding, merging into and compacting the rollup store."""
 
+import re
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from gatelog.operators import rollup
 from gatelog.plans.compaction import compact
 from gatelog.plans.lake import Lake, import_store, rollup_table
 from gatelog.plans.late import (
@@ -13,7 +18,14 @@ from gatelog.plans.late import (
     replace_site_deltas,
     site_delta_areas,
 )
-from gatelog.plans.reindex import backfill, days_between, read_index_input, reindex, rows_to_index
+from gatelog.plans.reindex import (
+    backfill,
+    days_between,
+    read_index_input,
+    reindex,
+    rolling_reindex,
+    rows_to_index,
+)
 from gatelog.plans.rollup import index_log
 from gatelog.sources.tables import read_log
 from tests.plans import plan_of
@@ -48,6 +60,25 @@ def test_the_index_job_honours_its_lookback_and_reports_silent_sites(spark, lake
     assert report.silent_sites == ["south", "west"]
 
 
+def test_a_site_that_has_been_silent_for_a_month_is_reported(spark, tables, caplog):
+    rolling_reindex(spark, tables(proxy_log=[arrival(0, 0), arrival(-30, -30, site="south")]))
+    assert f"no rows in run {DAY} from: south" in caplog.text
+
+
+def test_the_rollup_is_shuffled_once_and_a_busy_day_by_many_tasks(spark, lake, tables, monkeypatch):
+    monkeypatch.setattr(rollup, "ROWS_PER_BUCKET", 100)
+    rows = [arrival(0, 0, c_ip=str(n % 1500)) for n in range(3000)]
+    log = read_log(spark, tables(proxy_log=rows + [arrival(-1, 0, c_ip=str(n)) for n in range(99)]))
+    with patch.object(
+        DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+    ) as spy:
+        index_log(log, lake.store)
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(spy.call_args.args[0]._df))) == 1
+    assert len(lake.store.read([(DAY,)]).inputFiles()) > 3
+    assert len(lake.store.read([(day(-1),)]).inputFiles()) == 1
+    assert content(lake.store.read(), "event_date", "cnt") == {(DAY, 2): 1500, (day(-1), 1): 99}
+
+
 def test_the_index_job_opens_only_the_folders_of_its_window(spark, lake, tables):
     rows = [arrival(0, 0), arrival(-9, 0), arrival(-5, -6), arrival(-5, -7), arrival(1, 1)]
     lake.log.replace(read_log(spark, tables(proxy_log=rows)))
@@ -113,8 +144,9 @@ def test_a_delta_that_changes_after_its_merge_is_reported_until_rebuilt(spark, l
     lake.delta.replace(log)
     merge_deltas(lake.delta, store)
 
-    lake.delta.replace(log.union(log))
-    assert merge_deltas(lake.delta, store).changed_days == [day(-6)]
+    for reloaded in (log.withColumn("sc_bytes", F.lit(999).cast("long")), log.union(log)):
+        lake.delta.replace(reloaded)
+        assert merge_deltas(lake.delta, store).changed_days == [day(-6)]
     assert counts_by_day(store) == {day(-6): 11}
 
     import_store(store, folder)

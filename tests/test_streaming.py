@@ -7,12 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.catalog import all_queries
-from gatelog.plans.lake import rollup_table
 from gatelog.sources.tables import read_table
 from gatelog.streaming import replay
 from gatelog.streaming.alerts import FOLLOWUP_COLUMNS, match_virus_followups
 from gatelog.streaming.batches import batch_table
-from gatelog.streaming.rollups import maintain_rollup
+from gatelog.streaming.rollups import live_rollup, maintain_rollup
 from tests.awkward import awkward_tables
 from tests.comparison import assert_matches_sql
 from tests.rows import Stopped, at, content, day, request
@@ -54,22 +53,28 @@ def test_a_retried_batch_changes_nothing(spark, tables, crash_after_second_batch
     assert crash_after_second_batch
 
 
-def test_the_rollup_forgets_closed_days_and_ignores_wrong_clocks(spark, tables, tmp_path):
+def test_the_rollup_folds_only_closed_days_and_ignores_wrong_clocks(spark, tables, tmp_path):
     last_moment, first_moment = 12 * 3600 - 1, -12 * 3600
-    rows = [
-        request(run_date=day(-20), datetime=at(days=-20)),
-        request(run_date=day(-20), datetime=at(days=900), uuid="far ahead"),
-        request(datetime=at(last_moment, days=1)),
-        request(datetime=at(first_moment, days=-5)),
+    closing = request(run_date=day(-1), datetime=at(days=-6))
+    still_open = request(datetime=at(first_moment, days=-5))
+    deliveries = [
+        [closing, request(run_date=day(-20), datetime=at(days=900), uuid="far ahead")],
+        [closing, still_open, request(datetime=at(last_moment, days=1))],
+        [still_open],
     ]
-    store = rollup_table(spark, str(tmp_path / "store"))
+    store = live_rollup(spark, str(tmp_path / "store"))
     job = partial(maintain_rollup, store=store, set_aside_path=str(tmp_path / "aside"))
-    for delivery in (rows[:3], rows[3:]):
+    for delivery in deliveries:
         feed(spark, tables(proxy_log=delivery), job, tmp_path)
 
-    assert sorted(content(store.read(), "event_date")) == [(day(-20),), (day(-5),), (day(1),)]
+    assert sorted(content(store.read(), "event_date", "cnt")) == [
+        (day(-6), 2), (day(-5), 2), (day(1), 1)
+    ]
+    assert sorted(store.versions.partitions()) == [
+        (day(-6), 1), (day(-5), 1), (day(-5), 2), (day(1), 1)
+    ]
     assert content(spark.read.parquet(str(tmp_path / "aside")), "uuid") == {("far ahead",): 1}
-    assert spark.read.format("statestore").load(str(tmp_path / "checkpoints/0")).count() == 2
+    assert not (tmp_path / "checkpoints/0/state").exists()
 
 
 def test_a_followup_may_come_before_its_hit_and_old_state_is_dropped(spark, tables, tmp_path):
