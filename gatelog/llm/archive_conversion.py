@@ -9,14 +9,11 @@ import hashlib
 import re
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from urllib.parse import quote_from_bytes
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from gatelog.files import Folder, open_file, replacing_file
 from gatelog.llm.arc import ArcRecord, read_arc
@@ -28,12 +25,12 @@ from gatelog.llm.warc import (
     read_warc,
     split_http,
 )
+from gatelog.operators.tasks import flat_map
 from gatelog.session import materialize, materialize_measured
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _MAX_TASKS = 100_000
-_BATCH_BYTES, _ROW_BYTES = 2**22, 512
 _UNSAFE_IN_URI = re.compile(rb"[^\x21-\x7E]+")
 _UNSAFE_IN_FIELD = re.compile(rb"[^\x20-\x7E]+")
 _COUNTS = ("records", "revisits", "truncated", "undated", "skipped_bytes")
@@ -46,7 +43,7 @@ def convert_arc_files(
     min_revisit_bytes: int = 1000,
     gzip_level: int = 1,
 ) -> DataFrame:
-    """Write a WARC file into `folder` for each full `path` of an ARC file, packed or not.
+    """Write a WARC file into a new `folder` for each full `path` of an ARC file, packed or not.
 
     The version block becomes a warcinfo record, HTTP and DNS answers become responses, and anything
     else a resource. Identifiers derive from the path and the record's offset, so converting again
@@ -60,7 +57,10 @@ def convert_arc_files(
     records. Null paths are ignored, repeated ones count once, and an empty file gives an empty one.
     Other columns are ignored. A file that cannot be unpacked fails the job.
     """
-    folder = Folder(files.sparkSession, folder).root
+    target = Folder(files.sparkSession, folder)
+    if target.glob("*"):
+        raise FileExistsError(f"{folder} is not empty")
+    folder = target.root
     files, tasks = _distinct_paths(files)
     captures = materialize(_index_captures(files.repartition(tasks), min_revisit_bytes))
     revisits = _plan_revisits(captures, F.col("date") if precedence is None else precedence)
@@ -82,7 +82,7 @@ def convert_arc_files(
 
     schema = ", ".join(["path string, source string", *(f"{name} long" for name in _COUNTS)])
     planned = files.join(revisits, "path", "left").repartition(tasks)
-    return materialize(_map_files(planned, convert, schema))
+    return materialize(flat_map(planned, convert, schema))
 
 
 def read_warc_files(files: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def read_warc_files(files: DataFrame) -> DataFrame:
 
     files, tasks = _distinct_paths(files)
     texts = ", ".join(f"{name} string" for name in ("path", *columns, "http_head"))
-    return _map_files(files.repartition(tasks), read, f"{texts}, payload binary")
+    return flat_map(files.repartition(tasks), read, f"{texts}, payload binary")
 
 
 def _distinct_paths(files: DataFrame) -> tuple[DataFrame, int]:
@@ -143,7 +143,7 @@ def _index_captures(files: DataFrame, min_bytes: int) -> DataFrame:
     texts = ", ".join(
         f"{name} string" for name in ("path", "record_id", "url", "date", "http_head")
     )
-    return _map_files(files, index, f"{texts}, offset long, content binary")
+    return flat_map(files, index, f"{texts}, offset long, content binary")
 
 
 def _plan_revisits(captures: DataFrame, precedence: Column) -> DataFrame:
@@ -197,21 +197,3 @@ def _record_id(source: str, record: ArcRecord) -> str:
 
 def _escaped(value: bytes, unsafe: re.Pattern = _UNSAFE_IN_FIELD) -> str:
     return unsafe.sub(lambda run: quote_from_bytes(run[0]).encode(), value).decode()
-
-
-def _map_files(files: DataFrame, read: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
-    """The rows that `read` yields for each file, handed to Spark in batches of bounded size."""
-    struct = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(struct)
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, filled = [], 0
-        for row in (row for batch in batches for file in batch.to_pylist() for row in read(file)):
-            rows.append(row)
-            filled += _ROW_BYTES + len(row.get("payload", b""))
-            if filled >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                rows, filled = [], 0
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return files.mapInArrow(apply, struct)

@@ -27,14 +27,14 @@ def archive(version, *records):
     return description + b"".join(record(*given, further=further) for given in records)
 
 
-def convert(spark, folder, archives):
+def convert(spark, folder, archives, into="warc"):
     for name, content in archives.items():
         (folder / name).write_bytes(content)
     paths = [None, *(f"file://{folder}/{name}" for name in archives)] * 2
     files = spark.createDataFrame(
         [(path, "extra") for path in paths], "path string, revisits string"
     )
-    return convert_arc_files(files, str(folder / "warc"))
+    return convert_arc_files(files, str(folder / into))
 
 
 def test_header_lines_are_read_by_the_version_of_their_file():
@@ -90,8 +90,10 @@ def test_later_captures_of_a_large_payload_revisit_the_first_and_reruns_agree(sp
     assert revisit["warc-refers-to"] == response["warc-record-id"]
     assert revisit["warc-payload-digest"] == labelled_digest(b"x" * 1000)
 
-    convert(spark, tmp_path, archives)
-    assert {path: path.read_bytes() for path in (tmp_path / "warc").iterdir()} == written
+    convert(spark, tmp_path, archives, into="again")
+    assert {path: (tmp_path / "again" / path.name).read_bytes() for path in written} == written
+    with pytest.raises(FileExistsError):
+        convert(spark, tmp_path, archives)
 
 
 def test_damage_is_counted_and_the_rest_converted(spark, tmp_path):
