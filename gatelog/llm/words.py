@@ -43,10 +43,12 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def window_minima(hashes: np.ndarray, width: int) -> np.ndarray:
     """The position of the least of every `width` consecutive values; the leftmost wins a tie."""
-    if len(hashes) < width:
-        return np.empty(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    return windows.argmin(axis=1) + np.arange(len(windows))
+    if width == 1:
+        return np.arange(len(hashes))
+    count = max(len(hashes) - width + 1, 0)
+    halves = window_minima(hashes, (width + 1) // 2)
+    left, right = halves[:count], halves[width // 2 :][:count]
+    return left + (right - left) * (hashes[right] < hashes[left])
 
 
 @dataclass(frozen=True)

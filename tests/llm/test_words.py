@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from gatelog.llm.alignment import GAP, MATCH, MISMATCH, align
 from gatelog.llm.hash_filter import hash_filter
-from gatelog.llm.words import WordFolder, mix, split_words
+from gatelog.llm.words import WordFolder, mix, split_words, window_minima
 from tests.llm.corpora import words_of
 
 TEXTS = st.lists(st.none() | st.text("aaab\x00é \n\x0b", max_size=40), max_size=5)
@@ -26,6 +26,13 @@ def test_ngrams_have_equal_hashes_exactly_if_their_words_are_equal(texts, width)
     assert list(ngrams.distinct().counts) == [len(set(own)) for own in expected]
 
 
+@given(SEQUENCES, st.integers(1, 7))
+def test_the_leftmost_minimum_of_each_window_is_found(values, width):
+    windows = (range(start, start + width) for start in range(len(values) - width + 1))
+    expected = [min(window, key=values.__getitem__) for window in windows]
+    assert list(window_minima(np.array(values), width)) == expected
+
+
 def test_folding_ignores_case_and_punctuation_and_keeps_places():
     texts = ["«Été», l’OISEAU—3.0!", "été l oiseau 3 0", "a日本b"]
     words = WordFolder()(pa.array(texts))
