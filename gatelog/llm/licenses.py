@@ -31,14 +31,9 @@ _MATCH_FIELDS = "license string, kind string, coverage double, score long, start
 
 
 def license_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the licences that every document states, with the coverage and span of each match."""
-    return scan_licenses(read_corpus_table(spark, tables_dir), standard_templates()).select(
-        "doc_id",
-        F.size("matches").alias("n_matches"),
-        F.sort_array(F.array_distinct("matches.license")).alias("licenses"),
-        F.array_max("matches.coverage").alias("best_coverage"),
-        "matches",
-    )
+    """List every licence match with its coverage and span; a document without any gets one row."""
+    scanned = scan_licenses(read_corpus_table(spark, tables_dir), standard_templates())
+    return scanned.select("doc_id", F.size("matches").alias("n_matches"), F.inline_outer("matches"))
 
 
 def scan_licenses(

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from gatelog.llm.license_templates import Template, standard_templates
 from gatelog.llm.licenses import license_matches, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited, prose, with_clashing_columns
@@ -60,7 +62,9 @@ def test_the_licence_lines_of_the_sample_are_found(spark, sample_tables):
         "MIT License": "MIT",
     }
     texts = by_id(spark.read.parquet(f"{sample_tables}/documents.parquet"), "text")
-    assert by_id(license_matches(spark, sample_tables), "licenses") == {
+    named = F.sort_array(F.collect_set("license")).alias("licenses")
+    found = license_matches(spark, sample_tables).groupBy("doc_id").agg(named)
+    assert by_id(found, "licenses") == {
         doc_id: [name for mark, name in marks.items() if mark.lower() in text.lower()]
         for doc_id, text in texts.items()
     }
