@@ -166,7 +166,7 @@ def _find_medians(points: DataFrame, splits: list[_Split]) -> list[_Split]:
     """Narrow all splits down, histogram by histogram, until `high` is the last key to go left."""
     found, before = [], sum_before(F.col("weight"), ["shard"], ["bin"])
     while splits:
-        keyed = _join_splits(points, splits, "inner").where("key BETWEEN low AND high")
+        keyed = _with_splits(points, splits).where("key BETWEEN low AND high")
         bin_number = F.expr(f"(key - low) div ((high - low) div {_BINS} + 1)").alias("bin")
         bins = keyed.groupBy("shard", "wanted", bin_number).agg(
             F.sum("size").alias("weight"), F.min("key").alias("low"), F.max("key").alias("high")
@@ -185,18 +185,24 @@ def _find_medians(points: DataFrame, splits: list[_Split]) -> list[_Split]:
     return found
 
 
-def _join_splits(rows: DataFrame, splits: list[_Split], how: str) -> DataFrame:
-    """Add to each row its node's split, and its `key` along that split's axis."""
+def _with_splits(rows: DataFrame, splits: list[_Split]) -> DataFrame:
+    """Add to each row its node's split, if it has one, and its `key` along that split's axis."""
     fields = "shard int, right int, axis int, low long, high long, wanted long"
     listed = F.from_json(F.lit(json.dumps(list(map(asdict, splits)))), f"array<struct<{fields}>>")
-    table = rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
-    key = F.shiftleft(F.get("coordinates", "axis"), _TEXT_BITS + _ID_BITS) + F.col("tie")
-    return rows.join(F.broadcast(table), "shard", how).withColumn("key", key)
+    if len(splits) == 1:
+        # A join on the root's constant number would be planned as a nested loop.
+        rows = rows.withColumn("split", F.when(F.col("shard") == splits[0].shard, listed[0]))
+    else:
+        table = rows.sparkSession.range(1, numPartitions=1).select(F.explode(listed).alias("split"))
+        rows = rows.join(F.broadcast(table), F.expr("shard = split.shard"), "left")
+    rows = rows.select("*", *(f"split.{name}" for name in ("right", "low", "high", "wanted")))
+    key = F.shiftleft(F.get("coordinates", "split.axis"), _TEXT_BITS + _ID_BITS) + F.col("tie")
+    return rows.withColumn("key", key)
 
 
 def _descend(rows: DataFrame, splits: list[_Split]) -> DataFrame:
     child = F.when(F.col("key") > F.col("high"), F.col("right")).otherwise(F.col("shard"))
-    return _join_splits(rows, splits, "left").withColumn("shard", child).select(rows.columns)
+    return _with_splits(rows, splits).withColumn("shard", child).select(rows.columns)
 
 
 def _with_slots(rows: DataFrame, leaves: DataFrame) -> DataFrame:
