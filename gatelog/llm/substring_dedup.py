@@ -7,7 +7,7 @@ Every window of `k` words is an edge, and a document is a walk along its windows
    or joins in between, and each chain of such links becomes one path.
 3. A walk that enters a path follows it to its end, so the occurrences of its first edge give the
    coordinates of all its spans.
-4. The words at those coordinates are read again and compared by SHA-256. Of equal spans the first
+4. The words at those coordinates are compared by their SHA-256, and of equal spans the first
    stays. A collision of the 64-bit edge hashes can thus hide a repeat, but never remove a word.
 
 Every grouping by content combines its rows before the shuffle, and every join on content is between
@@ -34,6 +34,7 @@ from gatelog.llm.words import (
     Sequences,
     bounds_of,
     split_words,
+    utf8_bytes,
     window_hashes,
     window_minima,
 )
@@ -64,13 +65,14 @@ def remove_repeats(docs: DataFrame, window_words: int = 20) -> DataFrame:
     copies = materialize(_later_copies(texts_of(docs)))
     originals = texts.join(copies, "doc_id", "left_anti")
 
-    steps = _steps(materialize(_walks_that_may_repeat(originals, window_words)))
+    walks = materialize(_walks_that_may_repeat(originals, window_words))
+    steps = _steps(walks)
     paths = materialize(_compact(materialize(_repeated_edges(steps))))
-    spans = steps.join(paths, "edge").select(
-        "doc_id", F.struct("start", (F.col("edges") + window_words - 1).alias("size")).alias("span")
-    )
-    spans = materialize(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
-    repeats = _all_but_the_first(materialize(_digest_spans(texts.join(spans, "doc_id"))))
+    span = F.struct("step", (F.col("edges") + window_words - 1).alias("size"))
+    spans = steps.join(paths, "edge").groupBy("doc_id", "start")
+    spans = materialize(spans.agg(F.collect_list(span).alias("spans")))
+    passages = walks.drop("edges").join(spans, ["doc_id", "start"])
+    repeats = _all_but_the_first(materialize(_digest_spans(passages)))
 
     marked = texts.join(repeats, "doc_id", "left")
     marked = marked.join(copies.withColumn("is_copy", F.lit(True)), "doc_id", "left")
@@ -96,7 +98,7 @@ def _anchors(words: Sequences, window_words: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _walks_that_may_repeat(texts: DataFrame, window_words: int) -> DataFrame:
-    """The runs of `edges` whose anchors occur more than once, and the `start` of each run."""
+    """The runs of `edges` whose anchors occur more than once, each with its `start` and `text`."""
 
     def list_anchors(batch: pa.RecordBatch) -> Columns:
         words = split_words(batch["text"])
@@ -114,11 +116,16 @@ def _walks_that_may_repeat(texts: DataFrame, window_words: int) -> DataFrame:
         starts = starts[~is_lone[anchors]]
         rows, places = words.locate(starts)
         firsts = np.flatnonzero((np.diff(starts, prepend=-2) != 1) | (places == 0))
+        bounds = np.append(firsts, len(starts))
+        begins = words.starts[starts[firsts]]
+        ends = words.ends[starts[bounds[1:] - 1] + window_words - 1]
         edges = window_hashes(words.hashes, window_words)[starts]
+        data = utf8_bytes(batch["text"])[0].tobytes()
         return {
             "doc_id": batch["doc_id"].take(rows[firsts]),
             "start": places[firsts],
-            "edges": Sequences(edges, np.append(firsts, len(starts))).to_arrow(),
+            "text": [data[begin:end] for begin, end in zip(begins, ends)],
+            "edges": Sequences(edges, bounds).to_arrow(),
         }
 
     anchors = map_batches(texts, list_anchors, "phrase long, doc_id long, place long")
@@ -128,14 +135,16 @@ def _walks_that_may_repeat(texts: DataFrame, window_words: int) -> DataFrame:
     )
     lone = counted.where("uses = 1").repartition("doc_id").groupBy("doc_id")
     marked = texts.join(lone.agg(F.collect_list("place").alias("lone")), "doc_id", "left")
-    return map_batches(marked, list_edges, "doc_id long, start long, edges array<long>")
+    return map_batches(
+        marked, list_edges, "doc_id long, start long, text string, edges array<long>"
+    )
 
 
 def _steps(walks: DataFrame) -> DataFrame:
-    """Every occurrence of an `edge`, with the `next` one on its walk, or 0 at the end."""
+    """Every `step` of every walk, with its `edge` and the `next` one, which is 0 at the end."""
     pairs = F.arrays_zip("edges", F.slice("edges", 2, F.size("edges")).alias("next"))
     return walks.select("doc_id", "start", F.posexplode(pairs)).selectExpr(
-        "doc_id", "start + pos AS start", "col.edges AS edge", "coalesce(col.next, 0) AS next"
+        "doc_id", "start", "pos AS step", "col.edges AS edge", "coalesce(col.next, 0) AS next"
     )
 
 
@@ -143,7 +152,7 @@ def _repeated_edges(steps: DataFrame) -> DataFrame:
     """Each repeated edge's `uses`, its first coordinates, and the `next` if all walks agree."""
     edges = steps.groupBy("edge").agg(
         F.count("*").alias("uses"),
-        F.min(F.struct("doc_id", "start")).alias("origin"),
+        F.min(F.expr("struct(doc_id, start + step AS start)")).alias("origin"),
         F.when(F.min("next") == F.max("next"), F.min("next")).alias("next"),
     )
     return edges.where("uses > 1").select("edge", "uses", "next", "origin.*")
@@ -163,12 +172,13 @@ def _compact(edges: DataFrame) -> DataFrame:
     return chained.groupBy("doc_id", "edge").agg(F.count("*").alias("edges")).drop("doc_id")
 
 
-def _digest_spans(texts: DataFrame) -> DataFrame:
-    """For each distinct wording of a document's `spans`: its `digest`, `size` and `starts`."""
+def _digest_spans(passages: DataFrame) -> DataFrame:
+    """For each distinct wording of a walk's `spans`: its `digest`, `size` and `starts`."""
 
     def digest(batch: pa.RecordBatch) -> list[Columns]:
         rows = []
-        for doc_id, text, spans in zip(batch["doc_id"].to_pylist(), batch["text"], batch["spans"]):
+        coordinates = (batch[name].to_pylist() for name in ("doc_id", "start"))
+        for doc_id, origin, text, spans in zip(*coordinates, batch["text"], batch["spans"]):
             words = text.as_buffer().to_pybytes().split()
             spaced = b" ".join(words)
             bounds = bounds_of(np.fromiter(map(len, words), np.int64, len(words)) + 1)
@@ -176,20 +186,23 @@ def _digest_spans(texts: DataFrame) -> DataFrame:
             places = np.column_stack([starts, sizes, bounds[starts], bounds[starts + sizes] - 1])
             wordings = defaultdict(list)
             for start, size, first, last in places.tolist():
-                wordings[spaced[first:last], size].append(start)
+                wordings[spaced[first:last], size].append(origin + start)
             rows += [
                 {"doc_id": doc_id, "digest": sha256(wording).digest(), "size": size, "starts": at}
                 for (wording, size), at in wordings.items()
             ]
         return rows
 
-    return map_batches(texts, digest, "doc_id long, digest binary, size long, starts array<long>")
+    return map_batches(
+        passages, digest, "doc_id long, digest binary, size long, starts array<long>"
+    )
 
 
 def _all_but_the_first(spans: DataFrame) -> DataFrame:
     """Each document's `repeats`: its spans whose wording also stands at an earlier place."""
-    firsts = materialize(spans.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    later = F.expr("if(doc_id = first_id, array_remove(starts, array_min(starts)), starts)")
+    earliest = F.min(F.expr("struct(doc_id, array_min(starts) AS start)")).alias("first")
+    firsts = materialize(spans.groupBy("digest").agg(earliest))
+    later = F.expr("if(doc_id = first.doc_id, array_remove(starts, first.start), starts)")
     repeats = spans.join(firsts, "digest").groupBy("doc_id")
     return repeats.agg(F.collect_list(F.struct("size", later.alias("starts"))).alias("repeats"))
 
