@@ -10,9 +10,8 @@ from gatelog.plans.lake import rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
 from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.table import Table
-from gatelog.sources.spool import restore_as_files
 from gatelog.sources.tables import read_log, read_texts
-from gatelog.sources.tsv import TSV_FAULTS, index_fault, judge_tsv
+from gatelog.sources.tsv import TSV_FAULTS, index_fault, judge_tsv, restore_as_tsv
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +26,7 @@ def daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tsv_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate enriched TSV files, roll them up by day, and return the written store."""
     folder = work_folder(spark, "tsv-index")
-    lines = restore_as_files(read_texts(spark, tables_dir, "enriched_lines"), f"{folder}/spool")
+    lines = restore_as_tsv(read_texts(spark, tables_dir, "enriched_lines"), f"{folder}/tsv")
     store = rollup_table(spark, f"{folder}/store")
     index_tsv(lines, store, f"{folder}/quarantine")
     return store.read()

@@ -55,6 +55,19 @@ def read_tsv_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
+def restore_as_tsv(lines: DataFrame, path: str) -> DataFrame:
+    """Turn archived lines back into plain TSV files at `path`, and read those.
+
+    A line with a line break, or one that starts like a byte order mark, would not come back from a
+    file as it is. Such lines are taken from the archive itself.
+    """
+    texts = lines.select("tsv_path", "raw_line").fillna("")
+    is_plain = ~F.col("raw_line").startswith("\ufeff") & ~F.col("raw_line").rlike("[\r\n]")
+    texts.where(is_plain).select("raw_line").write.text(path)
+    read_back = read_tsv_lines(lines.sparkSession, [path]).select(texts.columns)
+    return read_back.union(texts.where(~is_plain))
+
+
 def split_tsv(lines: DataFrame) -> DataFrame:
     """Add the `fields` of every `raw_line`, and their number as `fields_found`."""
     split = with_column_once(lines, "fields", F.split("raw_line", "\t"))
