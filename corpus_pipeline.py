@@ -13,7 +13,7 @@ from gatelog.llm.decontamination import drop_contaminated
 from gatelog.llm.mixing import mix_sources, weights_in_turn
 from gatelog.llm.near_dedup import drop_near_duplicates
 from gatelog.llm.quality_rules import drop_rejected
-from gatelog.llm.sharding import assign_shards
+from gatelog.llm.sharding import assign_shards, in_shard_order
 from gatelog.session import materialize
 
 SHARDS = 24
@@ -40,8 +40,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, a `shard` and a `slot`, by language, source and length."""
-    return assign_shards(docs, ["lang", "source", F.log1p("n_chars")], SHARDS)
+    """Lay all rows, repeats included, out in shards of like language, source and length."""
+    return in_shard_order(assign_shards(docs, ["lang", "source", F.log1p("n_chars")], SHARDS))
 
 
 STAGES = [

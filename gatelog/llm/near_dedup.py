@@ -209,8 +209,6 @@ def _verify(
     )
     copies = pivots.select("block", "doc_id").distinct().join(tiles, "block")
     copies = copies.selectExpr("block", "explode(sequence(0, tiles - 1))", "false", "doc_id")
-    rows = dealt.union(copies).join(texts, "doc_id").withColumn(
-        "text", F.col("text").cast("binary")
-    )
+    rows = dealt.union(copies).join(texts.selectExpr("doc_id", "binary(text) AS text"), "doc_id")
     rows = rows.repartition("block", "tile").sortWithinPartitions(*order, "doc_id")
     return rows.mapInArrow(confirm, "src long, dst long")

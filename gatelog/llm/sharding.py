@@ -1,7 +1,7 @@
 """Shards of equal bytes as the leaves of a k-d tree, in DataFrame operations alone.
 
-The tree is fitted on a narrow table of points. Only figures per node reach the driver, so whatever
-is collected or broadcast is bounded by the number of shards.
+The tree is fitted on a narrow table of points. Only figures per node are collected or broadcast, so
+their size is bounded by the number of shards.
 """
 
 import json
@@ -79,8 +79,8 @@ def assign_shards(
     mean by at most the greater of those two, or by what the repeats of one `doc_id` and text weigh.
 
     A null text is empty. Null, NaN and infinite values come first on their axis. Every row gets a
-    slot of its own, even if it is repeated or has no `doc_id`; with few rows some shards stay
-    empty. Other columns pass through unless a result has their name.
+    slot of its own, even without `doc_id`, and repeated rows get adjacent ones. With few rows some
+    shards stay empty. Other columns pass through unless a result has their name.
     """
     if not dimensions or min(target_bytes, 1 if shards is None else shards) < 1:
         raise ValueError("sharding needs a dimension, and a positive number or size of shards")
@@ -111,10 +111,9 @@ def assign_shards(
     return restore(_with_slots(routed, leaves), docs, "size", "shard", "slot")
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of `assign_shards` to a new folder per shard, its files in slot order."""
-    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+def in_shard_order(sharded: DataFrame) -> DataFrame:
+    """Arrange the result of `assign_shards` so that written files follow shards and slots."""
+    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
 
 
 def _as_number(docs: DataFrame, dimension: Column | str) -> Column:
