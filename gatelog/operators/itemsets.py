@@ -15,7 +15,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
 
     `contents` has distinct rows of `basket` and `item`. A set is a sorted prefix and a last item.
     It is only counted where a basket holds the two frequent sets that it is joined from (Agrawal
-    and Srikant, VLDB 1994). Every step is a join or a count, and no set reaches the driver.
+    and Srikant, VLDB 1994). Every step is a join or a count, and no set is ever collected.
     """
     key, levels = ["prefix", "item"], []
     held = contents.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")

@@ -59,10 +59,8 @@ def similar_sets(memberships: DataFrame, threshold: float, min_size: int = 1) ->
 def _bitmaps(members: DataFrame) -> DataFrame:
     """Each item's members as a `bitmap` per `chunk` of all members: a map of its non-zero words."""
     numbered = members.select("member").distinct().withColumn("n", F.monotonically_increasing_id())
-    words = members.join(materialize(numbered), "member").groupBy(
-        "item", F.expr("n div 64 AS word")
-    )
-    words = words.agg(F.expr("bit_or(shiftleft(1L, int(n % 64))) AS bits"))
+    placed = members.join(materialize(numbered), "member").withColumn("word", F.expr("n div 64"))
+    words = placed.groupBy("item", "word").agg(F.expr("bit_or(shiftleft(1L, int(n % 64))) AS bits"))
     chunks = words.groupBy("item", F.expr(f"word div {WORDS_PER_BITMAP} AS chunk"))
     return chunks.agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("bitmap"))
 
