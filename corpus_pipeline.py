@@ -41,7 +41,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def split_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay all rows, repeats included, out in shards of like language, source and length."""
-    return in_shard_order(assign_shards(docs, ["lang", "source", F.log1p("n_chars")], SHARDS))
+    sharded = assign_shards(docs, ["lang", "source", F.log1p("n_chars")], SHARDS)
+    return in_shard_order(sharded, SHARDS)
 
 
 STAGES = [

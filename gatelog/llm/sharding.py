@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gatelog.llm.corpus import carry, read_corpus_table, restore, whole_text
-from gatelog.llm.prefix_sums import slice_of, sum_before, with_offsets
+from gatelog.llm.prefix_sums import SLICE_BITS, slice_of, sum_before, with_offsets
 from gatelog.session import materialize, materialize_measured
 
 ROW_OVERHEAD_BYTES = 8
@@ -87,7 +87,7 @@ def assign_shards(
     point = {
         "size": F.octet_length(whole_text()).cast("long") + ROW_OVERHEAD_BYTES,
         "content": F.xxhash64(whole_text()),
-        "lot": F.xxhash64(whole_text(), "doc_id"),
+        "lot": _lot(),
         "values": F.array(*(_as_number(docs, dimension) for dimension in dimensions)),
     }
     rows, axes = carry(docs, **point), range(len(dimensions))
@@ -111,9 +111,20 @@ def assign_shards(
     return restore(_with_slots(routed, leaves), docs, "size", "shard", "slot")
 
 
-def in_shard_order(sharded: DataFrame) -> DataFrame:
-    """Arrange the result of `assign_shards` so that written files follow shards and slots."""
-    return sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+def in_shard_order(sharded: DataFrame, shards: int) -> DataFrame:
+    """Arrange the result of `assign_shards` so that written files follow its `shards` and slots.
+
+    Ranges of equally many rows would be uneven, since long documents share their shards. Shards are
+    equal in bytes, so each is cut into the same number of pieces, by the lots behind its slots.
+    """
+    pieces = math.ceil(int(sharded.sparkSession.conf.get("spark.sql.shuffle.partitions")) / shards)
+    piece = F.floor((slice_of(_lot()) / 2**SLICE_BITS + 0.5) * pieces).cast("int")
+    arranged = sharded.repartitionById(shards * pieces, F.col("shard") * pieces + piece)
+    return arranged.sortWithinPartitions("shard", "slot")
+
+
+def _lot() -> Column:
+    return F.xxhash64(whole_text(), "doc_id")
 
 
 def _as_number(docs: DataFrame, dimension: Column | str) -> Column:

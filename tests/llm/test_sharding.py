@@ -61,14 +61,14 @@ def test_every_odd_row_gets_a_slot_and_is_written(spark, tmp_path):
     docs = with_clashing_columns(corpus(spark, rows))
     sharded = assign_shards(docs, ["lang", "source", docs["doc_id"] * math.inf], shards=5)
     assert sharded.columns[-3:] == ["size", "shard", "slot"] and "Shard" not in sharded.columns
-    in_shard_order(sharded).write.partitionBy("shard").parquet(str(tmp_path / "shards"))
+    in_shard_order(sharded, 5).write.partitionBy("shard").parquet(str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).collect()
     assert Counter((r.doc_id, r.text, r.key) for r in written) == Counter(
         (r.doc_id, r.text, "extra") for r in docs.collect()
     )
     assert all(row.size == len((row.text or "").encode()) + 8 for row in written)
     assert set(by_shard(written)) <= set(range(5))
-    places = in_shard_order(sharded).select("shard", "slot").collect()
+    places = in_shard_order(sharded, 5).select("shard", "slot").collect()
     assert places == sorted(places)
 
 
