@@ -1,10 +1,11 @@
 """Session settings, and the shared folder in which jobs keep intermediate data."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import StorageLevel, inheritable_thread_target
@@ -40,6 +41,10 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each setting that a block has changed: its own value under None, then those of open blocks.
+_changed_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,18 +67,31 @@ def prepare_session(spark: SparkSession) -> None:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change settings for the length of a block. Of overlapping blocks, the latest counts."""
+    with ExitStack() as changes:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            changes.enter_context(_session_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    block, key = object(), (spark, name)
+    with _settings_lock:
+        values = _changed_settings.get(key) or {None: spark.conf.get(name, None)}
+        spark.conf.set(name, value)
+        values[block], _changed_settings[key] = value, values
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _settings_lock:
+            del values[block]
+            if len(values) == 1:
+                del _changed_settings[key]
+            if (remaining := next(reversed(values.values()))) is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, remaining)
 
 
 def is_local(spark: SparkSession) -> bool:

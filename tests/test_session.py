@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -31,3 +32,12 @@ def test_only_the_time_zone_overrides_the_callers_settings(spark):
     with session_settings(spark, own):
         prepare_session(spark)
         assert [spark.conf.get(name) for name in own] == ["UTC", "9"]
+
+
+def test_overlapping_blocks_leave_the_settings_as_they_were(spark):
+    name = "spark.gatelog.overlapping"
+    with ExitStack() as later:
+        with session_settings(spark, {name: "first"}):
+            later.enter_context(session_settings(spark, {name: "second"}))
+        assert spark.conf.get(name, None) == "second"
+    assert spark.conf.get(name, None) is None
