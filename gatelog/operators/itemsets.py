@@ -5,10 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.functions.measures import row_count
+from gatelog.functions.measures import row_count, summed
 from gatelog.operators.lookup import join_lookup
 from gatelog.session import materialize
 
+_SET = ["prefix", "item"]
+
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """The sorted sets of `items` that at least `min_baskets` hold, with their number of `baskets`.
@@ -16,18 +18,51 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     `contents` has distinct rows of `basket` and `item`. A set is a sorted prefix and a last item.
     It is only counted where a basket holds the two frequent sets that it is joined from (Agrawal
     and Srikant, VLDB 1994). Every step is a join or a count, and no set is ever collected.
+
+    The largest baskets, such as a crawler's, are too few to make a set frequent by themselves. So
+    their items are never paired up: they are only searched for the sets that the others propose,
+    which costs no more than proposing those did.
     """
-    key, levels = ["prefix", "item"], []
-    held = contents.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")
-    while True:
-        counts = held.groupBy(key).agg(row_count("baskets")).where(F.col("baskets") >= min_baskets)
-        levels.append(materialize(counts))
-        if len(levels) == max_size:
-            break
-        held = materialize(join_lookup(held, levels[-1].select(key), key, "left_semi"))
+    singles = contents.selectExpr("basket", "slice(array(item), 1, 0) AS prefix", "item")
+    is_frequent = F.col("baskets") >= min_baskets
+    levels = [materialize(_count(singles).where(is_frequent))]
+    singles = _only(singles, levels[0], _SET)
+    largest, number_largest = _largest_baskets(singles, min_baskets // 2)
+    held = join_lookup(singles, largest, ["basket"], "left_anti")
+    held_by_largest = items_of_largest = _only(singles, largest, ["basket"])
+
+    for size in range(2, max_size + 1):
         joined = held.withColumnRenamed("item", "last").join(held, ["basket", "prefix"])
         held = joined.where("last < item").selectExpr(
             "basket", "array_append(prefix, last) AS prefix", "item"
         )
+        proposed = materialize(_count(held).where(F.col("baskets") >= min_baskets - number_largest))
+        prefixes = held_by_largest.selectExpr("basket", "array_append(prefix, item) AS prefix")
+        sought = prefixes.join(proposed.select(_SET), "prefix")
+        held_by_largest = materialize(sought.join(items_of_largest, ["basket", "item"], "semi"))
+        counts = proposed.unionByName(_count(held_by_largest)).groupBy(_SET).agg(*summed("baskets"))
+        levels.append(materialize(counts.where(is_frequent)))
+        if size < max_size:
+            held = _only(held, levels[-1], _SET)
     found = reduce(DataFrame.union, levels)
     return found.selectExpr("array_append(prefix, item) AS items", "baskets")
+
+
+def _count(held: DataFrame) -> DataFrame:
+    return held.groupBy(_SET).agg(row_count("baskets"))
+
+
+def _only(held: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    return materialize(join_lookup(held, wanted.select(key), key, "left_semi"))
+
+
+def _largest_baskets(contents: DataFrame, at_most: int) -> tuple[DataFrame, int]:
+    """The baskets from some power of two in size upwards, and their number."""
+    sizes = contents.groupBy("basket").agg(F.floor(F.log2(F.count("*"))).alias("power"))
+    sizes, powers, number = materialize(sizes), [], 0
+    for power, baskets in sorted(sizes.groupBy("power").count().collect(), reverse=True):
+        if number + baskets > at_most:
+            break
+        powers.append(power)
+        number += baskets
+    return sizes.where(F.col("power").isin(powers)).select("basket"), number

@@ -76,6 +76,19 @@ def test_frequent_sets_against_all_subsets(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_baskets_that_hold_everything_count_without_being_paired_up(spark):
+    # Each of the two full baskets has 1.8 billion pairs. Only with them is any set frequent.
+    items = spark.range(60_000).selectExpr("id AS item", "id - id % 3 AS first")
+    holders = "array(-1, -2, first, first + 1, if(first < 27, first + 2, -3 - item))"
+    found = frequent_sets(items.selectExpr(f"explode({holders}) AS basket", "item"), 5, max_size=4)
+    assert sorted(found.where("size(items) > 1").collect()) == sorted(
+        (list(chosen), 5)
+        for first in range(0, 27, 3)
+        for size in (2, 3)
+        for chosen in combinations(range(first, first + 3), size)
+    )
+
+
 def test_sets_that_span_several_bitmaps_are_compared_exactly(spark):
     ranges = {"a": (0, 12_000), "b": (1000, 13_000), "c": (12_500, 20_000)}
     sets = (
