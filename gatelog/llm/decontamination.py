@@ -20,6 +20,8 @@ SEED_WORDS = 3
 # it is no stock phrase of the benchmark, found in more than STOCK_PHRASE_ITEMS items.
 RARE_BITS = 30
 STOCK_PHRASE_ITEMS = 20
+# So many words in a row are rare even if each is common. They seed what short seeds leave bare.
+LONG_SEED_WORDS = 7
 # Shorter items turn up in any text.
 MIN_ITEM_WORDS = 5
 
@@ -59,6 +61,7 @@ def find_leaks(
     `similarity` its share of a perfect one. It has `matched_words` equal words and spans the words
     from `start_word` up to `end_word`. A copy needs `min_similarity` and the score of `min_words`
     unbroken words, or of the whole item if that is shorter. That of `sure_words` always suffices.
+    Any run of more than LONG_SEED_WORDS words of an item gets aligned, stock phrases apart.
 
     Null texts, and items under MIN_ITEM_WORDS words, match nothing. Items with equal words count as
     one, under their least id. Rows that share a `doc_id`, null included, are reported together.
@@ -82,20 +85,25 @@ def find_leaks(
 def _distinct_items(benchmark: DataFrame, fold: WordFolder) -> DataFrame:
     def split(batch: pa.RecordBatch) -> Columns:
         words = fold(batch["text"])
-        seeds = words.ngrams(SEED_WORDS)
-        return {"item_id": batch["item_id"], "pattern": words.to_arrow(), "seeds": seeds.to_arrow()}
+        return {
+            "item_id": batch["item_id"],
+            "pattern": words.to_arrow(),
+            "seeds": words.ngrams(SEED_WORDS).to_arrow(),
+            "long_seeds": words.ngrams(LONG_SEED_WORDS).to_arrow(),
+        }
 
     given = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    items = map_batches(given, split, "item_id long, pattern array<long>, seeds array<long>")
-    items = items.where(F.size("pattern") >= MIN_ITEM_WORDS).groupBy("pattern", "seeds")
+    schema = "item_id long, pattern array<long>, seeds array<long>, long_seeds array<long>"
+    items = map_batches(given, split, schema).where(F.size("pattern") >= MIN_ITEM_WORDS)
+    items = items.groupBy("pattern", "seeds", "long_seeds")
     return items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("pattern"))
 
 
 def _rare_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFrame:
     """Each `item`'s rare `seed`s, and how many of them a passage has `needed` to be aligned.
 
-    Rarity comes from the corpus counts of a seed's words. The count of the seed itself would hide
-    exactly those items that leaked most widely. An item without rare seeds keeps its rarest.
+    A short seed's rarity comes from the corpus counts of its words. The count of the seed itself
+    would hide exactly those items that leaked most widely. An item keeps at least its rarer half.
     """
     words = items.select("item", F.posexplode(F.arrays_zip("pattern", "seeds")))
     words = words.selectExpr("item", "pos", "col.pattern AS word", "col.seeds AS seed")
@@ -106,15 +114,22 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFra
     per_item = Window.partitionBy("item")
     bits = F.sum(word_bits).over(per_item.orderBy("pos").rowsBetween(0, SEED_WORDS - 1))
     seeds = words.join(counts, "word", "left").select("item", "seed", bits.alias("bits"))
-    seeds = materialize(seeds.dropna().dropDuplicates(["item", "seed"]))
-    seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
-
-    most_items = F.greatest(F.min("items").over(per_item), F.lit(STOCK_PHRASE_ITEMS))
-    seeds = seeds.withColumn("most_items", most_items).where("items <= most_items")
     least_bits = F.least(F.median("bits").over(per_item), F.lit(RARE_BITS))
-    seeds = seeds.withColumn("least_bits", least_bits).where("bits >= least_bits")
-    needed = F.least(F.count("*").over(per_item), F.lit(2))
-    return seeds.select("seed", "item", needed.alias("needed"))
+    short = _without_stock_phrases(seeds.dropna()).withColumn("least_bits", least_bits)
+    long = _without_stock_phrases(items.select("item", F.explode("long_seeds").alias("seed")))
+
+    seeds = short.where("bits >= least_bits").unionByName(long, allowMissingColumns=True)
+    short_seeds = F.count("bits").over(per_item)
+    return seeds.select("seed", "item", F.least(short_seeds, F.lit(2)).alias("needed"))
+
+
+def _without_stock_phrases(seeds: DataFrame) -> DataFrame:
+    """Each `item`'s distinct seeds that few items share, or failing those, that the fewest do."""
+    seeds = materialize(seeds.dropDuplicates(["item", "seed"]))
+    seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
+    fewest = F.min("items").over(Window.partitionBy("item"))
+    most_items = F.greatest(fewest, F.lit(STOCK_PHRASE_ITEMS))
+    return seeds.withColumn("most_items", most_items).where("items <= most_items")
 
 
 def _count_words(texts: DataFrame, wanted: DataFrame, fold: WordFolder) -> DataFrame:
@@ -137,11 +152,14 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> Da
     """The stretches of `words` around possible `seeds`, with the `places` of those in them."""
     passing = hash_filter(seeds, "seed")
 
+    def hits_in(ngrams: Sequences) -> np.ndarray:
+        hits = passing(ngrams.hashes)
+        return np.stack([ngrams.hashes[hits].view(np.int64), *reversed(ngrams.locate(hits))])
+
     def cut_out(batch: pa.RecordBatch) -> Columns:
         words = fold(batch["text"])
-        ngrams = words.ngrams(SEED_WORDS)
-        hits = passing(ngrams.hashes)
-        owners, places = ngrams.locate(hits)
+        found = np.hstack([hits_in(words.ngrams(size)) for size in (SEED_WORDS, LONG_SEED_WORDS)])
+        hits, places, owners = found.take(np.lexsort(found), axis=1)
         is_apart = np.diff(places, prepend=0) > 2 * _CONTEXT_WORDS
         bounds = np.append(np.flatnonzero(is_apart | (np.diff(owners, prepend=-1) > 0)), len(hits))
         owners = owners[bounds[:-1]]
@@ -152,7 +170,7 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> Da
             "doc_id": batch["doc_id"].take(owners),
             "start": starts,
             "words": Sequences(content, bounds_of(sizes)).to_arrow(),
-            "seeds": Sequences(ngrams.hashes[hits], bounds).to_arrow(),
+            "seeds": Sequences(hits, bounds).to_arrow(),
             "places": Sequences(places - np.repeat(starts, np.diff(bounds)), bounds).to_arrow(),
         }
 
@@ -174,7 +192,7 @@ def _join_on_seeds(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> D
     parts = pairs.where("found >= needed").join(passages, "passage")
     own_words = "slice(words, skipped + 1, end - skipped) AS words"
     parts = parts.selectExpr("doc_id", "item", "start + skipped AS start", own_words)
-    return parts.join(items.drop("seeds"), "item")
+    return parts.join(items.select("item", "item_id", "pattern"), "item")
 
 
 def _align_pairs(pairs: DataFrame) -> DataFrame:

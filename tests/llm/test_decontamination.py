@@ -47,6 +47,14 @@ def test_a_widely_leaked_item_is_found_and_a_stock_phrase_is_not(spark):
     assert {(row.doc_id, row.item_id) for row in leaks.collect()} == expected
 
 
+def test_a_copied_stretch_of_common_words_is_found(spark):
+    common = prose("common", 13, vocabulary=40)
+    item = f"{prose('opening', 20)} {common} {prose('ending', 20)}"
+    texts = [embedded(common), *(prose(n, 10_000, vocabulary=40) for n in range(20))]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, [item]))
+    assert by_id(leaks, "matched_words", "start_word", "end_word") == {0: (13, 100, 113)}
+
+
 def test_odd_rows_stay_unless_they_leak(spark):
     clean = [*ODD_TEXTS, {"doc_id": 3, "text": "one"}]
     leaky = [{"doc_id": None, "text": ITEMS[0]}, *[{"doc_id": 50, "text": ITEMS[0]}] * 2]
