@@ -6,6 +6,8 @@ never shuffled.
 """
 
 import hashlib
+import io
+import logging
 import re
 import uuid
 from collections import Counter
@@ -15,8 +17,9 @@ from urllib.parse import quote_from_bytes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.files import Folder, open_file, replacing_file
+from gatelog.files import Folder, locate, open_file, replacing_file
 from gatelog.llm.arc import ArcRecord, read_arc
+from gatelog.llm.gzip_members import SoundMembers
 from gatelog.llm.warc import (
     HTTP_RESPONSE,
     REVISIT_PROFILE,
@@ -28,12 +31,15 @@ from gatelog.llm.warc import (
 from gatelog.operators.tasks import flat_map
 from gatelog.session import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _MAX_TASKS = 100_000
+_BUFFER_BYTES = 2**20
 _UNSAFE_IN_URI = re.compile(rb"[^\x21-\x7E]+")
 _UNSAFE_IN_FIELD = re.compile(rb"[^\x20-\x7E]+")
-_COUNTS = ("records", "revisits", "truncated", "undated", "skipped_bytes")
+_COUNTS = ("records", "revisits", "truncated", "undated", "skipped_bytes", "broken_bytes")
 
 
 def convert_arc_files(
@@ -54,8 +60,12 @@ def convert_arc_files(
 
     Returns each new file's `path` and `source`, with its numbers of `records` and `revisits`, of
     `truncated` records, of `undated` ones, which get UNKNOWN_DATE, and of `skipped_bytes` between
-    records. Null paths are ignored, repeated ones count once, and an empty file gives an empty one.
-    Other columns are ignored. A file that cannot be unpacked fails the job.
+    records. A gzip member that fails its checksum is left out, and one that the file cuts short is
+    read as far as it goes; both count as `broken_bytes`, and a warning is logged. Damage to a file
+    of another packing fails the job.
+
+    Null paths are ignored, repeated ones count once, and an empty file gives an empty one. Other
+    columns are ignored.
     """
     target = Folder(files.sparkSession, folder)
     if target.glob("*"):
@@ -70,8 +80,8 @@ def convert_arc_files(
         originals = {revisit["offset"]: revisit["original"] for revisit in file["revisits"] or ()}
         stem = source.rpartition("/")[2].partition(".arc")[0][:40]
         name = f"{stem}-{hashlib.sha1(source.encode()).hexdigest()[:16]}.warc.gz"
-        with open_file(source, unpack=True) as arc, replacing_file(f"{folder}/{name}") as output:
-            for record in read_arc(arc):
+        with replacing_file(f"{folder}/{name}") as output:
+            for record in _records_of(source, counts):
                 fields, block = _as_warc(source, record, originals.get(record.offset))
                 output.write(pack_record(fields, block, gzip_level))
                 counts["records"] += 1
@@ -82,7 +92,12 @@ def convert_arc_files(
 
     schema = ", ".join(["path string, source string", *(f"{name} long" for name in _COUNTS)])
     planned = files.join(revisits, "path", "left").repartition(tasks)
-    return materialize(flat_map(planned, convert, schema))
+    report, facts = materialize_measured(
+        flat_map(planned, convert, schema), broken=F.count_if(F.col("broken_bytes") > 0)
+    )
+    if facts["broken"]:
+        logger.warning("%d archives have broken gzip members and may lack records", facts["broken"])
+    return report
 
 
 def read_warc_files(files: DataFrame) -> DataFrame:
@@ -122,23 +137,35 @@ def _distinct_paths(files: DataFrame) -> tuple[DataFrame, int]:
     return paths, min(max(facts["n"], 1), _MAX_TASKS)
 
 
+def _records_of(path: str, counts: Counter) -> Iterator[ArcRecord]:
+    """The records of an ARC file; its `broken_bytes` are added to `counts` at the end."""
+    if path.endswith(".gz"):
+        file_system, location = locate(path)
+        with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as packed:
+            members = SoundMembers(packed)
+            yield from read_arc(io.BufferedReader(members, _BUFFER_BYTES))
+        counts["broken_bytes"] += members.broken_bytes
+    else:
+        with open_file(path, unpack=True) as stream:
+            yield from read_arc(stream)
+
+
 def _index_captures(files: DataFrame, min_bytes: int) -> DataFrame:
     """The HTTP responses that are complete and large enough to be worth a revisit."""
 
     def index(file: dict) -> Iterator[dict]:
-        with open_file(file["path"], unpack=True) as stream:
-            for record in read_arc(stream):
-                head, payload = split_http(record.block)
-                if head and len(payload) >= min_bytes and not record.is_truncated:
-                    yield file | {
-                        "offset": record.offset,
-                        "record_id": _record_id(file["path"], record),
-                        "url": _escaped(record.fields["url"], _UNSAFE_IN_URI),
-                        "date": record.date or UNKNOWN_DATE,
-                        "http_head": head.decode("latin-1"),
-                        # Different payloads can be made to share a SHA-1.
-                        "content": hashlib.sha256(payload).digest(),
-                    }
+        for record in _records_of(file["path"], Counter()):
+            head, payload = split_http(record.block)
+            if head and len(payload) >= min_bytes and not record.is_truncated:
+                yield file | {
+                    "offset": record.offset,
+                    "record_id": _record_id(file["path"], record),
+                    "url": _escaped(record.fields["url"], _UNSAFE_IN_URI),
+                    "date": record.date or UNKNOWN_DATE,
+                    "http_head": head.decode("latin-1"),
+                    # Different payloads can be made to share a SHA-1.
+                    "content": hashlib.sha256(payload).digest(),
+                }
 
     texts = ", ".join(
         f"{name} string" for name in ("path", "record_id", "url", "date", "http_head")

@@ -7,11 +7,12 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
+from gatelog.llm.gzip_members import GZIP_FRAMING
+
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"
 
 _BLANK_LINE = re.compile(rb"\n\r?\n")
-_GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
 def labelled_digest(content: bytes) -> str:
@@ -30,7 +31,7 @@ def pack_record(fields: Mapping[str, str | None], block: bytes, level: int) -> b
     """A record as a gzip member of its own. Fields without a value are left out."""
     lines = [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]
     head = f"WARC/1.1\r\n{''.join(lines)}Content-Length: {len(block)}\r\n\r\n"
-    return zlib.compress(b"".join([head.encode(), block, b"\r\n\r\n"]), level, _GZIP_FRAMING)
+    return zlib.compress(b"".join([head.encode(), block, b"\r\n\r\n"]), level, GZIP_FRAMING)
 
 
 def read_warc(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -110,5 +110,22 @@ def test_damage_is_counted_and_the_rest_converted(spark, tmp_path):
         read_warc_files(report).collect()
 
 
+def test_a_broken_gzip_member_costs_only_its_own_record(spark, tmp_path):
+    pages = [record(f"http://{n}.example/", HEAD + b"page %d" % n) for n in range(3)]
+    opening, first, second, third = (gzip.compress(part, 0) for part in (archive(1), *pages))
+    archives = {
+        "altered.arc.gz": opening + first + second.replace(b"page", b"cage") + third,
+        "cut.arc.gz": opening + first + second + third[:-11],
+        "whole.arc.gz": opening + first + second + third,
+    }
+    report = convert(spark, tmp_path, archives).orderBy("source")
+    counts = report.select("records", "truncated", "broken_bytes")
+    assert counts.collect() == [(3, 0, len(second)), (4, 1, len(third) - 11), (4, 0, 0)]
+    rows = read_warc_files(report).where("record_type = 'response'").orderBy("path", "url")
+    assert [row.payload.decode() for row in rows.collect()] == [
+        *("page 0", "page 2"), *("page 0", "page 1", "page"), *("page 0", "page 1", "page 2")
+    ]
+
+
 def test_no_files(spark, tmp_path):
     assert read_warc_files(convert(spark, tmp_path, {})).collect() == []
