@@ -2,8 +2,7 @@
 
 import io
 import zlib
-from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from typing import BinaryIO
 
@@ -13,13 +12,13 @@ GZIP_FRAMING = 16 + zlib.MAX_WBITS
 _MAGIC = b"\x1f\x8b\x08"
 # Deflate expands a chunk about a thousand times at most.
 _CHUNK_BYTES = 16 * 1024
+_HELD_BYTES = 16 * 2**20
 
 
 class SoundMembers(io.RawIOBase):
     """The content of the members that pass their checksum, and of a last one that is cut short.
 
-    A member is unpacked once to check it and once to hand it on, so memory stays constant. When all
-    is read, `broken_bytes` are the bytes of the seekable file that belong to no sound member.
+    When all is read, `broken_bytes` are those of the seekable file that are in no sound member.
     Errors of the file system are not damage, and are raised.
     """
 
@@ -41,13 +40,19 @@ class SoundMembers(io.RawIOBase):
     def _sound_pieces(self) -> Iterator[bytes]:
         end = searched = 0
         while (start := self._find_magic(searched)) is not None:
-            if self._fault_of(start):
+            try:
+                pieces = self._checked(start)
+            except (EOFError, zlib.error):
                 searched = start + 1
             else:
-                yield from self._unpack(start)
+                yield from pieces
                 end = searched = self._packed.tell()
                 self.broken_bytes -= end - start
-        if self._fault_of(end) is EOFError:
+        try:
+            self._checked(end)
+        except zlib.error:
+            return
+        except EOFError:
             with suppress(EOFError):
                 yield from self._unpack(end)
 
@@ -61,12 +66,14 @@ class SoundMembers(io.RawIOBase):
                 return None
             offset += len(chunk) - len(_MAGIC) + 1
 
-    def _fault_of(self, start: int) -> type[Exception] | None:
-        try:
-            deque(self._unpack(start), maxlen=0)
-        except (EOFError, zlib.error) as fault:
-            return type(fault)
-        return None
+    def _checked(self, start: int) -> Iterable[bytes]:
+        """A member's content once it has proved sound. One too large to hold is unpacked again."""
+        held, size = [], 0
+        for piece in self._unpack(start):
+            size += len(piece)
+            if size <= _HELD_BYTES:
+                held.append(piece)
+        return held if size <= _HELD_BYTES else self._unpack(start)
 
     def _unpack(self, start: int) -> Iterator[bytes]:
         """The content of the member at `start`; the file is left at the member's end."""

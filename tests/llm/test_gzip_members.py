@@ -33,6 +33,11 @@ def test_a_member_is_found_after_any_gap(gap):
     assert unpack(MEMBERS[0] + bytes(gap) + MEMBERS[3]) == (CONTENTS[0] + CONTENTS[3], gap)
 
 
+def test_a_member_too_large_to_hold_comes_through_whole():
+    large = CONTENTS[3] * 40_000
+    assert unpack(gzip.compress(large, 1) + MEMBERS[0]) == (large + CONTENTS[0], 0)
+
+
 def test_a_file_that_is_cut_short_gives_its_beginning():
     content, broken = unpack(MEMBERS[2][:30_000])
     assert len(content) > 50_000 and CONTENTS[2].startswith(content) and broken == 30_000
