@@ -1,14 +1,15 @@
 """Reading the ARC format of early web archives, versions 1 and 2."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Generator
 from dataclasses import dataclass
 from datetime import datetime
 from typing import BinaryIO
 
 # The fields of a header line by version. Real files have spaces in URLs and content types, so the
-# fields are found from the date and from the end of the line.
-_LEADING = rb"(?P<url>.+?) (?P<address>\S+) (?P<date>\d{8,14}) (?P<content_type>.*)"
+# fields are found from the date and from the end of the line. Only the first date is tried, which
+# keeps the time linear for a stray line that is full of numbers.
+_LEADING = rb"(?>(?P<url>.+?) (?P<address>\S+) (?P<date>\d{8,14}) )(?P<content_type>.*)"
 _VERSION_2 = rb" (?P<status>\S+) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\S+) (?P<file>\S+)"
 _LENGTH = rb" (?P<length>\d{1,18})\r?\n"
 _HEADER_LINES = {1: re.compile(_LEADING + _LENGTH), 2: re.compile(_LEADING + _VERSION_2 + _LENGTH)}
@@ -20,10 +21,9 @@ _CHUNK_BYTES = 2**24
 
 @dataclass(frozen=True)
 class ArcRecord:
-    """A record at `offset` of the unpacked file, which follows `skipped` bytes that are none."""
+    """A record at `offset` of the unpacked file."""
 
     offset: int
-    skipped: int
     version: int
     fields: dict[str, bytes]
     block: bytes
@@ -48,12 +48,12 @@ class ArcRecord:
             return None
 
 
-def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
+def read_arc(stream: BinaryIO) -> Generator[ArcRecord, None, int]:
     """The records of an unpacked ARC file, or of several that were joined.
 
     The version block decides how header lines are read; without one they are of version 1. A block
     has its declared length, whatever it holds. Where a header line is due and none stands, lines
-    are skipped up to the next one.
+    are skipped up to the next one or the end of the file. Returns the number of bytes so skipped.
     """
     version, offset, skipped = 1, 0, 0
     while line := stream.readline(_MAX_LINE_BYTES):
@@ -63,11 +63,12 @@ def read_arc(stream: BinaryIO) -> Iterator[ArcRecord]:
             block = _read_up_to(stream, int(header["length"]))
             if is_description:
                 version = 2 if block.startswith(b"2 ") else 1
-            yield ArcRecord(offset, skipped, version, header.groupdict(), block)
-            offset, skipped = offset + len(block), 0
+            yield ArcRecord(offset, version, header.groupdict(), block)
+            offset += len(block)
         elif line.strip():
             skipped += len(line)
         offset += len(line)
+    return skipped
 
 
 def _read_up_to(stream: BinaryIO, size: int) -> bytes:

@@ -59,10 +59,10 @@ def convert_arc_files(
     identifier.
 
     Returns each new file's `path` and `source`, with its numbers of `records` and `revisits`, of
-    `truncated` records, of `undated` ones, which get UNKNOWN_DATE, and of `skipped_bytes` between
-    records. A gzip member that fails its checksum is left out, and one that the file cuts short is
-    read as far as it goes; both count as `broken_bytes`, and a warning is logged. Damage to a file
-    of another packing fails the job.
+    `truncated` records, of `undated` ones, which get UNKNOWN_DATE, and of `skipped_bytes` outside
+    any record. A gzip member that fails its checksum is left out, and one that the file cuts short
+    is read as far as it goes; both count as `broken_bytes`. Anything truncated, skipped or broken
+    is warned of. Damage to a file of another packing fails the job.
 
     Null paths are ignored, repeated ones count once, and an empty file gives an empty one. Other
     columns are ignored.
@@ -87,16 +87,14 @@ def convert_arc_files(
                 counts["records"] += 1
                 counts["truncated"] += record.is_truncated
                 counts["undated"] += record.date is None
-                counts["skipped_bytes"] += record.skipped
         yield {"path": f"{folder}/{name}", "source": source, **counts, "revisits": len(originals)}
 
     schema = ", ".join(["path string, source string", *(f"{name} long" for name in _COUNTS)])
     planned = files.join(revisits, "path", "left").repartition(tasks)
-    report, facts = materialize_measured(
-        flat_map(planned, convert, schema), broken=F.count_if(F.col("broken_bytes") > 0)
-    )
-    if facts["broken"]:
-        logger.warning("%d archives have broken gzip members and may lack records", facts["broken"])
+    damaged = F.count_if(F.expr("truncated + skipped_bytes + broken_bytes > 0"))
+    report, facts = materialize_measured(flat_map(planned, convert, schema), damaged=damaged)
+    if facts["damaged"]:
+        logger.warning("%d archives are damaged and may lack records", facts["damaged"])
     return report
 
 
@@ -138,16 +136,16 @@ def _distinct_paths(files: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _records_of(path: str, counts: Counter) -> Iterator[ArcRecord]:
-    """The records of an ARC file; its `broken_bytes` are added to `counts` at the end."""
+    """The records of an ARC file; its skipped and broken bytes are put in `counts` at the end."""
     if path.endswith(".gz"):
         file_system, location = locate(path)
         with io.BufferedReader(file_system.open_input_file(location), _BUFFER_BYTES) as packed:
             members = SoundMembers(packed)
-            yield from read_arc(io.BufferedReader(members, _BUFFER_BYTES))
-        counts["broken_bytes"] += members.broken_bytes
+            counts["skipped_bytes"] = yield from read_arc(io.BufferedReader(members, _BUFFER_BYTES))
+        counts["broken_bytes"] = members.broken_bytes
     else:
         with open_file(path, unpack=True) as stream:
-            yield from read_arc(stream)
+            counts["skipped_bytes"] = yield from read_arc(stream)
 
 
 def _index_captures(files: DataFrame, min_bytes: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import time
 
 import pytest
 from pyspark.errors import PythonException
@@ -110,6 +111,21 @@ def test_damage_is_counted_and_the_rest_converted(spark, tmp_path):
         read_warc_files(report).collect()
 
 
+def test_lines_after_the_last_record_are_counted_and_warned_of(spark, tmp_path, caplog):
+    archives = {"other.arc": b"no archive\n", "tail.arc.gz": gzip.compress(archive(2) + b"noise")}
+    report = convert(spark, tmp_path, archives).orderBy("source")
+    assert report.select("records", "skipped_bytes").collect() == [(0, 11), (1, 5)]
+    assert "2 archives are damaged" in caplog.text
+
+
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_long_stray_line_of_dates_is_skipped_in_linear_time(version):
+    content = archive(version) + b"19961104142103 " * 10_000 + b"\n" + archive(version)
+    started = time.process_time()
+    assert len(list(read_arc(io.BytesIO(content)))) == 2
+    assert time.process_time() - started < 1
+
+
 def test_a_broken_gzip_member_costs_only_its_own_record(spark, tmp_path):
     pages = [record(f"http://{n}.example/", HEAD + b"page %d" % n) for n in range(3)]
     opening, first, second, third = (gzip.compress(part, 0) for part in (archive(1), *pages))
