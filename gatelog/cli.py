@@ -13,25 +13,24 @@ from gatelog.catalog import all_queries
 from gatelog.functions.arrival import LOOKBACK_DAYS
 from gatelog.operators.enrich import parse_case_rules
 from gatelog.plans import compaction, discovery, keyed_load, late, reindex, rollup, spec
-from gatelog.plans.daily_run import DailyJob, yesterday
+from gatelog.plans.daily_run import DailyJob, runs_of, yesterday
 from gatelog.plans.inventory import take_inventory
 from gatelog.plans.lake import Lake, rollup_table
-from gatelog.plans.landing import land, land_new_files, verify_landing
-from gatelog.plans.load import LoadSettings, lake_for, load_landed
+from gatelog.plans.landing import land, verify_landing
+from gatelog.plans.load import LoadSettings, lake_for, load_landed, loaded_parts
 from gatelog.session import build_session
 from gatelog.sinks.table import ROWS_PER_FILE
 from gatelog.sinks.topic import Topic
-from gatelog.sinks.zone import Run, TextZone
+from gatelog.sinks.zone import Run
 from gatelog.sources.deliveries import find_pending_files, mark_processed
 from gatelog.sources.other_logs import read_source_settings
-from gatelog.sources.raw_zone import landed_parts, read_raw_lines, stream_raw_lines
+from gatelog.sources.raw_zone import read_raw_lines
 from gatelog.sources.registry import ACCESS_SOURCE, LogSource, log_source
 from gatelog.sources.sites import Site, read_sites
 from gatelog.sources.specs import RollupSpec
 from gatelog.sources.tables import read_table
 from gatelog.sources.tsv import read_tsv_lines
-from gatelog.streaming.ingest import ingest_lines
-from gatelog.streaming.replay import run_available
+from gatelog.streaming.ingest import ingest_deliveries
 
 logger = logging.getLogger(__name__)
 
@@ -131,11 +130,11 @@ def _land(spark: SparkSession, args: Namespace) -> None:
 
 @_command("mark-processed", f"{_RUN_OPTIONS} --through")
 def _mark_processed(spark: SparkSession, args: Namespace) -> None:
-    """Rename the delivered files that were landed, in runs that have enriched output."""
+    """Rename the delivered files that were landed and have been loaded since."""
     _, sites = _chosen(spark, args)
     lake = Lake(spark, args.lake, args.source)
-    loaded = lake.enriched.runs(Run(day, site.name) for day in _run_dates(args) for site in sites)
-    logger.info("%d files were marked", mark_processed(landed_parts(lake.raw, loaded)))
+    runs = runs_of(sites, _run_dates(args))
+    logger.info("%d files were marked", mark_processed(loaded_parts(lake, runs)))
 
 
 @_command("load", f"{_LOAD_OPTIONS} --into")
@@ -227,14 +226,11 @@ def _index_spec(spark: SparkSession, args: Namespace) -> None:
 
 
 @_command("stream-ingest", "--deliveries --lake --tables")
-def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
+def _stream_ingest(spark: SparkSession, args: Namespace) -> int:
     """Parse and enrich the proxy files that have arrived since the last call."""
     lake = Lake(spark, args.lake)
     sites, users = read_sites(spark, args.tables), read_table(spark, args.tables, "proxy_users")
-    days = sorted({run.run_date for run in TextZone(spark, args.deliveries, "rawdata").runs()})
-    land_new_files(find_pending_files(spark, args.deliveries, sites, days), lake.streamed_raw)
-    writers = ingest_lines(stream_raw_lines(lake.streamed_raw), sites, users, lake)
-    run_available(spark, writers, f"{args.lake}/checkpoints/stream-ingest")
+    return 1 if ingest_deliveries(args.deliveries, sites, users, lake).failed else 0
 
 
 @_command("inventory", "--deliveries --lake --source --output")

@@ -72,9 +72,20 @@ def land(
     return runs
 
 
-def land_new_files(files: DataFrame, zone: TextZone) -> list[Run]:
-    """Land only those files that the zone does not hold yet."""
-    return land(files.join(landed_parts(zone), list(FILE_KEY), "left_anti"), zone)
+def land_new_files(files: DataFrame, zone: TextZone, runs: Iterable[Run]) -> list[Run]:
+    """Of the files of some runs, land only those that the zone does not hold yet."""
+    return land(files.join(landed_parts(zone, runs), list(FILE_KEY), "left_anti"), zone)
+
+
+def changed_since_landing(files: DataFrame, zone: TextZone) -> dict[Run, LandingError]:
+    """An error for each run with delivered files whose size is no longer the one landed."""
+    landed = landed_parts(zone).selectExpr(*FILE_KEY, "source_bytes AS landed_bytes")
+    changed = files.join(landed, list(FILE_KEY)).where("source_bytes != landed_bytes")
+    by_run = changed.groupBy(*Run._fields).agg(F.count("*"), F.min("rel_path"))
+    return {
+        Run(*run): LandingError(f"{count} file(s) changed after landing, the first being {name}")
+        for *run, count, name in by_run.collect()
+    }
 
 
 def verify_landing(zone: TextZone, runs: Iterable[Run]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The load: parse raw lines, enrich the records, and write them to the lake run by run."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
@@ -22,11 +22,12 @@ from gatelog.schema import FILLED_COLUMNS, RUN_KEY
 from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.zone import Run
 from gatelog.sources.positional import is_record
-from gatelog.sources.raw_zone import read_raw_lines
+from gatelog.sources.raw_zone import landed_parts, read_raw_lines
 from gatelog.sources.registry import LogSource, log_source
 from gatelog.sources.sites import read_sites
 from gatelog.sources.spool import restore_as_files
 from gatelog.sources.tables import read_table, read_texts
+from gatelog.sources.text_files import list_files
 
 # What the proxy loads return: all that is the same whenever a line is loaded.
 LOADED_COLUMNS = ("line_id", "run_date", *(c for c in FILLED_COLUMNS if c != "insert_datetime"))
@@ -99,6 +100,15 @@ def load_landed(
     return load_lines(lines, source, users, output or lake, settings)
 
 
+def loaded_parts(lake: Lake, runs: Iterable[Run]) -> DataFrame:
+    """Those `landed_parts` of some runs that were there before the run's TSV files were written."""
+    folders = lake.enriched.runs(runs)
+    loads = list_files(lake.spark, folders).groupBy(*RUN_KEY)
+    loads = loads.agg(F.min("modified_at").alias("loaded_at"))
+    parts = landed_parts(lake.raw, folders).join(loads, list(RUN_KEY))
+    return parts.where("modified_at <= loaded_at").drop("loaded_at")
+
+
 def load_lines(
     lines: DataFrame,
     source: LogSource,

@@ -1,25 +1,34 @@
 """Getting rows into the lake as they arrive, and out again to consumers."""
 
+import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.arrival import FUTURE, IN_WINDOW, LATE, UNDATED, arrival_class
+from gatelog.plans.daily_run import RunReport, isolate_failures, runs_of
 from gatelog.plans.lake import QUARANTINE_COLUMNS, Lake
+from gatelog.plans.landing import changed_since_landing, land_new_files
 from gatelog.plans.load import enrich_lines
 from gatelog.plans.quarantine import quarantined_lines
 from gatelog.schema import ENRICHED_COLUMNS, FILE_KEY, FILLED_COLUMNS
 from gatelog.session import cached, run_together, work_folder
 from gatelog.sinks.table import Table
 from gatelog.sinks.topic import Topic, decode_messages, encode_messages
+from gatelog.sinks.zone import Run, TextZone
+from gatelog.sources.deliveries import find_pending_files
 from gatelog.sources.positional import is_record
+from gatelog.sources.raw_zone import stream_raw_lines
 from gatelog.sources.registry import proxy_source
 from gatelog.sources.sites import Site, is_pending, read_sites
 from gatelog.sources.tables import read_log, read_table, read_texts
 from gatelog.streaming.batches import append_batch, batch_table
-from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
+from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs, run_available
+
+logger = logging.getLogger(__name__)
 
 ROUTES = {IN_WINDOW: "main", LATE: "delta", FUTURE: "held", UNDATED: "quarantine"}
 
@@ -42,6 +51,28 @@ def streamed_log(lake: Lake) -> Table:
     return batch_table(lake.spark, lake.table_path("streamed-log"), columns, "event_date")
 
 
+def ingest_deliveries(path: str, sites: Sequence[Site], users: DataFrame, lake: Lake) -> RunReport:
+    """Land and stream in the files that have been delivered at `path` since the last call.
+
+    A run counts as failed if its delivery is damaged, which holds up no other run, or if one of its
+    files has changed in size since it was taken in: the stream takes each file only once.
+    """
+    spark, zone = lake.spark, lake.streamed_raw
+    pending = partial(find_pending_files, spark, path)
+
+    def land_some(chosen: Sequence[Site], run_dates: Sequence[date]) -> list[Run]:
+        return land_new_files(pending(chosen, run_dates), zone, runs_of(chosen, run_dates))
+
+    days = sorted({run.run_date for run in TextZone(spark, path, "rawdata").runs()})
+    report = isolate_failures(land_some, sites, [days])
+    writers = ingest_lines(stream_raw_lines(zone), sites, users, lake)
+    run_available(spark, writers, f"{lake.root}/checkpoints/stream-ingest")
+    for run, error in sorted(changed_since_landing(pending(sites, days), zone).items()):
+        logger.error("the stream is out of date for %s on %s: %s", run.site, run.run_date, error)
+        report.failed.setdefault(run, error)
+    return report
+
+
 def ingest_lines(
     lines: DataFrame, sites: Sequence[Site], users: DataFrame, lake: Lake
 ) -> list[DataStreamWriter]:
