@@ -5,6 +5,8 @@ from typing import NamedTuple
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
+# In a pattern, this stands for whatever word the text has.
+ANY_WORD = 1
 
 
 class Alignment(NamedTuple):
@@ -37,7 +39,8 @@ def align(pattern: np.ndarray, text: np.ndarray, band: range | None = None) -> A
         if low >= high:
             continue
         cells = slice(low + 1, high + 1)
-        step = np.where(text[low:high] == word, MATCH * per_point + per_match, MISMATCH * per_point)
+        is_equal = True if word == ANY_WORD else text[low:high] == word
+        step = np.where(is_equal, MATCH * per_point + per_match, MISMATCH * per_point)
         reached = np.maximum(row[low:high] + step, row[cells] + GAP * per_point)
         reached = np.maximum(reached, fresh[cells])
         row[cells] = np.maximum.accumulate(reached - gaps[cells]) + gaps[cells]

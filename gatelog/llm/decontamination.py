@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatelog.llm.alignment import MATCH, align
+from gatelog.llm.alignment import ANY_WORD, MATCH, Alignment, align
 from gatelog.llm.corpus import Columns, map_batches, read_corpus_table, texts_of, whole_text
 from gatelog.llm.hash_filter import hash_filter
 from gatelog.llm.words import Sequences, WordFolder, bounds_of, ranges
 from gatelog.session import materialize, materialize_measured
 
 SEED_WORDS = 3
-# A seed is rare if chance puts its words together less than once in 2 ** RARE_BITS places, and if
-# it is no stock phrase of the benchmark, found in more than STOCK_PHRASE_ITEMS items.
+# A seed is rare if chance puts its words together less than once in 2 ** RARE_BITS places.
 RARE_BITS = 30
+# Text that more items share is a stock phrase. It seeds like any other, but is no copy on its own
+# unless it makes up enough of the item.
 STOCK_PHRASE_ITEMS = 20
 # So many words in a row are rare even if each is common. They seed what short seeds leave bare.
 LONG_SEED_WORDS = 7
@@ -60,8 +61,9 @@ def find_leaks(
     `score` is that of the best alignment of words, without regard to case and punctuation, and
     `similarity` its share of a perfect one. It has `matched_words` equal words and spans the words
     from `start_word` up to `end_word`. A copy needs `min_similarity` and the score of `min_words`
-    unbroken words, or of the whole item if that is shorter. That of `sure_words` always suffices.
-    Any run of more than LONG_SEED_WORDS words of an item gets aligned, stock phrases apart.
+    unbroken words, or of the whole item if that is shorter. That of `sure_words` suffices, unless
+    the match is made only of stock phrases. Any run of more than LONG_SEED_WORDS words of an item
+    gets aligned, however many items share it.
 
     Null texts, and items under MIN_ITEM_WORDS words, match nothing. Items with equal words count as
     one, under their least id. Rows that share a `doc_id`, null included, are reported together.
@@ -69,12 +71,15 @@ def find_leaks(
     """
     fold, texts = WordFolder(), texts_of(docs)
     items = materialize(_distinct_items(benchmark, fold))
-    seeds = materialize(_rare_seeds(items, texts, fold))
+    seeds = materialize(_rated_seeds(items, texts, fold))
+    items = materialize(_with_outlines(items, seeds))
+    seeds = seeds.where("is_rare")
     passages = materialize(_seeded_passages(texts, seeds, fold))
 
     perfect = MATCH * F.col("item_words")
     needed = F.greatest(min_similarity * perfect, F.least(perfect, F.lit(MATCH * min_words)))
-    aligned = _align_pairs(_join_on_seeds(passages, seeds, items))
+    pairs = _join_on_seeds(passages, seeds, items.withColumn("needed", needed))
+    aligned = _align_pairs(pairs, MATCH * sure_words)
     copies = aligned.where(F.col("score") >= F.least(needed, F.lit(MATCH * sure_words)))
     similarity = (F.col("score") / perfect).alias("similarity")
     best = F.max(F.struct("score", similarity, "matched_words", "start_word", "end_word"))
@@ -82,15 +87,15 @@ def find_leaks(
     return by_pair.select("doc_id", "item_id", "best.*")
 
 
+def _seeds_of(words: Sequences) -> dict[str, Sequences]:
+    return {"seeds": words.ngrams(SEED_WORDS), "long_seeds": words.ngrams(LONG_SEED_WORDS)}
+
+
 def _distinct_items(benchmark: DataFrame, fold: WordFolder) -> DataFrame:
     def split(batch: pa.RecordBatch) -> Columns:
         words = fold(batch["text"])
-        return {
-            "item_id": batch["item_id"],
-            "pattern": words.to_arrow(),
-            "seeds": words.ngrams(SEED_WORDS).to_arrow(),
-            "long_seeds": words.ngrams(LONG_SEED_WORDS).to_arrow(),
-        }
+        seeds = {kind: hashes.to_arrow() for kind, hashes in _seeds_of(words).items()}
+        return {"item_id": batch["item_id"], "pattern": words.to_arrow(), **seeds}
 
     given = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
     schema = "item_id long, pattern array<long>, seeds array<long>, long_seeds array<long>"
@@ -99,8 +104,8 @@ def _distinct_items(benchmark: DataFrame, fold: WordFolder) -> DataFrame:
     return items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("pattern"))
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFrame:
-    """Each `item`'s rare `seed`s, and how many of them a passage has `needed` to be aligned.
+def _rated_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFrame:
+    """Each `item`'s distinct `seed`s, and whether each `is_rare` and `is_stock`.
 
     A short seed's rarity comes from the corpus counts of its words. The count of the seed itself
     would hide exactly those items that leaked most widely. An item keeps at least its rarer half.
@@ -114,22 +119,48 @@ def _rare_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFra
     per_item = Window.partitionBy("item")
     bits = F.sum(word_bits).over(per_item.orderBy("pos").rowsBetween(0, SEED_WORDS - 1))
     seeds = words.join(counts, "word", "left").select("item", "seed", bits.alias("bits"))
-    least_bits = F.least(F.median("bits").over(per_item), F.lit(RARE_BITS))
-    short = _without_stock_phrases(seeds.dropna()).withColumn("least_bits", least_bits)
-    long = _without_stock_phrases(items.select("item", F.explode("long_seeds").alias("seed")))
+    own_median = F.median(F.when(~F.col("is_stock"), F.col("bits"))).over(per_item)
+    least_bits = F.least(F.median("bits").over(per_item), own_median, F.lit(RARE_BITS))
+    short = _mark_stock_phrases(seeds.dropna()).withColumn("is_rare", F.col("bits") >= least_bits)
+    long = _mark_stock_phrases(items.select("item", F.explode("long_seeds").alias("seed")))
 
-    seeds = short.where("bits >= least_bits").unionByName(long, allowMissingColumns=True)
-    short_seeds = F.count("bits").over(per_item)
-    return seeds.select("seed", "item", F.least(short_seeds, F.lit(2)).alias("needed"))
+    seeds = short.unionByName(long.withColumn("is_rare", F.lit(True)), allowMissingColumns=True)
+    own_seeds = F.count(F.when(F.expr("is_rare AND NOT is_stock"), F.col("bits"))).over(per_item)
+    least_hits = F.least(own_seeds, F.lit(2)).alias("least_hits")
+    return seeds.select("seed", "item", "is_rare", "is_stock", least_hits)
 
 
-def _without_stock_phrases(seeds: DataFrame) -> DataFrame:
-    """Each `item`'s distinct seeds that few items share, or failing those, that the fewest do."""
+def _mark_stock_phrases(seeds: DataFrame) -> DataFrame:
+    """Each `item`'s distinct seeds. Its least shared ones are its own, even if many have them."""
     seeds = materialize(seeds.dropDuplicates(["item", "seed"]))
     seeds = seeds.join(seeds.groupBy("seed").agg(F.count("*").alias("items")), "seed")
     fewest = F.min("items").over(Window.partitionBy("item"))
     most_items = F.greatest(fewest, F.lit(STOCK_PHRASE_ITEMS))
-    return seeds.withColumn("most_items", most_items).where("items <= most_items")
+    return seeds.withColumn("is_stock", F.col("items") > most_items)
+
+
+def _with_outlines(items: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Add each item's `stock` seeds, and its `outline`, in which its own words are ANY_WORD.
+
+    Items with the same outline are one `family`. No text scores more with them than with that.
+    """
+
+    def outline(batch: pa.RecordBatch) -> Columns:
+        patterns, stock = (Sequences.from_arrow(batch[name]) for name in ("pattern", "stock"))
+        outlines = Sequences(np.full_like(patterns.hashes, ANY_WORD), patterns.bounds)
+        ngrams = patterns.ngrams(SEED_WORDS)
+        for row in np.flatnonzero(stock.counts):
+            starts = np.flatnonzero(np.isin(ngrams[row], stock[row]))
+            shared = np.add.outer(starts, np.arange(SEED_WORDS))
+            outlines[row][shared] = patterns[row][shared]
+        given = {name: batch[name] for name in batch.column_names}
+        return given | {"outline": outlines.to_arrow(), "item_words": patterns.counts}
+
+    stock = seeds.where("is_stock").groupBy("item").agg(F.collect_list("seed").alias("stock"))
+    items = items.select("item", "item_id", "pattern").join(stock, "item", "left")
+    schema = """item long, item_id long, item_words long,
+        pattern array<long>, stock array<long>, outline array<long>"""
+    return map_batches(items, outline, schema).withColumn("family", F.xxhash64("outline"))
 
 
 def _count_words(texts: DataFrame, wanted: DataFrame, fold: WordFolder) -> DataFrame:
@@ -158,7 +189,7 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> Da
 
     def cut_out(batch: pa.RecordBatch) -> Columns:
         words = fold(batch["text"])
-        found = np.hstack([hits_in(words.ngrams(size)) for size in (SEED_WORDS, LONG_SEED_WORDS)])
+        found = np.hstack([hits_in(ngrams) for ngrams in _seeds_of(words).values()])
         hits, places, owners = found.take(np.lexsort(found), axis=1)
         is_apart = np.diff(places, prepend=0) > 2 * _CONTEXT_WORDS
         bounds = np.append(np.flatnonzero(is_apart | (np.diff(owners, prepend=-1) > 0)), len(hits))
@@ -181,25 +212,80 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> Da
 
 
 def _join_on_seeds(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
-    """Pair each item's `pattern` with that part of a passage in which its seeds lie."""
-    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "at"))
-    pairs = hits.join(seeds, "seed").groupBy("passage", "item", "needed")
-    pairs = pairs.agg(
-        F.count("*").alias("found"),
-        F.greatest(F.min("at") - _CONTEXT_WORDS, F.lit(0)).cast("int").alias("skipped"),
-        (F.max("at") + _CONTEXT_WORDS).cast("int").alias("end"),
-    )
-    parts = pairs.where("found >= needed").join(passages, "passage")
-    own_words = "slice(words, skipped + 1, end - skipped) AS words"
-    parts = parts.selectExpr("doc_id", "item", "start + skipped AS start", own_words)
-    return parts.join(items.select("item", "item_id", "pattern"), "item")
-
+    """Pair each item's `pattern` with that part of a passage in which its seeds lie.
 
-def _align_pairs(pairs: DataFrame) -> DataFrame:
+    Stock seeds lead to a family first, and to all its items if the passage matches their outline.
+    """
+    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "at"))
+    hits = hits.selectExpr("passage", "seed", "at AS first", "at AS last")
+    extent = F.min("first").alias("first"), F.max("last").alias("last")
+
+    members = items.select("family", "item")
+    stock = seeds.where("is_stock").join(members, "item").select("seed", "family").distinct()
+    outlines = items.select("family", "outline", "item_words", "needed").distinct()
+    families = hits.join(stock, "seed").groupBy("passage", "family").agg(*extent)
+    families = _matching_outlines(_with_words(families.join(outlines, "family"), passages))
+    shared = materialize(families).join(members, "family").drop("family")
+
+    own = hits.join(seeds.where("NOT is_stock"), "seed").groupBy("passage", "item", "least_hits")
+    own = own.agg(F.count("*").alias("found"), *extent).where("found >= least_hits")
+    pairs = own.select(shared.columns).union(shared).groupBy("passage", "item").agg(*extent)
+    return _with_words(pairs.join(items.drop("outline", "family"), "item"), passages)
+
+
+def _with_words(pairs: DataFrame, passages: DataFrame) -> DataFrame:
+    """Add the `words` from `start` on that a match through the seeds `first` to `last` can span."""
+    reach = F.greatest((MATCH + 1) * F.col("item_words"), F.lit(_CONTEXT_WORDS))
+    skipped = F.greatest(F.col("first") - reach, F.lit(0)).cast("int")
+    words = F.slice("words", skipped + 1, (F.col("last") + reach).cast("int") - skipped)
+    pairs = pairs.join(passages.drop("seeds", "places"), "passage")
+    return pairs.withColumns({"start": F.col("start") + skipped, "words": words})
+
+
+def _matching_outlines(pairs: DataFrame) -> DataFrame:
+    """Those pairs of a `passage` and a `family` whose `outline` reaches the `needed` score."""
+    kept = pairs.select("passage", "family", "first", "last").schema.toNullable()
+
+    def keep(batch: pa.RecordBatch) -> Columns:
+        outlines, words = (Sequences.from_arrow(batch[name]) for name in ("outline", "words"))
+        scores = np.array([align(outlines[row], words[row]).score for row in range(len(batch))])
+        matches = batch.select(kept.names).filter(scores >= batch["needed"].to_numpy())
+        return {name: matches[name] for name in kept.names}
+
+    return map_batches(pairs, keep, kept.simpleString())
+
+
+def _best_copy(
+    pattern: np.ndarray, stock: np.ndarray, words: np.ndarray, needed: float, sure: int
+) -> Alignment:
+    """The best alignment, passing over those of stock phrases alone that score under `needed`."""
+    found = align(pattern, words)
+    if not len(stock) or not sure <= found.score < needed:
+        return found
+
+    def seeds_in(text: np.ndarray) -> np.ndarray:
+        kinds = _seeds_of(Sequences(text, bounds_of([len(text)])))
+        return np.concatenate([seeds.hashes for seeds in kinds.values()])
+
+    own, words = np.setdiff1d(seeds_in(pattern), stock), words.copy()
+    while found.score and np.isin(seeds_in(words), own).any():
+        held = seeds_in(words[found.start : found.end])
+        if found.score < sure or np.isin(held, own).any() or not np.isin(held, stock).any():
+            return found
+        words[found.start : found.end] = 0
+        found = align(pattern, words)
+    return Alignment(0, 0, 0, 0)
+
+
+def _align_pairs(pairs: DataFrame, sure: int) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         patterns, words = (Sequences.from_arrow(batch[name]) for name in ("pattern", "words"))
-        found = np.array([align(patterns[row], words[row]) for row in range(len(batch))])
-        scores, matched, starts, ends = found.T
+        stock = Sequences.from_arrow(batch["stock"])
+        found = [
+            _best_copy(patterns[row], stock[row], words[row], needed, sure)
+            for row, needed in enumerate(batch["needed"].to_pylist())
+        ]
+        scores, matched, starts, ends = np.array(found).T
         return {
             "doc_id": batch["doc_id"],
             "item_id": batch["item_id"],

@@ -47,6 +47,24 @@ def test_a_widely_leaked_item_is_found_and_a_stock_phrase_is_not(spark):
     assert {(row.doc_id, row.item_id) for row in leaks.collect()} == expected
 
 
+def test_a_passage_that_many_items_share_leaks_all_that_it_makes_up_enough_of(spark):
+    passage, instruction = prose("passage", 50), prose("instruction", 20)
+    items = [f"{passage} {prose(n, 5)}" for n in range(21)]
+    items += [f"{instruction} {prose(n, 60)}" for n in range(21, 42)]
+    texts = [
+        embedded(passage),
+        embedded(edited(passage, range(4, 46, 6))),
+        # These shared words fall short but for one own word, which is part of no matching seed.
+        embedded(" ".join(edited(items[3], [50]).split()[23:52])),
+        embedded(instruction),
+        embedded(" ".join([*items[30].split()[-13:], instruction])),
+    ]
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    expected = {(doc, n): score for doc, score in enumerate([100, 79]) for n in range(21)}
+    expected |= {(2, 3): 55, (4, 30): 26}
+    assert {(row.doc_id, row.item_id): row.score for row in leaks.collect()} == expected
+
+
 def test_a_copied_stretch_of_common_words_is_found(spark):
     common = prose("common", 13, vocabulary=40)
     item = f"{prose('opening', 20)} {common} {prose('ending', 20)}"
