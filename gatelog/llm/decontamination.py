@@ -9,13 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gatelog.llm.alignment import ANY_WORD, MATCH, Alignment, align
+from gatelog.llm.alignment import ANY_WORD, GAP, MATCH, Alignment, align
 from gatelog.llm.corpus import Columns, map_batches, read_corpus_table, texts_of, whole_text
 from gatelog.llm.hash_filter import hash_filter
-from gatelog.llm.words import Sequences, WordFolder, bounds_of, ranges
+from gatelog.llm.words import GOLDEN, Sequences, WordFolder, bounds_of, mix, ranges
 from gatelog.session import materialize, materialize_measured
 
-SEED_WORDS = 3
+# The places of a short seed's three words. Its hash does not depend on them, so it is still found
+# where a word between two of them was replaced, left out or put in.
+SEED_SHAPES = {"unbroken": (0, 1, 2), "early": (0, 1, 3), "late": (0, 2, 3), "spread": (0, 2, 4)}
 # A seed is rare if chance puts its words together less than once in 2 ** RARE_BITS places.
 RARE_BITS = 30
 # Text that more items share is a stock phrase. It seeds like any other, but is no copy on its own
@@ -26,7 +28,8 @@ LONG_SEED_WORDS = 7
 # Shorter items turn up in any text.
 MIN_ITEM_WORDS = 5
 
-_CONTEXT_WORDS = 64
+# A match spans fewer words than this for each word of its item, or gaps would use up its score.
+_REACH = 1 + MATCH // -GAP
 # Added to the size of the corpus, so that a few mentions in a small one make no word common.
 _UNSEEN_WORDS = 1_000_000
 
@@ -63,7 +66,7 @@ def find_leaks(
     from `start_word` up to `end_word`. A copy needs `min_similarity` and the score of `min_words`
     unbroken words, or of the whole item if that is shorter. That of `sure_words` suffices, unless
     the match is made only of stock phrases. Any run of more than LONG_SEED_WORDS words of an item
-    gets aligned, however many items share it.
+    gets aligned, however many items share it, and so does any one of its rare seeds.
 
     Null texts, and items under MIN_ITEM_WORDS words, match nothing. Items with equal words count as
     one, under their least id. Rows that share a `doc_id`, null included, are reported together.
@@ -72,9 +75,9 @@ def find_leaks(
     fold, texts = WordFolder(), texts_of(docs)
     items = materialize(_distinct_items(benchmark, fold))
     seeds = materialize(_rated_seeds(items, texts, fold))
-    items = materialize(_with_outlines(items, seeds))
-    seeds = seeds.where("is_rare")
-    passages = materialize(_seeded_passages(texts, seeds, fold))
+    items, facts = materialize_measured(_with_outlines(items, seeds), longest=F.max("item_words"))
+    seeds, reach = seeds.where("is_rare"), _REACH * (facts["longest"] or 0)
+    passages = materialize(_seeded_passages(texts, seeds, fold, reach))
 
     perfect = MATCH * F.col("item_words")
     needed = F.greatest(min_similarity * perfect, F.least(perfect, F.lit(MATCH * min_words)))
@@ -87,8 +90,22 @@ def find_leaks(
     return by_pair.select("doc_id", "item_id", "best.*")
 
 
+def _short_seeds(words: Sequences, shape: tuple[int, ...]) -> Sequences:
+    count = max(len(words.hashes) - shape[-1], 0)
+    first, second, third = (words.hashes[place:][:count] for place in shape)
+    hashes = ((first * GOLDEN + second) * GOLDEN + third)[words.window_starts(shape[-1] + 1)]
+    return Sequences(mix(hashes), bounds_of(np.maximum(words.counts - shape[-1], 0)))
+
+
 def _seeds_of(words: Sequences) -> dict[str, Sequences]:
-    return {"seeds": words.ngrams(SEED_WORDS), "long_seeds": words.ngrams(LONG_SEED_WORDS)}
+    short = {kind: _short_seeds(words, shape) for kind, shape in SEED_SHAPES.items()}
+    return short | {"long_seeds": words.ngrams(LONG_SEED_WORDS)}
+
+
+def _seeds_in(text: np.ndarray, *kinds: str) -> np.ndarray:
+    """One text's seeds of some kinds, or of all."""
+    seeds = _seeds_of(Sequences(text, bounds_of([len(text)])))
+    return np.concatenate([seeds[kind].hashes for kind in kinds or seeds])
 
 
 def _distinct_items(benchmark: DataFrame, fold: WordFolder) -> DataFrame:
@@ -98,9 +115,10 @@ def _distinct_items(benchmark: DataFrame, fold: WordFolder) -> DataFrame:
         return {"item_id": batch["item_id"], "pattern": words.to_arrow(), **seeds}
 
     given = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"))
-    schema = "item_id long, pattern array<long>, seeds array<long>, long_seeds array<long>"
+    lists = ("pattern", *SEED_SHAPES, "long_seeds")
+    schema = ", ".join(["item_id long", *(f"{name} array<long>" for name in lists)])
     items = map_batches(given, split, schema).where(F.size("pattern") >= MIN_ITEM_WORDS)
-    items = items.groupBy("pattern", "seeds", "long_seeds")
+    items = items.groupBy(*lists)
     return items.agg(F.min("item_id").alias("item_id")).withColumn("item", F.xxhash64("pattern"))
 
 
@@ -110,24 +128,29 @@ def _rated_seeds(items: DataFrame, texts: DataFrame, fold: WordFolder) -> DataFr
     A short seed's rarity comes from the corpus counts of its words. The count of the seed itself
     would hide exactly those items that leaked most widely. An item keeps at least its rarer half.
     """
-    words = items.select("item", F.posexplode(F.arrays_zip("pattern", "seeds")))
-    words = words.selectExpr("item", "pos", "col.pattern AS word", "col.seeds AS seed")
+    words = items.select("item", F.posexplode(F.arrays_zip("pattern", *SEED_SHAPES)))
+    words = words.selectExpr("item", "pos", "col.pattern AS word", "col AS seeds")
     counts, facts = materialize_measured(_count_words(texts, words, fold), total=F.sum("uses"))
     corpus_words = (facts["total"] or 0) + _UNSEEN_WORDS
     word_bits = F.log2(corpus_words / (F.coalesce("uses", F.lit(0)) + 1))
 
     per_item = Window.partitionBy("item")
-    bits = F.sum(word_bits).over(per_item.orderBy("pos").rowsBetween(0, SEED_WORDS - 1))
-    seeds = words.join(counts, "word", "left").select("item", "seed", bits.alias("bits"))
+    rated = [
+        F.struct(
+            F.col("seeds")[kind].alias("seed"),
+            sum(F.lead(word_bits, at).over(per_item.orderBy("pos")) for at in shape).alias("bits"),
+        )
+        for kind, shape in SEED_SHAPES.items()
+    ]
+    seeds = words.join(counts, "word", "left").select("item", F.array(*rated).alias("rated"))
+    seeds = seeds.select("item", F.inline("rated"))
     own_median = F.median(F.when(~F.col("is_stock"), F.col("bits"))).over(per_item)
     least_bits = F.least(F.median("bits").over(per_item), own_median, F.lit(RARE_BITS))
     short = _mark_stock_phrases(seeds.dropna()).withColumn("is_rare", F.col("bits") >= least_bits)
     long = _mark_stock_phrases(items.select("item", F.explode("long_seeds").alias("seed")))
 
     seeds = short.unionByName(long.withColumn("is_rare", F.lit(True)), allowMissingColumns=True)
-    own_seeds = F.count(F.when(F.expr("is_rare AND NOT is_stock"), F.col("bits"))).over(per_item)
-    least_hits = F.least(own_seeds, F.lit(2)).alias("least_hits")
-    return seeds.select("seed", "item", "is_rare", "is_stock", least_hits)
+    return seeds.select("seed", "item", "is_rare", "is_stock")
 
 
 def _mark_stock_phrases(seeds: DataFrame) -> DataFrame:
@@ -148,11 +171,11 @@ def _with_outlines(items: DataFrame, seeds: DataFrame) -> DataFrame:
     def outline(batch: pa.RecordBatch) -> Columns:
         patterns, stock = (Sequences.from_arrow(batch[name]) for name in ("pattern", "stock"))
         outlines = Sequences(np.full_like(patterns.hashes, ANY_WORD), patterns.bounds)
-        ngrams = patterns.ngrams(SEED_WORDS)
-        for row in np.flatnonzero(stock.counts):
-            starts = np.flatnonzero(np.isin(ngrams[row], stock[row]))
-            shared = np.add.outer(starts, np.arange(SEED_WORDS))
-            outlines[row][shared] = patterns[row][shared]
+        for shape in SEED_SHAPES.values():
+            short = _short_seeds(patterns, shape)
+            for row in np.flatnonzero(stock.counts):
+                shared = np.add.outer(np.flatnonzero(np.isin(short[row], stock[row])), shape)
+                outlines[row][shared] = patterns[row][shared]
         given = {name: batch[name] for name in batch.column_names}
         return given | {"outline": outlines.to_arrow(), "item_words": patterns.counts}
 
@@ -179,8 +202,8 @@ def _count_words(texts: DataFrame, wanted: DataFrame, fold: WordFolder) -> DataF
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> DataFrame:
-    """The stretches of `words` around possible `seeds`, with the `places` of those in them."""
+def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder, reach: int) -> DataFrame:
+    """The `words` within `reach` of possible `seeds`, with the `places` of those in them."""
     passing = hash_filter(seeds, "seed")
 
     def hits_in(ngrams: Sequences) -> np.ndarray:
@@ -191,11 +214,11 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, fold: WordFolder) -> Da
         words = fold(batch["text"])
         found = np.hstack([hits_in(ngrams) for ngrams in _seeds_of(words).values()])
         hits, places, owners = found.take(np.lexsort(found), axis=1)
-        is_apart = np.diff(places, prepend=0) > 2 * _CONTEXT_WORDS
+        is_apart = np.diff(places, prepend=0) > 2 * reach
         bounds = np.append(np.flatnonzero(is_apart | (np.diff(owners, prepend=-1) > 0)), len(hits))
         owners = owners[bounds[:-1]]
-        starts = np.maximum(places[bounds[:-1]] - _CONTEXT_WORDS, 0)
-        sizes = np.minimum(places[bounds[1:] - 1] + _CONTEXT_WORDS, words.counts[owners]) - starts
+        starts = np.maximum(places[bounds[:-1]] - reach, 0)
+        sizes = np.minimum(places[bounds[1:] - 1] + reach, words.counts[owners]) - starts
         content = words.hashes[ranges(words.bounds[owners] + starts, sizes)]
         return {
             "doc_id": batch["doc_id"].take(owners),
@@ -227,15 +250,14 @@ def _join_on_seeds(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> D
     families = _matching_outlines(_with_words(families.join(outlines, "family"), passages))
     shared = materialize(families).join(members, "family").drop("family")
 
-    own = hits.join(seeds.where("NOT is_stock"), "seed").groupBy("passage", "item", "least_hits")
-    own = own.agg(F.count("*").alias("found"), *extent).where("found >= least_hits")
-    pairs = own.select(shared.columns).union(shared).groupBy("passage", "item").agg(*extent)
-    return _with_words(pairs.join(items.drop("outline", "family"), "item"), passages)
+    own = hits.join(seeds.where("NOT is_stock"), "seed").select(shared.columns)
+    pairs = own.union(shared).groupBy("passage", "item").agg(*extent)
+    return _with_words(pairs.join(items, "item"), passages)
 
 
 def _with_words(pairs: DataFrame, passages: DataFrame) -> DataFrame:
     """Add the `words` from `start` on that a match through the seeds `first` to `last` can span."""
-    reach = F.greatest((MATCH + 1) * F.col("item_words"), F.lit(_CONTEXT_WORDS))
+    reach = _REACH * F.col("item_words")
     skipped = F.greatest(F.col("first") - reach, F.lit(0)).cast("int")
     words = F.slice("words", skipped + 1, (F.col("last") + reach).cast("int") - skipped)
     pairs = pairs.join(passages.drop("seeds", "places"), "passage")
@@ -256,20 +278,24 @@ def _matching_outlines(pairs: DataFrame) -> DataFrame:
 
 
 def _best_copy(
-    pattern: np.ndarray, stock: np.ndarray, words: np.ndarray, needed: float, sure: int
+    pattern: np.ndarray,
+    outline: np.ndarray,
+    stock: np.ndarray,
+    words: np.ndarray,
+    needed: float,
+    sure: int,
 ) -> Alignment:
     """The best alignment, passing over those of stock phrases alone that score under `needed`."""
     found = align(pattern, words)
     if not len(stock) or not sure <= found.score < needed:
         return found
 
-    def seeds_in(text: np.ndarray) -> np.ndarray:
-        kinds = _seeds_of(Sequences(text, bounds_of([len(text)])))
-        return np.concatenate([seeds.hashes for seeds in kinds.values()])
-
-    own, words = np.setdiff1d(seeds_in(pattern), stock), words.copy()
-    while found.score and np.isin(seeds_in(words), own).any():
-        held = seeds_in(words[found.start : found.end])
+    # One word near a stock phrase is too often chance, so seeds with gaps must lie clear of it.
+    own_words = np.where(outline == ANY_WORD, pattern, ANY_WORD)
+    own = np.append(_seeds_in(pattern, "unbroken", "long_seeds"), _seeds_in(own_words))
+    own, words = np.setdiff1d(own, stock), words.copy()
+    while found.score and np.isin(_seeds_in(words), own).any():
+        held = _seeds_in(words[found.start : found.end])
         if found.score < sure or np.isin(held, own).any() or not np.isin(held, stock).any():
             return found
         words[found.start : found.end] = 0
@@ -280,9 +306,9 @@ def _best_copy(
 def _align_pairs(pairs: DataFrame, sure: int) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         patterns, words = (Sequences.from_arrow(batch[name]) for name in ("pattern", "words"))
-        stock = Sequences.from_arrow(batch["stock"])
+        outlines, stock = (Sequences.from_arrow(batch[name]) for name in ("outline", "stock"))
         found = [
-            _best_copy(patterns[row], stock[row], words[row], needed, sure)
+            _best_copy(patterns[row], outlines[row], stock[row], words[row], needed, sure)
             for row, needed in enumerate(batch["needed"].to_pylist())
         ]
         scores, matched, starts, ends = np.array(found).T

@@ -1,3 +1,5 @@
+from itertools import pairwise
+
 import pytest
 
 from gatelog.llm.decontamination import benchmark_contamination, drop_contaminated, find_leaks
@@ -38,6 +40,26 @@ def test_whole_edited_and_partial_copies_are_found_with_their_spans(spark):
     }
 
 
+def test_copies_that_keep_one_run_of_three_words_or_none_are_found(spark):
+    words = ITEMS[0].split()
+    texts = [
+        edited(ITEMS[1], [3, 6, 9, 12]),
+        edited(ITEMS[0], range(2, 40, 3)),
+        " ".join(word for place, word in enumerate(words) if place % 3 != 2),
+        " and ".join(words),
+        " and then ".join(" ".join(words[a:b]) for a, b in pairwise([0, *range(3, 40, 2)])),
+        edited(ITEMS[1], range(1, 14, 2)),
+    ]
+    leaks = find_leaks(corpus(spark, map(embedded, texts)), benchmark(spark, ITEMS))
+    assert by_id(leaks, "item_id", "score", "matched_words") == {
+        0: (1, 16, 10),
+        1: (0, 41, 27),
+        2: (0, 41, 27),
+        3: (0, 41, 40),
+        4: (0, 42, 39),
+    }
+
+
 def test_a_widely_leaked_item_is_found_and_a_stock_phrase_is_not(spark):
     instruction = prose("instruction", 15)
     items = [f"{instruction} {prose(n, 20)}" for n in range(30)]
@@ -54,7 +76,7 @@ def test_a_passage_that_many_items_share_leaks_all_that_it_makes_up_enough_of(sp
     texts = [
         embedded(passage),
         embedded(edited(passage, range(4, 46, 6))),
-        # These shared words fall short but for one own word, which is part of no matching seed.
+        # These shared words fall short but for one own word after an edit.
         embedded(" ".join(edited(items[3], [50]).split()[23:52])),
         embedded(instruction),
         embedded(" ".join([*items[30].split()[-13:], instruction])),
