@@ -1,5 +1,6 @@
 """The wording by which common licences are recognised."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -69,7 +70,7 @@ _NOTICES = {
 
 
 def standard_templates() -> list[Template]:
-    """Notices, mentions by name and SPDX tags of widely used licences."""
+    """Whole texts, notices, mentions by name and SPDX tags of widely used licences."""
     templates = [Template(spdx, "notice", text) for spdx, text in _NOTICES.items()]
     for spdx, name in _NAMES.items():
         templates.append(Template(spdx, "mention", f"under the {name}"))
@@ -79,4 +80,14 @@ def standard_templates() -> list[Template]:
         for version in _CC_VERSIONS:
             for name in (f"CC {terms}", f"Creative Commons {spelled}"):
                 templates.append(Template(f"CC-{terms}-{version}", "mention", f"{name} {version}"))
-    return [*templates, Template("CC0-1.0", "mention", "CC0 1.0")]
+    return [*templates, Template("CC0-1.0", "mention", "CC0 1.0"), *_whole_texts()]
+
+
+def _whole_texts() -> list[Template]:
+    """All the terms of each licence. Appendices on how to apply it are no part of them."""
+    paths = files("gatelog.llm").joinpath("license_texts").iterdir()
+    return sorted(
+        Template(path.name.removesuffix(".txt"), "text", path.read_text(encoding="utf-8").strip())
+        for path in paths
+        if path.name.endswith(".txt")
+    )

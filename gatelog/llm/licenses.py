@@ -122,17 +122,31 @@ class _TemplateIndex:
         support = np.searchsorted(diagonals, diagonals + slack, "right")
         support -= np.searchsorted(diagonals, diagonals - slack, "left")
         promising = diagonals[support >= _MIN_FINGERPRINT_SHARE * self._sizes[template]]
-        centres, votes = np.unique(promising, return_counts=True)
+        # A long template repeats its phrases on thousands of diagonals, so close ones share a band.
+        groups = promising // (1 + len(pattern) // 16)
+        _, firsts, votes = np.unique(groups, return_index=True, return_counts=True)
 
         unclaimed = words.copy()
-        for centre in centres[np.argsort(-votes, kind="stable")].tolist():
-            band = range(centre - slack, centre + slack + 1)
-            while (found := align(pattern, unclaimed, band)).matched >= needed:
+        for group in np.argsort(-votes, kind="stable"):
+            centres = promising[firsts[group] :][: votes[group]]
+            band = range(centres[0] - slack, centres[-1] + slack + 1)
+            in_reach = unclaimed[max(band.start, 0) : band.stop + len(pattern)]
+            while (
+                _words_in_common(pattern, in_reach) >= needed
+                and (found := align(pattern, unclaimed, band)).matched >= needed
+            ):
                 unclaimed[found.start : found.end] = 0
                 if 2 * found.score > MATCH * needed:
                     yield found
 
 
+def _words_in_common(pattern: np.ndarray, text: np.ndarray) -> int:
+    """How many words the two share in any order, which no alignment can exceed."""
+    (words, wanted), text = np.unique(pattern, return_counts=True), np.sort(text)
+    held = np.searchsorted(text, words, "right") - np.searchsorted(text, words, "left")
+    return int(np.minimum(wanted, held).sum())
+
+
 def _disjoint(found: list[tuple[int, Alignment]], size: int) -> list[tuple[int, Alignment]]:
     """Those alignments that overlap none that is listed and kept before them, by their start."""
     kept, is_taken = [], np.zeros(size, bool)

@@ -20,6 +20,21 @@ def test_every_template_is_told_from_its_relatives_with_its_exact_span(spark):
         assert (match.start, match.end) == (len(lead), len(lead + template.text.rstrip("./")))
 
 
+def test_the_terms_of_a_licence_are_found_without_its_notice_and_up_to_their_end(spark):
+    whole = {t.license: t.text for t in standard_templates() if t.kind == "text"}
+    apache, mit = whole["Apache-2.0"], whole["MIT"]
+    assert apache.endswith("END OF TERMS AND CONDITIONS")
+    texts = [apache, mit, mit.partition("THE SOFTWARE IS")[0], apache.partition("8. Limitation")[0]]
+    found = by_id(scan_licenses(corpus(spark, texts), standard_templates()), "matches")
+    assert {n: (m.license, m.kind, m.coverage == 1) for n, [m] in found.items()} == {
+        0: ("Apache-2.0", "text", True),
+        1: ("MIT", "text", True),
+        2: ("MIT", "notice", True),
+        3: ("Apache-2.0", "text", False),
+    }
+    assert [found[n][0].end for n in (0, 1)] == [len(apache), len(mit.rstrip("."))]
+
+
 def test_coverage_counts_the_words_that_survive_edits(spark):
     words = TERMS.split()
     texts = [
