@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.operators.rollup import roll_up, rows_per_day
+from gatelog.operators.buckets import rows_per_day
+from gatelog.operators.rollup import roll_up
 from gatelog.plans.lake import rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
 from gatelog.session import cached, run_together, work_folder
