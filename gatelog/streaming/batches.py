@@ -19,13 +19,14 @@ def batch_table(
     return Table(spark, path, schema_of((*columns, "batch")), (*partition_by, "batch"))
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[Row]:
+def append_batch(table: Table, rows: DataFrame, batch_id: int, by_day: bool = False) -> list[Row]:
     """Add a batch's rows in place of any that an earlier attempt left; return their partitions.
 
-    Only rows that scatter over date folders are worth a shuffle to keep the files few.
+    Only rows that scatter over date folders are worth a shuffle to keep the files few, and not even
+    those if they are already arranged `by_day`.
     """
     numbered = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    return table.replace(numbered, rebalance="event_date" in table.partition_by)
+    return table.replace(numbered, rebalance="event_date" in table.partition_by and not by_day)
 
 
 def upsert_updates(totals: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatelog.functions.arrival import EARLY_DAYS, lag_days
 from gatelog.functions.measures import present, row_count, seen_range, summed
 from gatelog.functions.text import empty_to_null
+from gatelog.operators.buckets import spread_by_day
 from gatelog.plans.keyed_load import REQUEST_KEY
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
 from gatelog.session import cached, work_folder
@@ -23,6 +24,8 @@ from gatelog.streaming.replay import DELIVERIES, replay_lines, replay_runs
 ADDRESS_OWNER_COLUMNS = ("site", "c_ip", "cs_username", "first_seen", "last_seen", "cnt")
 VERSIONED_COLUMNS = ("line_id", *ENRICHED_COLUMNS, "version_count")
 
+REQUESTS_PER_BUCKET = 150_000
+
 
 def stream_keyed_upsert(
     spark: SparkSession, tables_dir: str, deliveries: int = DELIVERIES
@@ -111,9 +114,10 @@ def keep_new_requests(rows: DataFrame, clean: Table, received: Table) -> list[Da
 
     A repeat may come any time later, so streaming state could never be expired. The clean log is
     the memory instead: a repeat has its original's event time, so a batch is checked only against
-    the days that it touches.
+    the days that it touches. Their keys are shuffled along with the batch, so that one shuffle
+    finds old and new repeats and also arranges the rest for the write.
     """
-    request = ["site", "datetime", "request_id"]
+    request = ["datetime", "site", "request_id"]
     request_id = F.coalesce(
         F.concat(F.lit("transaction:"), empty_to_null("x_bluecoat_transaction_uuid")),
         F.concat(F.lit("load:"), "uuid"),
@@ -122,9 +126,13 @@ def keep_new_requests(rows: DataFrame, clean: Table, received: Table) -> list[Da
     def save(batch: DataFrame, batch_id: int) -> None:
         append_batch(received, batch.groupBy("site", "event_date").agg(row_count()), batch_id)
         days = received.read([(batch_id,)]).select("event_date").distinct().collect()
-        known = clean.read(days).where(F.col("batch") < batch_id).select(request)
-        firsts = first_per_key(batch, request, "run_date", "uuid")
-        append_batch(clean, firsts.join(known, request, "left_anti"), batch_id)
+        known = clean.read(days).where(F.col("batch") < batch_id).select("event_date", *request)
+        both = batch.withColumn("is_new", F.lit(True)).unionByName(
+            known.withColumn("is_new", F.lit(False)), allowMissingColumns=True
+        )
+        spread = spread_by_day(both, request, REQUESTS_PER_BUCKET)
+        firsts = first_per_key(spread, [*request, "bucket"], "is_new", "run_date", "uuid")
+        append_batch(clean, firsts.where("is_new"), batch_id, by_day=True)
 
     dated = rows.where(present("datetime")).withColumns(
         {"event_date": F.to_date("datetime"), "request_id": request_id}

@@ -55,3 +55,13 @@ def test_the_rollup_keeps_its_tasks_small(spark, tables, writes, monkeypatch, da
     folder = tables(proxy_log=daily_requests(days, per_day))
     assert_matches_sql(QUERIES["daily_rollup"](spark, folder), folder, "daily_rollup")
     assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
+
+
+def test_new_requests_are_found_by_one_shuffle_into_small_tasks(spark, tables, writes, monkeypatch):
+    monkeypatch.setattr("gatelog.streaming.keyed.REQUESTS_PER_BUCKET", TASK_ROWS, raising=False)
+    rows = daily_requests(2, 500)
+    loaded_again = [{**row, "run_date": day(1)} for row in rows[::3]]
+    folder, name = tables(proxy_log=rows + loaded_again), "stream_transaction_dedup"
+    assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+    assert [write.shuffles for write in writes("clean")] == [1, 1]
+    assert max(write.largest_task for write in writes("clean")) < 2 * TASK_ROWS
