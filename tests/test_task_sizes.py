@@ -65,3 +65,10 @@ def test_new_requests_are_found_by_one_shuffle_into_small_tasks(spark, tables, w
     assert_matches_sql(QUERIES[name](spark, folder), folder, name)
     assert [write.shuffles for write in writes("clean")] == [1, 1]
     assert max(write.largest_task for write in writes("clean")) < 2 * TASK_ROWS
+
+
+def test_a_backfill_keeps_its_tasks_small(spark, tables, writes, monkeypatch):
+    monkeypatch.setattr("gatelog.operators.rollup.ROWS_PER_BUCKET", TASK_ROWS)
+    folder = tables(proxy_log=daily_requests(8, 250))
+    assert_matches_sql(QUERIES["backfill_resume"](spark, folder), folder, "backfill_resume")
+    assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
