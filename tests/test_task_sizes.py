@@ -72,3 +72,10 @@ def test_a_backfill_keeps_its_tasks_small(spark, tables, writes, monkeypatch):
     folder = tables(proxy_log=daily_requests(8, 250))
     assert_matches_sql(QUERIES["backfill_resume"](spark, folder), folder, "backfill_resume")
     assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
+
+
+def test_the_index_job_keeps_its_tasks_small(spark, tables, writes, monkeypatch):
+    monkeypatch.setattr("gatelog.operators.rollup.ROWS_PER_BUCKET", TASK_ROWS)
+    folder = tables(proxy_log=daily_requests(6, 200))
+    assert_matches_sql(QUERIES["rolling_reindex"](spark, folder), folder, "rolling_reindex")
+    assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
