@@ -79,3 +79,20 @@ def test_the_index_job_keeps_its_tasks_small(spark, tables, writes, monkeypatch)
     folder = tables(proxy_log=daily_requests(6, 200))
     assert_matches_sql(QUERIES["rolling_reindex"](spark, folder), folder, "rolling_reindex")
     assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
+
+
+def test_routing_never_has_to_sort_rows_into_folders(spark, tables, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    real_partition_by, open_files = DataFrameWriter.partitionBy, []
+
+    def partition_by(writer, *columns):
+        open_files.append(int(writer._df.sparkSession.conf.get(setting)))
+        assert spark.conf.get(setting) == "0"
+        return real_partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", partition_by)
+    time_per_route = [at(), at(days=-9), at(days=9), None]
+    rows = [request(datetime=time, run_date=day(run)) for run in (0, 1) for time in time_per_route]
+    folder = tables(proxy_log=rows * 3)
+    assert_matches_sql(QUERIES["stream_late_routing"](spark, folder), folder, "stream_late_routing")
+    assert min(open_files) > len(time_per_route)
