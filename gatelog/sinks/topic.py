@@ -1,5 +1,6 @@
 """Rows as JSON messages on a topic, with a folder standing in where there is no broker."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from gatelog.functions.paths import escape_name
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
 from gatelog.sources.tables import no_rows
 
+MESSAGES_PER_TASK = 150_000
+
 _MESSAGE_SCHEMA = schema_of(["key", "value"])
 _JSON_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -44,7 +47,7 @@ class Topic:
             writer = messages.write.format("kafka").option("topic", self.name)
             writer.option("kafka.bootstrap.servers", self.servers).save()
         else:
-            messages.write.mode("append").parquet(self._path)
+            messages.write.mode("append").parquet(self._path, compression="zstd")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
@@ -71,3 +74,14 @@ def decode_messages(messages: DataFrame, columns: Sequence[str] = ENRICHED_COLUM
     """Undo `encode_messages`."""
     decoded = F.from_json("value", schema_of(columns), _JSON_OPTIONS)
     return messages.select(decoded.alias("row")).select("row.*")
+
+
+def drop_repeats(messages: DataFrame) -> DataFrame:
+    """Each distinct message once, in as many tasks as keep each to a bounded number.
+
+    Repeats are few, so they are dropped only after the shuffle. To look for them before it, a task
+    would have to hold, or spill, all the JSON that it reads.
+    """
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(messages.count() / MESSAGES_PER_TASK))
+    return messages.repartition(tasks, "key").distinct()

@@ -96,3 +96,13 @@ def test_routing_never_has_to_sort_rows_into_folders(spark, tables, monkeypatch)
     folder = tables(proxy_log=rows * 3)
     assert_matches_sql(QUERIES["stream_late_routing"](spark, folder), folder, "stream_late_routing")
     assert min(open_files) > len(time_per_route)
+
+
+def test_repeated_messages_are_dropped_in_small_tasks_after_the_shuffle(spark, tables, monkeypatch):
+    monkeypatch.setattr("gatelog.sinks.topic.MESSAGES_PER_TASK", TASK_ROWS, raising=False)
+    rows = daily_requests(2, 600)
+    folder = tables(proxy_log=rows + rows[::3])
+    decoded = QUERIES["stream_topic_publish"](spark, folder)
+    assert re.findall(r"\(\d+\) (Exchange|HashAggregate)", plan_of(decoded))[0] == "Exchange"
+    assert largest_task(decoded) < 2 * TASK_ROWS
+    assert_matches_sql(decoded, folder, "stream_topic_publish")
