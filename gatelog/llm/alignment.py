@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# In a pattern, this stands for whatever word the text has.
+# In a pattern with wildcards, this stands for whatever word the text has.
 ANY_WORD = 1
 
 
@@ -18,12 +18,15 @@ class Alignment(NamedTuple):
     end: int
 
 
-def align(pattern: np.ndarray, text: np.ndarray, band: range | None = None) -> Alignment:
+def align(
+    pattern: np.ndarray, text: np.ndarray, band: range | None = None, wildcards: bool = False
+) -> Alignment:
     """The best local alignment; of equal scores, that with the most equal words.
 
     With a `band`, word `i` of the pattern can only meet the words `i + d` of the text for `d` in
     it. Only one row of the matrix is held. Each cell packs the score, the equal words and the start
-    of its best path into one number, so that no trace-back is needed.
+    of its best path into one number, so that no trace-back is needed. Without `wildcards`, ANY_WORD
+    is a word like any other.
     """
     band = range(-len(pattern), len(text)) if band is None else band
     origin = max(band.start, 0)
@@ -39,7 +42,7 @@ def align(pattern: np.ndarray, text: np.ndarray, band: range | None = None) -> A
         if low >= high:
             continue
         cells = slice(low + 1, high + 1)
-        is_equal = True if word == ANY_WORD else text[low:high] == word
+        is_equal = True if wildcards and word == ANY_WORD else text[low:high] == word
         step = np.where(is_equal, MATCH * per_point + per_match, MISMATCH * per_point)
         reached = np.maximum(row[low:high] + step, row[cells] + GAP * per_point)
         reached = np.maximum(reached, fresh[cells])

@@ -270,7 +270,8 @@ def _matching_outlines(pairs: DataFrame) -> DataFrame:
 
     def keep(batch: pa.RecordBatch) -> Columns:
         outlines, words = (Sequences.from_arrow(batch[name]) for name in ("outline", "words"))
-        scores = np.array([align(outlines[row], words[row]).score for row in range(len(batch))])
+        found = (align(outlines[row], words[row], wildcards=True) for row in range(len(batch)))
+        scores = np.array([alignment.score for alignment in found])
         matches = batch.select(kept.names).filter(scores >= batch["needed"].to_numpy())
         return {name: matches[name] for name in kept.names}
 
