@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gatelog.functions.arrival import LOOKBACK_DAYS, is_late
 from gatelog.functions.measures import row_count, traffic_totals
 from gatelog.functions.times import date_folder, folder_date_text
+from gatelog.operators.buckets import small_splits
 from gatelog.operators.rollup import as_rollup_rows, merge_rollup
 from gatelog.plans.lake import import_store, rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, ENRICHED_COLUMNS, schema_of
@@ -148,7 +149,8 @@ def merge_deltas(delta: Table, store: Table, segments: DataFrame | None = None)
     if days:
         added = as_rollup_rows(late_rows.where(F.col("event_date").isin(days)))
         merged = merge_rollup(store.read((day,) for day in days).unionByName(added), by_day=True)
-        store.replace(merged, notes={(day,): notes[day] for day in days}, rebalance=False)
+        with small_splits(store.spark):
+            store.replace(merged, notes={(day,): notes[day] for day in days}, rebalance=False)
     for day, rows in sorted(waiting.items()):
         logger.warning("%d late rows wait for %s, which is not indexed", rows, day)
     for day in changed:

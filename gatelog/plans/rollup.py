@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.operators.buckets import rows_per_day
+from gatelog.operators.buckets import rows_per_day, small_splits
 from gatelog.operators.rollup import roll_up
 from gatelog.plans.lake import rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS
@@ -36,7 +36,8 @@ def tsv_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_log(log: DataFrame, store: Table) -> int:
     """Replace every day that occurs in `log` by its rollup; return the number of undated rows."""
     sizes = rows_per_day(log)
-    store.replace(roll_up(log, sizes=sizes), rebalance=False)
+    with small_splits(log.sparkSession):
+        store.replace(roll_up(log, sizes=sizes), rebalance=False)
     undated = sizes.get(None, 0)
     logger.info("%d undated rows are not in the rollup", undated)
     return undated

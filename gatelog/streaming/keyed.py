@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gatelog.functions.arrival import EARLY_DAYS, lag_days
 from gatelog.functions.measures import present, row_count, seen_range, summed
 from gatelog.functions.text import empty_to_null
-from gatelog.operators.buckets import spread_by_day
+from gatelog.operators.buckets import small_splits, spread_by_day
 from gatelog.plans.keyed_load import REQUEST_KEY
 from gatelog.schema import ENRICHED_COLUMNS, schema_of
 from gatelog.session import cached, work_folder
@@ -101,7 +101,9 @@ def stream_transaction_dedup(
     day = ["site", "event_date"]
     clean = batch_table(spark, f"{folder}/clean", (*log.columns, "request_id"), "event_date")
     received = batch_table(spark, f"{folder}/received", (*day, "cnt"))
-    replay_runs(log, partial(keep_new_requests, clean=clean, received=received), folder, deliveries)
+    job = partial(keep_new_requests, clean=clean, received=received)
+    with small_splits(spark):
+        replay_runs(log, job, folder, deliveries)
 
     requests = clean.read().groupBy(day).agg(row_count("request_count"))
     rows = received.read().groupBy(day).agg(*summed("cnt"))

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.functions.arrival import LOOKBACK_DAYS, is_timely
 from gatelog.functions.measures import row_count, summed
+from gatelog.operators.buckets import small_splits
 from gatelog.operators.rollup import merge_rollup, roll_up
 from gatelog.plans.lake import import_store, rollup_table
 from gatelog.schema import BYTE_COLUMNS, DIMENSIONS, ROLLUP_COLUMNS, schema_of
@@ -28,7 +29,8 @@ def stream_daily_rollup(
     folder = work_folder(spark, "stream-rollup")
     store = live_rollup(spark, f"{folder}/store")
     job = partial(maintain_rollup, store=store, set_aside_path=f"{folder}/set-aside")
-    replay_runs(read_table(spark, tables_dir, "proxy_log"), job, folder, deliveries)
+    with small_splits(spark):
+        replay_runs(read_table(spark, tables_dir, "proxy_log"), job, folder, deliveries)
     return store.read()
 
 
@@ -94,6 +96,8 @@ def rebuild_touched_days(
         append_batch(quarantine, judged.where(F.isnotnull("reason")), batch_id)
         touched = append_batch(received, judged.where(F.isnull("reason")), batch_id)
         so_far = received.read((partition.event_date,) for partition in touched)
-        store.replace(roll_up(parse_tsv(so_far, (*DIMENSIONS, *BYTE_COLUMNS))), rebalance=False)
+        rollup = roll_up(parse_tsv(so_far, (*DIMENSIONS, *BYTE_COLUMNS)))
+        with small_splits(received.spark):
+            store.replace(rollup, rebalance=False)
 
     return [lines.writeStream.foreachBatch(rebuild)]

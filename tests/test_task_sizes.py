@@ -3,6 +3,7 @@
 import re
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -41,6 +42,36 @@ def writes(monkeypatch):
     return lambda name: [write for write in seen if re.search(f"/{name}[/-]", write.path)]
 
 
+@pytest.fixture
+def largest_read(spark, tables, monkeypatch):
+    """Checks a query on a log; gives the most rows that one task read to deal them to buckets."""
+    real_deal, real_parquet = type(spark.range(0)).repartitionById, DataFrameWriter.parquet
+    dealt, sizes = [], []
+
+    def deal(rows, *arguments):
+        dealt.append(rows)
+        return real_deal(rows, *arguments)
+
+    def parquet(writer, path, **options):
+        if dealt:
+            sizes.append(largest_task(dealt.pop()))
+        real_parquet(writer, path, **options)
+
+    def run(name: str, log: list[dict]) -> int:
+        folder = tables(proxy_log=log)
+        path = f"{folder}/proxy_log.parquet"
+        pq.write_table(pq.read_table(path), path, row_group_size=TASK_ROWS)
+        row_group = pq.read_metadata(path).row_group(0)
+        size = sum(row_group.column(n).total_compressed_size for n in range(row_group.num_columns))
+        monkeypatch.setattr("gatelog.operators.buckets.BYTES_PER_SPLIT", size, raising=False)
+        assert_matches_sql(QUERIES[name](spark, folder), folder, name)
+        return max(sizes)
+
+    monkeypatch.setattr(type(spark.range(0)), "repartitionById", deal)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return run
+
+
 def daily_requests(days: int, per_day: int) -> list[dict]:
     return [
         request(datetime=at(days=offset), run_date=day(offset), c_ip=str(n))
@@ -81,6 +112,13 @@ def test_the_index_job_keeps_its_tasks_small(spark, tables, writes, monkeypatch)
     assert max(write.largest_task for write in writes("store")) < 2 * TASK_ROWS
 
 
+@pytest.mark.parametrize(
+    "name", ["backfill_resume", "daily_rollup", "stream_daily_rollup", "stream_transaction_dedup"]
+)
+def test_a_log_in_date_order_is_read_by_small_tasks(largest_read, name):
+    assert 0 < largest_read(name, daily_requests(4, 150)) <= 2 * TASK_ROWS
+
+
 def test_routing_never_has_to_sort_rows_into_folders(spark, tables, monkeypatch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     real_partition_by, open_files = DataFrameWriter.partitionBy, []
