@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatelog.catalog import all_queries
+from gatelog.session import session_settings
 from tests.comparison import assert_matches_sql
 from tests.plans import plan_of
-from tests.rows import at, day, request
+from tests.rows import at, day, request, stored
 
 QUERIES = all_queries()
 TASK_ROWS = 50
@@ -42,6 +43,14 @@ def writes(monkeypatch):
     return lambda name: [write for write in seen if re.search(f"/{name}[/-]", write.path)]
 
 
+def shrink_splits(path: str, monkeypatch) -> None:
+    """Give a file row groups of `TASK_ROWS` rows, and make a small split the size of one."""
+    pq.write_table(pq.read_table(path), path, row_group_size=TASK_ROWS)
+    row_group = pq.read_metadata(path).row_group(0)
+    size = sum(row_group.column(n).total_compressed_size for n in range(row_group.num_columns))
+    monkeypatch.setattr("gatelog.operators.buckets.BYTES_PER_SPLIT", size, raising=False)
+
+
 @pytest.fixture
 def largest_read(spark, tables, monkeypatch):
     """Checks a query on a log; gives the most rows that one task read to deal them to buckets."""
@@ -59,11 +68,7 @@ def largest_read(spark, tables, monkeypatch):
 
     def run(name: str, log: list[dict]) -> int:
         folder = tables(proxy_log=log)
-        path = f"{folder}/proxy_log.parquet"
-        pq.write_table(pq.read_table(path), path, row_group_size=TASK_ROWS)
-        row_group = pq.read_metadata(path).row_group(0)
-        size = sum(row_group.column(n).total_compressed_size for n in range(row_group.num_columns))
-        monkeypatch.setattr("gatelog.operators.buckets.BYTES_PER_SPLIT", size, raising=False)
+        shrink_splits(f"{folder}/proxy_log.parquet", monkeypatch)
         assert_matches_sql(QUERIES[name](spark, folder), folder, name)
         return max(sizes)
 
@@ -119,6 +124,20 @@ def test_a_log_in_date_order_is_read_by_small_tasks(largest_read, name):
     assert 0 < largest_read(name, daily_requests(4, 150)) <= 2 * TASK_ROWS
 
 
+def test_the_index_job_reads_its_window_in_small_tasks(largest_read):
+    assert 0 < largest_read("rolling_reindex", daily_requests(4, 150)) <= 2 * TASK_ROWS
+
+
+def test_a_large_stored_day_is_imported_by_small_tasks(spark, tables, writes, monkeypatch):
+    large_day = [stored(-9, 1, c_ip=str(n)) for n in range(600)]
+    folder = tables(proxy_log=[request()], rollup_store=large_day)
+    shrink_splits(f"{folder}/rollup_store.parquet", monkeypatch)
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1"}):
+        store = QUERIES["rolling_reindex"](spark, folder)
+    assert_matches_sql(store, folder, "rolling_reindex")
+    assert max(write.largest_task for write in writes("store")) <= 2 * TASK_ROWS
+
+
 def test_routing_never_has_to_sort_rows_into_folders(spark, tables, monkeypatch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
     real_partition_by, open_files = DataFrameWriter.partitionBy, []
