Cut state store overhead in stream_virus_followups

Symptom: stream_virus_followups spent nine tenths of its CPU in the stages that keep state, and took 0.36 GB of disk for 10,000 rows, at which the profiler stopped it.
Evidence: On 1.02 million rows (the profiler's event log, with its disk stop lifted for the old code only) the join and the two deduplications took 93 of 107 JVM CPU seconds. They kept six RocksDB stores per partition, and looked every key up before a write or removal just to count state rows.
Fix: A new join keeps its state in one store and not four, state rows are no longer counted, and stores reserve no disk ahead. Existing checkpoints keep their format and a session's own settings win. Progress reports of all streams now show numRowsTotal as 0.
Effect: at 1 GB of input CPU 2081 -> 1653 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 13903 -> 7519 s, shuffle 6.92 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 7.53 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1709 -> 1515 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,8 @@ from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Event dates are UTC dates.
 REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
@@ -27,10 +29,12 @@ DEFAULT_SETTINGS = {
     # JSON may repeat a member's name; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A week of streaming state does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The progress report's count of state rows costs a lookup before every write and removal.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Every store of every partition would reserve megabytes of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 # Frees the disk of a step's shuffles when it ends, and not at some later garbage collection.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.files import Folder
-from gatelog.session import is_local, run_together, session_settings
+from gatelog.session import ROCKSDB, STATE_STORE_SETTING, is_local, run_together, session_settings
 from gatelog.sources.spool import SPOOL_OPTIONS, parse_spool, spool_text
 
 # Takes a stream and returns the writers that make up the job.
@@ -25,6 +25,8 @@ ROWS_PER_DELIVERY = 1_000_000_000
 # Jobs on lines cache their batch, and do not depend on its order.
 BYTES_PER_BATCH = 64 * 2**30
 
+_JOIN_FORMAT_SETTING = "spark.sql.streaming.join.stateFormatVersion"
+
 
 def run_available(
     spark: SparkSession, writers: Sequence[DataStreamWriter], checkpoints: str
@@ -36,6 +38,9 @@ def run_available(
     """
     cores = str(spark.sparkContext.defaultParallelism)
     settings = {"spark.sql.shuffle.partitions": cores} if is_local(spark) else {}
+    if spark.conf.get(STATE_STORE_SETTING) == ROCKSDB:
+        # A new join then keeps one store per partition and not four; checkpoints keep their format.
+        settings[_JOIN_FORMAT_SETTING] = spark.conf.get(_JOIN_FORMAT_SETTING, "3")
     queries = []
     try:
         with session_settings(spark, settings):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from gatelog.catalog import all_queries
+from gatelog.session import session_settings
 from gatelog.sources.tables import read_table
 from gatelog.streaming import replay
 from gatelog.streaming.alerts import FOLLOWUP_COLUMNS, match_virus_followups
@@ -93,6 +94,54 @@ def test_a_followup_may_come_before_its_hit_and_old_state_is_dropped(spark, tabl
     assert state.load(str(tmp_path / "checkpoints/0")).count() == 1
 
 
+def test_followups_need_one_store_per_step_and_no_count_of_it(spark, tables, monkeypatch):
+    real_start, started = DataStreamWriter.start, []
+
+    def start(writer):
+        started.append(real_start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start)
+    rows = [request(c_ip="x", x_virus_id="Made.Up"), request(c_ip="x", datetime=at(1))]
+    assert STREAMS["stream_virus_followups"](spark, tables(proxy_log=rows)).count() == 1
+    steps = started[0].recentProgress[0].stateOperators
+    assert {step.numStateStoreInstances / step.numShufflePartitions for step in steps} == {1}
+    assert all(step.numRowsUpdated > 0 >= step.numRowsTotal for step in steps)
+
+
+@pytest.mark.parametrize(
+    "first_settings",
+    [
+        {},
+        {"spark.sql.streaming.join.stateFormatVersion": "2"},
+        {
+            "spark.sql.streaming.stateStore.providerClass": (
+                "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+            )
+        },
+    ],
+)
+def test_copies_and_nulls_add_no_pair_to_any_checkpoint(spark, tables, tmp_path, first_settings):
+    hit = request(c_ip="x", x_virus_id="", uuid="hit")
+    early, late = (request(c_ip="x", datetime=at(9), uuid=uuid) for uuid in ("early", "late"))
+    unmatched = [
+        request(x_virus_id="Made.Up"),
+        request(datetime=at(1)),
+        request(c_ip="x"),
+        request(c_ip="x", datetime=None),
+        request(c_ip="x", datetime=at(1801)),
+        request(c_ip="x", datetime=at(1), sc_filter_result="DENIED"),
+    ]
+    matches = batch_table(spark, str(tmp_path / "matches"), FOLLOWUP_COLUMNS)
+    job = partial(match_virus_followups, matches=matches)
+    with session_settings(spark, first_settings):
+        feed(spark, tables(proxy_log=[hit, early, *unmatched] * 2), job, tmp_path)
+    feed(spark, tables(proxy_log=[hit, early, late, late]), job, tmp_path)
+
+    expected = {("hit", "early", None): 1, ("hit", "late", None): 1}
+    assert content(matches.read(), "hit_uuid", "followup_uuid", "cs_host") == expected
+
+
 def feed(spark, tables_dir, job, folder):
     log = read_table(spark, tables_dir, "proxy_log")
     log.write.mode("append").parquet(str(folder / "inbox"))
