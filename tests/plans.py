@@ -1,9 +1,11 @@
-"""Access to a query's physical plan."""
+"""Access to a query's physical plan, and to how often it reads its rows."""
 
 import io
 from contextlib import redirect_stdout
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -11,3 +13,13 @@ def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def with_read_count(log: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same log, but each time that a row is read it adds one to `reads`."""
+
+    def count(_):
+        reads.add(1)
+        return True
+
+    return log.where(F.udf(count, "boolean")("uuid"))

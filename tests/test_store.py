@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gatelog.operators import rollup
+from gatelog.operators.buckets import rows_per_day
 from gatelog.plans.compaction import compact
 from gatelog.plans.lake import Lake, import_store, rollup_table
 from gatelog.plans.late import (
@@ -22,13 +23,14 @@ from gatelog.plans.reindex import (
     backfill,
     days_between,
     read_index_input,
+    rebuild_days,
     reindex,
     rolling_reindex,
     rows_to_index,
 )
 from gatelog.plans.rollup import index_log
 from gatelog.sources.tables import read_log
-from tests.plans import plan_of
+from tests.plans import plan_of, with_read_count
 from tests.rows import DAY, Stopped, at, content, day, request, stop_at_rename, stored
 
 
@@ -90,6 +92,31 @@ def test_the_index_job_opens_only_the_folders_of_its_window(spark, lake, tables)
     assert window.count() == 2
 
 
+def test_several_index_jobs_count_the_log_once_and_read_it_once(spark, lake, tables):
+    rows = [arrival(0, 0), arrival(0, 1), arrival(1, 1)]
+    reads = spark.sparkContext.accumulator(0)
+    log = with_read_count(read_log(spark, tables(proxy_log=rows)), reads)
+    assert rebuild_days(log, lake.store, [day(0), day(1)]) == [day(0), day(1)]
+    assert reads.value == 2 * len(rows)
+
+
+def test_jobs_with_gaps_index_odd_rows_as_daily_jobs_do(spark, tables, tmp_path):
+    rows = [arrival(event, event + lag) for event in (-3, 0, 2, 5) for lag in range(-3, 4)]
+    odd = [*rows[::2], request(datetime=None), arrival(1, -2, c_ip=""), arrival(900, 0)]
+    log = read_log(spark, tables(proxy_log=rows + odd))
+    daily, at_once = (rollup_table(spark, str(tmp_path / name), "built_by") for name in "ab")
+    jobs = [day(8), day(1), day(3), day(1)]
+    for run_date in sorted(set(jobs)):
+        rebuild_days(log, daily, [run_date], lookback=2)
+
+    with patch.object(rollup, "spread_by_day", wraps=rollup.spread_by_day) as spread:
+        assert rebuild_days(log, at_once, jobs, lookback=2) == [day(0), day(1), day(2)]
+    indexed, *_, sizes = spread.call_args.args
+    assert sizes == rows_per_day(indexed)
+    assert rebuild_days(read_log(spark, tables()), at_once, jobs, lookback=2) == []
+    assert content(at_once.read()) == content(daily.read())
+
+
 def test_a_stopped_backfill_resumes_to_the_result_of_daily_jobs(spark, tables, tmp_path):
     rows = [arrival(event, event + lag) for event in (0, 2) for lag in range(-3, 4)]
     log = read_log(spark, tables(proxy_log=[*rows, arrival(1, -2)]))
